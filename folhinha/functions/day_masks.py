@@ -1,0 +1,62 @@
+"""Sets of days within one month, held as the bits of a BIGINT. Bit 0 is the first of the month.
+
+A month's holidays or business days fit in one number, so "is this a business day?" and "how many
+so far this month?" take one instruction each, and a calendar needs one row per month, not per day.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from folhinha.functions.periods import ColumnOrName
+
+# Six weeks that start on a Monday, with the bits of Monday to Friday set.
+_WORKING_WEEKS = sum(0b0011111 << (7 * week) for week in range(6))
+
+
+def bit(position: Column) -> Column:
+    """The number in which only the bit at ``position`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
+def of_dates(dates: Column) -> Column:
+    """The mask of an array of dates that all lie in one month."""
+    empty = F.lit(0).cast("bigint")
+    return F.aggregate(dates, empty, lambda mask, day: mask.bitwiseOR(bit(F.day(day) - 1)))
+
+
+def between(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The mask of the days from ``first`` to ``last`` of one month, both included."""
+    return bit(F.day(last)) - bit(F.day(first) - 1)
+
+
+def mondays_to_fridays(month_start: ColumnOrName) -> Column:
+    """The mask of a month's weekdays. It runs past the month's end; cut it with ``between``."""
+    return F.call_function("shiftright", F.lit(_WORKING_WEEKS), F.weekday(month_start))
+
+
+def contains(mask: ColumnOrName, day: ColumnOrName) -> Column:
+    """Whether ``day`` is in the mask of its month."""
+    return F.bit_get(mask, F.day(day) - 1) == 1
+
+
+def count_through(mask: Column, day: ColumnOrName) -> Column:
+    """How many days of the mask lie on or before ``day``."""
+    return F.bit_count(mask.bitwiseAND(bit(F.day(day)) - 1))
+
+
+def first_day(mask: Column, month_start: ColumnOrName) -> Column:
+    """The earliest day of the mask; null if it is empty."""
+    lowest_bit = mask.bitwiseAND(-mask)
+    return F.when(mask != 0, F.date_add(month_start, F.bit_count(lowest_bit - 1)))
+
+
+def last_day(mask: Column, month_start: ColumnOrName) -> Column:
+    """The latest day of the mask; null if it is empty."""
+    return F.when(mask != 0, F.date_add(month_start, F.length(F.bin(mask)) - 1))
+
+
+def offsets(mask: ColumnOrName) -> Column:
+    """The days of the mask in ascending order, each as its distance from the month's first."""
+    return F.filter(F.sequence(F.lit(0), F.lit(30)), lambda offset: F.bit_get(mask, offset) == 1)
