@@ -1,0 +1,163 @@
+"""What a unit's day should bring: forecasts for days to come, and closures on days gone by."""
+
+from __future__ import annotations
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from folhinha.functions.easter import easter_date
+from folhinha.functions.numbers import quotient
+from folhinha.learning.effects import DAYS_PER_YEAR
+from folhinha.operators.totals import daily_counts, with_booking_day
+from folhinha.operators.unit_calendars import UnitCalendars, day_between, month_days
+
+_HISTORY_YEARS = 5
+
+# Every ratio starts from a neutral guess that counts as this many entries, so that sparse units
+# keep to the guess and busy ones to their own history.
+_PRIOR_ENTRIES = 10
+_PRIOR_HOLIDAY_FACTOR = 0.5
+
+# A unit has 366 month-days and about 400 Easter offsets that could be a rule.
+_CANDIDATE_RULES = 766
+
+
+def forecast_daily_entries(
+    entries: DataFrame, calendars: UnitCalendars, origin: date, last_day: date
+) -> DataFrame:
+    """Forecast each unit's entries on the days after ``origin`` from those booked until then.
+
+    The forecast is the unit's mean of the last 365 days, ``baseline_count``, times its own
+    weekday and holiday factors and a factor for the time of year that all units share.
+    ``actual_count`` is shown for comparison only.
+    """
+    day, count = F.col("Data"), F.zeroifnull("entry_count")
+    year_ago = origin - timedelta(DAYS_PER_YEAR)
+    history = with_booking_day(entries).where(
+        day.between(origin - timedelta(_HISTORY_YEARS * DAYS_PER_YEAR - 1), origin)
+    )
+    profiles = history.groupBy("calendar_id").agg(
+        _weekday_counts(), (F.count_if(day > year_ago) / DAYS_PER_YEAR).alias("level")
+    )
+    days = (
+        calendars.with_unit_columns(profiles)
+        .days("E_Feriado", "E_DiaUtil", daily=daily_counts(entries).where(day > year_ago))
+        .where(day_between(F.lit(year_ago + timedelta(1)), F.lit(last_day)))
+        .withColumn("ordinary", F.zeroifnull(F.col("level") * _weekday_factor()))
+    )
+
+    same_kind = Window.partitionBy("calendar_id", "E_Feriado")
+    booked, ordinary = (
+        F.sum(F.when(day <= origin, value).otherwise(0)).over(same_kind)
+        for value in (count, F.col("ordinary"))
+    )
+    prior = F.when(F.col("E_Feriado") == 1, _PRIOR_HOLIDAY_FACTOR).otherwise(1)
+    season = F.coalesce("season", F.lit(1))
+    return (
+        days.withColumn("holiday_factor", _shrunk_ratio(booked, ordinary, prior))
+        .where(day > origin)
+        .withColumn("time_of_year", _time_of_year())
+        .join(F.broadcast(_season_factors(history, origin)), "time_of_year", "left")
+        .select(
+            "calendar_id",
+            "Data",
+            "E_DiaUtil",
+            count.alias("actual_count"),
+            F.zeroifnull("level").alias("baseline_count"),
+            (F.col("ordinary") * F.col("holiday_factor") * season).alias("forecast_count"),
+        )
+    )
+
+
+def detect_unlisted_holidays(
+    entries: DataFrame,
+    calendars: UnitCalendars,
+    max_activity: float = 0.4,
+    false_alarms_per_unit: float = 0.05,
+) -> DataFrame:
+    """Propose rules for business days on which a unit is all but closed, year after year.
+
+    A day's expected entries are its month's, shared among the month's business days by the unit's
+    weekday pattern. They are summed over the years for each month and day, and for each distance
+    from Easter. A candidate is proposed if its entries stay below ``max_activity`` of that, in
+    total and in at least two years, by more than chance explains: ``evidence`` is the Poisson
+    log-likelihood ratio, and the bar allows for the number of candidates tried.
+    """
+    count = F.zeroifnull("entry_count")
+    profiles = with_booking_day(entries).groupBy("calendar_id").agg(_weekday_counts())
+    months = (
+        calendars.with_unit_columns(profiles)
+        .months(daily=daily_counts(entries))
+        .where(F.size("daily") > 0)
+        .withColumn("easter", easter_date(F.col("year")))
+    )
+    in_month = Window.partitionBy("calendar_id", "month_start")
+    share = _weekday_factor() / F.sum(_weekday_factor()).over(in_month)
+    days = (
+        month_days(months, "E_DiaUtil")
+        .where(F.col("E_DiaUtil") == 1)
+        .withColumn("expected", F.sum(count).over(in_month) * share)
+        .withColumn("rule_kind", F.explode(F.lit(["fixed", "movable"])))
+    )
+
+    is_fixed = F.col("rule_kind") == "fixed"
+    candidates = days.groupBy(
+        "calendar_id",
+        "rule_kind",
+        F.when(is_fixed, F.col("month")).alias("month_num"),
+        F.when(is_fixed, F.day("Data")).alias("day_num"),
+        F.when(~is_fixed, F.datediff("Data", "easter")).alias("offset_days"),
+    ).agg(
+        F.count("*").cast("int").alias("years_observed"),
+        F.count_if(count < F.col("expected") * max_activity).cast("int").alias("years_quiet"),
+        F.sum(count).alias("entry_count"),
+        F.sum("expected").alias("expected_count"),
+    )
+    booked, expected = F.col("entry_count"), F.col("expected_count")
+    evidence = expected - booked + F.zeroifnull(booked * F.log(F.try_divide(booked, expected)))
+    return candidates.withColumn("evidence", evidence).where(
+        (F.col("years_quiet") >= 2)
+        & (booked < expected * max_activity)
+        & (F.col("evidence") >= math.log(_CANDIDATE_RULES / false_alarms_per_unit))
+    )
+
+
+def _season_factors(history: DataFrame, origin: date) -> DataFrame:
+    """For each of 60 times of year, company volume relative to the mean of the year before.
+
+    Years are counted back from ``origin``, so the factor is the very step that a forecast takes,
+    growth included. A year serves as a base only if it has entries on most of its days.
+    """
+    age = quotient(F.datediff(F.lit(origin), "Data"), DAYS_PER_YEAR)
+    days = history.groupBy("Data").count().withColumn("age", age)
+    bases = (
+        days.groupBy((F.col("age") - 1).alias("age"))
+        .agg(F.avg("count").alias("base"), F.count("*").alias("active_days"))
+        .where(F.col("active_days") > DAYS_PER_YEAR / 2)
+    )
+    return (
+        days.join(bases, "age")
+        .groupBy(_time_of_year().alias("time_of_year"))
+        .agg(_shrunk_ratio(F.sum("count"), F.sum("base"), 1).alias("season"))
+    )
+
+
+def _time_of_year() -> Column:
+    """The month, and the run of seven days within it, which holds each weekday once."""
+    return F.month("Data") * 10 + quotient(F.day("Data") - 1, 7)
+
+
+def _weekday_counts() -> Column:
+    counts = (F.count_if(F.weekday("Data") == weekday) for weekday in range(7))
+    return F.struct(F.array(*counts).alias("counts"), F.count("Data").alias("total")).alias("week")
+
+
+def _weekday_factor() -> Column:
+    return _shrunk_ratio(F.get("week.counts", F.weekday("Data")), F.col("week.total") / 7, 1)
+
+
+def _shrunk_ratio(actual: Column, expected: Column, prior: Column | float) -> Column:
+    return (actual + _PRIOR_ENTRIES * prior) / (expected + _PRIOR_ENTRIES)
