@@ -1,134 +1,123 @@
 """Business-day counters, period tables and long weekends for every unit's calendar.
 
-All three stay within the calendars' own partitioning, so none of them adds a shuffle.
+All three are generated from one numbered row per unit, with no join, window or aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.functions import day_masks
+from folhinha.functions.constants import choose
+from folhinha.functions.grains import MONTH, QUARTER, WEEK, YEAR
 from folhinha.functions.periods import day_count, fiscal_year
-from folhinha.operators.expansion import explode_weeks
-from folhinha.operators.unit_calendars import (
-    UnitCalendars,
-    business_number,
-    business_rank,
-    month_attributes,
-    month_days,
-    next_business_day,
-    previous_business_day,
+from folhinha.operators.numbering import (
+    business_day_at,
+    business_days_before,
+    business_days_through,
+    numbered,
 )
-
-# The calendar column that labels a period of each grain.
-_PERIOD_LABELS = {
-    "week": "SemanaAnoIsoNome",
-    "month": "MesAnoNome",
-    "quarter": "TrimestreAnoNome",
-    "year": "Ano",
-    "fiscal_year": "AnoFiscal",
+from folhinha.operators.spine import explode_days
+from folhinha.operators.unit_calendars import UnitCalendars, book_attributes, rule_book
+
+# Each kind of period, with its length and the calendar column that labels it.
+_PERIODS = {
+    "week": (WEEK, "SemanaAnoIsoNome"),
+    "month": (MONTH, "MesAnoNome"),
+    "quarter": (QUARTER, "TrimestreAnoNome"),
+    "year": (YEAR, "Ano"),
+    "fiscal_year": (YEAR, "AnoFiscal"),
 }
 
 
 def business_day_index(calendars: UnitCalendars) -> DataFrame:
     """Every day with its business-day counts and the business days just before and after it."""
     day = F.col("Data")
-    rank = business_rank(day)
-    return month_days(calendars.numbered_months(), "E_DiaUtil").select(
+    before, through = business_days_before(day), business_days_through(day)
+    before_month = business_days_before(F.greatest(MONTH.start(day), "first_day"))
+    return explode_days(numbered(calendars.books()), "first_day", "last_day").select(
         "calendar_id",
         "Data",
-        "E_DiaUtil",
-        business_number(day).alias("running_number"),
-        rank.alias("month_number"),
-        (F.bit_count("business_mask") - rank).alias("month_remaining"),
-        previous_business_day(day).alias("previous_business_day"),
-        next_business_day(day).alias("next_business_day"),
+        (through - before).alias("E_DiaUtil"),
+        through.alias("running_number"),
+        (through - before_month).alias("month_number"),
+        (business_days_through(F.last_day(day)) - through).alias("month_remaining"),
+        business_day_at(before - 1).alias("previous_business_day"),
+        business_day_at(through).alias("next_business_day"),
     )
 
 
 def calendar_periods(calendars: UnitCalendars) -> DataFrame:
-    """Each unit's weeks, months, quarters, years and fiscal years, with bounds and day counts.
-
-    Periods are put together from whole months and parts of weeks; no day is ever listed.
-    """
-
-    def piece(grain: str, key: Column, first: str, last: str) -> Column:
-        return F.struct(
-            F.lit(grain).alias("grain"),
-            key.alias("period_key"),
-            F.col(first).alias("piece_first"),
-            F.col(last).alias("piece_last"),
-        )
-
-    at = month_attributes(F.col("week_first"))
-    month_keys = {
-        "month": at["MesAnoNum"],
-        "quarter": at["TrimestreAnoNum"],
-        "year": at["Ano"],
-        "fiscal_year": fiscal_year("week_first", F.col("fiscal_month")),
-    }
-    of_week = piece("week", at["SemanaAnoIsoNum"], "week_first", "week_last")
-    of_month = [piece(grain, key, "month_first", "month_end") for grain, key in month_keys.items()]
-    opens_month = F.col("week_first") == F.col("month_first")
-    pieces = explode_weeks(calendars.months()).select(
-        "*", F.inline(F.when(opens_month, F.array(of_week, *of_month)).otherwise(F.array(of_week)))
-    )
-
-    business = F.col("business_mask").bitwiseAND(day_masks.between("piece_first", "piece_last"))
-    measures = {
-        "first_day": F.min("piece_first"),
-        "last_day": F.max("piece_last"),
-        "day_count": day_count(F.min("piece_first"), F.max("piece_last")),
-        "business_days": F.sum(F.bit_count(business)).cast("int"),
-        "first_business_day": F.min(day_masks.first_day(business, "month_start")),
-        "last_business_day": F.max(day_masks.last_day(business, "month_start")),
-    }
-    periods = pieces.groupBy("calendar_id", "fiscal_month", "grain", "period_key").agg(
-        *(measure.alias(name) for name, measure in measures.items())
+    """Each unit's weeks, months, quarters, years and fiscal years, with bounds and day counts."""
+    kind, opening, start = F.col("grain"), F.col("opening"), F.col("start")
+    grains = {name: grain for name, (grain, _) in _PERIODS.items()}
+    openings = {name: grain.start(F.col("first_day")) for name, grain in grains.items()}
+    first_fiscal_year = fiscal_year("first_day", F.col("fiscal_month"))
+    openings["fiscal_year"] = F.make_date(first_fiscal_year, "fiscal_month", F.lit(1))
+    steps = {name: grain.steps_between(opening, F.col("last_day")) for name, grain in grains.items()}
+    starts = {name: grain.shift(opening, F.col("step")) for name, grain in grains.items()}
+    end = choose(kind, {name: grain.end(start) for name, grain in grains.items()})
+    periods = (
+        numbered(calendars.books())
+        .withColumn("grain", F.explode(F.lit(list(_PERIODS))))
+        .withColumn("opening", choose(kind, openings))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), choose(kind, steps))))
+        .withColumn("start", choose(kind, starts))
+        .withColumns({"first": F.greatest(start, "first_day"), "last": F.least(end, "last_day")})
     )
 
-    opening = month_attributes(F.col("first_day"))
-    labels = (
-        F.when(F.col("grain") == grain, opening[column].cast("string"))
-        for grain, column in _PERIOD_LABELS.items()
-    )
+    at, first, last = book_attributes(start), F.col("first"), F.col("last")
+    keys = {"week": at["SemanaAnoIsoNum"], "month": at["MesAnoNum"], "quarter": at["TrimestreAnoNum"]}
+    labels = {name: at[column].cast("string") for name, (_, column) in _PERIODS.items()}
+    before, through = business_days_before(first), business_days_through(last)
     return periods.select(
-        "calendar_id", "grain", "period_key", F.coalesce(*labels).alias("period_label"), *measures
+        "calendar_id",
+        "grain",
+        choose(kind, keys).otherwise(at["Ano"]).alias("period_key"),
+        choose(kind, labels).alias("period_label"),
+        first.alias("first_day"),
+        last.alias("last_day"),
+        day_count(first, last).alias("day_count"),
+        (through - before).alias("business_days"),
+        F.when(through > before, business_day_at(before)).alias("first_business_day"),
+        F.when(through > before, business_day_at(through - 1)).alias("last_business_day"),
     )
 
 
 def long_breaks_and_bridge_days(calendars: UnitCalendars, shortest_break: int = 3) -> DataFrame:
     """Each unit's long runs of days off, and its lone business days between two days off."""
-    days_off = month_days(calendars.numbered_months(), "E_Feriado", "E_DiaUtil").where(
-        F.col("E_DiaUtil") == 0
-    )
-    # The days of one run have the same number of business days before them.
-    runs = days_off.groupBy("calendar_id", business_number(F.col("Data")).alias("run")).agg(
-        F.min("Data").alias("first_day"),
-        F.max("Data").alias("last_day"),
-        F.sum("E_Feriado").cast("int").alias("holiday_days"),
-    )
-    next_run = F.lead("run").over(Window.partitionBy("calendar_id").orderBy("run"))
 
-    def span(kind: str, first: Column, last: Column, holiday_days: Column) -> Column:
-        return F.struct(
-            first.alias("first_day"),
-            last.alias("last_day"),
-            F.lit(kind).alias("span_kind"),
-            day_count(first, last).alias("day_count"),
-            holiday_days.alias("holiday_days"),
+    def days_off_before(place: Column) -> tuple[Column, Column]:
+        """The bounds of the days off that end at a business day; reversed if there are none."""
+        first = F.coalesce(F.date_add(business_day_at(place - 1), 1), "first_day")
+        return first, F.coalesce(F.date_sub(business_day_at(place), 1), "last_day")
+
+    place, is_break = F.col("place"), F.col("span_kind") == "break"
+    first, last = days_off_before(place)
+    is_long = day_count(first, last) >= shortest_break
+    is_lone = business_day_at(place).isNotNull() & (day_count(*days_off_before(place + 1)) > 0)
+    spans = (
+        numbered(calendars.books())
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("business_offsets"))))
+        .where(first <= last)
+        .withColumn("span_kind", F.explode(F.lit(["break", "bridge"])))
+        .where(F.when(is_break, is_long).otherwise(is_lone))
+        .withColumns(
+            {
+                "first_day": F.when(is_break, first).otherwise(business_day_at(place)),
+                "last_day": F.when(is_break, last).otherwise(business_day_at(place)),
+            }
         )
-
-    first, last, day_after = F.col("first_day"), F.col("last_day"), F.date_add("last_day", 1)
-    candidates = F.array(
-        span("break", first, last, F.col("holiday_days")),
-        span("bridge", day_after, day_after, F.lit(0)),
     )
-    is_long = F.col("day_count") >= shortest_break
-    return (
-        runs.withColumn("is_bridged", next_run == F.col("run") + 1)
-        .select("calendar_id", F.inline(candidates), "is_bridged")
-        .where(F.when(F.col("span_kind") == "break", is_long).otherwise(F.col("is_bridged")))
-        .drop("is_bridged")
+    holidays = F.filter(
+        F.sequence(F.lit(0), F.datediff("last_day", "first_day")),
+        lambda step: rule_book().on(F.date_add("first_day", step)).exist,
+    )
+    return spans.select(
+        "calendar_id",
+        "first_day",
+        "last_day",
+        "span_kind",
+        day_count("first_day", "last_day").alias("day_count"),
+        F.size(holidays).alias("holiday_days"),
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.functions.periods import abbreviation, month_label, name_at, weekday_number
-from folhinha.operators.expansion import explode_months, explode_years
+from folhinha.functions.constants import name_at
+from folhinha.functions.grains import MONTH
+from folhinha.functions.periods import abbreviation, month_label, weekday_number
+from folhinha.operators.expansion import split_span
 from folhinha.operators.spine import explode_days
 from folhinha.plans.joins import lookup
 from folhinha.plans.partitioning import spread
@@ -23,16 +25,16 @@ def localized_day_names(
     before these are expanded into days.
     """
     named_units = lookup(units, _names_by_locale(locale_names), ["locale_code"])
-    month, weekday = F.col("month"), weekday_number("Data")
+    month, weekday = F.month("month_first"), weekday_number("Data")
     month_name = F.coalesce(F.col("month_names")[month], name_at(fallback.months, month))
     weekday_name = F.coalesce(F.col("weekday_names")[weekday], name_at(fallback.weekdays, weekday))
-    months = explode_months(explode_years(spread(named_units, "calendar_id"))).select(
+    months = split_span(spread(named_units, "calendar_id"), "first_day", "last_day", MONTH).select(
         "*",
         month_name.alias("MesNome"),
         abbreviation(month_name).alias("MesNomeAbrev"),
-        month_label(month_name, F.col("year")).alias("MesAnoNome"),
+        month_label(abbreviation(month_name), F.year("month_first")).alias("MesAnoNome"),
     )
-    return explode_days(months, "month_first", "month_end").select(
+    return explode_days(months, "month_first", "month_last").select(
         "calendar_id",
         "Data",
         "MesNome",

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
+from folhinha.functions.easter import ALL_YEARS
 from folhinha.functions.parsing import date_form, in_calendar_years, parse_date
 from folhinha.model import CURRENT_LABELS, HOLIDAY_COLUMNS
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.holidays import ALL_YEARS, join_holidays
+from folhinha.operators.holidays import with_holiday_name
 from folhinha.plans.joins import lookup
 from folhinha.spec import DEFAULT_FISCAL_START_MONTH, STANDARD_SPEC, CalendarSpec
 
@@ -31,8 +32,9 @@ def with_day_columns(
     """
     rows, day = facts, F.to_date(date_col)
     if HOLIDAY_COLUMNS.intersection(columns):
-        rows = join_holidays(facts, day, spec)
-        day = F.when(F.year(day).between(*ALL_YEARS), day)
+        rows = facts.withColumn("_day", F.when(F.year(day).between(*ALL_YEARS), day))
+        day = F.col("_day")
+        rows = with_holiday_name(rows, day, spec)
     attributes = Calendar(facts.sparkSession, spec).attributes(day)
     return rows.select(*facts.columns, *attributes.columns(*columns))
 

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from folhinha.enrichment.labels import with_day_columns
 from folhinha.functions import easter
 from folhinha.model import CALENDAR_COLUMNS
-from folhinha.operators import semantic
+from folhinha.operators import holidays, semantic
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.holidays import ALL_YEARS
+from folhinha.operators.spine import years_spanned
 from folhinha.sources.inputs import read_input
 from folhinha.spec import ORDER_HISTORY_SPEC
 
 
 def join_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The name of the holiday, if any; two on one day are joined, not doubled."""
-    return _order_columns(spark, folder, "Feriado")
+    orders = _orders(spark, folder)
+    dated = holidays.all_holidays(years_spanned(orders, "o_orderdate"), ORDER_HISTORY_SPEC)
+    return holidays.join_holidays(orders, "o_orderdate", dated).drop("o_orderdate")
 
 
 def holiday_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +115,7 @@ def current_year_label(spark: SparkSession, folder: str) -> DataFrame:
 def easter_date(spark: SparkSession, folder: str) -> DataFrame:
     """Easter Sunday of the order's year, and how many days after it the order was placed."""
     year = F.year("o_orderdate")
-    sunday = F.when(year.between(*ALL_YEARS), easter.easter_date(year))
+    sunday = F.when(year.between(*easter.ALL_YEARS), easter.easter_date(year))
     return (
         _orders(spark, folder)
         .withColumn("easter", sunday)

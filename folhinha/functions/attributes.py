@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from folhinha.functions import periods
+from folhinha.functions.constants import name_at
+from folhinha.functions.grains import CURRENT_GRAINS
 from folhinha.functions.numbers import flag
-from folhinha.model import CURRENT_LABELS, MODEL, SORT_KEYS
+from folhinha.functions.rule_book import DayHolidays, RuleBook
+from folhinha.model import CURRENT_LABELS, MODEL
 from folhinha.spec import CORRECTED, DEFAULT_FISCAL_START_MONTH, PORTUGUESE, Conventions, DayNames
 
 
@@ -26,15 +30,14 @@ class DayAttributes:
         today: The date that the five current-period labels compare with. Where it is null,
             nothing is current.
         fiscal_start_month: A number, or a column if it differs from row to row.
-        holiday: The day's holiday name, null on other days.
-        is_holiday: Stands in for ``holiday`` where only the flags are wanted.
+        holidays: The rules to look the day up in, or a column that already holds its holiday's
+            name and is null on other days.
     """
 
     day: Column
     today: Column | None = None
     fiscal_start_month: Column | int = DEFAULT_FISCAL_START_MONTH
-    holiday: Column | None = None
-    is_holiday: Column | None = None
+    holidays: RuleBook | Column | None = None
     names: DayNames = PORTUGUESE
     conventions: Conventions = CORRECTED
     _built: dict[str, Column] = field(default_factory=dict, init=False, repr=False)
@@ -50,6 +53,20 @@ class DayAttributes:
         """The named columns, ready for ``select``, each carrying its model properties."""
         return [self[name].alias(name, metadata=MODEL[name].properties()) for name in names]
 
+    @cached_property
+    def _found(self) -> DayHolidays:
+        if self.holidays is None:
+            raise ValueError("the holiday columns need a rule book or a column of holiday names")
+        return self.holidays.on(self.day)
+
+    def _holiday_name(self) -> Column:
+        return self.holidays if isinstance(self.holidays, Column) else self._found.label()
+
+    def _holiday_flag(self) -> Column:
+        if isinstance(self.holidays, Column):
+            return F.when(self.day.isNotNull(), flag(self.holidays.isNotNull()))
+        return flag(self._found.exist)
+
 
 def as_of_anchors(today: Column) -> list[Column]:
     """The seven period numbers of a run's today, which the current-period labels mark."""
@@ -80,15 +97,8 @@ def day_class() -> Column:
     return F.when(F.col("E_Feriado") == 1, 0).otherwise(F.col("DiaSemanaNum")).alias("day_class")
 
 
-def _holiday_name(at: DayAttributes) -> Column:
-    if at.holiday is None:
-        raise ValueError("the holiday columns need a holiday name column")
-    return at.holiday
-
-
-def _holiday_flag(at: DayAttributes) -> Column:
-    is_holiday = at["Feriado"].isNotNull() if at.is_holiday is None else at.is_holiday
-    return F.when(at.day.isNotNull(), flag(is_holiday))
+def _abbreviated(names: tuple[str, ...], number: Column) -> Column:
+    return name_at((name[: periods.ABBREVIATION_LENGTH] for name in names), number)
 
 
 def _week_label(at: DayAttributes) -> Column:
@@ -100,43 +110,43 @@ def _fiscal_year_label(at: DayAttributes) -> Column:
     return periods.fiscal_year_label(at.day, at.fiscal_start_month, at.conventions.fiscal_label)
 
 
-def _current_or(at: DayAttributes, name: str, plain: str) -> Column:
-    """The constant label of column ``name`` within today's period, else column ``plain``."""
+def _current_or(at: DayAttributes, name: str, plain: Column) -> Column:
+    """The constant label of column ``name`` within today's period, else the ``plain`` one."""
     if at.today is None:
         raise ValueError(f"{name} needs today's date")
-    period = SORT_KEYS[name]
-    is_current = at[period] == DayAttributes(at.today)[period]
-    return F.when(is_current, CURRENT_LABELS[name]).otherwise(at[plain].cast("string"))
+    grain = CURRENT_GRAINS[name]
+    is_current = grain.start(at.day) == grain.start(at.today)
+    return F.when(is_current, CURRENT_LABELS[name]).otherwise(plain)
 
 
 _FORMULAS: dict[str, Callable[[DayAttributes], Column]] = {
     "Data": lambda at: at.day,
-    "Feriado": _holiday_name,
-    "E_Feriado": _holiday_flag,
+    "Feriado": DayAttributes._holiday_name,
+    "E_Feriado": DayAttributes._holiday_flag,
     "Ano": lambda at: F.year(at.day),
     "Dia": lambda at: F.day(at.day),
     "MesNum": lambda at: F.month(at.day),
-    "MesNome": lambda at: periods.name_at(at.names.months, at["MesNum"]),
-    "MesNomeAbrev": lambda at: periods.abbreviation(at["MesNome"]),
-    "MesAnoNome": lambda at: periods.month_label(at["MesNome"], at["Ano"]),
+    "MesNome": lambda at: name_at(at.names.months, at["MesNum"]),
+    "MesNomeAbrev": lambda at: _abbreviated(at.names.months, at["MesNum"]),
+    "MesAnoNome": lambda at: periods.month_label(at["MesNomeAbrev"], at["Ano"]),
     "MesAnoNum": lambda at: periods.month_key(at.day),
     "TrimestreNum": lambda at: F.quarter(at.day),
     "TrimestreAnoNum": lambda at: periods.quarter_key(at.day),
     "TrimestreAnoNome": lambda at: periods.quarter_label(at["TrimestreNum"], at["Ano"]),
     "DiaSemanaNum": lambda at: periods.weekday_number(at.day, at.conventions.weekday_rule),
-    "DiaSemanaNome": lambda at: periods.name_at(at.names.weekdays, at["DiaSemanaNum"]),
-    "DiaSemanaNomeAbrev": lambda at: periods.abbreviation(at["DiaSemanaNome"]),
+    "DiaSemanaNome": lambda at: name_at(at.names.weekdays, at["DiaSemanaNum"]),
+    "DiaSemanaNomeAbrev": lambda at: _abbreviated(at.names.weekdays, at["DiaSemanaNum"]),
     "SemanaIsoNum": lambda at: F.weekofyear(at.day),
     "AnoIso": lambda at: periods.iso_year(at.day),
     "SemanaAnoIsoNum": lambda at: periods.week_key(at.day),
     "SemanaAnoIsoNome": _week_label,
     "E_FinalSemana": lambda at: flag(at["DiaSemanaNum"] > 5),
     "E_DiaUtil": lambda at: flag(at["E_Feriado"] + at["E_FinalSemana"] == 0),
-    "DataAtual": lambda at: _current_or(at, "DataAtual", "Data"),
-    "SemanaAtual": lambda at: _current_or(at, "SemanaAtual", "SemanaAnoIsoNome"),
-    "MesAtual": lambda at: _current_or(at, "MesAtual", "MesAnoNome"),
-    "TrimestreAtual": lambda at: _current_or(at, "TrimestreAtual", "TrimestreAnoNome"),
-    "AnoAtual": lambda at: _current_or(at, "AnoAtual", "Ano"),
+    "DataAtual": lambda at: _current_or(at, "DataAtual", periods.iso_date(at.day)),
+    "SemanaAtual": lambda at: _current_or(at, "SemanaAtual", at["SemanaAnoIsoNome"]),
+    "MesAtual": lambda at: _current_or(at, "MesAtual", at["MesAnoNome"]),
+    "TrimestreAtual": lambda at: _current_or(at, "TrimestreAtual", at["TrimestreAnoNome"]),
+    "AnoAtual": lambda at: _current_or(at, "AnoAtual", at["Ano"].cast("string")),
     "AnoFiscal": _fiscal_year_label,
     "MesFiscalNum": lambda at: periods.fiscal_month(at.day, at.fiscal_start_month),
     "MesFiscalNome": lambda at: at["MesNome"],

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from folhinha.functions.numbers import quotient
 
 # The years for which the Gregorian rule is defined.
-FIRST_EASTER_YEAR = 1583
-LAST_EASTER_YEAR = 4099
+ALL_YEARS = (1583, 4099)
+
+# The distances from Easter that stay within its year, under either rule.
+SAME_YEAR_OFFSETS = range(-80, 241)
 
 # Day 0 of spreadsheet day numbers.
 SPREADSHEET_EPOCH = date(1899, 12, 30)

@@ -26,3 +26,8 @@ def whole_share(amount: Column, before: Column, weight: Column | int, total: Col
     remainder = amount % total
     odd_units = quotient(remainder * (before + weight), total) - quotient(remainder * before, total)
     return quotient(amount, total) * weight + odd_units
+
+
+def bit(position: Column) -> Column:
+    """The BIGINT in which only one bit is set: that at ``position`` modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from folhinha.functions.constants import name_at
 from folhinha.functions.numbers import flag, quotient
 
 ColumnOrName = Column | str
 
+ABBREVIATION_LENGTH = 3
+
 
 def calendar_horizon(today: ColumnOrName, future_years: Column | int) -> Column:
     """The last day of a calendar: 31 December, ``future_years`` after today's year."""
@@ -57,13 +60,8 @@ def quarter_key(day: ColumnOrName) -> Column:
 
 
 def month_index(day: ColumnOrName) -> Column:
-    """The number of whole months from January of year 0 to the day."""
-    return fiscal_month_index(day, 1)
-
-
-def fiscal_month_index(day: ColumnOrName, start_month: Column | int) -> Column:
-    """The number of whole months from the start of fiscal year 0 to the day."""
-    return F.year(day) * 12 + F.month(day) - start_month
+    """Year × 12 + month."""
+    return F.year(day) * 12 + F.month(day)
 
 
 def fiscal_quarter_start(day: ColumnOrName, start_month: Column | int) -> Column:
@@ -99,22 +97,32 @@ def fiscal_year_label(
 
 def fiscal_quarter_label(fiscal_month_number: Column) -> Column:
     """``T1`` for fiscal months 1 to 3, up to ``T4``."""
-    return F.concat(F.lit("T"), quotient(fiscal_month_number + 2, 3).cast("string"))
+    return name_at((f"T{month // 3 + 1}" for month in range(12)), fiscal_month_number)
 
 
 def week_label(week: Column, year: Column) -> Column:
     """A week as ``S01-2025``."""
-    return F.concat(F.lit("S"), _two_digits(week), F.lit("-"), year.cast("string"))
+    return F.concat(name_at((f"S{n:02d}-" for n in range(1, 54)), week), year.cast("string"))
 
 
-def month_label(month_name: Column, year: Column) -> Column:
+def month_label(abbreviated_name: Column, year: Column) -> Column:
     """A month as ``Out/24``. The label repeats after a century."""
-    return F.concat(abbreviation(month_name), F.lit("/"), _two_digits(F.abs(year) % 100))
+    endings = (f"/{n:02d}" for n in range(100))
+    return F.concat(abbreviated_name, name_at(endings, F.abs(year) % 100, first=0))
 
 
 def quarter_label(quarter: Column, year: Column) -> Column:
     """A calendar quarter as ``T4-2024``."""
-    return F.concat(F.lit("T"), quarter.cast("string"), F.lit("-"), year.cast("string"))
+    return F.concat(name_at(("T1-", "T2-", "T3-", "T4-"), quarter), year.cast("string"))
+
+
+def iso_date(day: Column) -> Column:
+    """A day as ``yyyy-MM-dd``. It equals a cast to text, at a third of the cost."""
+    year = F.year(day)
+    month = name_at((f"-{n:02d}-" for n in range(1, 13)), F.month(day))
+    day_of_month = name_at((f"{n:02d}" for n in range(1, 32)), F.day(day))
+    from_parts = F.concat(year.cast("string"), month, day_of_month)
+    return F.when(year.between(1000, 9999), from_parts).otherwise(day.cast("string"))
 
 
 def short_date(day: ColumnOrName) -> Column:
@@ -123,16 +131,6 @@ def short_date(day: ColumnOrName) -> Column:
     return F.concat(month, F.lit("/"), day_of_month, F.lit("/"), year)
 
 
-def name_at(names: tuple[str, ...], number: Column) -> Column:
-    """The name in place ``number`` of a list, counted from 1."""
-    # Not element_at: in ANSI mode its generated code takes a null place for the last one.
-    return F.get(F.lit(list(names)), number - 1)
-
-
 def abbreviation(name: Column) -> Column:
     """The first three characters of a name."""
-    return F.substring(name, 1, 3)
-
-
-def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+    return F.substring(name, 1, ABBREVIATION_LENGTH)

@@ -9,12 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folhinha.functions.grains import CURRENT_GRAINS
 from folhinha.model import CALENDAR_COLUMNS, CURRENT_LABELS, DATE_KEY, MODEL
 from folhinha.operators.calendar import build_calendar, build_calendars
 from folhinha.operators.rules import invalid_rules
 from folhinha.operators.semantic import format_columns
 from folhinha.operators.specs import accepted_units, advance_today, rejected_specs, run_days
-from folhinha.operators.unit_calendars import UnitCalendars
+from folhinha.operators.spine import explode_days
+from folhinha.operators.unit_calendars import UnitCalendars, book_attributes
 from folhinha.operators.validation import require_date_table
 from folhinha.plans.lineage import materialize
 from folhinha.sources.inputs import read_inputs
@@ -58,7 +60,12 @@ def publish_calendar(spec: CalendarSpec, table: SavedTable, validate: bool = Tru
     If the new rows fail a date-table check, ``InvalidDateTable`` is raised and the old table
     stays. The legacy conventions fail those checks by design and need ``validate=False``.
     """
-    table.replace(build_calendar(table.spark, spec), audit=require_date_table if validate else None)
+
+    def audit(days: DataFrame) -> None:
+        # A spec bounds the calendar's size, so one task checks it without any shuffle.
+        require_date_table(days.coalesce(1))
+
+    table.replace(build_calendar(table.spark, spec), audit if validate else None)
 
 
 def refresh_calendar(spec: CalendarSpec, runs: DataFrame, table: SavedTable) -> CalendarSpec:
@@ -96,7 +103,7 @@ def refresh_own_calendars(
 
     ``change_kind`` is ``insert`` for a day that extends the horizon and ``update`` for a saved day
     with a new value. The saved days are reduced to one row per unit instead of being joined, and
-    only the years that can differ are built. Changed specs or rules are not picked up here; they
+    only the days that differ are labelled. Changed specs or rules are not picked up here; they
     call for publishing again.
     """
     latest = run_days(runs).groupBy("calendar_id").agg(F.max("run_day").alias("run_day"))
@@ -122,31 +129,24 @@ def export_calendars(days: DataFrame, export: SavedTable) -> str:
 
 def _changed_days(advanced: UnitCalendars) -> DataFrame:
     """The days that differ from the saved ones, for units that carry their ``_saved_periods``."""
-    day, year, saved_last_day = F.col(DATE_KEY), F.col("year"), F.col("saved_last_day")
-    # A holiday long before the Easter of an added year falls in the last saved year.
-    reaching_back = (
-        advanced.holidays("saved_last_day")
-        .where((F.col("Ano") > F.year(saved_last_day)) & (day <= saved_last_day))
-        .select("calendar_id", DATE_KEY, F.lit(True).alias("gains_holiday"))
-        .distinct()
-    )
+    day, today, saved_last_day = F.col(DATE_KEY), F.col("today"), F.col("saved_last_day")
     is_new = ~(day <= saved_last_day).eqNullSafe(True)
     relabelled = (
         day.between(F.col(f"{column}_from"), F.col(f"{column}_to")).eqNullSafe(True)
-        != (F.col(column) == label)
-        for column, label in CURRENT_LABELS.items()
-    )
-    # A current week can reach into the year before or after today's.
-    year_may_differ = (
-        ~(year < F.year(saved_last_day)).eqNullSafe(True)
-        | (F.abs(year - F.year("today")) <= 1)
-        | (F.abs(year - F.year(F.coalesce("AnoAtual_from", "SemanaAtual_from"))) <= 1)
+        != (grain.start(day) == grain.start(today))
+        for column, grain in CURRENT_GRAINS.items()
     )
+    # A holiday long before the Easter of the first added year falls in the last saved year.
+    added_easter = F.get("easters", F.year(saved_last_day) + 1 - F.year("first_day"))
+    gains_holiday = F.array_contains("slots", F.datediff(day, added_easter))
     return (
-        advanced.days(*CALENDAR_COLUMNS, daily=reaching_back)
-        .where(year_may_differ & reduce(operator.or_, relabelled, is_new | F.col("gains_holiday")))
-        .withColumn("change_kind", F.when(is_new, "insert").otherwise("update"))
-        .select("calendar_id", *CALENDAR_COLUMNS, "change_kind")
+        explode_days(advanced.books(named=True), "first_day", "last_day")
+        .where(reduce(operator.or_, relabelled, is_new | gains_holiday))
+        .select(
+            "calendar_id",
+            *book_attributes(day).columns(*CALENDAR_COLUMNS),
+            F.when(is_new, "insert").otherwise("update").alias("change_kind"),
+        )
     )
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from folhinha.functions.attributes import day_class
 from folhinha.learning import kernels
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.totals import daily_counts, total, with_booking_day
-from folhinha.operators.unit_calendars import UnitCalendars, day_between
+from folhinha.operators.specs import in_span
+from folhinha.operators.totals import daily_counts, with_booking_day
+from folhinha.operators.unit_calendars import UnitCalendars, book_attributes
+from folhinha.plans.partitioning import spread
 
 DAYS_PER_YEAR = 365
 
@@ -58,11 +60,9 @@ def seasonal_expected_counts(entries: DataFrame, calendar: Calendar) -> DataFram
                 }
             )
 
+    in_cells = with_booking_day(entries).join(F.broadcast(cells), "Data")
     return (
-        with_booking_day(entries)
-        .join(F.broadcast(cells), "Data")
-        .groupBy("calendar_id", "cell")
-        .count()
+        spread(in_cells.groupBy("calendar_id", "cell").count(), "calendar_id")
         .groupBy("calendar_id")
         .agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
         .mapInArrow(fit, _EXPECTED_COUNTS_SCHEMA)
@@ -75,30 +75,34 @@ def fit_calendar_effects(entries: DataFrame, calendars: UnitCalendars) -> DataFr
     Days up to the unit's today take part, with 0 on those without entries. Spark sums the cross
     products, so what is solved per unit is one 5 × 5 matrix. A fit that is not unique is null.
     """
-    days = calendars.days("E_FinalSemana", "E_Feriado", daily=daily_counts(entries))
-    terms = [
-        F.lit(1),
-        F.datediff("Data", "first_day").cast("bigint"),
-        F.col("E_FinalSemana"),
-        F.col("E_Feriado"),
-        F.col("entry_count").cast("decimal(18, 0)"),
-    ]
-    size = len(terms)
-    sums = {(i, j): total(terms[i] * terms[j]) for i in range(size) for j in range(i, size)}
-    gram = F.array(*(sums[min(i, j), max(i, j)] for i in range(size) for j in range(size)))
+    so_far = calendars.between(F.col("first_day"), F.col("today"))
+    flags = ("E_FinalSemana", "E_Feriado")
+    active_days = (
+        daily_counts(entries)
+        .join(so_far.books().hint("merge"), "calendar_id")
+        .where(in_span(F.col("Data")))
+        .select("*", *book_attributes(F.col("Data")).columns(*flags))
+    )
+    features = [F.lit(1), F.datediff("Data", "first_day").cast("bigint"), *map(F.col, flags)]
+    count, size = F.col("entry_count"), len(features) + 1
+    # The square of a busy unit's daily count outgrows a BIGINT.
+    with_count = [F.sum(term * count) for term in (*features, count.cast("decimal(18, 0)"))]
+    with_each_other = [F.sum(one * other) for one in features for other in features]
+    of_calendar = so_far.days(*flags).groupBy("calendar_id").agg(
+        F.count("*").cast("int").alias("day_count"), F.array(*with_each_other).alias("features")
+    )
+    of_entries = active_days.groupBy("calendar_id").agg(F.array(*with_count).alias("counts"))
 
     @F.arrow_udf("array<double>")
-    def solve(grams: pa.Array) -> pa.Array:
-        products = np.array([int(value) for value in grams.flatten().to_pylist()], dtype=object)
-        solution = kernels.solve_least_squares(products.reshape(-1, size, size))
+    def solve(feature_sums: pa.Array, count_sums: pa.Array) -> pa.Array:
+        solution = kernels.solve_least_squares(*map(kernels.integers, (feature_sums, count_sums)))
         values = pa.array(solution.ravel(), from_pandas=True)
         return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size), values)
 
     fit = F.col("fit")
     return (
-        days.where(day_between(F.col("first_day"), F.col("today")))
-        .groupBy("calendar_id")
-        .agg(F.count("*").cast("int").alias("day_count"), solve(gram).alias("fit"))
+        of_calendar.join(of_entries.hint("merge"), "calendar_id", "left")
+        .withColumn("fit", solve("features", F.coalesce("counts", F.lit([0] * size))))
         .select(
             "calendar_id",
             "day_count",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -38,13 +39,23 @@ def balance_factors(counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def solve_least_squares(gram: np.ndarray) -> np.ndarray:
+def integers(lists: pa.Array) -> np.ndarray:
+    """Equally long lists of whole numbers as a matrix of Python integers, which cannot overflow."""
+    values = [int(value) for value in lists.flatten().to_pylist()]
+    return np.array(values, dtype=object).reshape(len(lists), -1)
+
+
+def solve_least_squares(feature_sums: np.ndarray, target_sums: np.ndarray) -> np.ndarray:
     """Per unit, the least-squares coefficients followed by the sum of squared residuals.
 
-    ``gram`` holds each unit's cross products of the features and, last, the target, as Python
-    integers. Bareiss elimination keeps them integers, so a fit that is not unique is recognised
-    exactly, and gives NaN, and a perfect fit leaves exactly no residual.
+    Each unit has the summed products of its features with each other, and of the target with
+    the features and then with itself. Bareiss elimination keeps them integers, so a fit that is
+    not unique is recognised exactly, and gives NaN, and a perfect fit leaves no residual.
     """
+    units, size = target_sums.shape
+    gram = np.empty((units, size, size), dtype=object)
+    gram[:, :-1, :-1] = feature_sums.reshape(units, size - 1, size - 1)
+    gram[:, -1, :] = gram[:, :, -1] = target_sums
     previous_pivot = np.ones((len(gram), 1, 1), dtype=object)
     is_unique = np.ones(len(gram), dtype=bool)
     for step in range(gram.shape[1] - 1):

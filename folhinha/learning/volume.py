@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from folhinha.functions.easter import easter_date
 from folhinha.functions.numbers import quotient
 from folhinha.learning.effects import DAYS_PER_YEAR
 from folhinha.operators.totals import daily_counts, with_booking_day
-from folhinha.operators.unit_calendars import UnitCalendars, day_between, month_days
+from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 
 _HISTORY_YEARS = 5
 
@@ -34,7 +35,7 @@ def forecast_daily_entries(
     weekday and holiday factors and a factor for the time of year that all units share.
     ``actual_count`` is shown for comparison only.
     """
-    day, count = F.col("Data"), F.zeroifnull("entry_count")
+    day, count = F.col("Data"), F.col("entry_count")
     year_ago = origin - timedelta(DAYS_PER_YEAR)
     history = with_booking_day(entries).where(
         day.between(origin - timedelta(_HISTORY_YEARS * DAYS_PER_YEAR - 1), origin)
@@ -43,9 +44,10 @@ def forecast_daily_entries(
         _weekday_counts(), (F.count_if(day > year_ago) / DAYS_PER_YEAR).alias("level")
     )
     days = (
-        calendars.with_unit_columns(profiles)
-        .days("E_Feriado", "E_DiaUtil", daily=daily_counts(entries).where(day > year_ago))
-        .where(day_between(F.lit(year_ago + timedelta(1)), F.lit(last_day)))
+        _with_profiles(calendars, profiles)
+        .between(F.lit(year_ago + timedelta(1)), F.lit(last_day))
+        .carry_forward(daily_counts(entries).where(day > year_ago), "E_Feriado", "E_DiaUtil")
+        .withColumn("entry_count", on_the_day("entry_count"))
         .withColumn("ordinary", F.zeroifnull(F.col("level") * _weekday_factor()))
     )
 
@@ -86,20 +88,23 @@ def detect_unlisted_holidays(
     total and in at least two years, by more than chance explains: ``evidence`` is the Poisson
     log-likelihood ratio, and the bar allows for the number of candidates tried.
     """
-    count = F.zeroifnull("entry_count")
-    profiles = with_booking_day(entries).groupBy("calendar_id").agg(_weekday_counts())
-    months = (
-        calendars.with_unit_columns(profiles)
-        .months(daily=daily_counts(entries))
-        .where(F.size("daily") > 0)
-        .withColumn("easter", easter_date(F.col("year")))
+    count = F.col("entry_count")
+    profiles = (
+        with_booking_day(entries)
+        .groupBy("calendar_id")
+        .agg(_weekday_counts(), F.min("Data").alias("opened"), F.max("Data").alias("closed"))
     )
-    in_month = Window.partitionBy("calendar_id", "month_start")
-    share = _weekday_factor() / F.sum(_weekday_factor()).over(in_month)
+    in_month = Window.partitionBy("calendar_id", F.trunc("Data", "month"))
+    share = F.col("weight") / F.sum("weight").over(in_month)
     days = (
-        month_days(months, "E_DiaUtil")
+        _with_profiles(calendars, profiles)
+        .between(F.col("opened"), F.col("closed"))
+        .carry_forward(daily_counts(entries), "E_DiaUtil")
         .where(F.col("E_DiaUtil") == 1)
+        .withColumns({"entry_count": on_the_day("entry_count"), "weight": _weekday_factor()})
         .withColumn("expected", F.sum(count).over(in_month) * share)
+        .where(F.col("expected") > 0)
+        .withColumn("easter", easter_date(F.year("Data")))
         .withColumn("rule_kind", F.explode(F.lit(["fixed", "movable"])))
     )
 
@@ -107,7 +112,7 @@ def detect_unlisted_holidays(
     candidates = days.groupBy(
         "calendar_id",
         "rule_kind",
-        F.when(is_fixed, F.col("month")).alias("month_num"),
+        F.when(is_fixed, F.month("Data")).alias("month_num"),
         F.when(is_fixed, F.day("Data")).alias("day_num"),
         F.when(~is_fixed, F.datediff("Data", "easter")).alias("offset_days"),
     ).agg(
@@ -125,6 +130,10 @@ def detect_unlisted_holidays(
     )
 
 
+def _with_profiles(calendars: UnitCalendars, profiles: DataFrame) -> UnitCalendars:
+    return replace(calendars, units=calendars.units.join(profiles, "calendar_id", "left"))
+
+
 def _season_factors(history: DataFrame, origin: date) -> DataFrame:
     """For each of 60 times of year, company volume relative to the mean of the year before.
 

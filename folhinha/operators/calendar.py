@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from folhinha.functions.attributes import DayAttributes
 from folhinha.functions.parsing import in_calendar_years
 from folhinha.model import CALENDAR_COLUMNS, DATE_KEY, HOLIDAY_COLUMNS, MODEL
-from folhinha.operators.expansion import expand_months, explode_months, explode_years
-from folhinha.operators.holidays import join_holidays
+from folhinha.operators.expansion import expand_days
+from folhinha.operators.holidays import holiday_table, join_holidays, with_holiday_name
 from folhinha.operators.spine import explode_days
 from folhinha.plans.partitioning import spread
 from folhinha.spec import CALENDAR_YEARS, STANDARD_SPEC, CalendarSpec
@@ -40,7 +40,7 @@ class Calendar:
         one_row = self.spark.range(1, numPartitions=1).toDF("calendar_id")
         days = explode_days(one_row, F.lit(spec.start), F.lit(spec.last_day))
         if HOLIDAY_COLUMNS.intersection(columns):
-            days = join_holidays(days, day, spec, (spec.start.year, spec.last_day.year))
+            days = with_holiday_name(days, day, spec, (spec.start.year, spec.last_day.year))
         names = dict.fromkeys((DATE_KEY, *columns))
         return days.select("calendar_id", *self.attributes(day).columns(*names))
 
@@ -72,7 +72,7 @@ class Calendar:
             day,
             today=F.lit(spec.as_of),
             fiscal_start_month=spec.fiscal_start_month,
-            holiday=F.col("Feriado"),
+            holidays=F.col("Feriado"),
             names=spec.names,
             conventions=spec.conventions,
         )
@@ -107,10 +107,11 @@ def build_calendars(
         return replace(shared, today=F.col("today"), fiscal_start_month=F.col("fiscal_month"))
 
     day = F.col(DATE_KEY)
-    months = explode_months(explode_years(spread(units, "calendar_id")))
-    days = expand_months(months, attributes, [c for c in columns if c not in HOLIDAY_COLUMNS])
+    plain = [name for name in columns if name not in HOLIDAY_COLUMNS]
+    days = expand_days(spread(units, "calendar_id"), attributes, plain)
     if HOLIDAY_COLUMNS.intersection(columns):
-        days = join_holidays(days, day, spec, CALENDAR_YEARS)
+        holidays = holiday_table(units.sparkSession, *CALENDAR_YEARS, spec)
+        days = join_holidays(days, DATE_KEY, holidays, spec.conventions.on_collision)
     with_holidays = dict(zip(HOLIDAY_COLUMNS, attributes(day).columns(*HOLIDAY_COLUMNS)))
     names = dict.fromkeys((DATE_KEY, *columns))
     return days.select("calendar_id", *(with_holidays.get(name, name) for name in names))

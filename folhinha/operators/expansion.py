@@ -1,4 +1,4 @@
-"""Expansion of many calendars from their spans to years, to months and to days."""
+"""Expansion of calendar spans into labelled days, without a shuffle."""
 
 from __future__ import annotations
 
@@ -8,59 +8,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
+from folhinha.functions.grains import MONTH, WEEK, Grain
 from folhinha.model import DATE_KEY, MONTHLY_COLUMNS, WEEKLY_COLUMNS
 from folhinha.operators.spine import explode_days
 
 
-def explode_years(units: DataFrame) -> DataFrame:
-    """One row per unit and ``year`` from its ``first_day`` to its ``last_day``."""
-    years = F.sequence(F.year("first_day"), F.year("last_day"))
-    return units.select("*", F.explode(years).alias("year"))
+def split_span(spans: DataFrame, first: str, last: str, grain: Grain) -> DataFrame:
+    """One row per span and period that it touches, cut to the span.
 
-
-def explode_months(years: DataFrame) -> DataFrame:
-    """One row per month of each year row, from the month of ``first_day`` on.
-
-    Adds ``month_start``, ``month_end`` and ``month_first``, which is later than the month's
-    start if the calendar begins in mid-month.
+    The piece's bounds are named after the grain, as in ``month_first`` and ``month_last``.
     """
-    first_month = F.when(F.col("year") == F.year("first_day"), F.month("first_day")).otherwise(1)
-    months = years.select("*", F.explode(F.sequence(first_month, F.lit(12))).alias("month"))
-    start = F.make_date("year", "month", F.lit(1))
-    return months.select(
-        "*",
-        start.alias("month_start"),
-        F.greatest(start, "first_day").alias("month_first"),
-        F.last_day(start).alias("month_end"),
-    )
-
-
-def explode_weeks(months: DataFrame) -> DataFrame:
-    """One row per week of each month row, cut to that month: ``week_first`` to ``week_last``."""
-    mondays = F.sequence(
-        F.unix_date(F.trunc("month_first", "week")), F.unix_date("month_end"), F.lit(7)
-    )
-    monday = F.date_from_unix_date("monday_number")
-    return months.select("*", F.explode(mondays).alias("monday_number")).select(
+    opening, step = grain.start(F.col(first)), F.col(f"_{grain.name}_step")
+    steps = F.sequence(F.lit(0), grain.steps_between(opening, F.col(last)))
+    start = grain.shift(opening, step)
+    return spans.select("*", F.explode(steps).alias(f"_{grain.name}_step")).select(
         "*",
-        F.greatest(monday, "month_first").alias("week_first"),
-        F.least(F.date_add(monday, 6), "month_end").alias("week_last"),
+        F.greatest(start, first).alias(f"{grain.name}_first"),
+        F.least(grain.end(start), last).alias(f"{grain.name}_last"),
     )
 
 
-def expand_months(
-    months: DataFrame, attributes: Callable[[Column], DayAttributes], columns: Sequence[str]
+def expand_days(
+    units: DataFrame, attributes: Callable[[Column], DayAttributes], columns: Sequence[str]
 ) -> DataFrame:
-    """One row per day of each month row, with ``Data`` and the named calendar columns added.
+    """One row per day from each row's ``first_day`` to its ``last_day``, with the named columns.
 
     Each column is computed at the coarsest grain at which it is constant: most labels once a
     month, week labels once a week, and only the rest for every day.
     """
-    rows, first, last = months, "month_first", "month_end"
-    if monthly := [name for name in columns if name in MONTHLY_COLUMNS]:
-        rows = rows.select("*", *attributes(F.col(first)).columns(*monthly))
-    if weekly := [name for name in columns if name in WEEKLY_COLUMNS]:
-        first, last = "week_first", "week_last"
-        rows = explode_weeks(rows).select("*", *attributes(F.col(first)).columns(*weekly))
-    daily = [name for name in columns if name not in (DATE_KEY, *monthly, *weekly)]
+    rows, first, last = units, "first_day", "last_day"
+    for grain, constant in ((MONTH, MONTHLY_COLUMNS), (WEEK, WEEKLY_COLUMNS)):
+        if names := [name for name in columns if name in constant]:
+            rows = split_span(rows, first, last, grain)
+            first, last = f"{grain.name}_first", f"{grain.name}_last"
+            rows = rows.select("*", *attributes(F.col(first)).columns(*names))
+    daily = [name for name in columns if name not in {DATE_KEY} | MONTHLY_COLUMNS | WEEKLY_COLUMNS]
     return explode_days(rows, first, last).select("*", *attributes(F.col(DATE_KEY)).columns(*daily))

@@ -1,60 +1,46 @@
-"""Holiday rules turned into dates, and those dates joined to other rows."""
+"""Holiday rules turned into tables of dates, and such tables joined to other rows."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhinha.functions.easter import FIRST_EASTER_YEAR, LAST_EASTER_YEAR, easter_date
+from folhinha.functions.constants import constant_array
+from folhinha.functions.easter import ALL_YEARS, easter_date
+from folhinha.functions.rule_book import (
+    NAME_SEPARATOR,
+    SPEC_RULE_TYPE,
+    RuleBook,
+    slot_date,
+    spec_rules,
+)
+from folhinha.plans.columns import compute_once
 from folhinha.spec import CalendarSpec
 
-NAME_SEPARATOR = " / "
-ALL_YEARS = (FIRST_EASTER_YEAR, LAST_EASTER_YEAR)
-
-_RULE_LIST = """ARRAY<STRUCT<
-    rule_kind: STRING, rule_order: INT, holiday_name: STRING,
-    month_num: INT, day_num: INT, offset_days: INT>>"""
-
 
 def date_rules(rule_years: DataFrame, easter_rule: str = "gregorian") -> DataFrame:
     """Turn rows of a valid rule and a year, ``Ano``, into holidays: ``Feriado`` and ``Data``.
 
     A 29 February rule gives no row in a common year. A holiday on a weekend is not moved.
     """
-    month_start = F.make_date("Ano", "month_num", F.lit(1))
-    in_month = F.col("day_num") <= F.day(F.last_day(month_start))
-    fixed = F.when(in_month, F.date_add(month_start, F.col("day_num") - 1))
-    movable = F.date_add(easter_date(F.col("Ano"), easter_rule), F.col("offset_days"))
-    is_movable = F.col("rule_kind") == "movable"
+    year = F.col("Ano")
+    day = slot_date(F.col("slot"), year, easter_date(year, easter_rule))
     return (
-        rule_years.where(is_movable | in_month)
-        .withColumn("Data", F.when(is_movable, movable).otherwise(fixed))
+        compute_once(rule_years, Data=day)
+        .where(F.col("Data").isNotNull())
         .withColumnRenamed("holiday_name", "Feriado")
-        .drop("month_num", "day_num", "offset_days")
+        .drop("slot")
     )
 
 
 def all_holidays(years: DataFrame, spec: CalendarSpec) -> DataFrame:
     """One row per input row and holiday of the spec in that row's year, ``Ano``.
 
-    Adds ``rule_kind``, ``rule_order``, ``Feriado`` and ``Data``. Of two rules with one name the
+    Adds ``rule_order``, ``rule_kind``, ``Feriado`` and ``Data``. Of two rules with one name the
     later one counts, so a movable rule replaces a fixed one. Two holidays on one date both stay.
     """
-    rules = [
-        {"rule_kind": "fixed", "holiday_name": name, "month_num": month, "day_num": day}
-        for name, month, day in spec.fixed_holidays
-    ] + [
-        {"rule_kind": "movable", "holiday_name": name, "offset_days": offset_days}
-        for name, offset_days in spec.movable_holidays
-    ]
-    by_name = {
-        rule["holiday_name"]: {**rule, "rule_order": place} for place, rule in enumerate(rules, 1)
-    }
-    rule_list = F.from_json(F.lit(json.dumps(list(by_name.values()))), _RULE_LIST)
-    return date_rules(years.select("*", F.inline(rule_list)), spec.conventions.easter_rule)
+    rules = F.inline(constant_array(spec_rules(spec), SPEC_RULE_TYPE))
+    return date_rules(years.select("*", rules), spec.conventions.easter_rule)
 
 
 def fixed_holidays(years: DataFrame, spec: CalendarSpec) -> DataFrame:
@@ -71,32 +57,45 @@ def holiday_table(
     spark: SparkSession, first_year: int, last_year: int, spec: CalendarSpec
 ) -> DataFrame:
     """The spec's holidays in every year from ``first_year`` to ``last_year``."""
-    if first_year < FIRST_EASTER_YEAR or last_year > LAST_EASTER_YEAR:
-        raise ValueError(f"holidays are defined from {FIRST_EASTER_YEAR} to {LAST_EASTER_YEAR}")
+    earliest, latest = ALL_YEARS
+    if first_year < earliest or last_year > latest:
+        raise ValueError(f"holidays are defined from {earliest} to {latest}")
     years = spark.range(first_year, last_year + 1, numPartitions=1)
     return all_holidays(years.select(F.col("id").cast("int").alias("Ano")), spec)
 
 
-def merge_collisions(
-    holidays: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("rule_order",)
-) -> DataFrame:
+def merge_collisions(holidays: DataFrame) -> DataFrame:
     """One row per date, with the names of all its holidays joined in rule order."""
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "Feriado")))
-    return holidays.groupBy(*by, "Data").agg(
+    in_order = F.sort_array(F.collect_list(F.struct("rule_order", "Feriado")))
+    return holidays.groupBy("Data").agg(
         F.array_join(in_order["Feriado"], NAME_SEPARATOR).alias("Feriado")
     )
 
 
 def join_holidays(
-    rows: DataFrame, day: Column, spec: CalendarSpec, years: tuple[int, int] = ALL_YEARS
+    rows: DataFrame, date_col: str, holidays: DataFrame, on_collision: str = "merge"
 ) -> DataFrame:
-    """Add ``Feriado``, the spec's holiday on ``day`` or null, for days within ``years``.
+    """Add ``Feriado`` from a ``holiday_table``, to which one-off closures may have been added.
 
-    The row count is kept, unless the spec's conventions ask for one row per colliding holiday.
+    ``merge`` keeps the row count, and ``duplicate`` gives a row for each holiday of the day.
+    The holidays are broadcast: a spec's list of rules over at most 2,517 years bounds their size.
     """
-    holidays = holiday_table(rows.sparkSession, *years, spec)
-    if spec.conventions.on_collision == "merge":
+    if on_collision not in ("merge", "duplicate"):
+        raise ValueError("on_collision must be 'merge' or 'duplicate'")
+    if on_collision == "merge":
         holidays = merge_collisions(holidays)
-    # At most 2,517 years of the spec's own list of rules, whatever the size of the data.
     names = F.broadcast(holidays.select(F.col("Data").alias("_holiday"), "Feriado"))
-    return rows.join(names, day == F.col("_holiday"), "left").drop("_holiday")
+    return rows.join(names, F.to_date(date_col) == F.col("_holiday"), "left").drop("_holiday")
+
+
+def with_holiday_name(
+    rows: DataFrame, day: Column, spec: CalendarSpec, years: tuple[int, int] = ALL_YEARS
+) -> DataFrame:
+    """Add ``Feriado`` straight from a spec's rules, as ``join_holidays`` would but without a join.
+
+    The day is expected to lie within ``years``, the years in which the rules apply.
+    """
+    holidays = RuleBook.of_spec(spec, years).on(day)
+    if spec.conventions.on_collision == "duplicate":
+        return rows.withColumn("Feriado", F.explode_outer(holidays.names()))
+    return rows.withColumn("Feriado", holidays.label())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folhinha.functions.rule_book import fixed_slot
 from folhinha.plans.reducing import last_per_key
 from folhinha.spec import LEAP_YEAR, MAX_EASTER_OFFSET
 
@@ -31,9 +32,14 @@ def all_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
 
 
 def effective_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
-    """The rules in force: of a unit's valid rules with one name, the last in rule order."""
-    valid = all_rules(fixed, movable).where(F.col("problem").isNull()).drop("problem")
-    return last_per_key(valid, ["calendar_id", "holiday_name"], RULE_ORDER)
+    """The rules in force: of a unit's valid rules with one name, the last in rule order.
+
+    Each has its ``slot`` in a rule book instead of a month and day or an offset.
+    """
+    slot = F.coalesce("offset_days", fixed_slot(F.col("month_num"), F.col("day_num")))
+    name = ["calendar_id", "holiday_name"]
+    valid = all_rules(fixed, movable).where(F.col("problem").isNull())
+    return last_per_key(valid.select(*name, *RULE_ORDER, slot.alias("slot")), name, RULE_ORDER)
 
 
 def invalid_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:

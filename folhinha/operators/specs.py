@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.parsing import in_calendar_years, parse_iso_date
 from folhinha.functions.periods import calendar_horizon, day_count
+from folhinha.plans.columns import compute_once
 from folhinha.spec import (
     DEFAULT_FISCAL_START_MONTH,
     DEFAULT_FUTURE_YEARS,
@@ -59,9 +60,15 @@ def accepted_units(specs: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def in_span(day: Column) -> Column:
+    """Whether ``day`` lies in the calendar of the accepted unit whose columns a row has."""
+    return day.between(F.col("first_day"), F.col("last_day"))
+
+
 def rejected_specs(specs: DataFrame) -> DataFrame:
     """The specs that get no calendar, as they were given, each with its ``problem``."""
-    return _with_problem(specs).where(F.col("problem").isNotNull()).select(*specs.columns, "problem")
+    rejected = _with_problem(specs).where(F.col("problem").isNotNull())
+    return rejected.select(*specs.columns, "problem")
 
 
 def run_days(runs: DataFrame) -> DataFrame:
@@ -78,14 +85,13 @@ def advance_today(units: DataFrame, day: Column) -> DataFrame:
 
 def _with_problem(specs: DataFrame) -> DataFrame:
     future_years = F.coalesce("future_years", F.lit(DEFAULT_FUTURE_YEARS))
-    filled = specs.withColumns(
-        {
-            "first_day": parse_iso_date(F.coalesce("start_date", F.lit(str(DEFAULT_START)))),
-            "today": F.to_date("as_of"),
-            # Null when out of range, so that no later date arithmetic can overflow.
-            "horizon_years": F.when(future_years.between(0, MAX_FUTURE_YEARS), future_years),
-            "fiscal_month": F.coalesce("fiscal_start_month", F.lit(DEFAULT_FISCAL_START_MONTH)),
-        }
+    filled = compute_once(
+        specs,
+        first_day=parse_iso_date(F.coalesce("start_date", F.lit(str(DEFAULT_START)))),
+        today=F.to_date("as_of"),
+        # Null when out of range, so that no later date arithmetic can overflow.
+        horizon_years=F.when(future_years.between(0, MAX_FUTURE_YEARS), future_years),
+        fiscal_month=F.coalesce("fiscal_start_month", F.lit(DEFAULT_FISCAL_START_MONTH)),
     )
     years = f"the years {FIRST_YEAR} to {LAST_YEAR}"
     requirements = {

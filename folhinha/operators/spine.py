@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
-from folhinha.functions.easter import FIRST_EASTER_YEAR, LAST_EASTER_YEAR
+from folhinha.functions.easter import ALL_YEARS
 from folhinha.functions.periods import ColumnOrName
 from folhinha.model import DATE_KEY
 from folhinha.plans.partitioning import spread
@@ -49,7 +49,7 @@ def years_spanned(facts: DataFrame, date_col: str) -> DataFrame:
     Dates in years that have no Gregorian Easter are taken for typing errors and ignored.
     """
     year = F.year(date_col)
-    span = facts.where(year.between(FIRST_EASTER_YEAR, LAST_EASTER_YEAR)).agg(
+    span = facts.where(year.between(*ALL_YEARS)).agg(
         F.sequence(F.min(year), F.max(year)).alias("years")
     )
     return span.select(F.explode("years").alias("Ano"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.periods import ColumnOrName
 from folhinha.model import DATE_KEY
+from folhinha.operators.specs import in_span
 from folhinha.plans.joins import lookup
 
 
@@ -48,5 +49,4 @@ def daily_counts(entries: DataFrame) -> DataFrame:
 
 def within_unit_span(dated: DataFrame, units: DataFrame) -> DataFrame:
     """The rows whose ``Data`` lies in their unit's calendar, with that unit's columns."""
-    joined = lookup(dated, units, ["calendar_id"], "inner")
-    return joined.where(F.col(DATE_KEY).between(F.col("first_day"), F.col("last_day")))
+    return lookup(dated, units, ["calendar_id"], "inner").where(in_span(F.col(DATE_KEY)))

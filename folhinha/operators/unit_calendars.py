@@ -1,28 +1,30 @@
 """The calendars of all units, each with its own span, today, fiscal year and holidays.
 
-With thousands of days per unit these calendars outgrow the facts, so their days are never
-shuffled. Everything is joined one row per unit and year, cut into one row per month that holds
-its holidays and business days as bit masks, and expanded into days last, if at all.
+With thousands of days per unit these calendars outgrow the facts, so their days are never joined
+or shuffled. Each calendar travels as a single row, its *book*, from which the attributes of any
+day follow by expression. Facts are joined to that row, and days are generated from it last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhinha.functions import day_masks
 from folhinha.functions.attributes import DayAttributes
+from folhinha.functions.easter import easter_date
+from folhinha.functions.rule_book import RuleBook, slot_date
 from folhinha.model import CALENDAR_COLUMNS, DATE_KEY
-from folhinha.operators.expansion import expand_months, explode_months, explode_years
-from folhinha.operators.holidays import date_rules, merge_collisions
+from folhinha.operators.expansion import expand_days
+from folhinha.operators.holidays import date_rules
 from folhinha.operators.rules import RULE_ORDER, effective_rules
-from folhinha.operators.specs import accepted_units
-from folhinha.plans.joins import lookup
+from folhinha.operators.specs import accepted_units, in_span
+from folhinha.plans.joins import fits_broadcast, lookup, salted_join
 from folhinha.plans.partitioning import spread
 from folhinha.sources.inputs import read_inputs
+from folhinha.spec import CALENDAR_YEARS
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,7 +33,7 @@ class UnitCalendars:
 
     units: DataFrame
     rules: DataFrame
-    per_unit: DataFrame | None = None
+    bounds: tuple[Column, Column] | None = None
 
     @classmethod
     def of(cls, specs: DataFrame, fixed: DataFrame, movable: DataFrame) -> UnitCalendars:
@@ -43,102 +45,43 @@ class UnitCalendars:
         """The calendars that the specs and rules in an input folder define."""
         return cls.of(*read_inputs(spark, folder, "calendar_specs", "fixed_rules", "movable_rules"))
 
-    def with_unit_columns(self, per_unit: DataFrame) -> UnitCalendars:
-        """The same calendars, whose rows also carry the columns of a table with a row per unit."""
-        return replace(self, per_unit=per_unit)
+    def between(self, first: Column, last: Column) -> UnitCalendars:
+        """The same calendars cut to their days from ``first`` to ``last``, holidays unchanged."""
+        return replace(self, bounds=(first, last))
 
-    def holidays(self, *unit_columns: str) -> DataFrame:
+    def holidays(self) -> DataFrame:
         """One row per unit, year of its calendar (``Ano``) and rule, with the holiday's date.
 
-        An Easter offset can put that date in the year before or after. Any ``unit_columns`` are
-        carried along.
+        An Easter offset can put that date in the year before or after.
         """
-        spans = self.units.select(
-            "calendar_id",
-            F.year("first_day").alias("first_year"),
-            F.year("last_day").alias("last_year"),
-            *unit_columns,
-        )
+        spans = self.units.select("calendar_id", "first_day", "last_day")
         rules = lookup(self.rules, spans, ["calendar_id"], "inner")
-        rule_years = rules.withColumn("Ano", F.explode(F.sequence("first_year", "last_year")))
-        return date_rules(rule_years.drop("first_year", "last_year"))
-
-    def named_holidays(self) -> DataFrame:
-        """One row per unit and holiday date, with that date's names joined in rule order."""
-        return merge_collisions(self.holidays(), ["calendar_id"], RULE_ORDER)
+        return date_rules(rules.withColumn("Ano", F.explode(_years())))
 
-    def months(self, *, named: bool = False, daily: DataFrame | None = None) -> DataFrame:
-        """One row per unit and month, partitioned by ``calendar_id``.
+    def books(self, *, named: bool = False) -> DataFrame:
+        """One row per unit, partitioned by ``calendar_id``: its columns and its ``rule_book``.
 
-        A row has the columns of its unit and of ``explode_months``, and the ``day_masks`` of its
-        days within the calendar: ``holiday_mask`` and ``business_mask``.
-
-        Args:
-            named: Add ``holiday_names``, a map from date to name.
-            daily: Rows that are unique in ``calendar_id`` and ``Data``. Each month gets its own
-                as ``daily``, a map from date to a struct of their other columns.
+        Without ``named`` the book tells only which days are holidays, and has at most 1,097
+        slots and 400 Easters. With it, it also holds each of the unit's holiday names once.
         """
-        units = self.units
-        if self.per_unit is not None:
-            units = units.join(self.per_unit, "calendar_id", "left")
-        years = explode_years(units)
-        if named:
-            years = _join_by_year(years, self.named_holidays(), "holidays", F.col("Feriado"))
-        else:
-            years = _join_by_year(years, self.holidays(), "holidays")
-        if daily is not None:
-            values = F.struct(*daily.drop("calendar_id", DATE_KEY).columns).alias("values")
-            years = _join_by_year(years, daily, "daily", values)
-
-        months = explode_months(spread(years, "calendar_id"))
-        start, end = F.col("month_first"), F.col("month_end")
-
-        def of_month(entries: str) -> Column:
-            return F.filter(entries, lambda entry: entry[DATE_KEY].between(start, end))
-
-        in_calendar = day_masks.between(start, end)
-        weekdays = in_calendar.bitwiseAND(day_masks.mondays_to_fridays("month_start"))
-        holidays = of_month("holidays")
-        added = {"holiday_mask": F.coalesce(day_masks.of_dates(holidays[DATE_KEY]), F.lit(0))}
+        filed, contents = self.rules, [F.collect_set("slot").alias("slots")]
         if named:
-            added["holiday_names"] = F.map_from_entries(holidays)
-        if daily is not None:
-            added["daily"] = F.map_from_entries(of_month("daily"))
-        return (
-            months.withColumns(added)
-            .withColumn("business_mask", weekdays.bitwiseAND(F.bitwise_not("holiday_mask")))
-            .drop("holidays")
+            rules = F.collect_list(F.struct(*RULE_ORDER, "holiday_name")).alias("rules")
+            filed = filed.groupBy("calendar_id", "slot").agg(rules)
+            by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "rules")))
+            contents.append(by_slot.alias("rules_by_slot"))
+        rule_books = filed.groupBy("calendar_id").agg(*contents)
+        easters = F.transform(_years(), lambda year: easter_date(year))
+        books = (
+            spread(self.units, "calendar_id")
+            .join(rule_books.hint("merge"), "calendar_id", "left")
+            .withColumns({"slots": F.coalesce("slots", F.array()), "easters": easters})
         )
+        return _cut(books, *self.bounds) if self.bounds else books
 
-    def numbered_months(self, *, daily: DataFrame | None = None) -> DataFrame:
-        """``months`` with what ``business_number`` and its neighbours below need."""
-        one_calendar = Window.partitionBy("calendar_id")
-        earlier = one_calendar.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-        later = earlier.orderBy(F.desc("month_start"))
-        mask, start = F.col("business_mask"), F.col("month_start")
-        count_before = F.coalesce(F.sum(F.bit_count(mask)).over(earlier), F.lit(0))
-        return self.months(daily=daily).select(
-            "*",
-            day_masks.offsets(mask).alias("business_offsets"),
-            count_before.cast("int").alias("business_before"),
-            F.max(day_masks.last_day(mask, start)).over(earlier).alias("business_day_before"),
-            F.min(day_masks.first_day(mask, start)).over(later).alias("business_day_after"),
-        )
-
-    def days(self, *columns: str, daily: DataFrame | None = None) -> DataFrame:
-        """One row per unit and day, partitioned by ``calendar_id``.
-
-        A row has the columns of its month, ``Data`` and the named calendar columns. The other
-        columns of ``daily`` are added as by a left join on ``calendar_id`` and ``Data``.
-        """
-        return month_days(self.months(named="Feriado" in columns, daily=daily), *columns)
-
-    def days_of(self, daily: DataFrame, *columns: str) -> DataFrame:
-        """The rows of ``daily`` that lie in their unit's calendar, with the named columns."""
-        months = self.months(named="Feriado" in columns, daily=daily)
-        days = months.select("*", F.explode("daily").alias(DATE_KEY, "values"))
-        added = month_attributes(F.col(DATE_KEY)).columns(*columns)
-        return days.select("calendar_id", DATE_KEY, *added, "values.*")
+    def days(self, *columns: str) -> DataFrame:
+        """One row per unit and day: the unit's columns, ``Data`` and the named calendar columns."""
+        return expand_days(self.books(named="Feriado" in columns), book_attributes, columns)
 
     def table(self) -> DataFrame:
         """The calendars as they are published: ``calendar_id`` and the 32 columns."""
@@ -146,103 +89,78 @@ class UnitCalendars:
 
     def attach(self, facts: DataFrame, date_col: str, *columns: str) -> DataFrame:
         """Give every fact ``Data`` and the named columns from the calendar of its own unit."""
-        return attach_months(facts, date_col, self.months(named="Feriado" in columns), columns)
-
-
-def month_days(months: DataFrame, *columns: str) -> DataFrame:
-    """Expand rows of ``UnitCalendars.months`` into days, with the named calendar columns."""
-    days = expand_months(months, month_attributes, columns)
-    if "daily" not in months.columns:
-        return days
-    return days.withColumn("values", F.col("daily")[F.col(DATE_KEY)]).select("*", "values.*")
-
-
-def day_between(first: Column, last: Column) -> Column:
-    """A filter for the rows of ``UnitCalendars.days`` from ``first`` to ``last``.
-
-    The year and the month are tested as well as the day. Spark moves those tests ahead of the
-    expansion, so the days outside the bounds are never generated.
-    """
-    return (
-        F.col("year").between(F.year(first), F.year(last))
-        & F.col("month_end").between(first, F.last_day(last))
-        & F.col(DATE_KEY).between(first, last)
-    )
-
+        books = self.books(named="Feriado" in columns)
+        if fits_broadcast(self.units, self.rules):
+            joined = facts.join(F.broadcast(books), "calendar_id", "left")
+        else:
+            joined = salted_join(facts, books, ["calendar_id"])
+        kept = (name for name in facts.columns if name != DATE_KEY)
+        return select_attributes(joined, date_col, columns, kept)
 
-def join_month(facts: DataFrame, day: Column, months: DataFrame) -> DataFrame:
-    """Give every fact the month row of its unit that holds ``day``, or nulls if there is none.
+    def carry_forward(self, daily: DataFrame, *columns: str) -> DataFrame:
+        """``days``, each with the struct ``latest``: the unit's last row of ``daily`` by that day.
 
-    The month in the join key spreads a busy unit over many tasks, and adaptive execution splits
-    any task that is still too large.
-    """
-    holds_day = (
-        (F.col("calendar_id") == F.col("_unit"))
-        & (F.trunc(day, "month") == F.col("month_start"))
-        & (day >= F.col("month_first"))
-    )
-    return facts.join(months.withColumnRenamed("calendar_id", "_unit"), holds_day, "left")
+        ``daily`` must be unique in ``calendar_id`` and ``Data``. Only its rows are sorted. Each
+        then generates the days up to the next one, so the far more numerous days need no window.
+        """
+        day, in_order = F.col(DATE_KEY), Window.partitionBy("calendar_id").orderBy(DATE_KEY)
+        marks = daily.where(F.year(day) <= CALENDAR_YEARS[1]).select(
+            "calendar_id",
+            F.struct("*").alias("_mark"),
+            F.when(F.lag(day).over(in_order).isNotNull(), day).alias("_from"),
+            F.date_sub(F.lead(day).over(in_order), 1).alias("_until"),
+        )
+        books = self.books(named="Feriado" in columns)
+        marked = books.join(marks.hint("merge"), "calendar_id", "left")
+        days = expand_days(_cut(marked, F.col("_from"), F.col("_until")), book_attributes, columns)
+        return days.withColumn("latest", F.when(F.col("_mark.Data") <= day, F.col("_mark")))
 
 
-def attach_months(
-    facts: DataFrame, date_col: str, months: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``Data`` and the named columns from month rows; null outside the unit's calendar."""
-    day = F.to_date(date_col)
-    attributes = month_attributes(F.when(F.col("month_start").isNotNull(), day))
-    return join_month(facts, day, months).select(
-        *(name for name in facts.columns if name != DATE_KEY),
-        *attributes.columns(*dict.fromkeys((DATE_KEY, *columns))),
-    )
+def on_the_day(name: str) -> Column:
+    """A measure of ``carry_forward``'s row for this very day; 0 if the day has none."""
+    return F.when(F.col("latest.Data") == F.col(DATE_KEY), F.col(f"latest.{name}")).otherwise(0)
 
 
-def month_attributes(day: Column) -> DayAttributes:
-    """The calendar formulas for a day of a row of ``UnitCalendars.months``."""
-    return DayAttributes(
-        day,
-        today=F.col("today"),
-        fiscal_start_month=F.col("fiscal_month"),
-        holiday=F.col("holiday_names")[day],
-        is_holiday=day_masks.contains("holiday_mask", day),
-    )
+def rule_book(prefix: str = "") -> RuleBook:
+    """The rules in a book's columns ``slots`` and ``rules_by_slot``, which may be prefixed."""
 
+    def easters(year: Column) -> list[Column]:
+        place = year - F.year(F.get("easters", 0))
+        return [F.get("easters", nearby) for nearby in (place, place - 1, place + 1)]
 
-def business_rank(day: Column) -> Column:
-    """The business days of a month row up to and including ``day``."""
-    return day_masks.count_through(F.col("business_mask"), day)
+    return RuleBook(F.col(f"{prefix}slots"), F.col(f"{prefix}rules_by_slot"), easters)
 
 
-def business_number(day: Column) -> Column:
-    """The calendar's business days up to and including ``day``, from a numbered month row."""
-    return F.col("business_before") + business_rank(day)
+def holiday_dates(slots: Column) -> Column:
+    """The dates of ``slots`` in all years of a book: unordered, and with repeats and nulls."""
 
+    def of_year(easter: Column) -> Column:
+        return F.transform(slots, lambda slot: slot_date(slot, F.year(easter), easter))
 
-def is_business_day(day: Column) -> Column:
-    """1 if ``day`` is a business day of a month row, else 0."""
-    return day_masks.contains("business_mask", day).cast("int")
+    return F.flatten(F.transform("easters", of_year))
 
 
-def nth_business_day(rank: Column) -> Column:
-    """The business day of that rank in a numbered month row; null if the month has none such."""
-    return F.date_add("month_start", F.get("business_offsets", rank - 1))
+def book_attributes(day: Column) -> DayAttributes:
+    """The calendar formulas for ``day``, on a row that has its unit's book."""
+    return DayAttributes(
+        day, today=F.col("today"), fiscal_start_month=F.col("fiscal_month"), holidays=rule_book()
+    )
 
 
-def next_business_day(day: Column) -> Column:
-    """The first business day strictly after ``day``, from a numbered month row."""
-    return F.coalesce(nth_business_day(business_rank(day) + 1), "business_day_after")
+def select_attributes(
+    with_books: DataFrame, date_col: str, columns: Sequence[str], kept: Iterable[str]
+) -> DataFrame:
+    """The ``kept`` columns, ``Data`` and the named ones, which are null outside the book's span."""
+    day = F.to_date(date_col)
+    added = book_attributes(F.col("_day")).columns(*dict.fromkeys((DATE_KEY, *columns)))
+    return with_books.withColumn("_day", F.when(in_span(day), day)).select(*kept, *added)
 
 
-def previous_business_day(day: Column) -> Column:
-    """The last business day strictly before ``day``, from a numbered month row."""
-    rank = business_rank(day) - is_business_day(day)
-    return F.coalesce(nth_business_day(rank), "business_day_before")
+def _years() -> Column:
+    return F.sequence(F.year("first_day"), F.year("last_day"))
 
 
-def _join_by_year(years: DataFrame, dated: DataFrame, name: str, *values: Column) -> DataFrame:
-    """Give each unit's year its dated rows as one array, which has at most 366 entries."""
-    packed = dated.groupBy("calendar_id", F.year(DATE_KEY).alias("year")).agg(
-        F.collect_set(F.struct(DATE_KEY, *values)).alias(name)
-    )
-    # Both sides were multiplied by explode, which Spark's size estimates do not see, so neither
-    # may be left to an automatic broadcast.
-    return years.join(packed.hint("merge"), ["calendar_id", "year"], "left")
+def _cut(books: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Narrow each row's span; a null bound leaves that end as it is. Empty spans are dropped."""
+    span = {"first_day": F.greatest("first_day", first), "last_day": F.least("last_day", last)}
+    return books.withColumns(span).where(F.col("first_day") <= F.col("last_day"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.functions.day_masks import bit
+from folhinha.functions.numbers import bit
 from folhinha.functions.periods import day_count
 from folhinha.model import DATE_KEY, SORT_KEYS
 from folhinha.operators.totals import total
@@ -35,12 +35,8 @@ def validate_date_table(
     and ``missing_day`` the gaps. Each label in ``sort_keys`` has a check of its own name, which
     counts the label's values that occur with more than one value of its sort column.
     """
-    families: dict[str | None, dict[str, str]] = {}
-    for label, sort_key in sort_keys.items():
-        grain = sort_key if sort_key in _FINE_SORT_KEYS else None
-        families.setdefault(grain, {})[label] = sort_key
-    checks = [_check_labels(rows, by, family) for family in families.values()]
-    return reduce(DataFrame.unionByName, checks, _check_key(rows, key, by))
+    checks = check_key(rows, key, by)
+    return checks.unionByName(check_labels(rows, by, sort_keys)) if sort_keys else checks
 
 
 def require_date_table(
@@ -59,13 +55,16 @@ def require_date_table(
         raise InvalidDateTable(f"not a valid date table ({counts})")
 
 
-def _check_key(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-    """Distinct days are counted as bits in blocks of 64, so few rows reach the shuffle."""
+def check_key(rows: DataFrame, key: str = DATE_KEY, by: Sequence[str] = ()) -> DataFrame:
+    """The three checks of the date key.
+
+    Distinct days are counted as bits in blocks of 64, so few rows reach the shuffle.
+    """
     day_number = F.unix_date(key)
     blocks = rows.groupBy(*by, F.shiftright(day_number, 6)).agg(
         F.count("*").alias("all_rows"),
         F.count(key).alias("dated_rows"),
-        F.bit_count(F.bit_or(bit(day_number.bitwiseAND(63)))).alias("days"),
+        F.bit_count(F.bit_or(bit(day_number))).alias("days"),
         F.min(key).alias("first_day"),
         F.max(key).alias("last_day"),
     )
@@ -78,9 +77,25 @@ def _check_key(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     return tables.unpivot(list(by), list(KEY_CHECKS), "check_name", "violations")
 
 
-def _check_labels(rows: DataFrame, by: Sequence[str], sort_keys: Mapping[str, str]) -> DataFrame:
-    """Labels of one grain repeat together, so rows are made distinct before they are unpivoted."""
-    distinct = rows.select(*by, *dict.fromkeys((*sort_keys, *sort_keys.values()))).distinct()
+def check_labels(
+    rows: DataFrame, by: Sequence[str] = (), sort_keys: Mapping[str, str] = SORT_KEYS
+) -> DataFrame:
+    """The check of each label against its sort column.
+
+    Labels of one grain repeat together, so their rows are made distinct before being unpivoted.
+    """
+    families: dict[str | None, dict[str, str]] = {}
+    for label, sort_key in sort_keys.items():
+        grain = sort_key if sort_key in _FINE_SORT_KEYS else None
+        families.setdefault(grain, {})[label] = sort_key
+    checks = []
+    for grain, family in families.items():
+        pairs = rows.select(*by, *dict.fromkeys((*family, *family.values())))
+        checks.append(_count_ambiguous(pairs if grain == DATE_KEY else pairs.distinct(), by, family))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def _count_ambiguous(rows: DataFrame, by: Sequence[str], sort_keys: Mapping[str, str]) -> DataFrame:
     pairs = (
         F.struct(
             F.lit(label).alias("check_name"),
@@ -90,7 +105,7 @@ def _check_labels(rows: DataFrame, by: Sequence[str], sort_keys: Mapping[str, st
         for label, sort_key in sort_keys.items()
     )
     labels = (
-        distinct.select(*by, F.inline(F.array(*pairs)))
+        rows.select(*by, F.inline(F.array(*pairs)))
         .groupBy(*by, "check_name", "label")
         .agg((F.min("sort_key") < F.max("sort_key")).alias("is_ambiguous"))
     )

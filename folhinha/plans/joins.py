@@ -4,57 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.plans.partitioning import shuffle_width
 
+SALT = "_salt"
 MAX_SALTED_KEYS = 1000
 _PROBE_FRACTION = 0.01
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(*parts: DataFrame) -> bool:
+    """Whether ``parts`` together are within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the broadcast limit. Runs no job.
-
-    The estimate follows file sizes and overstates joins, but it does not see rows multiplied by
-    ``explode``, so it must not be asked about those.
+    Spark's estimate follows file sizes and overstates joins, but it does not see rows multiplied
+    by ``explode``, so it must not be asked about those.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+    limit = parts[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    sizes = (part._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for part in parts)
+    return sum(int(str(size)) for size in sizes) <= limit
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a dimension: by broadcast while that is small, else with salted keys."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, history)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads the most frequent keys over all partitions.
 
-    Spark's own skew handling stands down when the next step groups by the join key, which is the
-    usual case here. Only the dimension rows of frequent keys are copied. A probe of the key
-    columns picks those keys; it affects the balance of the tasks, never the result.
+    Spark's own skew handling stands down when the next step groups by the join key or the
+    dimension is an aggregate, which are the usual cases here.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a salted join is either 'inner' or 'left'")
+    facts, copies = add_salt(facts, dimension, keys, history)
+    return facts.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
+def add_salt(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], history: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with one more join key, ``SALT``, that splits the frequent keys.
+
+    Only the dimension rows of frequent keys are copied. A probe of the key columns picks those
+    keys; it affects the balance of the tasks, never the result. A stream cannot be probed, so it
+    needs a ``history`` of earlier rows.
 
     The salt is the number of the input partition. Unlike a hash of the row it also separates
     exact copies, and unlike a random number it is the same when a lost task runs again.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("a salted join is either 'inner' or 'left'")
     width = shuffle_width(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
     frequent = (
-        facts.select(key_hash.alias("key_hash"))
+        (facts if history is None else history)
+        .select(key_hash.alias("key_hash"))
         .sample(_PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .count()
@@ -62,6 +80,7 @@ def salted_join(
         .take(min(2 * width, MAX_SALTED_KEYS))
     )
     salts = F.when(key_hash.isin([row.key_hash for row in frequent]), width).otherwise(1)
-    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return (
+        facts.withColumn(SALT, F.spark_partition_id() % salts),
+        dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
+from folhinha.functions.grains import YEAR
+from folhinha.functions.rule_book import RuleBook
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.expansion import explode_years
-from folhinha.operators.holidays import holiday_table
+from folhinha.operators.expansion import split_span
+from folhinha.operators.specs import in_span
 from folhinha.operators.spine import explode_days
 from folhinha.operators.totals import daily_totals, entry_totals
-from folhinha.operators.unit_calendars import UnitCalendars
+from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates, rule_book
+from folhinha.plans.columns import compute_once
 from folhinha.plans.partitioning import spread
-from folhinha.spec import CALENDAR_YEARS, CalendarSpec
+from folhinha.spec import CalendarSpec
 
 # Each count of differing days, and the calendar column that it compares.
 _COMPARED_COLUMNS = {
@@ -31,34 +34,32 @@ def as_written_differences(units: DataFrame, spec: CalendarSpec) -> DataFrame:
     A year's counts depend only on the day it starts and on the fiscal start month, so the days
     are compared once for each such pair, not once for each unit.
     """
-    year_start = F.make_date("year", F.lit(1), F.lit(1))
-    years = explode_years(units).withColumn("from_day", F.greatest(year_start, "first_day"))
-    pair = ["from_day", "fiscal_month"]
-    year_end = F.make_date(F.year("from_day"), F.lit(12), F.lit(31))
-    days = explode_days(spread(years.select(*pair).distinct()), "from_day", year_end)
-
-    versions = {}
-    for name, version in (("corrected_holidays", spec), ("written_holidays", spec.as_written())):
-        days = days.join(_holidays_per_day(units.sparkSession, version, name), "Data", "left")
-        versions[name] = DayAttributes(
-            F.col("Data"),
+    years = split_span(units, "first_day", "last_day", YEAR)
+    pair = ["year_first", "fiscal_month"]
+    days = explode_days(spread(years.select(*pair, "year_last").distinct()), pair[0], "year_last")
+    day = F.col("Data")
+    corrected, written = (
+        DayAttributes(
+            day,
             fiscal_start_month=F.col("fiscal_month"),
-            is_holiday=F.col(name).isNotNull(),
+            holidays=RuleBook.of_spec(version),
             conventions=version.conventions,
         )
-    corrected, written = versions.values()
+        for version in (spec, spec.as_written())
+    )
+    written_rows = F.greatest(F.size(written.holidays.on(day).names()), F.lit(1))
     counts = {
         "day_count": F.count("*"),
         **{
             count: F.count_if(corrected[column] != written[column])
             for count, column in _COMPARED_COLUMNS.items()
         },
-        "extra_rows": F.sum(F.coalesce("written_holidays", F.lit(1)) - 1),
+        "extra_rows": F.sum(written_rows - 1),
     }
     compared = days.groupBy(*pair).agg(*(n.cast("int").alias(name) for name, n in counts.items()))
     # Twelve narrow rows at most for each day that a calendar can start on, however many units.
     return years.join(F.broadcast(compared), pair).select(
-        "calendar_id", F.col("year").alias("Ano"), *counts
+        "calendar_id", F.year("year_first").alias("Ano"), *counts
     )
 
 
@@ -80,30 +81,34 @@ def rule_change_impact(
 ) -> DataFrame:
     """The days whose holiday name differs under ``new_rules``, with the entries booked on them.
 
-    Only holidays can differ, so the two holiday lists are compared, not the two calendars.
+    Only days that are a holiday under either set of rules can differ, so only those are compared.
     """
-    key = ["calendar_id", "Data"]
-    old = calendars.named_holidays().toDF(*key, "old_holiday")
-    new = UnitCalendars(calendars.units, new_rules).named_holidays().toDF(*key, "new_holiday")
+    new_books = UnitCalendars(calendars.units, new_rules).books(named=True)
+    new_books = new_books.select(
+        "calendar_id", *(F.col(name).alias(f"new_{name}") for name in ("slots", "rules_by_slot"))
+    )
+    key, day = ["calendar_id", "Data"], F.col("Data")
+    candidates = F.array_distinct(holiday_dates(F.array_union("slots", "new_slots")))
+    names = {
+        "old_holiday": rule_book().on(day).label(),
+        "new_holiday": rule_book("new_").on(day).label(),
+    }
     changed = (
-        old.join(new, key, "full")
+        calendars.books(named=True)
+        .join(new_books.hint("merge"), "calendar_id")
+        .withColumn("candidates", candidates)
+        .withColumn("Data", F.explode_outer("candidates"))
+        .where(in_span(day))
+        .transform(compute_once, **names)
         .where(~F.col("old_holiday").eqNullSafe(F.col("new_holiday")))
-        .join(calendars.units, "calendar_id")
-        .where(F.col("Data").between(F.col("first_day"), F.col("last_day")))
     )
-    business_flags = (
-        DayAttributes(F.col("Data"), holiday=F.col(f"{side}_holiday"))["E_DiaUtil"].alias(
-            f"{side}_business_day"
-        )
+    business_flags = {
+        f"{side}_business_day": DayAttributes(day, holidays=F.col(f"{side}_holiday"))["E_DiaUtil"]
         for side in ("old", "new")
-    )
+    }
     return (
-        changed.join(daily_totals(entries, "calendar_id"), key, "left")
-        .select(*key, "old_holiday", "new_holiday", *business_flags, "entry_count", "total_cents")
+        changed.select(*key, *names)
+        .withColumns(business_flags)
+        .join(daily_totals(entries, "calendar_id"), key, "left")
         .fillna(0, ["entry_count", "total_cents"])
     )
-
-
-def _holidays_per_day(spark: SparkSession, spec: CalendarSpec, name: str) -> DataFrame:
-    holidays = holiday_table(spark, *CALENDAR_YEARS, spec)
-    return F.broadcast(holidays.groupBy("Data").agg(F.count("*").alias(name)))

@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.periods import month_key
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.specs import check_specs
-from folhinha.operators.totals import (
-    combined_totals,
-    daily_counts,
-    daily_totals,
-    entry_totals,
-    total,
-)
-from folhinha.operators.unit_calendars import (
-    UnitCalendars,
-    business_number,
-    is_business_day,
-    next_business_day,
-    previous_business_day,
+from folhinha.operators.numbering import (
+    business_day_at,
+    business_days_before,
+    business_days_through,
+    numbered,
 )
+from folhinha.operators.specs import check_specs, in_span
+from folhinha.operators.totals import combined_totals, daily_totals, entry_totals, total
+from folhinha.operators.unit_calendars import UnitCalendars
 
 
 def coverage_audit(entries: DataFrame, specs: DataFrame) -> DataFrame:
@@ -54,27 +48,23 @@ def silent_business_days(entries: DataFrame, calendars: UnitCalendars) -> DataFr
     A run is the gap between two neighbouring active days, so silent days are never listed. An
     active day off breaks no run; it matters only as the unit's first or last active day.
     """
-    day = F.col("Data")
-    months = calendars.numbered_months(daily=daily_counts(entries))
-    active = months.withColumn("Data", F.explode(F.map_keys("daily"))).select(
-        "calendar_id",
-        "Data",
-        is_business_day(day).alias("is_business"),
-        business_number(day).alias("number"),
-        next_business_day(day).alias("day_after"),
-        previous_business_day(day).alias("day_before"),
-    )
+    day, before, through = F.col("Data"), F.col("before"), F.col("through")
     in_order = Window.partitionBy("calendar_id").orderBy(day)
     is_outermost = F.lag(day).over(in_order).isNull() | F.lead(day).over(in_order).isNull()
-    number_before = F.col("number") - F.col("is_business")
     return (
-        active.withColumn("ends_runs", (F.col("is_business") == 1) | is_outermost)
+        entries.select("calendar_id", F.to_date("booked_at").alias("Data"))
+        .distinct()
+        .join(numbered(calendars.books()).hint("merge"), "calendar_id")
+        .where(in_span(day))
+        .withColumns({"before": business_days_before(day), "through": business_days_through(day)})
+        .withColumns({"previous": business_day_at(before - 1), "next": business_day_at(through)})
+        .withColumn("ends_runs", (through > before) | is_outermost)
         .where("ends_runs")
         .select(
             "calendar_id",
-            F.col("day_after").alias("first_day"),
-            F.lead("day_before").over(in_order).alias("last_day"),
-            (F.lead(number_before).over(in_order) - F.col("number")).alias("silent_days"),
+            F.col("next").alias("first_day"),
+            F.lead("previous").over(in_order).alias("last_day"),
+            (F.lead(before).over(in_order) - through).alias("silent_days"),
         )
         .where(F.col("silent_days") > 0)
     )

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from folhinha.operators import validation
-from folhinha.operators.calendar import Calendar, build_calendar, build_calendars, spec_covering
+from folhinha.operators.calendar import Calendar, build_calendar, spec_covering
 from folhinha.operators.rules import apply_edits, effective_rules
 from folhinha.operators.specs import accepted_units
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.quality import changes, feeds
+from folhinha.quality import changes, feeds, published
 from folhinha.sources.inputs import read_input, read_inputs
 from folhinha.spec import ORDER_HISTORY_SPEC, STANDARD_SPEC
 
@@ -29,16 +25,15 @@ def validate_date_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_published_calendars(spark: SparkSession, folder: str) -> DataFrame:
     """Run all 17 date-table checks on every unit's own calendar and on its legacy one."""
-    calendars = UnitCalendars.read(spark, folder)
-    legacy = build_calendars(calendars.units, STANDARD_SPEC.as_written())
-    return _validate_variants({"own": calendars.table(), "as_written": legacy}, ["calendar_id"])
+    return published.validate_unit_calendars(UnitCalendars.read(spark, folder), STANDARD_SPEC)
 
 
 def validate_date_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run all 17 checks on the calendar that covers the order history, corrected and legacy."""
     spec = spec_covering(read_input(spark, folder, "orders"), "o_orderdate", ORDER_HISTORY_SPEC)
     corrected, legacy = build_calendar(spark, spec), build_calendar(spark, spec.as_written())
-    return _validate_variants({"corrected": corrected, "as_written": legacy}, [])
+    both = published.as_variants({"corrected": corrected, "as_written": legacy})
+    return validation.validate_date_table(both, by=["variant"])
 
 
 def as_written_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +70,3 @@ def silent_business_days(spark: SparkSession, folder: str) -> DataFrame:
 def late_entries_after_close(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that arrived after the fifth business day of the following month."""
     return feeds.late_after_close(read_input(spark, folder, "ledger_entries"), Calendar(spark))
-
-
-def _validate_variants(variants: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    labelled = (days.withColumn("variant", F.lit(name)) for name, days in variants.items())
-    together = reduce(DataFrame.unionByName, labelled)
-    return validation.validate_date_table(together, by=["variant", *by])

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folhinha.functions.easter import easter_date
+from folhinha.functions.grains import CURRENT_GRAINS, MONTH
 from folhinha.functions.numbers import flag
 from folhinha.model import CURRENT_LABELS
 from folhinha.operators.calendar import Calendar
+from folhinha.operators.numbering import business_days_before, business_days_through, numbered
 from folhinha.operators.totals import (
     daily_totals,
     entry_totals,
@@ -16,7 +18,7 @@ from folhinha.operators.totals import (
     with_booking_day,
     within_unit_span,
 )
-from folhinha.operators.unit_calendars import UnitCalendars, business_rank, day_between
+from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.windows import value_before
 
 _COMPARISON_WEEKS = 4
@@ -98,28 +100,27 @@ def holiday_effect(entries: DataFrame, calendar: Calendar) -> DataFrame:
 def business_day_pace(entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """Each unit's month so far, last month up to the same business day, and a projection."""
     day, today, elapsed = F.col("Data"), F.col("today"), F.col("elapsed_days")
-    this_month = F.trunc(today, "month")
-    last_month = F.add_months(this_month, -1)
+    this_month = MONTH.start(today)
+    last_month = MONTH.shift(this_month, -1)
     recent = within_unit_span(with_booking_day(entries), calendars.units).where(
         day.between(last_month, today)
     )
 
-    def on_today(value: Column) -> Column:
-        return F.max(F.when(day == today, value))
-
-    days = (
-        calendars.days(daily=daily_totals(recent, "calendar_id"))
-        .where(day_between(last_month, today))
-        .withColumn(
-            "elapsed_days", on_today(business_rank(day)).over(Window.partitionBy("calendar_id"))
-        )
-    )
-    same_stretch = (day < this_month) & (business_rank(day) <= elapsed)
+    # Numbering starts with last month, so there a day's number is also its rank in the month.
+    two_months = calendars.between(last_month, F.last_day(today)).books()
+    before = business_days_before(F.greatest(this_month, "first_day"))
+    progress = {
+        "elapsed_days": business_days_through(today) - before,
+        "month_days": business_days_through(F.col("last_day")) - before,
+    }
+    same_stretch = (day < this_month) & (business_days_through(day) <= elapsed)
     projection = F.try_divide(F.col("current_cents").cast("double") * F.col("month_days"), elapsed)
     return (
-        days.groupBy("calendar_id", "today", "elapsed_days")
+        numbered(two_months.where(today >= F.col("first_day")))
+        .withColumns(progress)
+        .join(daily_totals(recent, "calendar_id").hint("merge"), "calendar_id", "left")
+        .groupBy("calendar_id", "today", *progress)
         .agg(
-            on_today(F.bit_count("business_mask")).alias("month_days"),
             total("total_cents", where=day >= this_month).alias("current_cents"),
             total("total_cents", where=same_stretch).alias("previous_cents"),
         )
@@ -135,37 +136,29 @@ def current_period_scorecard(entries: DataFrame, units: DataFrame) -> DataFrame:
     days = daily_totals(recent, "calendar_id", "today")
     # A row without a day gives every unit its periods, also if it has no entries.
     with_every_unit = days.unionByName(units.select("calendar_id", "today"), True)
+    stretches = {
+        "period_cents": day.between(start, F.col("period_end")),
+        "to_date_cents": day.between(start, today),
+        "previous_cents": (day >= F.col("previous_start")) & (day < start),
+    }
     return (
         with_every_unit.select("*", F.inline(_current_periods(today)))
         .groupBy("calendar_id", "period_label", "period_start")
-        .agg(
-            total("total_cents", (day >= start) & (day < F.col("next_start"))).alias("period_cents"),
-            total("total_cents", day.between(start, today)).alias("to_date_cents"),
-            total("total_cents", (day >= F.col("previous_start")) & (day < start)).alias(
-                "previous_cents"
-            ),
-        )
+        .agg(*(total("total_cents", within).alias(name) for name, within in stretches.items()))
     )
 
 
 def _current_periods(today: Column) -> Column:
-    """The five periods that hold today, each with its label and the starts around it."""
-    periods = []
-    for column, start, shift, length in (
-        ("DataAtual", today, F.date_add, 1),
-        ("SemanaAtual", F.trunc(today, "week"), F.date_add, 7),
-        ("MesAtual", F.trunc(today, "month"), F.add_months, 1),
-        ("TrimestreAtual", F.trunc(today, "quarter"), F.add_months, 3),
-        ("AnoAtual", F.trunc(today, "year"), F.add_months, 12),
-    ):
-        periods.append(
-            F.struct(
-                F.lit(CURRENT_LABELS[column]).alias("period_label"),
-                shift(start, -length).alias("previous_start"),
-                start.alias("period_start"),
-                shift(start, length).alias("next_start"),
-            )
+    """The five periods that hold today, each with its label, its bounds and the start before."""
+    periods = (
+        F.struct(
+            F.lit(CURRENT_LABELS[column]).alias("period_label"),
+            grain.shift(grain.start(today), -1).alias("previous_start"),
+            grain.start(today).alias("period_start"),
+            grain.end(grain.start(today)).alias("period_end"),
         )
+        for column, grain in CURRENT_GRAINS.items()
+    )
     return F.array(*periods)
 
 

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.periods import fiscal_year
 from folhinha.functions.zones import iana_zones
+from folhinha.operators.specs import in_span
 from folhinha.operators.totals import daily_totals, entry_totals
-from folhinha.operators.unit_calendars import UnitCalendars, day_between
+from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 from folhinha.operators.windows import running_window
+from folhinha.plans.columns import compute_once
 from folhinha.plans.joins import lookup
 
 
 def dense_daily_totals(entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """Each unit's totals for every day up to its today, with zeros on days without entries."""
-    days = calendars.days("E_DiaUtil", daily=daily_totals(entries, "calendar_id"))
-    active_day = F.when(F.col("entry_count") > 0, F.col("Data"))
-    return days.where(day_between(F.col("first_day"), F.col("today"))).select(
+    so_far = calendars.between(F.col("first_day"), F.col("today"))
+    active_day = F.col("latest.Data")
+    return so_far.carry_forward(daily_totals(entries, "calendar_id"), "E_DiaUtil").select(
         "calendar_id",
         "Data",
         "E_DiaUtil",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("entry_count", "total_cents")),
-        F.max(active_day).over(running_window("calendar_id", order="Data")).alias("last_active_day"),
+        *(on_the_day(name).alias(name) for name in ("entry_count", "total_cents")),
+        F.when(in_span(active_day), active_day).alias("last_active_day"),
     )
 
 
@@ -31,16 +33,17 @@ def local_day_totals(entries: DataFrame, specs: DataFrame, calendars: UnitCalend
     zones = F.broadcast(iana_zones(entries.sparkSession))
     zoned = lookup(entries, specs.select("calendar_id", "time_zone"), ["calendar_id"], "inner")
     local_time = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), "booked_at")
+    local_day = F.to_date(F.coalesce(local_time, "booked_at"))
     totals = (
-        zoned.join(zones, "time_zone", "left")
-        .withColumn("Data", F.to_date(F.coalesce(local_time, "booked_at")))
-        .groupBy("calendar_id", "Data")
+        compute_once(zoned.join(zones, "time_zone", "left"), local_day=local_day)
+        .groupBy("calendar_id", "local_day")
         .agg(
             *entry_totals(),
-            F.count_if(F.col("Data") != F.to_date("booked_at")).alias("shifted_count"),
+            F.count_if(F.col("local_day") != F.to_date("booked_at")).alias("shifted_count"),
         )
     )
-    return calendars.days_of(totals, "E_DiaUtil")
+    dated = calendars.attach(totals, "local_day", "E_DiaUtil").where(F.col("Data").isNotNull())
+    return dated.select("calendar_id", "Data", "E_DiaUtil", *totals.columns[2:])
 
 
 def period_to_date_totals(entries: DataFrame, units: DataFrame) -> DataFrame:
@@ -50,11 +53,7 @@ def period_to_date_totals(entries: DataFrame, units: DataFrame) -> DataFrame:
     are sorted once instead of five times.
     """
     day, cents, running = F.col("Data"), F.col("total_cents"), F.col("running_cents")
-    days = (
-        daily_totals(entries, "calendar_id")
-        .join(units, "calendar_id")
-        .where(day.between(F.col("first_day"), F.col("last_day")))
-    )
+    days = daily_totals(entries, "calendar_id").join(units, "calendar_id").where(in_span(day))
     periods = {name: F.trunc(day, name) for name in ("week", "month", "quarter", "year")}
     periods["fiscal_year"] = fiscal_year(day, F.col("fiscal_month"))
 

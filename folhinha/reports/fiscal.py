@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
-from folhinha.functions.numbers import flag, quotient
+from folhinha.functions.numbers import flag
 from folhinha.functions.periods import (
     fiscal_month,
     fiscal_quarter_start,
@@ -107,14 +107,9 @@ def top_accounts_per_fiscal_quarter(
 def target_vs_actual(targets: DataFrame, entries: DataFrame, units: DataFrame) -> DataFrame:
     """Each unit's monthly target beside its actual total, and both for the fiscal year so far."""
     month = ["calendar_id", "fiscal_month", "month_start"]
-    key = F.col("month_key")
-    is_month = key.between(month_key("first_day"), month_key("last_day")) & (key % 100).between(1, 12)
-    start = F.make_date(quotient(key, 100).cast("int"), key % 100, F.lit(1))
-    planned = (
-        lookup(current_targets(targets), units, ["calendar_id"], "inner")
-        .where(is_month)
-        .withColumn("month_start", start)
-        .select(*month, F.col("amount_cents").alias("target_cents"))
+    month_ends = current_targets(targets).withColumn("Data", F.last_day("month_start"))
+    planned = within_unit_span(month_ends, units).select(
+        *month, F.col("amount_cents").alias("target_cents")
     )
     booked = (
         within_unit_span(with_booking_day(entries), units)

@@ -1,19 +1,14 @@
-"""Totals by calendar labels, in the order and with the filters that a report would apply."""
+"""Totals by calendar labels, in the order in which a report shows them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import day_kind
-from folhinha.functions.day_masks import bit
-from folhinha.model import DATE_KEY, SORT_KEYS, TEXT_COLUMNS
+from folhinha.model import DATE_KEY, SORT_KEYS
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, daily_totals
-from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.plans.joins import lookup
-
-_FILTER_KEY = ["calendar_id", "filter_column", "filter_value"]
 
 _PERCENTILES = (50, 90, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -60,53 +55,3 @@ def amount_quantiles(entries: DataFrame, calendar: Calendar) -> DataFrame:
             *(quantiles[i].alias(f"p{percent}_cents") for i, percent in enumerate(_PERCENTILES)),
         )
     )
-
-
-def saved_filter_totals(
-    filters: DataFrame, entries: DataFrame, calendars: UnitCalendars
-) -> DataFrame:
-    """Evaluate every filter "column = label" on its unit's calendar, and total what it selects.
-
-    Days are totalled per label once, however many filters ask for that label.
-    """
-    known_column = F.col("filter_column").isin(*TEXT_COLUMNS)
-    status = (
-        F.when(F.col("first_day").isNull(), "no_calendar")
-        .when(~known_column.eqNullSafe(True), "unknown_column")
-        .when(F.col("day_count").isNull(), "no_days")
-        .otherwise("ok")
-    )
-    measures = ["day_count", "entry_count", "total_cents"]
-    return (
-        lookup(filters, calendars.units, ["calendar_id"])
-        .join(_label_totals(filters.where(known_column), entries, calendars), _FILTER_KEY, "left")
-        .select("filter_id", status.alias("filter_status"), *measures)
-        .fillna(0, measures)
-    )
-
-
-def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Totals per unit, column and label, for all labels that the filters name and a few more.
-
-    A unit may have any number of filters, so its row carries only their columns and a 64-bit
-    signature of their labels. That discards most unwanted labels early, and never a wanted one.
-    """
-    wanted = filters.groupBy("calendar_id").agg(
-        F.collect_set("filter_column").alias("wanted_columns"),
-        F.bit_or(_label_bit()).alias("wanted_labels"),
-    )
-    label = F.coalesce(*(F.when(F.col("filter_column") == c, F.col(c)) for c in TEXT_COLUMNS))
-    return (
-        calendars.with_unit_columns(wanted)
-        .days(*TEXT_COLUMNS, daily=daily_totals(entries, "calendar_id"))
-        .where(F.col("wanted_columns").isNotNull())
-        .withColumn("filter_column", F.explode("wanted_columns"))
-        .withColumn("filter_value", label)
-        .where(F.col("wanted_labels").bitwiseAND(_label_bit()) != 0)
-        .groupBy(*_FILTER_KEY)
-        .agg(F.count("*").cast("int").alias("day_count"), *combined_totals())
-    )
-
-
-def _label_bit() -> Column:
-    return bit(F.hash("filter_value").bitwiseAND(63))

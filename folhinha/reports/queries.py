@@ -10,7 +10,7 @@ from folhinha.operators.calendar import Calendar
 from folhinha.operators.specs import accepted_units
 from folhinha.operators.totals import entry_totals, total
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.reports import accounts, comparisons, daily, fiscal, labels
+from folhinha.reports import accounts, comparisons, daily, filters, fiscal, labels
 from folhinha.sources.inputs import read_input
 from folhinha.spec import ORDER_HISTORY_SPEC
 
@@ -45,9 +45,9 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What every saved report filter selects, and why some select nothing."""
-    filters = read_input(spark, folder, "saved_filters")
+    saved = read_input(spark, folder, "saved_filters")
     calendars = UnitCalendars.read(spark, folder)
-    return labels.saved_filter_totals(filters, _entries(spark, folder), calendars)
+    return filters.saved_filter_totals(saved, _entries(spark, folder), calendars)
 
 
 def dense_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

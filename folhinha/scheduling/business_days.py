@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.periods import day_count, weekday_count
 from folhinha.operators.calendar import Calendar, attach_calendar
-from folhinha.operators.unit_calendars import (
-    UnitCalendars,
-    business_number,
-    is_business_day,
-    join_month,
-    nth_business_day,
+from folhinha.operators.numbering import (
+    business_day_at,
+    business_days_before,
+    business_days_through,
+    join_numbered,
 )
+from folhinha.operators.specs import in_span
+from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.joins import lookup
 
-# Business-day numbers are found again through blocks of 2**5, so a month is in at most two.
-_BLOCK_BITS = 5
-
 
 def business_days_between(ranges: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """Split the days from ``start_date`` to ``end_date`` by the calendar of each row's unit.
@@ -30,13 +28,8 @@ def business_days_between(ranges: DataFrame, calendars: UnitCalendars) -> DataFr
     Adds ``day_count``, ``business_days``, ``weekend_days`` and ``holiday_days`` (on weekdays).
     They are null unless the bounds are in order and both lie in the calendar.
     """
-    months = calendars.numbered_months()
     start, end = F.col("start_date"), F.col("end_date")
-    before_start = business_number(start) - is_business_day(start)
-    with_start = join_month(ranges, start, months).select(
-        *ranges.columns, before_start.alias("_before_start")
-    )
-    business_days = business_number(end) - F.col("_before_start")
+    business_days = business_days_through(end) - business_days_before(start)
     days, weekdays = day_count(start, end), weekday_count(start, end)
     counts = {
         "day_count": days,
@@ -44,8 +37,8 @@ def business_days_between(ranges: DataFrame, calendars: UnitCalendars) -> DataFr
         "weekend_days": days - weekdays,
         "holiday_days": weekdays - business_days,
     }
-    is_countable = business_days.isNotNull() & (start <= end)
-    return join_month(with_start, end, months).select(
+    is_countable = in_span(start) & end.between(start, F.col("last_day"))
+    return join_numbered(ranges, calendars).select(
         *ranges.columns,
         *(F.when(is_countable, count).alias(name) for name, count in counts.items()),
     )
@@ -59,25 +52,10 @@ def add_business_days(
     Zero days give the day itself or, on a day off, the next business day. The result is null if
     either day would lie outside the calendar.
     """
-    months = calendars.numbered_months()
-    day, steps = F.to_date(date_col), F.col(days_col).cast("bigint")
-    on_or_before = business_number(day)
-    on_or_after = on_or_before + 1 - is_business_day(day)
-    due_number = F.when(steps > 0, on_or_before).otherwise(on_or_after) + steps
-    numbered = join_month(facts, day, months).select(*facts.columns, due_number.alias("_number"))
-
-    before, count = F.col("business_before"), F.bit_count("business_mask")
-    blocks = F.sequence(_block(before), _block(before + count))
-    by_block = months.withColumn("_block", F.explode(blocks))
-    rank = F.col("_number") - before
-    holds_due_day = (
-        (F.col("calendar_id") == F.col("_unit"))
-        & (_block(F.col("_number")) == F.col("_block"))
-        & rank.between(1, count)
-    )
-    return numbered.join(
-        by_block.withColumnRenamed("calendar_id", "_unit"), holds_due_day, "left"
-    ).select(*facts.columns, nth_business_day(rank.cast("int")).alias("due_day"))
+    day, steps = F.to_date(date_col), F.col(days_col)
+    origin = F.when(steps > 0, business_days_through(day) - 1).otherwise(business_days_before(day))
+    due_day = F.when(in_span(day), business_day_at(F.try_add(origin, steps)))
+    return join_numbered(facts, calendars).select(*facts.columns, due_day.alias("due_day"))
 
 
 def roll_due_dates(facts: DataFrame, date_col: str, days_col: str, calendar: Calendar) -> DataFrame:
@@ -151,7 +129,3 @@ def ship_lead_business_days(orders: DataFrame, lines: DataFrame, calendar: Calen
             F.max(lead).alias("max_lead"),
         )
     )
-
-
-def _block(number: Column) -> Column:
-    return F.shiftright(number.cast("bigint"), _BLOCK_BITS)

@@ -9,9 +9,8 @@ from folhinha.functions.numbers import flag, whole_share
 from folhinha.functions.periods import day_count, month_index
 from folhinha.operators.calendar import Calendar, attach_calendar
 from folhinha.operators.spine import count_up_to
-from folhinha.operators.unit_calendars import UnitCalendars
+from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 from folhinha.operators.windows import number_islands, running_window
-from folhinha.plans.joins import lookup
 
 
 def monthly_billing_schedule(ranges: DataFrame, calendar: Calendar) -> DataFrame:
@@ -88,56 +87,47 @@ def active_per_day(ranges: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """For every day of every unit, count the ranges that start, end and are in force on it.
 
     A range is never expanded into days. It adds 1 where it starts and takes 1 away after it ends,
-    and a running sum along the calendar does the rest.
+    and a running sum over the days on which anything changes does the rest.
     """
-    days = calendars.days("E_DiaUtil", daily=_daily_changes(ranges, calendars.units))
     so_far = running_window("calendar_id", order="Data")
-    counts = {
-        "started_count": F.col("started"),
-        "ended_count": F.col("ended"),
-        "active_count": F.sum("range_change").over(so_far),
-        "active_accounts": F.sum("account_change").over(so_far),
-    }
-    return days.select(
+    levels = _daily_changes(ranges).withColumns(
+        {name: F.sum(name).over(so_far) for name in ("ranges", "accounts")}
+    )
+    return calendars.carry_forward(levels, "E_DiaUtil").select(
         "calendar_id",
         "Data",
         "E_DiaUtil",
-        *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
+        on_the_day("started").alias("started_count"),
+        on_the_day("ended").alias("ended_count"),
+        F.zeroifnull("latest.ranges").alias("active_count"),
+        F.zeroifnull("latest.accounts").alias("active_accounts"),
     )
 
 
-def _daily_changes(ranges: DataFrame, units: DataFrame) -> DataFrame:
+def _daily_changes(ranges: DataFrame) -> DataFrame:
     """Per unit and day: ranges started and ended, and the change in active ranges and accounts."""
-    start, first_day = F.col("start_date"), F.col("first_day")
-    # An open range, like one that outlasts the calendar, ends just beyond it.
-    end = F.least("end_date", F.date_add("last_day", 1))
-    in_force = lookup(ranges, units, ["calendar_id"], "inner").where(
-        (start <= end) & (end >= first_day)
-    )
+    start, end = F.col("start_date"), F.col("end_date")
 
-    def event(day: Column, started: Column | int, ended: int, range_change: int) -> Column:
-        return F.struct(
-            day.alias("Data"),
-            F.lit(started).alias("started"),
-            F.lit(ended).alias("ended"),
-            F.lit(range_change).alias("range_change"),
-        )
+    def event(day: Column, **counts: int) -> Column:
+        return F.struct(day.alias("Data"), *(F.lit(n).alias(name) for name, n in counts.items()))
 
     events = F.array(
-        event(F.greatest(start, first_day), flag(start >= first_day), 0, 1),
-        event(end, 0, 1, 0),
-        event(F.date_add(end, 1), 0, 0, -1),
+        event(start, started=1, ended=0, ranges=1),
+        event(end, started=0, ended=1, ranges=0),
+        event(F.date_add(end, 1), started=0, ended=0, ranges=-1),
     )
-    sums = [F.sum(name).alias(name) for name in ("started", "ended", "range_change")]
+    sums = [F.sum(name).alias(name) for name in ("started", "ended", "ranges")]
     by_account = (
-        in_force.select("calendar_id", "account_id", F.inline(events))
+        ranges.where(start <= F.coalesce(end, start))
+        .select("calendar_id", "account_id", F.inline(events))
+        .where(F.col("Data").isNotNull())
         .groupBy("calendar_id", "account_id", "Data")
         .agg(*sums)
     )
-    active = F.sum("range_change").over(running_window("calendar_id", "account_id", order="Data"))
-    turned = flag(active > 0) - flag(active - F.col("range_change") > 0)
+    active = F.sum("ranges").over(running_window("calendar_id", "account_id", order="Data"))
+    turned = flag(active > 0) - flag(active - F.col("ranges") > 0)
     return (
-        by_account.withColumn("account_change", F.when(F.col("account_id").isNotNull(), turned))
+        by_account.withColumn("accounts", F.when(F.col("account_id").isNotNull(), turned))
         .groupBy("calendar_id", "Data")
-        .agg(*sums, F.sum("account_change").alias("account_change"))
+        .agg(*sums, F.sum("accounts").alias("accounts"))
     )

@@ -5,31 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.functions import day_masks
-from folhinha.functions.numbers import whole_share
-from folhinha.functions.periods import month_key
+from folhinha.functions.numbers import quotient, whole_share
+from folhinha.operators.numbering import (
+    business_day_at,
+    business_days_before,
+    business_days_through,
+    numbered,
+)
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.reducing import last_per_key
+from folhinha.spec import CALENDAR_YEARS
 
 
 def current_targets(targets: DataFrame) -> DataFrame:
-    """For each unit and month, the latest version of its target that has an amount."""
-    priced = targets.where(F.col("amount_cents").isNotNull())
-    return last_per_key(priced, ["calendar_id", "month_key"], ["set_at", "target_id"])
+    """For each unit and month, ``month_start``, the latest version of its target with an amount.
+
+    Keys that name no month of any calendar are dropped, which leaves a unit 4,800 rows at most.
+    """
+    year, month = quotient(F.col("month_key"), 100), F.col("month_key") % 100
+    is_month = year.between(*CALENDAR_YEARS) & month.between(1, 12)
+    priced = targets.where(is_month & F.col("amount_cents").isNotNull())
+    latest = last_per_key(priced, ["calendar_id", "month_key"], ["set_at", "target_id"])
+    return latest.withColumn("month_start", F.when(is_month, F.make_date(year, month, F.lit(1))))
 
 
 def spread_month_targets(targets: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """Spread each current target evenly over its unit's business days, exact to the cent."""
-    months = calendars.months().withColumn("month_key", month_key("month_start"))
-    days = months.join(current_targets(targets), ["calendar_id", "month_key"]).select(
-        "*", F.posexplode(day_masks.offsets("business_mask")).alias("days_before", "offset")
-    )
-    amount, business_days = F.col("amount_cents"), F.bit_count("business_mask")
-    return days.select(
-        "calendar_id",
-        F.date_add("month_start", F.col("offset")).alias("Data"),
-        "target_id",
-        business_days.alias("business_days"),
-        (amount / business_days).alias("even_cents"),
-        whole_share(amount, F.col("days_before"), 1, business_days).alias("share_cents"),
+    before = business_days_before(F.greatest("month_start", "first_day"))
+    through = business_days_through(F.last_day("month_start"))
+    amount, count, place = F.col("amount_cents"), F.col("business_days"), F.col("place")
+    return (
+        numbered(calendars.books())
+        .join(current_targets(targets).hint("merge"), "calendar_id")
+        .withColumns({"before": before, "business_days": through - before})
+        .where(count > 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), count - 1)))
+        .select(
+            "calendar_id",
+            business_day_at(F.col("before") + place).alias("Data"),
+            "target_id",
+            "business_days",
+            (amount / count).alias("even_cents"),
+            whole_share(amount, place, 1, count).alias("share_cents"),
+        )
     )

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from folhinha.functions.attributes import day_kind
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, entry_totals, with_booking_day
-from folhinha.operators.unit_calendars import UnitCalendars, attach_months
+from folhinha.operators.unit_calendars import UnitCalendars, select_attributes
 from folhinha.operators.windows import number_islands
+from folhinha.plans.joins import lookup
 from folhinha.plans.lineage import materialize
 from folhinha.sources import files
 from folhinha.sources.saved_table import DELETED, SavedTable
@@ -46,14 +47,18 @@ def streaks_table(spark: SparkSession, path: str) -> SavedTable:
     return SavedTable(spark, path, ("account_id", "first_day"), schema=schema)
 
 
-def append_dated_entries(feed: DataFrame, calendars: UnitCalendars, path: str) -> DataStreamWriter:
+def append_dated_entries(
+    feed: DataFrame, calendars: UnitCalendars, path: str, history: DataFrame
+) -> DataStreamWriter:
     """Append each entry once to the Parquet folder ``path``, with its own unit's attributes.
 
-    The calendars are built and saved once, here, so that no batch has to build them again.
+    The calendars are saved once, here, so that no batch has to build them again. ``history`` is
+    any table of entries that shows which units are busy enough to need several tasks.
     """
-    months = materialize(calendars.months(named=True), "unit-months")
-    once = _each_once(feed, "calendar_id")
-    dated = attach_months(once, "booked_at", months, _DATED_ATTRIBUTES).drop("booked_at")
+    books = materialize(calendars.books(named=True), "unit-books")
+    with_books = lookup(_each_once(feed, "calendar_id"), books, ["calendar_id"], history=history)
+    kept = ("entry_id", "calendar_id", "amount_cents")
+    dated = select_attributes(with_books, "booked_at", _DATED_ATTRIBUTES, kept)
     files.create_folder(feed.sparkSession, path)
     return dated.writeStream.format("parquet").option("path", path)
 

@@ -16,7 +16,8 @@ from folhinha.streaming.feeds import replay
 def stream_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving entries to a table exactly once, with their unit's calendar attributes."""
     path, own = scratch_folder(spark, "streamed-entries"), UnitCalendars.read(spark, folder)
-    replay(_ledger(spark, folder), lambda feed: entries.append_dated_entries(feed, own, path))
+    ledger = _ledger(spark, folder)
+    replay(ledger, lambda feed: entries.append_dated_entries(feed, own, path, history=ledger))
     return entries.read_dated_entries(spark, path)
 
 
