@@ -20,13 +20,13 @@ from folhinha.operators.numbering import (
 from folhinha.operators.spine import explode_days
 from folhinha.operators.unit_calendars import UnitCalendars, book_attributes, rule_book
 
-# Each kind of period, with its length and the calendar column that labels it.
+# Each kind of period, with its length and the columns of its first day that key and label it.
 _PERIODS = {
-    "week": (WEEK, "SemanaAnoIsoNome"),
-    "month": (MONTH, "MesAnoNome"),
-    "quarter": (QUARTER, "TrimestreAnoNome"),
-    "year": (YEAR, "Ano"),
-    "fiscal_year": (YEAR, "AnoFiscal"),
+    "week": (WEEK, "SemanaAnoIsoNum", "SemanaAnoIsoNome"),
+    "month": (MONTH, "MesAnoNum", "MesAnoNome"),
+    "quarter": (QUARTER, "TrimestreAnoNum", "TrimestreAnoNome"),
+    "year": (YEAR, "Ano", "Ano"),
+    "fiscal_year": (YEAR, "Ano", "AnoFiscal"),
 }
 
 
@@ -50,11 +50,12 @@ def business_day_index(calendars: UnitCalendars) -> DataFrame:
 def calendar_periods(calendars: UnitCalendars) -> DataFrame:
     """Each unit's weeks, months, quarters, years and fiscal years, with bounds and day counts."""
     kind, opening, start = F.col("grain"), F.col("opening"), F.col("start")
-    grains = {name: grain for name, (grain, _) in _PERIODS.items()}
+    grains = {name: grain for name, (grain, _, _) in _PERIODS.items()}
     openings = {name: grain.start(F.col("first_day")) for name, grain in grains.items()}
     first_fiscal_year = fiscal_year("first_day", F.col("fiscal_month"))
     openings["fiscal_year"] = F.make_date(first_fiscal_year, "fiscal_month", F.lit(1))
-    steps = {name: grain.steps_between(opening, F.col("last_day")) for name, grain in grains.items()}
+    last_day = F.col("last_day")
+    steps = {name: grain.steps_between(opening, last_day) for name, grain in grains.items()}
     starts = {name: grain.shift(opening, F.col("step")) for name, grain in grains.items()}
     end = choose(kind, {name: grain.end(start) for name, grain in grains.items()})
     periods = (
@@ -67,13 +68,13 @@ def calendar_periods(calendars: UnitCalendars) -> DataFrame:
     )
 
     at, first, last = book_attributes(start), F.col("first"), F.col("last")
-    keys = {"week": at["SemanaAnoIsoNum"], "month": at["MesAnoNum"], "quarter": at["TrimestreAnoNum"]}
-    labels = {name: at[column].cast("string") for name, (_, column) in _PERIODS.items()}
+    keys = {name: at[key] for name, (_, key, _) in _PERIODS.items()}
+    labels = {name: at[label].cast("string") for name, (_, _, label) in _PERIODS.items()}
     before, through = business_days_before(first), business_days_through(last)
     return periods.select(
         "calendar_id",
         "grain",
-        choose(kind, keys).otherwise(at["Ano"]).alias("period_key"),
+        choose(kind, keys).alias("period_key"),
         choose(kind, labels).alias("period_label"),
         first.alias("first_day"),
         last.alias("last_day"),

@@ -11,13 +11,14 @@ from folhinha.functions.easter import easter_date
 from folhinha.operators import holidays, semantic, spine
 from folhinha.operators.calendar import build_calendars
 from folhinha.operators.hierarchy import UnitHierarchy
-from folhinha.operators.rules import check_rules, effective_rules
+from folhinha.operators.rules import check_rules
 from folhinha.operators.specs import accepted_units, check_specs
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.sources.inputs import read_input, read_inputs
 from folhinha.spec import DEFAULT_FUTURE_YEARS, STANDARD_SPEC
 
 _HOLIDAY_COLUMNS = ("Ano", "rule_order", "Feriado", "Data")
+_OWN_HOLIDAY_COLUMNS = ("calendar_id", "Ano", "Feriado", "rule_kind", "Data")
 
 
 def check_calendar_specs(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,21 +33,17 @@ def check_holiday_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def inherit_holiday_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Give each unit its ancestors' holiday rules too; the nearest rule of a name wins."""
-    rules = effective_rules(*read_inputs(spark, folder, "fixed_rules", "movable_rules"))
-    hierarchy = UnitHierarchy(read_input(spark, folder, "calendar_specs"))
-    inherited = hierarchy.inherit(
-        rules.select("calendar_id", "holiday_name", "rule_kind", "rule_id"), by=["holiday_name"]
-    )
-    return inherited.select(
-        "calendar_id",
-        "holiday_name",
-        "source_calendar_id",
-        F.col("depth").cast("int"),
-        "rule_kind",
-        "rule_id",
+    return _layered_calendars(spark, folder).rules.select(
+        "calendar_id", "holiday_name", "source_calendar_id", "depth", "rule_kind", "rule_id"
     )
 
 
+def inherited_holiday_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's own and inherited holidays, dated, with the unit that each comes from."""
+    dated = _layered_calendars(spark, folder).holidays()
+    return dated.select(*_OWN_HOLIDAY_COLUMNS, "source_calendar_id")
+
+
 def holiday_table(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 standard holidays of every year that the ledger spans."""
     years = spine.years_spanned(read_input(spark, folder, "ledger_entries"), "booked_at")
@@ -84,7 +81,7 @@ def easter_dates(spark: SparkSession, folder: str) -> DataFrame:
 def own_holiday_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each unit's own holidays, dated for every year of its calendar."""
     dated = UnitCalendars.read(spark, folder).holidays()
-    return dated.select("calendar_id", "Ano", "Feriado", "rule_kind", "Data")
+    return dated.select(*_OWN_HOLIDAY_COLUMNS)
 
 
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +107,12 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return build_calendars(units, STANDARD_SPEC)
 
 
+def build_calendar_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar of every unit's parameters under the five legacy conventions, unsaved."""
+    units = accepted_units(read_input(spark, folder, "calendar_specs"))
+    return build_calendars(units, STANDARD_SPEC.as_written())
+
+
 def conform_to_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every unit's own calendar, in the types and with the properties of the reporting model."""
     return semantic.conform_to_model(UnitCalendars.read(spark, folder).table(), ["calendar_id"])
@@ -136,6 +139,12 @@ def long_breaks_and_bridge_days(spark: SparkSession, folder: str) -> DataFrame:
     return derived.long_breaks_and_bridge_days(UnitCalendars.read(spark, folder))
 
 
+def _layered_calendars(spark: SparkSession, folder: str) -> UnitCalendars:
+    hierarchy = UnitHierarchy(read_input(spark, folder, "calendar_specs"))
+    own = UnitCalendars.read(spark, folder)
+    return UnitCalendars(own.units, hierarchy.inherit(own.rules, by=["holiday_name"]))
+
+
 def _order_years(spark: SparkSession, folder: str) -> DataFrame:
     return spine.years_spanned(read_input(spark, folder, "orders"), "o_orderdate")
 

@@ -12,14 +12,14 @@ from folhinha.operators import holidays, semantic
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.spine import years_spanned
 from folhinha.sources.inputs import read_input
-from folhinha.spec import ORDER_HISTORY_SPEC
+from folhinha.spec import ORDER_HISTORY_SPEC, CalendarSpec
+
+_LEGACY_SPEC = ORDER_HISTORY_SPEC.as_written()
 
 
 def join_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The name of the holiday, if any; two on one day are joined, not doubled."""
-    orders = _orders(spark, folder)
-    dated = holidays.all_holidays(years_spanned(orders, "o_orderdate"), ORDER_HISTORY_SPEC)
-    return holidays.join_holidays(orders, "o_orderdate", dated).drop("o_orderdate")
+    return _with_holidays(_orders(spark, folder), ORDER_HISTORY_SPEC)
 
 
 def holiday_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,13 +114,7 @@ def current_year_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def easter_date(spark: SparkSession, folder: str) -> DataFrame:
     """Easter Sunday of the order's year, and how many days after it the order was placed."""
-    year = F.year("o_orderdate")
-    sunday = F.when(year.between(*easter.ALL_YEARS), easter.easter_date(year))
-    return (
-        _orders(spark, folder)
-        .withColumn("easter", sunday)
-        .select("o_orderkey", "easter", F.datediff("o_orderdate", "easter").alias("easter_offset"))
-    )
+    return _with_easter(_orders(spark, folder), ORDER_HISTORY_SPEC)
 
 
 def format_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +124,56 @@ def format_columns(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.format_columns(dated.drop("o_orderdate"))
 
 
+def join_holidays_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy holiday names: an order on a day with two holidays gets two rows."""
+    return _with_holidays(_orders(spark, folder), _LEGACY_SPEC)
+
+
+def easter_date_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy estimate of Easter, which is a week late in some years."""
+    return _with_easter(_orders(spark, folder), _LEGACY_SPEC)
+
+
+def weekday_names_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy weekday columns, in which each day has the next day's name."""
+    weekday = ("DiaSemanaNum", "DiaSemanaNome", "DiaSemanaNomeAbrev")
+    return _order_columns(spark, folder, *weekday, spec=_LEGACY_SPEC)
+
+
+def weekend_flag_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy weekend flag, which marks Friday and Saturday."""
+    return _order_columns(spark, folder, "E_FinalSemana", spec=_LEGACY_SPEC)
+
+
+def iso_week_period_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The ISO week's sort key and its legacy label, which shows the calendar year."""
+    return _order_columns(spark, folder, "SemanaAnoIsoNum", "SemanaAnoIsoNome", spec=_LEGACY_SPEC)
+
+
+def fiscal_year_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy label of the fiscal year, whose separator changes in January."""
+    return _order_columns(spark, folder, "AnoFiscal", spec=_LEGACY_SPEC)
+
+
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "orders").select("o_orderkey", "o_orderdate")
 
 
-def _order_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    orders = _orders(spark, folder)
-    labelled = with_day_columns(orders, "o_orderdate", *columns, spec=ORDER_HISTORY_SPEC)
+def _order_columns(
+    spark: SparkSession, folder: str, *columns: str, spec: CalendarSpec = ORDER_HISTORY_SPEC
+) -> DataFrame:
+    labelled = with_day_columns(_orders(spark, folder), "o_orderdate", *columns, spec=spec)
     return labelled.drop("o_orderdate")
+
+
+def _with_holidays(orders: DataFrame, spec: CalendarSpec) -> DataFrame:
+    dated = holidays.all_holidays(years_spanned(orders, "o_orderdate"), spec)
+    joined = holidays.join_holidays(orders, "o_orderdate", dated, spec.conventions.on_collision)
+    return joined.drop("o_orderdate")
+
+
+def _with_easter(orders: DataFrame, spec: CalendarSpec) -> DataFrame:
+    year, rule = F.year("o_orderdate"), spec.conventions.easter_rule
+    sunday = F.when(year.between(*easter.ALL_YEARS), easter.easter_date(year, rule))
+    offset = F.datediff("o_orderdate", "easter").alias("easter_offset")
+    return orders.withColumn("easter", sunday).select("o_orderkey", "easter", offset)

@@ -74,8 +74,8 @@ class DayHolidays:
 
     def names(self) -> Column:
         """An array of the day's holiday names in rule order; null on an ordinary day."""
-        none = F.array()
-        found = (F.coalesce(F.try_element_at(self._book.rules_by_slot, s), none) for s in self._slots)
+        rules = self._book.rules_by_slot
+        found = (F.coalesce(F.try_element_at(rules, slot), F.array()) for slot in self._slots)
         return F.when(self.exist, F.sort_array(F.concat(*found))["holiday_name"])
 
     def label(self) -> Column:

@@ -8,9 +8,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from folhinha.functions.grains import CURRENT_GRAINS
-from folhinha.model import CALENDAR_COLUMNS, CURRENT_LABELS, DATE_KEY, MODEL
+from folhinha.model import CALENDAR_COLUMNS, CALENDAR_SCHEMA, CURRENT_LABELS, DATE_KEY, MODEL
 from folhinha.operators.calendar import build_calendar, build_calendars
 from folhinha.operators.rules import invalid_rules
 from folhinha.operators.semantic import format_columns
@@ -23,8 +24,6 @@ from folhinha.sources.inputs import read_inputs
 from folhinha.sources.saved_table import SavedTable
 from folhinha.spec import STANDARD_SPEC, CalendarSpec
 
-_CALENDAR_SCHEMA = ", ".join(f"{name} {column.stored_type}" for name, column in MODEL.items())
-
 # RFC 4180 quoting. Spaces and line breaks inside a name are data, so nothing may tidy them.
 _CSV_OPTIONS = {
     "header": "true",
@@ -39,12 +38,12 @@ _CSV_OPTIONS = {
 
 def calendar_table(spark: SparkSession, path: str) -> SavedTable:
     """The table at ``path`` that holds one calendar."""
-    return SavedTable(spark, path, key=(DATE_KEY,), schema=_CALENDAR_SCHEMA)
+    return SavedTable(spark, path, key=(DATE_KEY,), schema=CALENDAR_SCHEMA)
 
 
 def unit_calendars_table(spark: SparkSession, path: str) -> SavedTable:
     """The table at ``path`` that holds the calendars of all units."""
-    schema = f"calendar_id bigint, {_CALENDAR_SCHEMA}"
+    schema = StructType([StructField("calendar_id", LongType()), *CALENDAR_SCHEMA])
     return SavedTable(spark, path, key=("calendar_id", DATE_KEY), schema=schema)
 
 
@@ -154,6 +153,6 @@ def _saved_periods(saved: DataFrame) -> DataFrame:
     """Per unit, its last saved day and the bounds of the days that carry each current label."""
     bounds = []
     for column, label in CURRENT_LABELS.items():
-        marked_day = F.when(F.col(column) == label, F.col(DATE_KEY))
-        bounds += [F.min(marked_day).alias(f"{column}_from"), F.max(marked_day).alias(f"{column}_to")]
+        marked = F.when(F.col(column) == label, F.col(DATE_KEY))
+        bounds += [F.min(marked).alias(f"{column}_from"), F.max(marked).alias(f"{column}_to")]
     return saved.groupBy("calendar_id").agg(F.max(DATE_KEY).alias("saved_last_day"), *bounds)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhinha.operators.calendar import Calendar, attach_calendar
 from folhinha.operators.totals import entry_totals, total
+from folhinha.plans.reducing import accumulate
 from folhinha.sources.inputs import SCHEMAS
 from folhinha.sources.saved_table import SavedTable
 
 LOADED_ATTRIBUTES = ("Data", "AnoFiscal", "MesAnoNum", "E_DiaUtil")
 
 _SUMMARY_KEY = ("calendar_id", "MesAnoNum")
-_SUMMARY_SUMS = ("entry_count", "total_cents", "business_day_cents")
 
 # 2**14 registers: about 16 KB a day, with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -55,7 +57,15 @@ def load_dated_entries(
     status = F.when(F.col("booked_at").isNull(), "no_date").otherwise("uncovered")
     unplaced = dated.where(~is_placed).select(*entries.columns, status.alias("load_status"))
     quarantine.replace(unplaced.distinct())
-    facts.replace(dated.where(is_placed).distinct())
+    once = attach_calendar(entries.distinct(), "booked_at", saved_calendar, LOADED_ATTRIBUTES)
+    facts.replace(once.where(is_placed))
+
+
+def received_between(entries: DataFrame, first: date | None, before: date | None) -> DataFrame:
+    """The entries that arrived from one day on and before another. Either bound may be open."""
+    arrival = F.to_date("received_at")
+    since = entries.where(arrival >= first) if first else entries
+    return since.where(arrival < before) if before else since
 
 
 def apply_load(entries: DataFrame, load: int, calendar: Calendar, summary: SavedTable) -> None:
@@ -78,7 +88,8 @@ def apply_load(entries: DataFrame, load: int, calendar: Calendar, summary: Saved
         F.lit(load).alias("first_load"),
         F.lit(load).alias("last_load"),
     )
-    summary.upsert(_added_to(summary.read(), months) if summary.exists() else months, tag)
+    extremes = {"least": ["first_load"], "greatest": ["last_load"]}
+    summary.upsert(accumulate(summary.read(), months, _SUMMARY_KEY, **extremes), tag)
 
 
 def save_account_sketches(entries: DataFrame, calendar: Calendar, sketches: SavedTable) -> None:
@@ -96,9 +107,9 @@ def save_account_sketches(entries: DataFrame, calendar: Calendar, sketches: Save
 
 def active_accounts(sketches: DataFrame, calendar: Calendar) -> DataFrame:
     """Estimate the distinct accounts of every period, from the saved daily sketches alone."""
-    attributes = calendar.attributes(F.col("Data"))
+    at = calendar.attributes(F.col("Data"))
     periods = (
-        F.struct(F.lit(grain).alias("grain"), attributes[label].cast("string").alias("period_label"))
+        F.struct(F.lit(grain).alias("grain"), at[label].cast("string").alias("period_label"))
         for grain, label in _PERIOD_LABELS.items()
     )
     return (
@@ -109,14 +120,3 @@ def active_accounts(sketches: DataFrame, calendar: Calendar) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
         )
     )
-
-
-def _added_to(saved: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows of ``months``, each combined with the saved row of its key if there is one."""
-    earlier = saved.select(*_SUMMARY_KEY, F.struct("*").alias("saved"))
-    return months.join(earlier, list(_SUMMARY_KEY), "left").select(
-        *_SUMMARY_KEY,
-        *((F.col(name) + F.zeroifnull(f"saved.{name}")).alias(name) for name in _SUMMARY_SUMS),
-        F.least("first_load", "saved.first_load").alias("first_load"),
-        F.greatest("last_load", "saved.last_load").alias("last_load"),
-    )

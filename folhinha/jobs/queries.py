@@ -89,7 +89,8 @@ def load_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
     facts = entries.fact_table(spark, scratch_folder(spark, "dated-entries"))
     quarantine = _scratch_table(spark, "entry-quarantine")
     ledger = read_input(spark, folder, "ledger_entries")
-    entries.load_dated_entries(ledger, _published_standard_calendar(spark).read(), facts, quarantine)
+    calendar = _published_standard_calendar(spark)
+    entries.load_dated_entries(ledger, calendar.read(), facts, quarantine)
     loaded = facts.read().withColumn("load_status", F.lit("loaded"))
     return loaded.unionByName(quarantine.read(), allowMissingColumns=True).select(
         "entry_id", "load_status", "account_id", "amount_cents", *entries.LOADED_ATTRIBUTES
@@ -100,10 +101,8 @@ def upsert_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the ledger to a saved monthly summary in three loads, by day of arrival."""
     summary = entries.month_summary_table(spark, scratch_folder(spark, "month-summary"))
     ledger, calendar = read_input(spark, folder, "ledger_entries"), Calendar(spark)
-    arrival = F.to_date("received_at")
-    for number, (start, end) in enumerate(pairwise((None, *_LOAD_STARTS, None)), 1):
-        load = ledger.where(arrival >= start) if start else ledger
-        entries.apply_load(load.where(arrival < end) if end else load, number, calendar, summary)
+    for number, bounds in enumerate(pairwise((None, *_LOAD_STARTS, None)), 1):
+        entries.apply_load(entries.received_between(ledger, *bounds), number, calendar, summary)
     return summary.read()
 
 

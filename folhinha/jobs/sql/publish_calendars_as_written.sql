@@ -1,2 +1,2 @@
--- uses: calendar_variants
-SELECT * EXCLUDE (variant, today) FROM calendar_variants WHERE variant = 'as_written'
+-- uses: build_calendar_as_written
+SELECT * FROM build_calendar_as_written

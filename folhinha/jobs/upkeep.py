@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folhinha.operators.rules import apply_edits, unknown_edits
-from folhinha.operators.spine import date_spine
+from folhinha.operators.spine import explode_days
 from folhinha.plans.reducing import last_per_key
 from folhinha.sources.saved_table import SavedTable
 
@@ -25,17 +25,20 @@ def repair_date_tables(imported: DataFrame, repaired: SavedTable, quarantine: Sa
     A day's last complete line wins, and a day without one repeats the day before it and is marked
     ``is_filled``. The other lines go to ``quarantine`` as ``incomplete`` or ``superseded``.
     """
-    day = F.col("day_date")
-    is_complete = day.isNotNull() & F.col("cycle_label").isNotNull() & F.col("cycle_key").isNotNull()
-    winners = last_per_key(imported.where(is_complete), ["calendar_id", "day_date"], ["line_id"])
+    day, table_day = F.col("day_date"), ["calendar_id", "day_date"]
+    is_complete = day.isNotNull() & F.isnotnull("cycle_label") & F.isnotnull("cycle_key")
+    complete = imported.where(is_complete)
 
+    kept = complete.groupBy(*table_day).agg(F.max("line_id").alias("line_id"))
     reason = F.when(is_complete, "superseded").otherwise("incomplete")
-    quarantine.replace(imported.join(winners, "line_id", "left_anti").withColumn("reason", reason))
+    quarantine.replace(imported.join(kept, "line_id", "left_anti").withColumn("reason", reason))
 
     next_winner = F.lead(day).over(Window.partitionBy("calendar_id").orderBy(day))
-    stretches = winners.withColumn("holds_until", F.coalesce(F.date_sub(next_winner, 1), day))
+    stretches = last_per_key(complete, table_day, ["line_id"]).withColumn(
+        "holds_until", F.coalesce(F.date_sub(next_winner, 1), day)
+    )
     repaired.replace(
-        date_spine(stretches, day, "holds_until")
-        .withColumn("is_filled", F.col("day_index") > 1)
+        explode_days(stretches, day, "holds_until")
+        .withColumn("is_filled", F.col("Data") > day)
         .select("calendar_id", "Data", "cycle_label", "cycle_key", "line_id", "is_filled")
     )

@@ -94,4 +94,5 @@ def _k_means(
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, np.newaxis] - centres) ** 2).sum(axis=2)
+    gaps = points[:, np.newaxis] - centres
+    return np.einsum("pcd,pcd->pc", gaps, gaps)

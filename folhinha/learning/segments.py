@@ -19,7 +19,9 @@ _UNSETTLED_SHARE = 0.005
 _SAME_PROFILE = 1e-24
 
 
-def cluster_weekday_profiles(entries: DataFrame, calendar: Calendar, segments: int = 4) -> DataFrame:
+def cluster_weekday_profiles(
+    entries: DataFrame, calendar: Calendar, segments: int = 4
+) -> DataFrame:
     """Split the accounts into ``segments`` groups by k-means on their seven weekday shares.
 
     ``distance`` is the squared distance from an account's shares to its segment's mean. Several

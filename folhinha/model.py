@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+
 DATE_KEY = "Data"
 
 # The model's display folders.
@@ -15,6 +17,8 @@ YEARS = "Ano"
 BUSINESS_DAYS = "Dias Úteis / Feriados"
 FOLDERS = (DAYS, WEEKS, MONTHS, QUARTERS, YEARS, BUSINESS_DAYS)
 
+_STORED_TYPES = {"date": DateType(), "int": IntegerType(), "string": StringType()}
+
 # The model's type and display format for each stored type.
 _MODEL_TYPES = {"date": "timestamp_ntz", "int": "bigint", "string": "string"}
 _FORMATS = {"date": "Short Date", "int": "0"}
@@ -85,6 +89,12 @@ _MODEL_COLUMNS = (
 
 MODEL = {column.name: column for column in _MODEL_COLUMNS}
 CALENDAR_COLUMNS = tuple(MODEL)
+CALENDAR_SCHEMA = StructType(
+    [
+        StructField(column.name, _STORED_TYPES[column.stored_type], metadata=column.properties())
+        for column in _MODEL_COLUMNS
+    ]
+)
 TEXT_COLUMNS = tuple(name for name, column in MODEL.items() if column.stored_type == "string")
 SORT_KEYS = {name: column.sort_by for name, column in MODEL.items() if column.sort_by}
 HOLIDAY_COLUMNS = frozenset({"Feriado", "E_Feriado", "E_DiaUtil"})

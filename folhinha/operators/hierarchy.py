@@ -52,7 +52,7 @@ class UnitHierarchy:
             rows = last_per_key(reached, ["calendar_id", *by], [-F.col("depth")])
             if level + 1 < len(self._levels):
                 rows = materialize(rows, "inherited")
-        return rows
+        return rows.withColumn("depth", F.col("depth").cast("int"))
 
     def roll_up(self, owned: DataFrame, by: Sequence[str]) -> DataFrame:
         """Sum, for each unit and value of ``by``, the rows of all units whose chain holds it.

@@ -21,16 +21,12 @@ from folhinha.spec import CalendarSpec
 def date_rules(rule_years: DataFrame, easter_rule: str = "gregorian") -> DataFrame:
     """Turn rows of a valid rule and a year, ``Ano``, into holidays: ``Feriado`` and ``Data``.
 
-    A 29 February rule gives no row in a common year. A holiday on a weekend is not moved.
+    A 29 February rule has a null date in a common year. A holiday on a weekend is not moved.
     """
     year = F.col("Ano")
     day = slot_date(F.col("slot"), year, easter_date(year, easter_rule))
-    return (
-        compute_once(rule_years, Data=day)
-        .where(F.col("Data").isNotNull())
-        .withColumnRenamed("holiday_name", "Feriado")
-        .drop("slot")
-    )
+    dated = compute_once(rule_years, Data=day).drop("slot")
+    return dated.withColumnRenamed("holiday_name", "Feriado")
 
 
 def all_holidays(years: DataFrame, spec: CalendarSpec) -> DataFrame:
@@ -40,7 +36,8 @@ def all_holidays(years: DataFrame, spec: CalendarSpec) -> DataFrame:
     later one counts, so a movable rule replaces a fixed one. Two holidays on one date both stay.
     """
     rules = F.inline(constant_array(spec_rules(spec), SPEC_RULE_TYPE))
-    return date_rules(years.select("*", rules), spec.conventions.easter_rule)
+    dated = date_rules(years.select("*", rules), spec.conventions.easter_rule)
+    return dated.where(F.col("Data").isNotNull())
 
 
 def fixed_holidays(years: DataFrame, spec: CalendarSpec) -> DataFrame:

@@ -63,9 +63,9 @@ def check_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
     )
 
 
-def deciding_edits(edits: DataFrame) -> DataFrame:
-    """Each rule's last ``put`` or ``drop``, whatever the order in which the edits arrived."""
-    return last_per_key(edits.where(F.col("edit_kind").isin(*EDIT_KINDS)), ["rule_id"], EDIT_ORDER)
+def counting_edits(edits: DataFrame) -> DataFrame:
+    """The edits that are a ``put`` or a ``drop``."""
+    return edits.where(F.col("edit_kind").isin(*EDIT_KINDS))
 
 
 def unknown_edits(edits: DataFrame) -> DataFrame:
@@ -79,8 +79,7 @@ def apply_edits(fixed: DataFrame, edits: DataFrame) -> DataFrame:
     A stored rule counts as a put that is older than any edit, so one aggregate per rule decides.
     """
     stored = fixed.select("rule_id", *FIXED_RULE_FIELDS, F.lit("put").alias("edit_kind"))
-    counting = edits.where(F.col("edit_kind").isin(*EDIT_KINDS))
-    versions = stored.unionByName(counting, allowMissingColumns=True)
+    versions = stored.unionByName(counting_edits(edits), allowMissingColumns=True)
     decided = versions.groupBy("rule_id").agg(
         F.max(F.struct(*EDIT_ORDER, "edit_kind", *FIXED_RULE_FIELDS)).alias("last"),
         F.bool_or(F.col("edit_id").isNull()).alias("was_stored"),

@@ -45,7 +45,8 @@ FROM (
             variant,
             calendar_id,
             Data,
-            string_agg(Feriado, ' / ' ORDER BY rule_kind = 'movable', rule_order, rule_id) AS Feriado
+            string_agg(Feriado, ' / ' ORDER BY rule_kind = 'movable', rule_order, rule_id)
+                AS Feriado
         FROM unit_holidays
         GROUP BY ALL
     ) USING (variant, calendar_id, Data)

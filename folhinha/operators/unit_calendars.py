@@ -54,6 +54,10 @@ class UnitCalendars:
 
         An Easter offset can put that date in the year before or after.
         """
+        return self.rule_years().where(F.col(DATE_KEY).isNotNull())
+
+    def rule_years(self) -> DataFrame:
+        """``holidays``, and a row with a null date for each year in which a rule gives none."""
         spans = self.units.select("calendar_id", "first_day", "last_day")
         rules = lookup(self.rules, spans, ["calendar_id"], "inner")
         return date_rules(rules.withColumn("Ano", F.explode(_years())))

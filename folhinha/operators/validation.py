@@ -91,7 +91,9 @@ def check_labels(
     checks = []
     for grain, family in families.items():
         pairs = rows.select(*by, *dict.fromkeys((*family, *family.values())))
-        checks.append(_count_ambiguous(pairs if grain == DATE_KEY else pairs.distinct(), by, family))
+        if grain != DATE_KEY:
+            pairs = pairs.distinct()
+        checks.append(_count_ambiguous(pairs, by, family))
     return reduce(DataFrame.unionByName, checks)
 
 

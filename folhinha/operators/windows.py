@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from folhinha.functions.numbers import flag
 from folhinha.functions.periods import ColumnOrName
 
 
@@ -27,13 +26,14 @@ def value_before(value: str, keys: Sequence[str], period: ColumnOrName, distance
 
 
 def number_islands(spans: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """Add ``island``, which is equal for a group's spans of whole numbers that overlap or touch."""
+    """Group spans of whole numbers that overlap or touch: ``island`` is their lowest ``first``."""
     in_order = Window.partitionBy(*keys).orderBy("_first", "_last")
     reached = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.coalesce(flag(F.col("_first") > reached + 1), F.lit(0))
+    opening = F.when(F.col("_first") <= reached + 1, None).otherwise(F.col("_first"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumns({"_first": first, "_last": last})
-        .withColumn("island", after_gap)
-        .withColumn("island", F.sum("island").over(in_order))
+        .withColumn("island", opening)
+        .withColumn("island", F.max("island").over(so_far))
         .drop("_first", "_last")
     )

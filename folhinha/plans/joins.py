@@ -26,24 +26,16 @@ def fits_broadcast(*parts: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    history: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``facts`` to a dimension: by broadcast while that is small, else with salted keys."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how, history)
+    return salted_join(facts, dimension, keys, how)
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    history: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """An inner or left shuffle join that spreads the most frequent keys over all partitions.
 
@@ -52,18 +44,17 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join is either 'inner' or 'left'")
-    facts, copies = add_salt(facts, dimension, keys, history)
+    facts, copies = add_salt(facts, dimension, keys)
     return facts.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def add_salt(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], history: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join, with one more join key, ``SALT``, that splits the frequent keys.
 
     Only the dimension rows of frequent keys are copied. A probe of the key columns picks those
-    keys; it affects the balance of the tasks, never the result. A stream cannot be probed, so it
-    needs a ``history`` of earlier rows.
+    keys; it affects the balance of the tasks, never the result.
 
     The salt is the number of the input partition. Unlike a hash of the row it also separates
     exact copies, and unlike a random number it is the same when a lost task runs again.
@@ -71,8 +62,7 @@ def add_salt(
     width = shuffle_width(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
     frequent = (
-        (facts if history is None else history)
-        .select(key_hash.alias("key_hash"))
+        facts.select(key_hash.alias("key_hash"))
         .sample(_PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .count()

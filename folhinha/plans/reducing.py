@@ -1,4 +1,4 @@
-"""Ways to pick one row per key that shrink each input partition before the shuffle."""
+"""Ways to bring several rows of one key down to one."""
 
 from __future__ import annotations
 
@@ -17,3 +17,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     values = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order))
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+
+
+def accumulate(
+    saved: DataFrame,
+    increments: DataFrame,
+    keys: Sequence[str],
+    least: Sequence[str] = (),
+    greatest: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of ``increments``, each combined with the saved row of its key if there is one.
+
+    Columns are added up, except those that keep their ``least`` or their ``greatest`` value.
+    """
+
+    def combined(name: str) -> Column:
+        if name in (*least, *greatest):
+            return (F.least if name in least else F.greatest)(name, f"_saved.{name}")
+        return F.col(name) + F.zeroifnull(f"_saved.{name}")
+
+    earlier = saved.select(*keys, F.struct("*").alias("_saved"))
+    measures = (combined(name).alias(name) for name in increments.columns if name not in keys)
+    return increments.join(earlier, list(keys), "left").select(*keys, *measures)

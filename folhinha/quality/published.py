@@ -1,4 +1,4 @@
-"""The date-table checks, run on the calendars of all units."""
+"""Whether the calendars of all units are sound date tables, and were kept up to date."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from folhinha.model import DATE_KEY
 from folhinha.operators.calendar import build_calendars
+from folhinha.operators.specs import run_days
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.validation import check_key, check_labels
 from folhinha.plans.joins import lookup
@@ -38,6 +39,30 @@ def validate_unit_calendars(calendars: UnitCalendars, spec: CalendarSpec) -> Dat
     return check_key(all_days, by=table).unionByName(label_checks)
 
 
+def staleness(runs: DataFrame, calendars: UnitCalendars) -> DataFrame:
+    """Per unit and month, the days that ended with current-period labels of an earlier day.
+
+    The labels move only when the calendar is rebuilt, so a missed run leaves every "today" and
+    "this month" filter behind. Days count from the unit's first run to its today.
+    """
+    day, built = F.col(DATE_KEY), F.col("latest.Data")
+    builds = run_days(runs).select("calendar_id", F.col("run_day").alias(DATE_KEY)).distinct()
+    counts = {
+        "day_count": F.count("*"),
+        "stale_days": F.count_if(built < day),
+        "stale_business_days": F.count_if((built < day) & (F.col("E_DiaUtil") == 1)),
+        "wrong_month_days": F.count_if(built < F.trunc(day, "month")),
+        "longest_lag_days": F.max(F.datediff(day, built)),
+    }
+    return (
+        calendars.between(F.col("first_day"), F.col("today"))
+        .carry_forward(builds, "MesAnoNum", "E_DiaUtil")
+        .where(built.isNotNull())
+        .groupBy("calendar_id", "MesAnoNum")
+        .agg(*(count.cast("int").alias(name) for name, count in counts.items()))
+    )
+
+
 def as_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables as one, told apart by ``variant``."""
     labelled = (days.withColumn("variant", F.lit(name)) for name, days in tables.items())

@@ -70,3 +70,9 @@ def silent_business_days(spark: SparkSession, folder: str) -> DataFrame:
 def late_entries_after_close(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that arrived after the fifth business day of the following month."""
     return feeds.late_after_close(read_input(spark, folder, "ledger_entries"), Calendar(spark))
+
+
+def calendar_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which missed runs left a unit's current-period labels out of date."""
+    runs = read_input(spark, folder, "refresh_runs")
+    return published.staleness(runs, UnitCalendars.read(spark, folder))

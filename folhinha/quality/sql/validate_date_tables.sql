@@ -6,7 +6,8 @@ UNPIVOT (
         coalesce(max(day_date) - min(day_date) + 1, 0) - count(DISTINCT day_date) AS missing_day,
         count(DISTINCT cycle_label) FILTER (label_keys > 1) AS ambiguous_label
     FROM (
-        SELECT *, count(DISTINCT cycle_key) OVER (PARTITION BY calendar_id, cycle_label) AS label_keys
+        SELECT
+            *, count(DISTINCT cycle_key) OVER (PARTITION BY calendar_id, cycle_label) AS label_keys
         FROM imported_days
     )
     GROUP BY calendar_id

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folhinha.functions.constants import constant_array
 from folhinha.functions.easter import easter_date
 from folhinha.functions.grains import CURRENT_GRAINS, MONTH
 from folhinha.functions.numbers import flag
@@ -37,6 +38,28 @@ def iso_week_year_over_year(entries: DataFrame, calendar: Calendar) -> DataFrame
     )
 
 
+def retail_period_totals(
+    entries: DataFrame, calendar: Calendar, weeks: tuple[int, int, int] = (4, 4, 5)
+) -> DataFrame:
+    """Each unit's totals in twelve periods of whole ISO weeks, beside the year before.
+
+    Unlike months, these periods hold the same weekdays every year. A 53rd week belongs to the last
+    one but has no counterpart, so ``comparable_cents`` and ``prior_year_cents`` leave it out.
+    """
+    if sum(weeks) != 13 or min(weeks) < 1:
+        raise ValueError("the three periods of a quarter must share its 13 weeks")
+    of_week = [period for period, length in enumerate(weeks * 4, 1) for _ in range(length)]
+    week = F.col("SemanaIsoNum")
+    period = F.get(constant_array([*of_week, of_week[-1]], "INT"), week - 1)
+    prior_year = value_before("comparable_cents", ["calendar_id", "retail_period"], "AnoIso", 1)
+    return (
+        calendar.dated(entries, "booked_at", "AnoIso", "SemanaIsoNum")
+        .groupBy("calendar_id", "AnoIso", period.alias("retail_period"))
+        .agg(*entry_totals(), total("amount_cents", week <= len(of_week)).alias("comparable_cents"))
+        .withColumn("prior_year_cents", prior_year)
+    )
+
+
 def easter_aligned_totals(entries: DataFrame, calendar: Calendar) -> DataFrame:
     """Each unit's days of the Easter season beside the day as far from Easter a year before.
 
@@ -68,12 +91,12 @@ def holiday_effect(entries: DataFrame, calendar: Calendar) -> DataFrame:
     whole = Window.partitionBy("calendar_id")
     in_order = whole.orderBy("Data")
     active_day = F.when(F.col("entry_count") > 0, F.col("Data"))
-    is_observed = F.col("Data").between(F.min(active_day).over(whole), F.max(active_day).over(whole))
+    observed = (F.min(active_day).over(whole), F.max(active_day).over(whole))
     days = (
         calendar.keyed_days("Feriado")
         .join(daily_totals(entries), "Data", "left")
         .fillna(0, ["entry_count", "total_cents"])
-        .withColumn("is_observed", is_observed)
+        .withColumn("is_observed", F.col("Data").between(*observed))
     )
 
     ordinary_count = F.when(F.col("is_observed") & F.col("Feriado").isNull(), F.col("entry_count"))
@@ -89,7 +112,8 @@ def holiday_effect(entries: DataFrame, calendar: Calendar) -> DataFrame:
         for offset in (-1, 0, 1)
     )
     return (
-        days.withColumns({"baseline_count": _mean(*weeks_before), "near": F.array(*nearby_holidays)})
+        days.withColumn("baseline_count", _mean(*weeks_before))
+        .withColumn("near", F.array(*nearby_holidays))
         .where("is_observed")
         .select(F.inline("near"), "entry_count", "total_cents", "baseline_count")
         .where(F.col("Feriado").isNotNull())

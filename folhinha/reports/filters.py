@@ -50,7 +50,8 @@ def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalenda
     signature of its labels. That discards most unwanted labels early, and never a wanted one.
     """
     signature = bit(F.hash("filter_value"))
-    wanted = filters.groupBy("calendar_id", "filter_column").agg(F.bit_or(signature).alias("wanted"))
+    by_column = filters.groupBy("calendar_id", "filter_column")
+    wanted = by_column.agg(F.bit_or(signature).alias("wanted"))
     columns = calendars.books(named=True).join(wanted.hint("merge"), "calendar_id")
     active_days = (
         daily_totals(entries, "calendar_id")

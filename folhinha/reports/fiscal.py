@@ -24,7 +24,6 @@ from folhinha.operators.totals import (
     with_booking_day,
     within_unit_span,
 )
-from folhinha.plans.joins import lookup
 from folhinha.scheduling.targets import current_targets
 
 _GRAINS = ("unit", "year", "quarter", "month")
@@ -38,11 +37,12 @@ def fiscal_hierarchy_totals(entries: DataFrame, units: DataFrame) -> DataFrame:
     """
     account_months = (
         within_unit_span(with_booking_day(entries), units)
-        .groupBy("calendar_id", "fiscal_month", "account_id", F.trunc("Data", "month").alias("start"))
+        .withColumn("start", F.trunc("Data", "month"))
+        .groupBy("calendar_id", "fiscal_month", "account_id", "start")
         .agg(*entry_totals())
     )
-    month = month_index("start")
-    gap = month - F.lag(month).over(Window.partitionBy("calendar_id", "account_id").orderBy("start"))
+    in_order = Window.partitionBy("calendar_id", "account_id").orderBy("start")
+    gap = month_index("start") - month_index(F.lag("start").over(in_order))
     into_year = fiscal_month("start", F.col("fiscal_month")) - 1
     first_from = (
         F.when(F.col("gap").isNull(), _GRAINS.index("unit"))
@@ -121,7 +121,9 @@ def target_vs_actual(targets: DataFrame, entries: DataFrame, units: DataFrame) -
     return (
         booked.unionByName(planned, allowMissingColumns=True)
         .groupBy(*month)
-        .agg(F.max("target_cents").alias("target_cents"), total("amount_cents").alias("actual_cents"))
+        .agg(
+            F.max("target_cents").alias("target_cents"), total("amount_cents").alias("actual_cents")
+        )
         .select(
             "calendar_id",
             month_key("month_start").alias("MesAnoNum"),

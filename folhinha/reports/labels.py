@@ -11,8 +11,8 @@ from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, daily_totals
 
 _PERCENTILES = (50, 90, 99)
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size takes about 50 KB and misses a rank by about 0.1% of the group.
+_SKETCH_SIZE = 2000
 
 
 def totals_by_label(entries: DataFrame, calendar: Calendar) -> DataFrame:
@@ -44,9 +44,9 @@ def amount_quantiles(entries: DataFrame, calendar: Calendar) -> DataFrame:
     """
     quarter = ("AnoFiscal", "TrimestreFiscal")
     priced = entries.where(F.col("amount_cents").isNotNull())
-    quantiles = F.percentile_approx(
-        "amount_cents", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY
-    )
+    ranks = F.lit([percent / 100 for percent in _PERCENTILES])
+    sketch = F.kll_sketch_agg_bigint("amount_cents", _SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, ranks)
     return (
         calendar.dated(priced, "booked_at", *quarter, "E_Feriado", "E_FinalSemana")
         .groupBy(*quarter, day_kind())

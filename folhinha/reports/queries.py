@@ -27,10 +27,13 @@ def orders_by_fiscal_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def summarize_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per fiscal month, weekday and channel, each label with its sort key."""
     by = ["AnoFiscal", "MesFiscalNome", "DiaSemanaNome"]
-    entries = _entries(spark, folder)
-    dated = Calendar(spark).attach(entries, "booked_at", *by, "MesFiscalNum", "DiaSemanaNum")
-    measures = [*entry_totals(), total("quantity").alias("total_quantity")]
-    return semantic.summarize_by_calendar(dated, [*by, "channel"], measures)
+    days = (
+        _entries(spark, folder)
+        .groupBy(F.to_date("booked_at").alias("day"), "channel")
+        .agg(*entry_totals(), total("quantity").alias("total_quantity"))
+    )
+    dated = Calendar(spark).attach(days, "day", *by, "MesFiscalNum", "DiaSemanaNum")
+    return semantic.summarize_by_calendar(dated, [*by, "channel"])
 
 
 def sort_by_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +74,11 @@ def iso_week_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.iso_week_year_over_year(_entries(spark, folder), Calendar(spark))
 
 
+def retail_period_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unit's periods of 4, 4 and 5 weeks against the same period a year before."""
+    return comparisons.retail_period_totals(_entries(spark, folder), Calendar(spark))
+
+
 def easter_aligned_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The Carnival to Corpus Christi season against the year before, by distance from Easter."""
     return comparisons.easter_aligned_totals(_entries(spark, folder), Calendar(spark))

@@ -6,6 +6,8 @@ depend on how far apart the dates are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from folhinha.operators.numbering import (
     business_days_before,
     business_days_through,
     join_numbered,
+    numbered,
 )
 from folhinha.operators.specs import in_span
+from folhinha.operators.totals import combined_totals, entry_totals
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.joins import lookup
 
@@ -58,6 +62,37 @@ def add_business_days(
     return join_numbered(facts, calendars).select(*facts.columns, due_day.alias("due_day"))
 
 
+def maturity_ladder(
+    entries: DataFrame, calendars: UnitCalendars, rungs: Sequence[int] = (1, 6, 22, 64)
+) -> DataFrame:
+    """What is booked but not yet due at each unit's today, by business days until it is paid.
+
+    An entry is paid on the first business day on or after its term ends, and counts once. Each
+    rung, ``from_business_day``, runs up to the next; it is null for a day beyond the calendar.
+    """
+    days_left = F.datediff("booked_at", "today").cast("bigint") + F.col("term_days")
+    outstanding = (
+        lookup(entries, calendars.units, ["calendar_id"], "inner")
+        .where(in_span(F.col("today")) & (F.to_date("booked_at") <= F.col("today")))
+        .select("entry_id", "calendar_id", "amount_cents", days_left.alias("days_left"))
+        .where(F.col("days_left") > 0)
+        .distinct()
+        .groupBy("calendar_id", "days_left")
+        .agg(*entry_totals())
+    )
+    today, left = F.col("today"), F.col("days_left")
+    due_day = F.when(left <= F.datediff("last_day", today), F.date_add(today, left.cast("int")))
+    place = business_days_before(due_day)
+    wait = F.when(business_day_at(place).isNotNull(), place + 1 - business_days_through(today))
+    reached = (F.when(F.col("wait") >= rung, rung) for rung in sorted(rungs, reverse=True))
+    return (
+        outstanding.join(numbered(calendars.books()).hint("merge"), "calendar_id")
+        .withColumn("wait", wait)
+        .groupBy("calendar_id", F.coalesce(*reached).alias("from_business_day"))
+        .agg(*combined_totals())
+    )
+
+
 def roll_due_dates(facts: DataFrame, date_col: str, days_col: str, calendar: Calendar) -> DataFrame:
     """Add ``due_day``, ``days_col`` calendar days on, and that day rolled to a business day.
 

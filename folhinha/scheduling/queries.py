@@ -29,6 +29,12 @@ def add_business_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maturity_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """What each unit expects to be paid within a business week, month and quarter, or later."""
+    entries = read_input(spark, folder, "ledger_entries")
+    return business_days.maturity_ladder(entries, UnitCalendars.read(spark, folder))
+
+
 def roll_due_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry's due date in calendar days, rolled off a day off by three conventions."""
     entries = read_input(spark, folder, "ledger_entries")

@@ -3,7 +3,8 @@
 WITH usable AS (
     SELECT
         *,
-        (SELECT min(business_day) FROM standard_business_days WHERE business_day > end_date) AS reach
+        (SELECT min(business_day) FROM standard_business_days WHERE business_day > end_date)
+            AS reach
     FROM date_ranges
     WHERE account_id IS NOT NULL
         AND start_date <= end_date AND year(start_date) >= 2020 AND year(end_date) <= 2029

@@ -45,7 +45,7 @@ class SavedTable:
     Attributes:
         key: The never-null columns that identify a row. Only ``upsert`` needs them.
         partition_by: The columns by which whole copies of the table are split into folders.
-        schema: A declared schema in DDL form, which spares each read from inferring one.
+        schema: A declared schema, which spares each read from inferring one.
         file_format: Any of Spark's file formats, with the ``options`` to write and read it by.
     """
 
@@ -53,7 +53,7 @@ class SavedTable:
     path: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    schema: str | None = None
+    schema: StructType | str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -61,17 +61,22 @@ class SavedTable:
         """Whether any write has been committed."""
         return bool(self._commits())
 
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return len(self._commits())
+
     def has_applied(self, tag: str) -> bool:
-        """Whether an upsert with this tag has been committed."""
+        """Whether a write with this tag has been committed."""
         return any(write.tag == tag for write in self._commits())
 
     def folders(self) -> list[str]:
-        """The folders that make up the table: its last whole copy, then the changes since."""
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"no table has been saved at {self.path}")
-        start = max(place for place, write in enumerate(commits) if write.kind == "whole")
-        return [f"{self.path}/{write.name}" for write in commits[start:]]
+        """The folders that make up the table: its last whole copy, then the writes since."""
+        return [self._folder(write) for write in self._current()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which can be removed once no reader is using them."""
+        committed = [self._folder(write) for write in self._commits()]
+        return committed[: -len(self.folders())] if committed else []
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame.
@@ -79,9 +84,12 @@ class SavedTable:
         A table with a declared schema is empty until it is first written.
         """
         if self.schema and not self.exists():
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        whole, *pending = self.folders()
-        rows = self._load(whole, self.schema)
+        current = self._current()
+        pending = [self._folder(write) for write in current if write.kind == "changes"]
+        plain = [self._folder(write) for write in current if write.kind != "changes"]
+        rows = self._load(plain, self.schema)
         if not pending:
             return rows
         change_schema = rows.withColumn(DELETED, F.lit(False)).schema
@@ -90,7 +98,8 @@ class SavedTable:
             for place, folder in enumerate(pending)
         )
         changes = reduce(DataFrame.unionByName, numbered)
-        return self._apply(rows, last_per_key(changes, self.key, ["_write"]).drop("_write"))
+        latest = last_per_key(changes, self.key, ["_write"]) if len(pending) > 1 else changes
+        return self._without(rows, changes).unionByName(_surviving(latest.drop("_write")))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the table's rows and schema.
@@ -100,6 +109,12 @@ class SavedTable:
         """
         self._write(rows, "whole", "replace", audit)
 
+    def append(self, rows: DataFrame, tag: str = "append") -> None:
+        """Add rows to a table that has neither a key nor partition folders."""
+        if self.key or self.partition_by:
+            raise ValueError("only a table without a key and partitions can be appended to")
+        self._write(rows, "added" if self.exists() else "whole", tag)
+
     def upsert(self, changes: DataFrame, tag: str = "upsert") -> None:
         """Insert or update one row per key, or delete it where a column ``is_deleted`` is true.
 
@@ -112,23 +127,23 @@ class SavedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
             self._write(_surviving(changes), "whole", tag)
-        elif len(self.folders()) > MAX_PENDING_CHANGES:
-            self._write(self._apply(self.read(), changes), "whole", tag)
-        else:
-            self._write(changes, "changes", tag)
+            return
+        self._write(changes, "changes", tag)
+        if len(self.folders()) > MAX_PENDING_CHANGES:
+            self.compact()
 
     def compact(self) -> str:
-        """Fold in any pending changes, and return the one folder that then holds the table."""
+        """Fold in any later writes, and return the one folder that then holds the table."""
         if len(self.folders()) > 1:
             self._write(self.read(), "whole", "compact")
         return self.folders()[0]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.key:
             raise ValueError(f"the table at {self.path} has upserts; open it with its key")
-        return rows.join(changes, list(self.key), "left_anti").unionByName(_surviving(changes))
+        return rows.join(changes, list(self.key), "left_anti")
 
-    def _load(self, folder: str, schema: StructType | str | None) -> DataFrame:
+    def _load(self, folder: str | list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folder, self.file_format, schema, **self.options)
 
     def _write(
@@ -140,14 +155,24 @@ class SavedTable:
     ) -> None:
         if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
-        write = _Write(f"{len(self._commits()) + 1:09d}", kind, uuid.uuid4().hex[:8], tag)
-        folder = f"{self.path}/{write.name}"
+        write = _Write(f"{self.version() + 1:09d}", kind, uuid.uuid4().hex[:8], tag)
+        folder = self._folder(write)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*(self.partition_by if kind == "whole" else ())).save(folder)
         if audit:
             audit(self._load(folder, rows.schema))
         files.create_marker(self.spark, f"{self.path}/_commits/{write.name}")
 
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
+
+    def _current(self) -> list[_Write]:
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"no table has been saved at {self.path}")
+        start = max(place for place, write in enumerate(commits) if write.kind == "whole")
+        return commits[start:]
+
     def _commits(self) -> list[_Write]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [_Write(*name.split("-", 3)) for name in names]

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folhinha.functions.attributes import DayAttributes
-from folhinha.operators.rules import EDIT_ORDER, deciding_edits, effective_rules
+from folhinha.operators.rules import EDIT_ORDER, counting_edits, effective_rules
 from folhinha.operators.specs import advance_today, run_days
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.plans.lineage import materialize
+from folhinha.plans.reducing import accumulate, last_per_key
 from folhinha.sources.inputs import SCHEMAS
 from folhinha.sources.saved_table import DELETED, SavedTable
+from folhinha.streaming.once import apply_each_once
 
 _HOLIDAY_KEY = ("calendar_id", "Ano", "Feriado")
+_HOLIDAY_COLUMNS = (*_HOLIDAY_KEY, "rule_kind", "Data")
 
 
 def current_periods_table(spark: SparkSession, path: str) -> SavedTable:
@@ -29,19 +31,18 @@ def current_periods_table(spark: SparkSession, path: str) -> SavedTable:
 
 def keep_current_periods(feed: DataFrame, units: DataFrame, table: SavedTable) -> DataStreamWriter:
     """Keep ``table`` at each unit's latest run; a late or repeated run never moves today back."""
-    per_unit = (
-        run_days(feed.where(F.col("calendar_id").isNotNull()))
-        .dropDuplicates(["run_id"])
-        .groupBy("calendar_id")
-        .agg(F.count("*").alias("run_count"), F.max("run_day").alias("run_day"))
-    )
-    periods = DayAttributes(F.col("today")).columns("SemanaAnoIsoNum", "MesAnoNum", "TrimestreAnoNum")
+    keys = ("SemanaAnoIsoNum", "MesAnoNum", "TrimestreAnoNum")
+    state = ["run_count", "today", "last_day", *DayAttributes(F.col("today")).columns(*keys)]
 
-    def save_batch(changed: DataFrame, _: int) -> None:
-        advanced = advance_today(units.join(changed, "calendar_id"), F.col("run_day"))
-        table.upsert(advanced.select("calendar_id", "run_count", "today", "last_day", *periods))
+    def save(runs: DataFrame, tag: str) -> None:
+        per_unit = runs.groupBy("calendar_id").agg(
+            F.count("*").alias("run_count"), F.max("run_day").alias("run_day")
+        )
+        advanced = advance_today(units.join(per_unit, "calendar_id"), F.col("run_day"))
+        moved, rising = advanced.select("calendar_id", *state), ("today", "last_day", *keys)
+        table.upsert(accumulate(table.read(), moved, table.key, greatest=rising), tag)
 
-    return per_unit.writeStream.outputMode("update").foreachBatch(save_batch)
+    return apply_each_once(run_days(feed), "run_id", table, save)
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,7 +72,8 @@ class LiveHolidays:
     def start_from(self, fixed: DataFrame) -> None:
         """Save the holidays of the unedited rules, unless an earlier run already has."""
         if not self.versions.exists():
-            self.holidays.replace(self._dated(fixed, self.movable))
+            calendars = UnitCalendars(self.units, effective_rules(fixed, self.movable))
+            self.holidays.replace(calendars.holidays().select(*_HOLIDAY_COLUMNS))
             self.versions.replace(fixed.withColumn("edit_kind", F.lit("put")))
 
     def follow(self, feed: DataFrame) -> DataStreamWriter:
@@ -79,56 +81,30 @@ class LiveHolidays:
         return feed.writeStream.foreachBatch(lambda edits, _: self.apply(edits))
 
     def apply(self, edits: DataFrame) -> None:
-        """Insert, update and delete the holidays of the units whose rules ``edits`` change.
+        """Insert, update and delete the holidays whose rules ``edits`` change.
 
-        The rule versions are saved last. If the job stops before that, the same edits are still
-        new when they are repeated, and if it stops after, they change nothing.
+        The rules are compared, not the holidays, so the saved holidays are never read. The rule
+        versions are saved last. If the job stops before that, the same edits are still new when
+        they are repeated, and if it stops after, they change nothing.
         """
-        versions = self.versions.read()
-        newer = materialize(_newer_edits(versions, edits), "newer-edits")
-        # An edit can move a rule to another unit, which changes the holidays of both.
-        touched = newer.select(F.explode(F.array("calendar_id", "former_unit")).alias("calendar_id"))
-        newer = newer.drop("former_unit")
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "calendar_id", "left_semi")
-
-        current = of_touched(versions).join(newer, "rule_id", "left_anti").unionByName(newer)
-        fixed = current.where(F.col("edit_kind") == "put").drop("edit_kind", *EDIT_ORDER)
-        fresh = self._dated(fixed, of_touched(self.movable))
-        self.holidays.upsert(_differences(of_touched(self.holidays.read()), fresh))
-        self.versions.upsert(newer)
+        saved = self.versions.read()
+        known = saved.withColumn("is_saved", F.lit(True))
+        offered = known.unionByName(counting_edits(edits), allowMissingColumns=True)
+        latest = last_per_key(offered, ["rule_id"], [*EDIT_ORDER, "is_saved"])
+
+        # A name that is no longer in force has no slot, and so no date in any year.
+        name = ["calendar_id", "holiday_name"]
+        before = self._in_force(saved).select(*name, F.col("slot").alias("former_slot"))
+        moved = before.join(self._in_force(latest), name, "full").where(
+            ~F.col("slot").eqNullSafe(F.col("former_slot"))
+        )
+        changes = UnitCalendars(self.units, moved).rule_years().select(*_HOLIDAY_COLUMNS)
+        self.holidays.upsert(changes.withColumn(DELETED, F.col("Data").isNull()))
+        self.versions.upsert(latest.where(F.col("is_saved").isNull()).drop("is_saved"))
 
     @property
     def _spark(self) -> SparkSession:
         return self.units.sparkSession
 
-    def _dated(self, fixed: DataFrame, movable: DataFrame) -> DataFrame:
-        calendars = UnitCalendars(self.units, effective_rules(fixed, movable))
-        return calendars.holidays().select(*_HOLIDAY_KEY, "rule_kind", "Data")
-
-
-def _newer_edits(versions: DataFrame, edits: DataFrame) -> DataFrame:
-    """The deciding edits that beat the saved version, with that version's ``former_unit``."""
-    saved = versions.select(
-        "rule_id", F.col("calendar_id").alias("former_unit"), F.struct(*EDIT_ORDER).alias("saved")
-    )
-    return (
-        deciding_edits(edits)
-        .join(saved, "rule_id", "left")
-        .where(F.col("saved").isNull() | (F.struct(*EDIT_ORDER) > F.col("saved")))
-        .drop("saved")
-    )
-
-
-def _differences(saved: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The upsert that turns the ``saved`` holidays into the ``fresh`` ones."""
-    old, new = (
-        rows.select(*_HOLIDAY_KEY, F.struct("rule_kind", "Data").alias(side))
-        for side, rows in (("old", saved), ("new", fresh))
-    )
-    return (
-        old.join(new, list(_HOLIDAY_KEY), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*_HOLIDAY_KEY, "new.*", F.col("new").isNull().alias(DELETED))
-    )
+    def _in_force(self, versions: DataFrame) -> DataFrame:
+        return effective_rules(versions.where(F.col("edit_kind") == "put"), self.movable)

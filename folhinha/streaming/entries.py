@@ -1,8 +1,4 @@
-"""Streams of ledger entries: dated facts, weekly totals and streaks of active business days.
-
-A copy of an entry may come at any later time, so every ``entry_id`` stays in the state store.
-Run these jobs with the RocksDB provider, which keeps that state off the heap.
-"""
+"""Streams of ledger entries: dated facts, weekly totals and streaks of active business days."""
 
 from __future__ import annotations
 
@@ -17,18 +13,19 @@ from folhinha.operators.unit_calendars import UnitCalendars, select_attributes
 from folhinha.operators.windows import number_islands
 from folhinha.plans.joins import lookup
 from folhinha.plans.lineage import materialize
-from folhinha.sources import files
+from folhinha.plans.reducing import accumulate
 from folhinha.sources.saved_table import DELETED, SavedTable
+from folhinha.streaming.once import apply_each_once
 
 _DATED_ATTRIBUTES = ("Feriado", "E_DiaUtil", "AnoFiscal", "TrimestreFiscal")
 
 
-def read_dated_entries(spark: SparkSession, path: str) -> DataFrame:
-    """The entries that ``append_dated_entries`` has committed at ``path``."""
+def dated_entries_table(spark: SparkSession, path: str) -> SavedTable:
+    """The table at ``path`` that holds each entry once, with its unit's calendar attributes."""
     schema = """
         entry_id BIGINT, calendar_id BIGINT, amount_cents BIGINT, Data DATE, Feriado STRING,
         E_DiaUtil INT, AnoFiscal STRING, TrimestreFiscal STRING"""
-    return spark.read.schema(schema).parquet(path)
+    return SavedTable(spark, path, schema=schema)
 
 
 def week_totals_table(spark: SparkSession, path: str) -> SavedTable:
@@ -48,55 +45,48 @@ def streaks_table(spark: SparkSession, path: str) -> SavedTable:
 
 
 def append_dated_entries(
-    feed: DataFrame, calendars: UnitCalendars, path: str, history: DataFrame
+    feed: DataFrame, calendars: UnitCalendars, table: SavedTable
 ) -> DataStreamWriter:
-    """Append each entry once to the Parquet folder ``path``, with its own unit's attributes.
+    """Append each entry to ``table`` once, with the attributes of its own unit's calendar.
 
-    The calendars are saved once, here, so that no batch has to build them again. ``history`` is
-    any table of entries that shows which units are busy enough to need several tasks.
+    The calendars are saved once, here, so that no batch has to build them again.
     """
     books = materialize(calendars.books(named=True), "unit-books")
-    with_books = lookup(_each_once(feed, "calendar_id"), books, ["calendar_id"], history=history)
     kept = ("entry_id", "calendar_id", "amount_cents")
-    dated = select_attributes(with_books, "booked_at", _DATED_ATTRIBUTES, kept)
-    files.create_folder(feed.sparkSession, path)
-    return dated.writeStream.format("parquet").option("path", path)
+
+    def save(entries: DataFrame, tag: str) -> None:
+        with_books = lookup(entries, books, ["calendar_id"])
+        table.append(select_attributes(with_books, "booked_at", _DATED_ATTRIBUTES, kept), tag)
+
+    return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
 
 def keep_week_totals(feed: DataFrame, calendar: Calendar, table: SavedTable) -> DataStreamWriter:
     """Keep ``table`` at the totals per unit, ISO week and kind of day.
 
-    Each batch saves the new totals of the weeks it touched, so saving it twice does no harm.
+    A batch writes only the weeks that it touches, however long ago those were.
     """
-    once = _each_once(feed, "calendar_id")
-    totals = (
-        calendar.dated(once, "booked_at", "SemanaAnoIsoNum", "E_Feriado", "E_FinalSemana")
-        .groupBy("calendar_id", "SemanaAnoIsoNum", day_kind())
-        .agg(*entry_totals())
-    )
-    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    days = calendar.days("SemanaAnoIsoNum", "E_Feriado", "E_FinalSemana").select("*", day_kind())
 
+    def save(entries: DataFrame, tag: str) -> None:
+        dated = with_booking_day(entries).join(F.broadcast(days), "Data")
+        weeks = dated.groupBy(*table.key).agg(*entry_totals())
+        table.upsert(accumulate(table.read(), weeks, table.key), tag)
 
-def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> DataStreamWriter:
-    """Keep ``table`` at each account's runs of consecutive business days with an entry.
+    return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
-    A batch is merged into the saved streaks, so its number is committed with its changes and a
-    batch that Spark repeats after a failure is skipped. The table and the stream's checkpoint
-    therefore belong together.
-    """
+
+def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> DataStreamWriter:
+    """Keep ``table`` at each account's runs of consecutive business days with an entry."""
     business_days = calendar.numbered_days().where(F.col("E_DiaUtil") == 1)
-    once = _each_once(feed.where(F.col("account_id").isNotNull()), "account_id")
-    numbered = with_booking_day(once).join(F.broadcast(business_days), "Data")
 
-    def merge_batch(entries: DataFrame, batch_id: int) -> None:
-        # Written first and in any case: Spark commits the batch's state only if it is consumed.
-        days = entries.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
-        days = materialize(days, "active-days")
-        tag = f"batch-{batch_id}"
-        if not table.has_applied(tag):
-            table.upsert(streak_changes(table.read(), days), tag)
+    def save(entries: DataFrame, tag: str) -> None:
+        numbered = with_booking_day(entries).join(F.broadcast(business_days), "Data")
+        days = numbered.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
+        table.upsert(streak_changes(table.read(), materialize(days, "active-days")), tag)
 
-    return numbered.writeStream.foreachBatch(merge_batch)
+    with_account = _entries_of(feed, "account_id").where(F.col("account_id").isNotNull())
+    return apply_each_once(with_account, "entry_id", table, save)
 
 
 def streak_changes(saved: DataFrame, days: DataFrame) -> DataFrame:
@@ -114,27 +104,31 @@ def streak_changes(saved: DataFrame, days: DataFrame) -> DataFrame:
         "total_cents",
         F.col("business_number").alias("first_number"),
     )
-    old = saved.join(days, "account_id", "left_semi").withColumn("saved_key", F.col("first_day"))
     first, last = F.col("first_number"), F.col("first_number") + F.col("business_days") - 1
-    merged = (
-        number_islands(old.unionByName(new, allowMissingColumns=True), ["account_id"], first, last)
-        .groupBy("account_id", "island")
+    reach = days.groupBy("account_id").agg(F.min("business_number").alias("earliest"))
+    old = saved.join(reach, "account_id").where(last + 1 >= F.col("earliest"))
+    spans = old.unionByName(new, allowMissingColumns=True)
+    is_new = F.col("earliest").isNull()
+
+    # Each span counts towards its island. A saved one that does not open it also leaves its key.
+    moves = ~is_new & (first != F.col("island"))
+    keys = F.when(moves, F.array("island", first)).otherwise(F.array("island"))
+    return (
+        number_islands(spans, ["account_id"], first, last)
+        .withColumn("key", F.explode(keys))
+        .groupBy("account_id", "key", (F.col("key") != F.col("island")).alias(DELETED))
         .agg(
-            F.min("first_day").alias("new_key"),
-            F.collect_list("saved_key").alias("saved_keys"),
-            F.bool_or(F.col("saved_key").isNull()).alias("has_news"),
+            F.bool_or(is_new).alias("has_grown"),
+            F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             (F.max(last) - F.min(first) + 1).alias("business_days"),
             *combined_totals(),
             F.min(first).alias("first_number"),
         )
-    )
-    return (
-        merged.where("has_news")
-        .withColumn("first_day", F.explode(F.array_union("saved_keys", F.array("new_key"))))
-        .select(*saved.columns, (F.col("first_day") != F.col("new_key")).alias(DELETED))
+        .where(F.col("has_grown") | F.col(DELETED))
+        .select(*saved.columns, DELETED)
     )
 
 
-def _each_once(feed: DataFrame, owner: str) -> DataFrame:
-    return feed.select("entry_id", owner, "amount_cents", "booked_at").dropDuplicates(["entry_id"])
+def _entries_of(feed: DataFrame, owner: str) -> DataFrame:
+    return feed.select("entry_id", owner, "amount_cents", "booked_at")

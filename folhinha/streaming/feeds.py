@@ -1,15 +1,16 @@
-"""Reading an inbox of Parquet files as a stream, and replaying a table through one."""
+"""An inbox of Parquet files, read as a stream by a job that is run on a schedule."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from folhinha.plans.lineage import scratch_folder
+from folhinha.functions.numbers import quotient
 from folhinha.sources import files
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -17,37 +18,52 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
-def read_feed(
-    spark: SparkSession,
-    inbox: str,
-    schema: StructType | str,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
-) -> DataFrame:
-    """Stream the Parquet files that land anywhere under ``inbox``, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+@dataclass(frozen=True)
+class Feed:
+    """The files that land anywhere under ``inbox``, and how far one job has read them.
 
+    Attributes:
+        schema: The declared schema of the files, in DDL form.
+        checkpoint: Where Spark keeps the job's progress. It belongs to one job.
+        batch_bytes: How much of a backlog goes into one batch.
+    """
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start a stream from ``checkpoint``, process what has arrived since, and stop."""
-    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
-    query.awaitTermination()
+    spark: SparkSession
+    inbox: str
+    schema: str
+    checkpoint: str
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
+    def read(self) -> DataFrame:
+        """The inbox as a streaming DataFrame."""
+        files.create_folder(self.spark, self.inbox)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
 
-def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
-    """Backfill through a streaming job: feed it all of ``rows``, unchanged, in some deliveries.
+    def deliver(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the inbox."""
+        rows.write.parquet(f"{self.inbox}/{uuid.uuid4().hex}")
 
-    Rows are dealt out in turn, so deliveries are equal in size and in no order of time. The
-    stream stops after each one and resumes from its checkpoint, as a scheduled run does.
-    """
-    spark = rows.sparkSession
-    work = scratch_folder(spark, "replay")
-    staging, inbox = f"{work}/staging", f"{work}/inbox"
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(staging)
-    files.create_folder(spark, inbox)
-    writer = job(read_feed(spark, inbox, rows.schema))
-    for name in files.list_names(spark, staging):
-        if name.startswith("delivery="):
-            files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-            catch_up(writer, f"{work}/checkpoint")
+    def catch_up(self, writer: DataStreamWriter) -> None:
+        """Start a job from the checkpoint, process what has arrived since, and stop."""
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", self.checkpoint)
+        writer.start().awaitTermination()
+
+    def backfill(self, table: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+        """Pass all rows of a Parquet table through a job, unchanged and in their stored order.
+
+        The job stops after each delivery and resumes from its checkpoint, as a scheduled run
+        does, so live files can follow at any point.
+        """
+        position = F.col("_metadata.row_index")
+        (longest_file,) = table.agg(F.max(position) + 1).first()
+        delivery = quotient(position * deliveries, longest_file or 1)
+        # The underscore hides the deliveries from the stream until each is moved into place.
+        backfill = f"backfill-{uuid.uuid4().hex}"
+        waiting = f"{self.inbox}/_{backfill}"
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        writer = job(self.read())
+        for name in files.list_names(self.spark, waiting):
+            if name.startswith("delivery="):
+                files.move(self.spark, f"{waiting}/{name}", f"{self.inbox}/{backfill}-{name}")
+                self.catch_up(writer)

@@ -1,60 +1,67 @@
-"""Each streaming job fed a whole input table, with restarts between batches, to its final table."""
+"""Each streaming job backfilled from a whole input table, with restarts between its batches."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.specs import accepted_units
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.lineage import scratch_folder
-from folhinha.sources.inputs import read_input, read_inputs
+from folhinha.sources.inputs import SCHEMAS, read_input, read_inputs
 from folhinha.streaming import calendars, entries
-from folhinha.streaming.feeds import replay
+from folhinha.streaming.feeds import Feed, StreamJob
+
+_ENTRY_COLUMNS = ("entry_id", "calendar_id", "account_id", "booked_at", "amount_cents")
 
 
 def stream_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving entries to a table exactly once, with their unit's calendar attributes."""
-    path, own = scratch_folder(spark, "streamed-entries"), UnitCalendars.read(spark, folder)
-    ledger = _ledger(spark, folder)
-    replay(ledger, lambda feed: entries.append_dated_entries(feed, own, path, history=ledger))
-    return entries.read_dated_entries(spark, path)
+    table = entries.dated_entries_table(spark, scratch_folder(spark, "dated-entries"))
+    own = UnitCalendars.read(spark, folder)
+    job = partial(entries.append_dated_entries, calendars=own, table=table)
+    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
+    return table.read()
 
 
 def stream_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep totals per unit, ISO week and kind of day while entries arrive late and twice."""
     table = entries.week_totals_table(spark, scratch_folder(spark, "week-totals"))
-    calendar = Calendar(spark)
-    replay(_ledger(spark, folder), lambda feed: entries.keep_week_totals(feed, calendar, table))
+    job = partial(entries.keep_week_totals, calendar=Calendar(spark), table=table)
+    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
     return table.read()
 
 
 def stream_business_day_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each account's streaks of active business days; a late entry can join two."""
     table = entries.streaks_table(spark, scratch_folder(spark, "streaks"))
-    calendar = Calendar(spark)
-    replay(_ledger(spark, folder), lambda feed: entries.keep_streaks(feed, calendar, table))
+    job = partial(entries.keep_streaks, calendar=Calendar(spark), table=table)
+    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
     return table.read().drop("first_number")
 
 
 def stream_current_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each unit's today, current periods and horizon as the scheduler's runs arrive."""
     table = calendars.current_periods_table(spark, scratch_folder(spark, "current-periods"))
-    runs, specs = read_inputs(spark, folder, "refresh_runs", "calendar_specs")
-    replay(runs, lambda feed: calendars.keep_current_periods(feed, accepted_units(specs), table))
+    units = accepted_units(read_input(spark, folder, "calendar_specs"))
+    job = partial(calendars.keep_current_periods, units=units, table=table)
+    _backfill(spark, folder, "refresh_runs", job)
     return table.read()
 
 
 def stream_holiday_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every unit's saved holidays current as rule edits arrive out of order and twice."""
-    specs, edits = read_inputs(spark, folder, "calendar_specs", "rule_edits")
+    specs = read_input(spark, folder, "calendar_specs")
     fixed, movable = read_inputs(spark, folder, "fixed_rules", "movable_rules")
     live = calendars.LiveHolidays(accepted_units(specs), movable, scratch_folder(spark, "holidays"))
     live.start_from(fixed)
-    replay(edits, live.follow)
+    _backfill(spark, folder, "rule_edits", live.follow)
     return live.holidays.read()
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    ledger = read_input(spark, folder, "ledger_entries")
-    return ledger.select("entry_id", "calendar_id", "account_id", "booked_at", "amount_cents")
+def _backfill(spark: SparkSession, folder: str, table: str, job: StreamJob, *columns: str) -> None:
+    work = scratch_folder(spark, "feed")
+    feed = Feed(spark, f"{work}/inbox", SCHEMAS[table], f"{work}/checkpoint")
+    feed.backfill(read_input(spark, folder, table).select(*columns or "*"), job)
