@@ -7,12 +7,17 @@ import pytest
 from folhinha.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# No test runs long enough to repay the optimizing compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -40,3 +45,9 @@ def odd_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def folder(request):
+    """The input folder that an indirect parameter names."""
+    return request.getfixturevalue(request.param)

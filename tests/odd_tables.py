@@ -171,7 +171,8 @@ class _Maker:
         }
 
     def run(self, run_id):
-        return {"run_id": run_id, "calendar_id": self.mostly(self.unit(), None), "run_at": self.moment()}
+        unit = self.mostly(self.unit(), None)
+        return {"run_id": run_id, "calendar_id": unit, "run_at": self.moment()}
 
     def entry(self, entry_id):
         booked = self.moment()
@@ -192,9 +193,8 @@ class _Maker:
         }
 
     def service_period(self, range_id):
-        start = self.mostly(
-            date(2019, 11, 1) + timedelta(self.number(0, 2000)), date(2029, 12, 20), date(2011, 12, 1)
-        )
+        usual = date(2019, 11, 1) + timedelta(self.number(0, 2000))
+        start = self.mostly(usual, date(2029, 12, 20), date(2011, 12, 1))
         end = start + timedelta(self.mostly(self.number(0, 12), -3, 0, 70, 400, 2500))
         return {
             "range_id": range_id,
@@ -267,4 +267,5 @@ class _Maker:
         }
 
     def line(self, _):
-        return {"l_orderkey": self.pick(1, self.number(0, 220)), "l_shipdate": self.history_moment()}
+        order_id = self.pick(1, self.number(0, 220))
+        return {"l_orderkey": order_id, "l_shipdate": self.history_moment()}

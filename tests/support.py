@@ -1,17 +1,16 @@
 """Helpers to build input tables and to compare results."""
 
-import inspect
 from contextlib import contextmanager
-from importlib import import_module
-from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-import folhinha
 from folhinha import plain_sql
+from folhinha.sources import files
 from folhinha.sources.inputs import SCHEMAS
 
 _ARROW_TYPES = {
@@ -24,18 +23,6 @@ _ARROW_TYPES = {
 }
 
 
-def ready_made_queries():
-    """Every public function of the library's query modules, by name."""
-    files = sorted(Path(folhinha.__file__).parent.glob("*/*queries.py"))
-    modules = [import_module(f"folhinha.{file.parent.name}.{file.stem}") for file in files]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def arrow_table(table, records):
     """An input table from dicts; columns that a dict lacks are null."""
     fields = (field.split() for field in SCHEMAS[table].split(","))
@@ -75,6 +62,21 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_commit(table):
+    """Expect the block to die after it has written rows for ``table`` but before they count."""
+    create_marker = files.create_marker
+
+    def stop_at_table(spark, location):
+        if location.startswith(f"{table.path}/_commits/"):
+            raise InterruptedError("stopped on purpose")
+        create_marker(spark, location)
+
+    with patch.object(files, "create_marker", stop_at_table):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(folder, name, select="FROM result"):
     """Run a plain SQL statement, known to ``select`` as ``result``, on an input folder."""
     with duckdb.connect() as connection:

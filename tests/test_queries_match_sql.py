@@ -1,9 +1,12 @@
 """Every ready-made query that plain SQL can state returns the rows that the SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from folhinha import plain_sql
-from tests.support import assert_same_table, ready_made_queries, run_sql, settings
+from folhinha.registry import ready_made_queries
+from tests.support import assert_same_table, run_sql, settings, write_inputs
 
 QUERIES = ready_made_queries()
 STATED = sorted(plain_sql.names() & QUERIES.keys())
@@ -16,14 +19,58 @@ HOSTILE_SESSION = {
 }
 
 
+def run_selected(request, spark, folder):
+    """Run the queries of all selected tests that use a fixture. Tiny jobs overlap well."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_folder):
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        return run_selected(request, spark, small_folder)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_folder):
+    with settings(spark, HOSTILE_SESSION):
+        return run_selected(request, spark, odd_folder)
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_folder):
+    return run_selected(request, spark, empty_folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_folder, name):
-    assert_same_table(QUERIES[name](spark, small_folder).toArrow(), run_sql(small_folder, name))
+def test_on_sample_tables_without_ansi_mode(sample_results, small_folder, name):
+    assert_same_table(sample_results[name].result(), run_sql(small_folder, name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_a_hostile_session(spark, odd_folder, name):
+def test_on_odd_rows_in_a_hostile_session(odd_results, odd_folder, name):
     expected = run_sql(odd_folder, name)
     assert expected.num_rows > 0
-    with settings(spark, HOSTILE_SESSION):
-        assert_same_table(QUERIES[name](spark, odd_folder).toArrow(), expected)
+    assert_same_table(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_on_empty_tables(empty_results, name):
+    fall_back_on_a_spec = {
+        "refresh_calendar": 3653,
+        "write_calendar": 2557,
+        "read_calendar": 2557,
+        "validate_date_table": 34,
+    }
+    assert empty_results[name].result().num_rows == fall_back_on_a_spec.get(name, 0)
