@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from folhinha.functions.attributes import day_class
 from folhinha.learning import kernels
 from folhinha.operators.calendar import Calendar
-from folhinha.operators.specs import in_span
 from folhinha.operators.totals import daily_counts, with_booking_day
-from folhinha.operators.unit_calendars import UnitCalendars, book_attributes
+from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.partitioning import spread
 
 DAYS_PER_YEAR = 365
@@ -77,12 +76,7 @@ def fit_calendar_effects(entries: DataFrame, calendars: UnitCalendars) -> DataFr
     """
     so_far = calendars.between(F.col("first_day"), F.col("today"))
     flags = ("E_FinalSemana", "E_Feriado")
-    active_days = (
-        daily_counts(entries)
-        .join(so_far.books().hint("merge"), "calendar_id")
-        .where(in_span(F.col("Data")))
-        .select("*", *book_attributes(F.col("Data")).columns(*flags))
-    )
+    active_days = so_far.days_of(daily_counts(entries), *flags)
     features = [F.lit(1), F.datediff("Data", "first_day").cast("bigint"), *map(F.col, flags)]
     count, size = F.col("entry_count"), len(features) + 1
     # The square of a busy unit's daily count outgrows a BIGINT.

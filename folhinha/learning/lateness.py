@@ -29,18 +29,15 @@ def predict_late_entries(entries: DataFrame, calendar: Calendar, split_day: date
     month. Entries that share a day and a channel are alike, so it is fitted on their counts.
     """
     cell = ["Data", "source"]
-    once = (
-        calendar.covered(entries, "booked_at")
-        .select(
-            "entry_id",
-            "Data",
-            # Inside a struct a null channel is a value that joins like any other.
-            F.struct("channel").alias("source"),
-            flag(F.col("received_at") > F.col("booked_at") + LATE_AFTER).alias("is_late"),
-        )
-        .distinct()
+    labelled = calendar.covered(entries, "booked_at").select(
+        "entry_id",
+        "Data",
+        # Inside a struct a null channel is a value that joins like any other.
+        F.struct("channel").alias("source"),
+        flag(F.col("received_at") > F.col("booked_at") + LATE_AFTER).alias("is_late"),
     )
-    cells = once.groupBy(*cell).agg(F.count("*").alias("entries"), F.sum("is_late").alias("late"))
+    counts = (F.count("*").alias("entries"), F.sum("is_late").alias("late"))
+    cells = labelled.distinct().groupBy(*cell).agg(*counts)
 
     is_past = F.col("Data") < split_day
     channel_totals = {
@@ -51,9 +48,10 @@ def predict_late_entries(entries: DataFrame, calendar: Calendar, split_day: date
     scores = _scored(materialize(cells, "lateness-cells"), is_past).withColumn(
         "baseline_probability", F.zeroifnull(F.try_divide("channel_late", "channel_entries"))
     )
-    return lookup(once.where(~is_past), scores.where(~is_past), cell, "inner").select(
-        "entry_id", "is_late", "baseline_probability", "late_probability"
-    )
+    probabilities = ["baseline_probability", "late_probability"]
+    scores = scores.where(~is_past).select(*cell, *probabilities)
+    scored = lookup(labelled.where(~is_past), scores, cell, "inner")
+    return scored.select("entry_id", "is_late", *probabilities).distinct()
 
 
 def _scored(cells: DataFrame, is_past: Column) -> DataFrame:

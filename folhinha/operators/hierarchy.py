@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from folhinha.plans.joins import lookup
 from folhinha.plans.lineage import materialize
+from folhinha.plans.partitioning import spread
 from folhinha.plans.reducing import last_per_key
 
 _DOUBLINGS = 4
@@ -42,7 +43,8 @@ class UnitHierarchy:
         """
         rows = owned.withColumns({"source_calendar_id": F.col("calendar_id"), "depth": F.lit(0)})
         for level, paths in enumerate(self._levels):
-            steps = paths.select("calendar_id", F.posexplode("path").alias("step", "ancestor_id"))
+            ancestors = F.posexplode("path").alias("step", "ancestor_id")
+            steps = spread(paths, "calendar_id").select("calendar_id", ancestors)
             offered = rows.withColumnRenamed("calendar_id", "ancestor_id")
             reached = (
                 lookup(steps, offered, ["ancestor_id"], "inner")

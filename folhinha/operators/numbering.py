@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates
-from folhinha.plans.joins import SALT, add_salt
-from folhinha.plans.partitioning import spread
+from folhinha.plans.joins import fits_broadcast, salted_join
 
 
 def numbered(books: DataFrame) -> DataFrame:
@@ -36,10 +35,14 @@ def numbered(books: DataFrame) -> DataFrame:
 
 
 def join_numbered(facts: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Give every fact its unit's numbered book, or nulls. Busy units are spread over all tasks."""
-    facts, books = add_salt(facts, calendars.books(), ["calendar_id"])
-    keys = ["calendar_id", SALT]
-    return facts.join(numbered(spread(books, *keys)).hint("merge"), keys, "left")
+    """Give every fact its unit's numbered book, or nulls.
+
+    A busy unit gets many tasks, unless all facts together are small enough for one.
+    """
+    books = calendars.books()
+    if fits_broadcast(facts):
+        return facts.join(numbered(books).hint("merge"), "calendar_id", "left")
+    return salted_join(facts, books, ["calendar_id"], unpack=numbered)
 
 
 def business_days_before(day: Column) -> Column:

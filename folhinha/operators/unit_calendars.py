@@ -101,6 +101,16 @@ class UnitCalendars:
         kept = (name for name in facts.columns if name != DATE_KEY)
         return select_attributes(joined, date_col, columns, kept)
 
+    def days_of(self, daily: DataFrame, *columns: str) -> DataFrame:
+        """The rows of ``daily`` in their unit's calendar, with its book and the named columns.
+
+        ``daily`` must be unique in ``calendar_id`` and ``Data``, so that no unit can dominate it.
+        """
+        strategy = "broadcast" if fits_broadcast(self.units, self.rules) else "merge"
+        books, day = self.books(named="Feriado" in columns).hint(strategy), F.col(DATE_KEY)
+        covered = daily.join(books, "calendar_id").where(in_span(day))
+        return covered.select("*", *book_attributes(day).columns(*columns))
+
     def carry_forward(self, daily: DataFrame, *columns: str) -> DataFrame:
         """``days``, each with the struct ``latest``: the unit's last row of ``daily`` by that day.
 

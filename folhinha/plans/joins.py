@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.plans.partitioning import shuffle_width
+from folhinha.plans.partitioning import shuffle_width, spread
 
-SALT = "_salt"
-MAX_SALTED_KEYS = 1000
+_SALT = "_salt"
 _PROBE_FRACTION = 0.01
+_PIECES_PER_TASK = 4
 
 
 def fits_broadcast(*parts: DataFrame) -> bool:
@@ -35,42 +35,49 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    unpack: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join that spreads the most frequent keys over all partitions.
+    """An inner or left shuffle join that cuts each frequent key into pieces smaller than a task.
 
     Spark's own skew handling stands down when the next step groups by the join key or the
-    dimension is an aggregate, which are the usual cases here.
+    dimension is an aggregate, which are the usual cases here. Only the dimension rows of frequent
+    keys are copied. ``unpack`` adds bulky columns to them after their shuffle.
+
+    The salt is the number of the input partition. Unlike a hash of the row it also separates
+    exact copies, and unlike a random number it is the same when a lost task runs again.
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join is either 'inner' or 'left'")
-    facts, copies = add_salt(facts, dimension, keys)
-    return facts.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
-
+    pieces, salted_keys = _pieces_per_key(facts, keys), [*keys, _SALT]
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copies = spread(copies, *salted_keys)
+    return (
+        facts.withColumn(_SALT, F.spark_partition_id() % pieces)
+        .join((unpack(copies) if unpack else copies).hint("merge"), salted_keys, how)
+        .drop(_SALT)
+    )
 
-def add_salt(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, with one more join key, ``SALT``, that splits the frequent keys.
 
-    Only the dimension rows of frequent keys are copied. A probe of the key columns picks those
-    keys; it affects the balance of the tasks, never the result.
+def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A power of two for each key, in line with its share of the facts, and 1 for nearly all.
 
-    The salt is the number of the input partition. Unlike a hash of the row it also separates
-    exact copies, and unlike a random number it is the same when a lost task runs again.
+    The shares come from a probe of the key columns, which affects the balance of the tasks but
+    never the result. Fewer than ``all_pieces`` keys can be larger than one piece.
     """
-    width = shuffle_width(facts.sparkSession)
+    all_pieces = _PIECES_PER_TASK * shuffle_width(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
+    probe = facts.select(key_hash.alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
+    counts = probe.groupBy("key_hash").count()
+    size = F.try_divide(F.col("count") * all_pieces, counts.agg(F.sum("count")).scalar())
     frequent = (
-        facts.select(key_hash.alias("key_hash"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .take(min(2 * width, MAX_SALTED_KEYS))
-    )
-    salts = F.when(key_hash.isin([row.key_hash for row in frequent]), width).otherwise(1)
-    return (
-        facts.withColumn(SALT, F.spark_partition_id() % salts),
-        dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        counts.withColumn("doublings", F.ceil(F.log2(size)))
+        .where(F.col("doublings") > 0)
+        .groupBy("doublings")
+        .agg(F.collect_list("key_hash"))
     )
+    tiers = (F.when(key_hash.isin(hashes), 2**n) for n, hashes in sorted(frequent.collect()))
+    return F.coalesce(*tiers, F.lit(1))

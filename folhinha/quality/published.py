@@ -34,8 +34,9 @@ def validate_unit_calendars(calendars: UnitCalendars, spec: CalendarSpec) -> Dat
     labels = as_variants(
         {"own": build_calendars(alike, spec), "as_written": build_calendars(alike, legacy)}
     )
-    findings = check_labels(labels, table).join(alike, "calendar_id").drop("calendar_id")
-    label_checks = lookup(units, findings, _PARAMETERS, "inner").drop(*_PARAMETERS)
+    findings = check_labels(labels, table).withColumnRenamed("calendar_id", "checked_id")
+    stand_ins = lookup(units, alike.withColumnRenamed("calendar_id", "checked_id"), _PARAMETERS)
+    label_checks = lookup(stand_ins, findings, ["checked_id"]).drop("checked_id", *_PARAMETERS)
     return check_key(all_days, by=table).unionByName(label_checks)
 
 

@@ -21,6 +21,7 @@ from folhinha.operators.totals import (
 )
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.windows import value_before
+from folhinha.plans.columns import compute_once
 
 _COMPARISON_WEEKS = 4
 
@@ -69,7 +70,7 @@ def easter_aligned_totals(entries: DataFrame, calendar: Calendar) -> DataFrame:
     easter = easter_date(F.col("Ano"), calendar.spec.conventions.easter_rule)
     season = (
         calendar.days("Ano")
-        .withColumn("easter_offset", F.datediff("Data", easter))
+        .transform(compute_once, easter_offset=F.datediff("Data", easter))
         .where(F.col("easter_offset").between(min(offsets), max(offsets)))
     )
     prior_year = value_before("total_cents", ["calendar_id", "easter_offset"], "Ano", distance=1)

@@ -35,15 +35,16 @@ def local_day_totals(entries: DataFrame, specs: DataFrame, calendars: UnitCalend
     local_time = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), "booked_at")
     local_day = F.to_date(F.coalesce(local_time, "booked_at"))
     totals = (
-        compute_once(zoned.join(zones, "time_zone", "left"), local_day=local_day)
-        .groupBy("calendar_id", "local_day")
+        compute_once(zoned.join(zones, "time_zone", "left"), Data=local_day)
+        .groupBy("calendar_id", "Data")
         .agg(
             *entry_totals(),
-            F.count_if(F.col("local_day") != F.to_date("booked_at")).alias("shifted_count"),
+            F.count_if(F.col("Data") != F.to_date("booked_at")).alias("shifted_count"),
         )
     )
-    dated = calendars.attach(totals, "local_day", "E_DiaUtil").where(F.col("Data").isNotNull())
-    return dated.select("calendar_id", "Data", "E_DiaUtil", *totals.columns[2:])
+    return calendars.days_of(totals, "E_DiaUtil").select(
+        "calendar_id", "Data", "E_DiaUtil", "entry_count", "total_cents", "shifted_count"
+    )
 
 
 def period_to_date_totals(entries: DataFrame, units: DataFrame) -> DataFrame:

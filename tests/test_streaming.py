@@ -2,16 +2,24 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
 from folhinha import Calendar, SavedTable, UnitCalendars
 from folhinha.operators.specs import accepted_units
-from folhinha.sources.inputs import SCHEMAS
+from folhinha.sources.inputs import SCHEMAS, read_input
 from folhinha.streaming import calendars, entries, once
 from folhinha.streaming.feeds import Feed
-from tests.support import input_frame, rows, stopped_before_commit
+from tests.support import (
+    assert_same_table,
+    input_frame,
+    rows,
+    run_sql,
+    settings,
+    stopped_before_commit,
+)
 
 SPEC = {"calendar_id": 1, "start_date": "2023-01-01", "as_of": datetime(2024, 6, 1)}
 
@@ -125,3 +133,14 @@ def test_seen_ids_are_exact_for_any_id_and_after_folding(spark, target):
             seen.add(frame.where(frame.id.isin(known)))
     assert len(seen.blocks.folders()) == 1
     assert rows(seen.unseen(frame.union(frame))) == [(-64,), (0,), (63,), (2**63 - 1,)]
+
+
+def test_a_long_backfill_without_broadcasts_gives_the_batch_result(
+    spark, open_feed, odd_folder, target
+):
+    (feed, _), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
+    job = partial(entries.keep_week_totals, calendar=Calendar(spark), table=table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed.backfill(read_input(spark, odd_folder, "ledger_entries"), job, deliveries=5)
+    assert table.version() == 5
+    assert_same_table(table.read().toArrow(), run_sql(odd_folder, "stream_week_totals"))
