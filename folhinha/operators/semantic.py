@@ -6,14 +6,14 @@ that it was attached to, and on either of them read back from Parquet.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from folhinha.functions.periods import short_date
-from folhinha.model import DATE_KEY, FOLDERS, MODEL
+from folhinha.model import DATE_KEY, FOLDERS, MODEL, SORT_KEYS
 
 
 def annotate_model(rows: DataFrame) -> DataFrame:
@@ -67,6 +67,19 @@ def sort_by_label(rows: DataFrame, *labels: str) -> DataFrame:
     return rows.orderBy(*(sort_key(rows, label) for label in labels))
 
 
+def label_pairs(sort_keys: Mapping[str, str] = SORT_KEYS) -> Column:
+    """A generator of one row per label: ``label_column``, ``label`` and its ``sort_value``."""
+    pairs = (
+        F.struct(
+            F.lit(label).alias("label_column"),
+            F.col(label).alias("label"),
+            (F.unix_date(key) if key == DATE_KEY else F.col(key)).alias("sort_value"),
+        )
+        for label, key in sort_keys.items()
+    )
+    return F.inline(F.array(*pairs))
+
+
 def summarize_by_calendar(
     rows: DataFrame, by: Sequence[str], measures: Sequence[Column] | None = None
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 from folhinha.functions.numbers import bit
 from folhinha.functions.periods import day_count
 from folhinha.model import DATE_KEY, SORT_KEYS
+from folhinha.operators.semantic import label_pairs
 from folhinha.operators.totals import total
 
 KEY_CHECKS = ("null_key", "duplicate_key", "missing_day")
 
-# The sort columns whose value changes within a month.
-_FINE_SORT_KEYS = (DATE_KEY, "DiaSemanaNum", "SemanaAnoIsoNum")
-
 
 class InvalidDateTable(ValueError):
     """A table failed the checks that it must pass before it is published."""
@@ -80,37 +77,12 @@ def check_key(rows: DataFrame, key: str = DATE_KEY, by: Sequence[str] = ()) -> D
 def check_labels(
     rows: DataFrame, by: Sequence[str] = (), sort_keys: Mapping[str, str] = SORT_KEYS
 ) -> DataFrame:
-    """The check of each label against its sort column.
-
-    Labels of one grain repeat together, so their rows are made distinct before being unpivoted.
-    """
-    families: dict[str | None, dict[str, str]] = {}
-    for label, sort_key in sort_keys.items():
-        grain = sort_key if sort_key in _FINE_SORT_KEYS else None
-        families.setdefault(grain, {})[label] = sort_key
-    checks = []
-    for grain, family in families.items():
-        pairs = rows.select(*by, *dict.fromkeys((*family, *family.values())))
-        if grain != DATE_KEY:
-            pairs = pairs.distinct()
-        checks.append(_count_ambiguous(pairs, by, family))
-    return reduce(DataFrame.unionByName, checks)
-
-
-def _count_ambiguous(rows: DataFrame, by: Sequence[str], sort_keys: Mapping[str, str]) -> DataFrame:
-    pairs = (
-        F.struct(
-            F.lit(label).alias("check_name"),
-            F.col(label).alias("label"),
-            F.col(sort_key).alias("sort_key"),
-        )
-        for label, sort_key in sort_keys.items()
-    )
-    labels = (
-        rows.select(*by, F.inline(F.array(*pairs)))
-        .groupBy(*by, "check_name", "label")
-        .agg((F.min("sort_key") < F.max("sort_key")).alias("is_ambiguous"))
-    )
-    return labels.groupBy(*by, "check_name").agg(
-        F.count_if(F.col("is_ambiguous") & F.col("label").isNotNull()).alias("violations")
+    """The check of each label against its sort column, all in one pass over the rows."""
+    is_ambiguous = F.col("label").isNotNull() & (F.min("sort_value") < F.max("sort_value"))
+    return (
+        rows.select(*by, label_pairs(sort_keys))
+        .groupBy(*by, "label_column", "label")
+        .agg(is_ambiguous.alias("is_ambiguous"))
+        .groupBy(*by, F.col("label_column").alias("check_name"))
+        .agg(F.count_if("is_ambiguous").alias("violations"))
     )

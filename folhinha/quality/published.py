@@ -14,6 +14,7 @@ from folhinha.operators.specs import run_days
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.validation import check_key, check_labels
 from folhinha.plans.joins import lookup
+from folhinha.plans.lineage import materialize
 from folhinha.spec import CalendarSpec
 
 _PARAMETERS = ["first_day", "today", "last_day", "fiscal_month"]
@@ -25,19 +26,20 @@ def validate_unit_calendars(calendars: UnitCalendars, spec: CalendarSpec) -> Dat
     Labels do not depend on holidays, so units with equal parameters have equal labels, and those
     are built and checked once. The date key is checked on every unit's own rows.
     """
-    units, legacy, table = calendars.units, spec.as_written(), ["variant", "calendar_id"]
-    own_days = calendars.days().select("calendar_id", DATE_KEY)
-    legacy_days = build_calendars(units, legacy, ["Feriado"]).drop("Feriado")
-    all_days = as_variants({"own": own_days, "as_written": legacy_days})
+    units, by = calendars.units, ["calendar_id"]
+    specs = {"own": spec, "as_written": spec.as_written()}
+    legacy_days = build_calendars(units, specs["as_written"], ["Feriado"])
+    key_checks = as_variants(
+        {"own": check_key(calendars.days(), by=by), "as_written": check_key(legacy_days, by=by)}
+    )
 
     alike = units.groupBy(*_PARAMETERS).agg(F.min("calendar_id").alias("calendar_id"))
-    labels = as_variants(
-        {"own": build_calendars(alike, spec), "as_written": build_calendars(alike, legacy)}
-    )
-    findings = check_labels(labels, table).withColumnRenamed("calendar_id", "checked_id")
+    findings = as_variants(
+        {name: check_labels(build_calendars(alike, rules), by) for name, rules in specs.items()}
+    ).withColumnRenamed("calendar_id", "checked_id")
     stand_ins = lookup(units, alike.withColumnRenamed("calendar_id", "checked_id"), _PARAMETERS)
-    label_checks = lookup(stand_ins, findings, ["checked_id"]).drop("checked_id", *_PARAMETERS)
-    return check_key(all_days, by=table).unionByName(label_checks)
+    label_checks = lookup(stand_ins, materialize(findings, "label-checks"), ["checked_id"])
+    return label_checks.select("variant", *by, "check_name", "violations").unionByName(key_checks)
 
 
 def staleness(runs: DataFrame, calendars: UnitCalendars) -> DataFrame:
@@ -66,5 +68,5 @@ def staleness(runs: DataFrame, calendars: UnitCalendars) -> DataFrame:
 
 def as_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables as one, told apart by ``variant``."""
-    labelled = (days.withColumn("variant", F.lit(name)) for name, days in tables.items())
+    labelled = (rows.select(F.lit(name).alias("variant"), "*") for name, rows in tables.items())
     return reduce(DataFrame.unionByName, labelled)

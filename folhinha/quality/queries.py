@@ -31,9 +31,11 @@ def validate_published_calendars(spark: SparkSession, folder: str) -> DataFrame:
 def validate_date_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run all 17 checks on the calendar that covers the order history, corrected and legacy."""
     spec = spec_covering(read_input(spark, folder, "orders"), "o_orderdate", ORDER_HISTORY_SPEC)
-    corrected, legacy = build_calendar(spark, spec), build_calendar(spark, spec.as_written())
-    both = published.as_variants({"corrected": corrected, "as_written": legacy})
-    return validation.validate_date_table(both, by=["variant"])
+    checks = {
+        name: validation.validate_date_table(build_calendar(spark, variant))
+        for name, variant in (("corrected", spec), ("as_written", spec.as_written()))
+    }
+    return published.as_variants(checks)
 
 
 def as_written_differences(spark: SparkSession, folder: str) -> DataFrame:

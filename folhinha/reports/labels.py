@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from folhinha.functions.attributes import day_kind
 from folhinha.model import DATE_KEY, SORT_KEYS
 from folhinha.operators.calendar import Calendar
+from folhinha.operators.semantic import label_pairs
 from folhinha.operators.totals import combined_totals, daily_totals
 
 _PERCENTILES = (50, 90, 99)
@@ -17,18 +18,10 @@ _SKETCH_SIZE = 2000
 
 def totals_by_label(entries: DataFrame, calendar: Calendar) -> DataFrame:
     """Totals for every value of every label that has a sort column, numbered in time order."""
-    pairs = (
-        F.struct(
-            F.lit(label).alias("label_column"),
-            F.col(label).alias("label"),
-            (F.unix_date(key) if key == DATE_KEY else F.col(key)).alias("sort_value"),
-        )
-        for label, key in SORT_KEYS.items()
-    )
     days = calendar.dated(daily_totals(entries), DATE_KEY, *SORT_KEYS, *SORT_KEYS.values())
     position = F.row_number().over(Window.partitionBy("label_column").orderBy("sort_value"))
     return (
-        days.select(F.inline(F.array(*pairs)), "entry_count", "total_cents")
+        days.select(label_pairs(), "entry_count", "total_cents")
         .groupBy("label_column", "label")
         .agg(F.min("sort_value").alias("sort_value"), *combined_totals())
         .withColumn("sort_position", position)

@@ -83,7 +83,10 @@ def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> Data
     def save(entries: DataFrame, tag: str) -> None:
         numbered = with_booking_day(entries).join(F.broadcast(business_days), "Data")
         days = numbered.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
-        table.upsert(streak_changes(table.read(), materialize(days, "active-days")), tag)
+        try:
+            table.upsert(streak_changes(table.read(), days.persist()), tag)
+        finally:
+            days.unpersist()
 
     with_account = _entries_of(feed, "account_id").where(F.col("account_id").isNotNull())
     return apply_each_once(with_account, "entry_id", table, save)
