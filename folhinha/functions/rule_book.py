@@ -99,6 +99,17 @@ def fixed_slot(month: Column | int, day: Column | int) -> Column | int:
     return month * _SLOTS_PER_MONTH + day
 
 
+def slot_fields(slot: Column) -> list[Column]:
+    """A slot in a rule's own terms: ``rule_kind``, ``month_num``, ``day_num``, ``offset_days``."""
+    is_fixed = slot >= _SLOTS_PER_MONTH
+    return [
+        F.when(is_fixed, "fixed").otherwise("movable").alias("rule_kind"),
+        F.when(is_fixed, quotient(slot, _SLOTS_PER_MONTH).cast("int")).alias("month_num"),
+        F.when(is_fixed, slot % _SLOTS_PER_MONTH).alias("day_num"),
+        F.when(~is_fixed, slot).alias("offset_days"),
+    ]
+
+
 def slot_date(slot: Column, year: Column, easter: Column) -> Column:
     """A slot's date in a year with this Easter; null for 29 February in a common year."""
     month_start = F.make_date(year, quotient(slot, _SLOTS_PER_MONTH), F.lit(1))

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import day_class
 from folhinha.learning import kernels
+from folhinha.learning.profiles import DAYS_PER_YEAR
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import daily_counts, with_booking_day
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.partitioning import spread
 
-DAYS_PER_YEAR = 365
-
 _DAY_CLASSES = 8
 _EXPECTED_COUNTS_SCHEMA = """
     calendar_id BIGINT, Ano INT, MesNum INT, day_class INT, day_count INT, entry_count BIGINT,

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folhinha.learning import effects, lateness, segments, volume
+from folhinha.learning import closures, effects, forecasts, lateness, segments
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.sources.inputs import read_input
@@ -28,7 +28,7 @@ def fit_calendar_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_daily_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every unit's daily volume from the standard calendar's today to the end of that year."""
-    return volume.forecast_daily_entries(
+    return forecasts.forecast_daily_entries(
         _entries(spark, folder),
         UnitCalendars.read(spark, folder),
         origin=STANDARD_SPEC.as_of,
@@ -39,7 +39,7 @@ def forecast_daily_entries(spark: SparkSession, folder: str) -> DataFrame:
 def detect_unlisted_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """Rules for the yearly and Easter-based days off that a unit takes but does not list."""
     calendars = UnitCalendars.read(spark, folder)
-    return volume.detect_unlisted_holidays(_entries(spark, folder), calendars)
+    return closures.detect_unlisted_holidays(_entries(spark, folder), calendars)
 
 
 def predict_late_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dateutil.easter import easter
 from pyspark.sql import functions as F
 
 from folhinha import Calendar, UnitCalendars
-from folhinha.learning import lateness, queries, segments, volume
+from folhinha.learning import forecasts, lateness, queries, segments
 from folhinha.sources.inputs import read_input
 from tests.support import input_frame, rows, run_sql, write_inputs
 
@@ -87,31 +87,34 @@ def test_forecasts_cover_the_right_days_and_never_see_the_future(spark, odd_fold
 
     past = read_input(spark, odd_folder, "ledger_entries").where("booked_at < '2024-10-16'")
     own = UnitCalendars.read(spark, odd_folder)
-    blind = volume.forecast_daily_entries(past, own, date(2024, 10, 15), date(2024, 12, 31))
+    blind = forecasts.forecast_daily_entries(past, own, date(2024, 10, 15), date(2024, 12, 31))
     assert [row[-1] for row in rows(blind)] == [row[-1] for row in found]
 
 
-def test_planted_closures_are_proposed_and_listed_holidays_are_not(spark, tmp_path):
+def test_planted_closures_are_proposed_but_no_listed_holiday_or_outage(spark, tmp_path):
     generator, bookings = np.random.default_rng(1), []
     for day in (datetime(2020, 1, 1) + timedelta(n) for n in range(1827)):
         after_easter = (day.date() - easter(day.year)).days
         is_closed = f"{day:%m-%d}" in ("08-15", "09-07") or after_easter == 39
         rate = 0.2 if is_closed else 12 if day.weekday() < 5 else 2
         bookings += [(1, day)] * generator.poisson(rate) + [(2, day)] * generator.poisson(6)
+    rush_with_an_outage = (datetime(2023, 3, day) for day in range(1, 32) if day != 14)
+    bookings += [(2, day) for day in rush_with_an_outage] * 200
     listed = {"rule_id": 1, "calendar_id": 1, "holiday_name": "Festa", "rule_order": 1}
     folder = write_inputs(
         tmp_path,
         calendar_specs=[{"calendar_id": unit, "as_of": datetime(2024, 12, 31)} for unit in (1, 2)],
         fixed_rules=[listed | {"month_num": 9, "day_num": 7}],
+        movable_rules=[listed | {"calendar_id": 3, "holiday_name": "Ascensão", "offset_days": 39}],
         ledger_entries=[
             {"entry_id": n, "calendar_id": unit, "booked_at": day}
             for n, (unit, day) in enumerate(bookings)
         ],
     )
     proposed = queries.detect_unlisted_holidays(spark, folder)
-    assert rows(proposed, "calendar_id", "rule_kind", "month_num", "day_num", "offset_days") == [
-        (1, "fixed", 8, 15, None),
-        (1, "movable", None, None, 39),
+    assert [proposal[:6] for proposal in rows(proposed)] == [
+        (1, "fixed", 8, 15, None, None),
+        (1, "movable", None, None, 39, "Ascensão"),
     ]
 
 
