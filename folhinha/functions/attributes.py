@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -51,7 +51,9 @@ class DayAttributes:
 
     def columns(self, *names: str) -> list[Column]:
         """The named columns, ready for ``select``, each carrying its model properties."""
-        return [self[name].alias(name, metadata=MODEL[name].properties()) for name in names]
+        # With the name at hand the flags follow from it, so the rules are consulted only once.
+        at = replace(self, holidays=self["Feriado"]) if "Feriado" in names else self
+        return [at[name].alias(name, metadata=MODEL[name].properties()) for name in names]
 
     @cached_property
     def _found(self) -> DayHolidays:

@@ -3,6 +3,12 @@
 With thousands of days per unit these calendars outgrow the facts, so their days are never joined
 or shuffled. Each calendar travels as a single row, its *book*, from which the attributes of any
 day follow by expression. Facts are joined to that row, and days are generated from it last.
+
+A book has the columns of ``accepted_units`` and these, whose names facts must leave free:
+
+* ``easters``: Easter Sunday of each year of the calendar.
+* ``slots``: where in the year the unit has holidays, as in ``RuleBook``.
+* ``rules_by_slot``: the holidays' names. It is built only where ``Feriado`` is asked for.
 """
 
 from __future__ import annotations
@@ -29,7 +35,13 @@ from folhinha.spec import CALENDAR_YEARS
 
 @dataclass(frozen=True, eq=False)
 class UnitCalendars:
-    """The calendars of ``units`` (from ``accepted_units``) under ``effective_rules``."""
+    """The calendars of many units.
+
+    Attributes:
+        units: A result of ``accepted_units``. Any further columns are carried into the books.
+        rules: A result of ``effective_rules``.
+        bounds: The cut that ``between`` asked for.
+    """
 
     units: DataFrame
     rules: DataFrame

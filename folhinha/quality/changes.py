@@ -36,8 +36,8 @@ def as_written_differences(units: DataFrame, spec: CalendarSpec) -> DataFrame:
     """
     years = split_span(units, "first_day", "last_day", YEAR)
     pair = ["year_first", "fiscal_month"]
-    days = explode_days(spread(years.select(*pair, "year_last").distinct()), pair[0], "year_last")
-    day = F.col("Data")
+    distinct_years = spread(years.select(*pair, "year_last").distinct())
+    days, day = explode_days(distinct_years, "year_first", "year_last"), F.col("Data")
     corrected, written = (
         DayAttributes(
             day,
@@ -97,6 +97,7 @@ def rule_change_impact(
         calendars.books(named=True)
         .join(new_books.hint("merge"), "calendar_id")
         .withColumn("candidates", candidates)
+        # A plain explode would make Spark build the array again, to filter out empty ones.
         .withColumn("Data", F.explode_outer("candidates"))
         .where(in_span(day))
         .transform(compute_once, **names)

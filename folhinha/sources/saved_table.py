@@ -21,7 +21,7 @@ MAX_PENDING_CHANGES = 8
 
 
 class _Write(NamedTuple):
-    """The parts of a write's folder name."""
+    """The parts of a write's folder name. Its kind is ``whole``, ``added`` or ``changes``."""
 
     number: str
     kind: str
@@ -90,16 +90,7 @@ class SavedTable:
         pending = [self._folder(write) for write in current if write.kind == "changes"]
         plain = [self._folder(write) for write in current if write.kind != "changes"]
         rows = self._load(plain, self.schema)
-        if not pending:
-            return rows
-        change_schema = rows.withColumn(DELETED, F.lit(False)).schema
-        numbered = (
-            self._load(folder, change_schema).withColumn("_write", F.lit(place))
-            for place, folder in enumerate(pending)
-        )
-        changes = reduce(DataFrame.unionByName, numbered)
-        latest = last_per_key(changes, self.key, ["_write"]) if len(pending) > 1 else changes
-        return self._without(rows, changes).unionByName(_surviving(latest.drop("_write")))
+        return self._with_changes(rows, pending) if pending else rows
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the table's rows and schema.
@@ -138,10 +129,18 @@ class SavedTable:
             self._write(self.read(), "whole", "compact")
         return self.folders()[0]
 
-    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _with_changes(self, rows: DataFrame, pending: list[str]) -> DataFrame:
         if not self.key:
             raise ValueError(f"the table at {self.path} has upserts; open it with its key")
-        return rows.join(changes, list(self.key), "left_anti")
+        change_schema = rows.withColumn(DELETED, F.lit(False)).schema
+        numbered = (
+            self._load(folder, change_schema).withColumn("_write", F.lit(place))
+            for place, folder in enumerate(pending)
+        )
+        changes = reduce(DataFrame.unionByName, numbered)
+        latest = last_per_key(changes, self.key, ["_write"]) if len(pending) > 1 else changes
+        untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)
+        return untouched.unionByName(_surviving(latest.drop("_write")))
 
     def _load(self, folder: str | list[str], schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(folder, self.file_format, schema, **self.options)

@@ -19,13 +19,13 @@ HOSTILE_SESSION = {
 }
 
 
-def run_selected(request, spark, folder):
-    """Run the queries of all selected tests that use a fixture. Tiny jobs overlap well."""
+def run_selected(request, spark, folder, with_sql=True):
+    """Run the query and the SQL of each selected test that uses a fixture, several at a time."""
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
     names = [test.callspec.params["name"] for test in tests]
 
     def run(name):
-        return QUERIES[name](spark, folder).toArrow()
+        return QUERIES[name](spark, folder).toArrow(), with_sql and run_sql(folder, name)
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
@@ -44,25 +44,21 @@ def odd_results(request, spark, odd_folder):
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="module")
-def empty_results(request, spark, empty_folder):
-    return run_selected(request, spark, empty_folder)
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_inputs(tmp_path_factory.mktemp("empty"))
+    return run_selected(request, spark, folder, with_sql=False)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables_without_ansi_mode(sample_results, small_folder, name):
-    assert_same_table(sample_results[name].result(), run_sql(small_folder, name))
+def test_on_sample_tables_without_ansi_mode(sample_results, name):
+    assert_same_table(*sample_results[name].result())
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_a_hostile_session(odd_results, odd_folder, name):
-    expected = run_sql(odd_folder, name)
+def test_on_odd_rows_in_a_hostile_session(odd_results, name):
+    actual, expected = odd_results[name].result()
     assert expected.num_rows > 0
-    assert_same_table(odd_results[name].result(), expected)
+    assert_same_table(actual, expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -73,4 +69,5 @@ def test_on_empty_tables(empty_results, name):
         "read_calendar": 2557,
         "validate_date_table": 34,
     }
-    assert empty_results[name].result().num_rows == fall_back_on_a_spec.get(name, 0)
+    actual, _ = empty_results[name].result()
+    assert actual.num_rows == fall_back_on_a_spec.get(name, 0)

@@ -1,0 +1,11 @@
+"""The README's examples run as they are printed."""
+
+import re
+from pathlib import Path
+
+
+def test_python_examples(spark, small_folder, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, {"spark": spark, "folder": small_folder})
+    assert re.search(r"Abril\| +1\| +5\|\n\| +Março\| +12\| +10\|", capsys.readouterr().out)
