@@ -130,11 +130,15 @@ class UnitCalendars:
         then generates the days up to the next one, so the far more numerous days need no window.
         """
         day, in_order = F.col(DATE_KEY), Window.partitionBy("calendar_id").orderBy(DATE_KEY)
-        marks = daily.where(F.year(day) <= CALENDAR_YEARS[1]).select(
-            "calendar_id",
-            F.struct("*").alias("_mark"),
-            F.when(F.lag(day).over(in_order).isNotNull(), day).alias("_from"),
-            F.date_sub(F.lead(day).over(in_order), 1).alias("_until"),
+        # A unit's first row also generates the days before it, on which there is no latest row.
+        stretch = {
+            "_from": F.when(F.lag(day).over(in_order).isNotNull(), day),
+            "_until": F.date_sub(F.lead(day).over(in_order), 1),
+        }
+        marks = (
+            daily.where(F.year(day) <= CALENDAR_YEARS[1])
+            .withColumns(stretch)
+            .select("calendar_id", F.struct(*daily.columns).alias("_mark"), *stretch)
         )
         books = self.books(named="Feriado" in columns)
         marked = books.join(marks.hint("merge"), "calendar_id", "left")
