@@ -34,6 +34,18 @@ def lookup(
     return salted_join(facts, dimension, keys, how)
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose keys occur in ``batch``.
+
+    A small batch thins a large table out as it is read, which spares the table a shuffle. In any
+    other case nothing would be gained, and the table comes back whole.
+    """
+    wanted = batch.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

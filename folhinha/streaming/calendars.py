@@ -12,6 +12,7 @@ from folhinha.functions.attributes import DayAttributes
 from folhinha.operators.rules import EDIT_ORDER, counting_edits, effective_rules
 from folhinha.operators.specs import advance_today, run_days
 from folhinha.operators.unit_calendars import UnitCalendars
+from folhinha.plans.joins import fits_broadcast, narrow_to
 from folhinha.plans.reducing import accumulate, last_per_key
 from folhinha.sources.inputs import SCHEMAS
 from folhinha.sources.saved_table import DELETED, SavedTable
@@ -38,9 +39,10 @@ def keep_current_periods(feed: DataFrame, units: DataFrame, table: SavedTable) -
         per_unit = runs.groupBy("calendar_id").agg(
             F.count("*").alias("run_count"), F.max("run_day").alias("run_day")
         )
-        advanced = advance_today(units.join(per_unit, "calendar_id"), F.col("run_day"))
+        own, saved = (narrow_to(rows, runs, table.key) for rows in (units, table.read()))
+        advanced = advance_today(own.join(per_unit, "calendar_id"), F.col("run_day"))
         moved, rising = advanced.select("calendar_id", *state), ("today", "last_day", *keys)
-        table.upsert(accumulate(table.read(), moved, table.key, greatest=rising), tag)
+        table.upsert(accumulate(saved, moved, table.key, greatest=rising), tag)
 
     return apply_each_once(run_days(feed), "run_id", table, save)
 
@@ -87,18 +89,18 @@ class LiveHolidays:
         versions are saved last. If the job stops before that, the same edits are still new when
         they are repeated, and if it stops after, they change nothing.
         """
-        saved = self.versions.read()
+        units, saved, movable = self._concerned_by(edits)
         known = saved.withColumn("is_saved", F.lit(True))
         offered = known.unionByName(counting_edits(edits), allowMissingColumns=True)
         latest = last_per_key(offered, ["rule_id"], [*EDIT_ORDER, "is_saved"])
 
         # A name that is no longer in force has no slot, and so no date in any year.
         name = ["calendar_id", "holiday_name"]
-        before = self._in_force(saved).select(*name, F.col("slot").alias("former_slot"))
-        moved = before.join(self._in_force(latest), name, "full").where(
+        before = _in_force(saved, movable).select(*name, F.col("slot").alias("former_slot"))
+        moved = before.join(_in_force(latest, movable), name, "full").where(
             ~F.col("slot").eqNullSafe(F.col("former_slot"))
         )
-        changes = UnitCalendars(self.units, moved).rule_years().select(*_HOLIDAY_COLUMNS)
+        changes = UnitCalendars(units, moved).rule_years().select(*_HOLIDAY_COLUMNS)
         self.holidays.upsert(changes.withColumn(DELETED, F.col("Data").isNull()))
         self.versions.upsert(latest.where(F.col("is_saved").isNull()).drop("is_saved"))
 
@@ -106,5 +108,17 @@ class LiveHolidays:
     def _spark(self) -> SparkSession:
         return self.units.sparkSession
 
-    def _in_force(self, versions: DataFrame) -> DataFrame:
-        return effective_rules(versions.where(F.col("edit_kind") == "put"), self.movable)
+    def _concerned_by(self, edits: DataFrame) -> list[DataFrame]:
+        """The units, rule versions and movable rules; for a small batch, only those it touches."""
+        versions = self.versions.read()
+        tables = [self.units, versions, self.movable]
+        if fits_broadcast(versions) or not fits_broadcast(edits):
+            return tables
+        # An edit can move a rule to another unit, so it touches two units at most.
+        edited = versions.join(F.broadcast(edits), "rule_id", "left_semi")
+        owners = F.broadcast(edited.select("calendar_id").union(edits.select("calendar_id")))
+        return [rows.join(owners, "calendar_id", "left_semi") for rows in tables]
+
+
+def _in_force(versions: DataFrame, movable: DataFrame) -> DataFrame:
+    return effective_rules(versions.where(F.col("edit_kind") == "put"), movable)

@@ -11,7 +11,7 @@ from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, entry_totals, with_booking_day
 from folhinha.operators.unit_calendars import UnitCalendars, select_attributes
 from folhinha.operators.windows import number_islands
-from folhinha.plans.joins import lookup
+from folhinha.plans.joins import lookup, narrow_to
 from folhinha.plans.lineage import materialize
 from folhinha.plans.reducing import accumulate
 from folhinha.sources.saved_table import DELETED, SavedTable
@@ -55,7 +55,7 @@ def append_dated_entries(
     kept = ("entry_id", "calendar_id", "amount_cents")
 
     def save(entries: DataFrame, tag: str) -> None:
-        with_books = lookup(entries, books, ["calendar_id"])
+        with_books = lookup(entries, narrow_to(books, entries, ["calendar_id"]), ["calendar_id"])
         table.append(select_attributes(with_books, "booked_at", _DATED_ATTRIBUTES, kept), tag)
 
     return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
@@ -71,7 +71,8 @@ def keep_week_totals(feed: DataFrame, calendar: Calendar, table: SavedTable) ->
     def save(entries: DataFrame, tag: str) -> None:
         dated = with_booking_day(entries).join(F.broadcast(days), "Data")
         weeks = dated.groupBy(*table.key).agg(*entry_totals())
-        table.upsert(accumulate(table.read(), weeks, table.key), tag)
+        saved = narrow_to(table.read(), entries, ["calendar_id"])
+        table.upsert(accumulate(saved, weeks, table.key), tag)
 
     return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
@@ -83,8 +84,9 @@ def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> Data
     def save(entries: DataFrame, tag: str) -> None:
         numbered = with_booking_day(entries).join(F.broadcast(business_days), "Data")
         days = numbered.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
+        saved = narrow_to(table.read(), entries, ["account_id"])
         try:
-            table.upsert(streak_changes(table.read(), days.persist()), tag)
+            table.upsert(streak_changes(saved, days.persist()), tag)
         finally:
             days.unpersist()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folhinha.functions.numbers import bit
+from folhinha.plans.joins import narrow_to
 from folhinha.sources.saved_table import SavedTable
 
 _MAX_ID_FOLDERS = 64
@@ -36,7 +37,9 @@ class SeenIds:
         """One copy of each record whose id is new. Records with one id must be exact copies."""
         has_bit = F.col("bits").bitwiseAND(self._bit()) != 0
         is_seen = (self._block() == F.col("block")) & has_bit
-        return records.distinct().join(self.blocks.read(), is_seen, "left_anti")
+        wanted = records.select(self._block().alias("block"))
+        blocks = narrow_to(self.blocks.read(), wanted, ["block"])
+        return records.distinct().join(blocks, is_seen, "left_anti")
 
     def add(self, records: DataFrame) -> None:
         """Remember the ids of ``records``."""

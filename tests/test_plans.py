@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from folhinha.plans.joins import lookup, salted_join
+from folhinha.plans.joins import lookup, narrow_to, salted_join
 from folhinha.plans.lineage import materialize, scratch_folder
 from folhinha.registry import ready_made_queries
 from tests.support import rows, settings
@@ -107,3 +107,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "anything")
+
+
+def test_only_a_small_batch_narrows_only_a_large_table(spark, explain):
+    small, large = spark.range(3), spark.range(10_000_000)
+    assert narrow_to(large, large, ["id"]) is large
+    assert narrow_to(small, small, ["id"]) is small
+    narrowed = narrow_to(large, small, ["id"])
+    assert "BroadcastHashJoin LeftSemi" in explain(narrowed)
+    assert rows(narrowed) == [(0,), (1,), (2,)]

@@ -144,3 +144,25 @@ def test_a_long_backfill_without_broadcasts_gives_the_batch_result(
         feed.backfill(read_input(spark, odd_folder, "ledger_entries"), job, deliveries=5)
     assert table.version() == 5
     assert_same_table(table.read().toArrow(), run_sql(odd_folder, "stream_week_totals"))
+
+
+def test_a_small_batch_moves_a_holiday_between_two_of_many_units(spark, open_feed, target):
+    def rule(rule_id, unit):
+        named = {"rule_id": rule_id, "calendar_id": unit, "holiday_name": f"Festa {rule_id}"}
+        return named | {"month_num": 6, "day_num": 1, "rule_order": 1}
+
+    feed, deliver = open_feed("rule_edits")
+    specs = (SPEC | {"calendar_id": unit, "future_years": 0} for unit in range(5000))
+    units = accepted_units(input_frame(spark, "calendar_specs", specs))
+    live = calendars.LiveHolidays(units, input_frame(spark, "movable_rules", []), target)
+    live.start_from(input_frame(spark, "fixed_rules", (rule(n, n) for n in range(5000))))
+    deliver(rule(1, 2) | {"edit_id": 1, "edit_kind": "put", "edited_at": datetime(2024, 5, 1)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        feed.catch_up(live.follow(feed.read()))
+    this_year = live.holidays.read().where("Ano = 2024")
+    assert this_year.count() == 5000
+    assert rows(this_year.where("calendar_id < 3"), "calendar_id", "Feriado") == [
+        (0, "Festa 0"),
+        (2, "Festa 1"),
+        (2, "Festa 2"),
+    ]
