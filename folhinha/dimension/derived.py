@@ -1,6 +1,6 @@
-"""Business-day counters, period tables and long weekends for every unit's calendar.
+"""Business-day counters, period tables, long weekends and shared days of the units' calendars.
 
-All three are generated from one numbered row per unit, with no join, window or aggregate.
+Each is generated from one numbered row per unit, so no day is ever sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.constants import choose
 from folhinha.functions.grains import MONTH, QUARTER, WEEK, YEAR
-from folhinha.functions.periods import day_count, fiscal_year
+from folhinha.functions.periods import day_count, fiscal_year, month_key
 from folhinha.operators.numbering import (
     business_day_at,
     business_days_before,
@@ -18,7 +18,9 @@ from folhinha.operators.numbering import (
     numbered,
 )
 from folhinha.operators.spine import explode_days
-from folhinha.operators.unit_calendars import UnitCalendars, book_attributes, rule_book
+from folhinha.operators.unit_calendars import UnitCalendars, book_attributes, rule_book, with_prefix
+from folhinha.plans.joins import lookup
+from folhinha.plans.partitioning import spread
 
 # Each kind of period, with its length and the columns of its first day that key and label it.
 _PERIODS = {
@@ -122,3 +124,25 @@ def long_breaks_and_bridge_days(calendars: UnitCalendars, shortest_break: int =
         day_count("first_day", "last_day").alias("day_count"),
         F.size(holidays).alias("holiday_days"),
     )
+
+
+def shared_business_days(calendars: UnitCalendars, partner_col: str) -> DataFrame:
+    """Per unit and month, the days on which it and its partner are both open, or only one is.
+
+    Transfers between two units settle only on their shared days. ``partner_col`` is a column of
+    the units that names another unit, and only days that lie in both calendars count.
+    """
+    books = calendars.books()
+    partners = with_prefix(books, "partner_").withColumnRenamed("calendar_id", partner_col)
+    pairs = lookup(books, partners, [partner_col], "inner")
+    first = F.greatest("first_day", "partner_first_day")
+    last = F.least("last_day", "partner_last_day")
+    day = F.col("Data")
+    here, there = (~rule_book(prefix).on(day).exist for prefix in ("", "partner_"))
+    counts = {"shared_days": here & there, "own_days": here & ~there, "partner_days": ~here & there}
+    return (
+        explode_days(spread(pairs.where(first <= last), "calendar_id"), first, last)
+        .where(F.weekday(day) < 5)
+        .groupBy("calendar_id", partner_col, month_key(day).alias("MesAnoNum"))
+        .agg(*(F.count_if(holds).cast("int").alias(name) for name, holds in counts.items()))
+    )

@@ -11,7 +11,7 @@ from folhinha.functions.easter import easter_date
 from folhinha.operators import holidays, semantic, spine
 from folhinha.operators.calendar import build_calendars
 from folhinha.operators.hierarchy import UnitHierarchy
-from folhinha.operators.rules import check_rules
+from folhinha.operators.rules import check_rules, effective_rules
 from folhinha.operators.specs import accepted_units, check_specs
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.sources.inputs import read_input, read_inputs
@@ -139,6 +139,13 @@ def long_breaks_and_bridge_days(spark: SparkSession, folder: str) -> DataFrame:
     return derived.long_breaks_and_bridge_days(UnitCalendars.read(spark, folder))
 
 
+def shared_business_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of each month on which a unit and the unit above it are both open."""
+    specs, *rules = read_inputs(spark, folder, "calendar_specs", "fixed_rules", "movable_rules")
+    calendars = UnitCalendars(accepted_units(specs, "parent_id"), effective_rules(*rules))
+    return derived.shared_business_days(calendars, "parent_id")
+
+
 def _layered_calendars(spark: SparkSession, folder: str) -> UnitCalendars:
     hierarchy = UnitHierarchy(read_input(spark, folder, "calendar_specs"))
     own = UnitCalendars.read(spark, folder)

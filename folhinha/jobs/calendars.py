@@ -16,8 +16,7 @@ from folhinha.operators.calendar import build_calendar, build_calendars
 from folhinha.operators.rules import invalid_rules
 from folhinha.operators.semantic import format_columns
 from folhinha.operators.specs import accepted_units, advance_today, rejected_specs, run_days
-from folhinha.operators.spine import explode_days
-from folhinha.operators.unit_calendars import UnitCalendars, book_attributes
+from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.validation import require_date_table
 from folhinha.plans.lineage import materialize
 from folhinha.sources.inputs import read_inputs
@@ -102,7 +101,7 @@ def refresh_own_calendars(
 
     ``change_kind`` is ``insert`` for a day that extends the horizon and ``update`` for a saved day
     with a new value. The saved days are reduced to one row per unit instead of being joined, and
-    only the days that differ are labelled. Changed specs or rules are not picked up here; they
+    only the days that differ are written. Changed specs or rules are not picked up here; they
     call for publishing again.
     """
     latest = run_days(runs).groupBy("calendar_id").agg(F.max("run_day").alias("run_day"))
@@ -110,9 +109,7 @@ def refresh_own_calendars(
         _saved_periods(table.read()), "calendar_id", "left"
     )
     units = materialize(advance_today(units, F.greatest("run_day", "DataAtual_from")), "new-todays")
-    changes = materialize(_changed_days(replace(calendars, units=units)), "calendar-changes")
-    table.upsert(changes.drop("change_kind"), tag="refresh")
-    return changes
+    return table.upsert(_changed_days(replace(calendars, units=units)), tag="refresh")
 
 
 def publish_calendars_as_written(specs: DataFrame, table: SavedTable) -> None:
@@ -139,13 +136,10 @@ def _changed_days(advanced: UnitCalendars) -> DataFrame:
     added_easter = F.get("easters", F.year(saved_last_day) + 1 - F.year("first_day"))
     gains_holiday = F.array_contains("slots", F.datediff(day, added_easter))
     return (
-        explode_days(advanced.books(named=True), "first_day", "last_day")
+        advanced.days(*CALENDAR_COLUMNS)
         .where(reduce(operator.or_, relabelled, is_new | gains_holiday))
-        .select(
-            "calendar_id",
-            *book_attributes(day).columns(*CALENDAR_COLUMNS),
-            F.when(is_new, "insert").otherwise("update").alias("change_kind"),
-        )
+        .withColumn("change_kind", F.when(is_new, "insert").otherwise("update"))
+        .select("calendar_id", *CALENDAR_COLUMNS, "change_kind")
     )
 
 

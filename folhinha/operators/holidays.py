@@ -81,8 +81,9 @@ def join_holidays(
         raise ValueError("on_collision must be 'merge' or 'duplicate'")
     if on_collision == "merge":
         holidays = merge_collisions(holidays)
-    names = F.broadcast(holidays.select(F.col("Data").alias("_holiday"), "Feriado"))
-    return rows.join(names, F.to_date(date_col) == F.col("_holiday"), "left").drop("_holiday")
+    names = F.broadcast(holidays.select("Data", "Feriado").toDF("_holiday", "_name"))
+    joined = rows.join(names, F.to_date(date_col) == F.col("_holiday"), "left")
+    return compute_once(joined, Feriado=F.col("_name")).drop("_holiday", "_name")
 
 
 def with_holiday_name(

@@ -151,14 +151,21 @@ def on_the_day(name: str) -> Column:
     return F.when(F.col("latest.Data") == F.col(DATE_KEY), F.col(f"latest.{name}")).otherwise(0)
 
 
+def with_prefix(books: DataFrame, prefix: str) -> DataFrame:
+    """Books with all columns but ``calendar_id`` prefixed, so that a row can hold two of them."""
+    names = (name if name == "calendar_id" else prefix + name for name in books.columns)
+    return books.toDF(*names)
+
+
 def rule_book(prefix: str = "") -> RuleBook:
-    """The rules in a book's columns ``slots`` and ``rules_by_slot``, which may be prefixed."""
+    """The rules of the book that a row holds, or of the one that has ``prefix``."""
+    slots, rules, all_easters = (F.col(prefix + c) for c in ("slots", "rules_by_slot", "easters"))
 
     def easters(year: Column) -> list[Column]:
-        place = year - F.year(F.get("easters", 0))
-        return [F.get("easters", nearby) for nearby in (place, place - 1, place + 1)]
+        place = year - F.year(F.get(all_easters, 0))
+        return [F.get(all_easters, nearby) for nearby in (place, place - 1, place + 1)]
 
-    return RuleBook(F.col(f"{prefix}slots"), F.col(f"{prefix}rules_by_slot"), easters)
+    return RuleBook(slots, rules, easters)
 
 
 def holiday_dates(slots: Column) -> Column:

@@ -11,6 +11,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark moves a filter below a projection by pasting the projection's formulas into it, once for
     every use. It cannot do that with the output of a generator, here one of exactly one row.
+
+    The steps after a generator also get a generated method of their own. That keeps a wide
+    projection out of a join's loop, where the JVM would take many seconds to compile it.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))

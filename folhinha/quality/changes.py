@@ -13,7 +13,7 @@ from folhinha.operators.expansion import split_span
 from folhinha.operators.specs import in_span
 from folhinha.operators.spine import explode_days
 from folhinha.operators.totals import daily_totals, entry_totals
-from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates, rule_book
+from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates, rule_book, with_prefix
 from folhinha.plans.columns import compute_once
 from folhinha.plans.partitioning import spread
 from folhinha.spec import CalendarSpec
@@ -83,10 +83,7 @@ def rule_change_impact(
 
     Only days that are a holiday under either set of rules can differ, so only those are compared.
     """
-    new_books = UnitCalendars(calendars.units, new_rules).books(named=True)
-    new_books = new_books.select(
-        "calendar_id", *(F.col(name).alias(f"new_{name}") for name in ("slots", "rules_by_slot"))
-    )
+    new_books = with_prefix(UnitCalendars(calendars.units, new_rules).books(named=True), "new_")
     key, day = ["calendar_id", "Data"], F.col("Data")
     candidates = F.array_distinct(holiday_dates(F.array_union("slots", "new_slots")))
     names = {

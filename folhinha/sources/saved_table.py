@@ -106,22 +106,24 @@ class SavedTable:
             raise ValueError("only a table without a key and partitions can be appended to")
         self._write(rows, "added" if self.exists() else "whole", tag)
 
-    def upsert(self, changes: DataFrame, tag: str = "upsert") -> None:
+    def upsert(self, changes: DataFrame, tag: str = "upsert") -> DataFrame:
         """Insert or update one row per key, or delete it where a column ``is_deleted`` is true.
 
         Only the changes are written, until enough have piled up to be worth folding into a new
         whole copy. The tag is committed with them, for ``has_applied`` to find.
+
+        Returns the rows as they were written, with any columns that the declared schema lacks.
         """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
+        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        marked = changes.withColumn(DELETED, is_deleted)
         if not self.exists():
-            self._write(_surviving(changes), "whole", tag)
-            return
-        self._write(changes, "changes", tag)
+            return self._write(_surviving(marked), "whole", tag)
+        written = self._write(marked, "changes", tag)
         if len(self.folders()) > MAX_PENDING_CHANGES:
             self.compact()
+        return written.select(*changes.columns)
 
     def compact(self) -> str:
         """Fold in any later writes, and return the one folder that then holds the table."""
@@ -151,16 +153,18 @@ class SavedTable:
         kind: str,
         tag: str,
         audit: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    ) -> DataFrame:
         if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
         write = _Write(f"{self.version() + 1:09d}", kind, uuid.uuid4().hex[:8], tag)
         folder = self._folder(write)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*(self.partition_by if kind == "whole" else ())).save(folder)
+        written = self._load(folder, rows.schema)
         if audit:
-            audit(self._load(folder, rows.schema))
+            audit(written)
         files.create_marker(self.spark, f"{self.path}/_commits/{write.name}")
+        return written
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"

@@ -85,10 +85,7 @@ def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> Data
         numbered = with_booking_day(entries).join(F.broadcast(business_days), "Data")
         days = numbered.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
         saved = narrow_to(table.read(), entries, ["account_id"])
-        try:
-            table.upsert(streak_changes(saved, days.persist()), tag)
-        finally:
-            days.unpersist()
+        table.upsert(streak_changes(saved, days), tag)
 
     with_account = _entries_of(feed, "account_id").where(F.col("account_id").isNotNull())
     return apply_each_once(with_account, "entry_id", table, save)
@@ -108,12 +105,10 @@ def streak_changes(saved: DataFrame, days: DataFrame) -> DataFrame:
         "entry_count",
         "total_cents",
         F.col("business_number").alias("first_number"),
+        F.lit(True).alias("is_new"),
     )
     first, last = F.col("first_number"), F.col("first_number") + F.col("business_days") - 1
-    reach = days.groupBy("account_id").agg(F.min("business_number").alias("earliest"))
-    old = saved.join(reach, "account_id").where(last + 1 >= F.col("earliest"))
-    spans = old.unionByName(new, allowMissingColumns=True)
-    is_new = F.col("earliest").isNull()
+    spans, is_new = saved.withColumn("is_new", F.lit(False)).unionByName(new), F.col("is_new")
 
     # Each span counts towards its island. A saved one that does not open it also leaves its key.
     moves = ~is_new & (first != F.col("island"))
