@@ -33,7 +33,11 @@ _PERIODS = {
 
 
 def business_day_index(calendars: UnitCalendars) -> DataFrame:
-    """Every day with its business-day counts and the business days just before and after it."""
+    """Every day with its business-day counts and the business days just before and after it.
+
+    ``running_number`` and ``month_number`` count up to and including the day, from the start of the
+    calendar and of the month, and ``month_remaining`` counts the rest of the month.
+    """
     day = F.col("Data")
     before, through = business_days_before(day), business_days_through(day)
     before_month = business_days_before(F.greatest(MONTH.start(day), "first_day"))
@@ -50,7 +54,11 @@ def business_day_index(calendars: UnitCalendars) -> DataFrame:
 
 
 def calendar_periods(calendars: UnitCalendars) -> DataFrame:
-    """Each unit's weeks, months, quarters, years and fiscal years, with bounds and day counts."""
+    """Each unit's weeks, months, quarters, years and fiscal years, with bounds and day counts.
+
+    These are the dimensions for facts that are kept by period. Only days within the calendar
+    count, so its first and last periods can be short.
+    """
     kind, opening, start = F.col("grain"), F.col("opening"), F.col("start")
     grains = {name: grain for name, (grain, _, _) in _PERIODS.items()}
     openings = {name: grain.start(F.col("first_day")) for name, grain in grains.items()}
@@ -88,7 +96,10 @@ def calendar_periods(calendars: UnitCalendars) -> DataFrame:
 
 
 def long_breaks_and_bridge_days(calendars: UnitCalendars, shortest_break: int = 3) -> DataFrame:
-    """Each unit's long runs of days off, and its lone business days between two days off."""
+    """Each unit's long runs of days off, and its lone business days between two days off.
+
+    ``span_kind`` is ``break`` or ``bridge``. ``holiday_days`` includes holidays on a weekend.
+    """
 
     def days_off_before(place: Column) -> tuple[Column, Column]:
         """The bounds of the days off that end at a business day; reversed if there are none."""

@@ -27,6 +27,7 @@ from folhinha.operators.expansion import expand_days
 from folhinha.operators.holidays import date_rules
 from folhinha.operators.rules import RULE_ORDER, effective_rules
 from folhinha.operators.specs import accepted_units, in_span
+from folhinha.plans.columns import compute_once
 from folhinha.plans.joins import fits_broadcast, lookup, salted_join
 from folhinha.plans.partitioning import spread
 from folhinha.sources.inputs import read_inputs
@@ -190,7 +191,7 @@ def select_attributes(
     """The ``kept`` columns, ``Data`` and the named ones, which are null outside the book's span."""
     day = F.to_date(date_col)
     added = book_attributes(F.col("_day")).columns(*dict.fromkeys((DATE_KEY, *columns)))
-    return with_books.withColumn("_day", F.when(in_span(day), day)).select(*kept, *added)
+    return compute_once(with_books, _day=F.when(in_span(day), day)).select(*kept, *added)
 
 
 def _years() -> Column:

@@ -19,7 +19,10 @@ from folhinha.operators.unit_calendars import UnitCalendars
 
 
 def coverage_audit(entries: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per unit, the entries that its calendar covers, and the others by the reason it does not."""
+    """Per unit, the entries that its calendar covers, and the others by the reason it does not.
+
+    ``earliest_day`` and ``latest_day`` show how far the calendar would have to reach for them.
+    """
     day = F.col("Data")
     coverage = (
         F.when(F.col("accepted").isNull(), "no_spec")

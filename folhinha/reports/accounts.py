@@ -50,7 +50,11 @@ def month_over_prior_periods(entries: DataFrame, calendar: Calendar) -> DataFram
 def rolling_business_day_totals(
     entries: DataFrame, calendar: Calendar, business_days: int = 20
 ) -> DataFrame:
-    """Each account's trailing totals; an entry of a day off counts on the next business day."""
+    """Each account's trailing totals; an entry of a day off counts on the next business day.
+
+    There is a row for each business day that gets entries. Its window is that day and the business
+    days before it, whether or not the account was active on them.
+    """
     landings = (
         calendar.numbered_days()
         .where(F.col("following_day").isNotNull())
@@ -118,7 +122,10 @@ def month_end_balances(entries: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def fiscal_month_matrix(entries: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per account and fiscal year, with a column for each month in fiscal order."""
+    """One row per account and fiscal year, with a column for each month in fiscal order.
+
+    A month without entries is null, and entries without an account form a row of their own.
+    """
     names, start = calendar.spec.names.months, calendar.spec.fiscal_start_month - 1
     amount = F.coalesce("amount_cents", F.lit(0))
     months = (
@@ -133,7 +140,10 @@ def fiscal_month_matrix(entries: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def fiscal_cohort_retention(entries: DataFrame, calendar: Calendar) -> DataFrame:
-    """Accounts by the fiscal quarter of their first entry, and their share active in later ones."""
+    """Accounts by the fiscal quarter of their first entry, and their share active in later ones.
+
+    ``quarters_since`` is 0 in the cohort's own quarter. An account can skip quarters and return.
+    """
     quarter = fiscal_quarter_start("Data", calendar.spec.fiscal_start_month)
     active = (
         calendar.covered(_with_account(entries), "booked_at")

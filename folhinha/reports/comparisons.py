@@ -27,7 +27,10 @@ _COMPARISON_WEEKS = 4
 
 
 def iso_week_year_over_year(entries: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each unit's ISO weeks beside the week of the same number in the ISO year before."""
+    """Each unit's ISO weeks beside the week of the same number in the ISO year before.
+
+    ``prior_year_cents`` is null if that week had no entries or, like most weeks 53, did not exist.
+    """
     week = ("SemanaAnoIsoNum", "SemanaAnoIsoNome")
     prior_year = value_before("total_cents", ["calendar_id"], "SemanaAnoIsoNum", distance=100)
     return (
@@ -123,7 +126,11 @@ def holiday_effect(entries: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def business_day_pace(entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Each unit's month so far, last month up to the same business day, and a projection."""
+    """Each unit's month so far, last month up to the same business day, and a projection.
+
+    Comparing by business day, not by date, evens out where weekends and holidays fall. The
+    projection scales the month so far from its ``elapsed_days`` to all its ``month_days``.
+    """
     day, today, elapsed = F.col("Data"), F.col("today"), F.col("elapsed_days")
     this_month = MONTH.start(today)
     last_month = MONTH.shift(this_month, -1)

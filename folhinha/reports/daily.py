@@ -16,7 +16,10 @@ from folhinha.plans.joins import lookup
 
 
 def dense_daily_totals(entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Each unit's totals for every day up to its today, with zeros on days without entries."""
+    """Each unit's totals for every day up to its today, with zeros on days without entries.
+
+    ``last_active_day`` is the latest day with entries so far, and null before the first.
+    """
     so_far = calendars.between(F.col("first_day"), F.col("today"))
     active_day = F.col("latest.Data")
     return so_far.carry_forward(daily_totals(entries, "calendar_id"), "E_DiaUtil").select(
@@ -29,7 +32,10 @@ def dense_daily_totals(entries: DataFrame, calendars: UnitCalendars) -> DataFram
 
 
 def local_day_totals(entries: DataFrame, specs: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Each unit's totals by the date on its own clock. A missing or unknown zone means UTC."""
+    """Each unit's totals by the date on its own clock. A missing or unknown zone means UTC.
+
+    ``shifted_count`` counts the entries that a report by UTC date would put on another day.
+    """
     zones = F.broadcast(iana_zones(entries.sparkSession))
     zoned = lookup(entries, specs.select("calendar_id", "time_zone"), ["calendar_id"], "inner")
     local_time = F.convert_timezone(F.lit("UTC"), F.col("zone_id"), "booked_at")

@@ -105,7 +105,10 @@ def top_accounts_per_fiscal_quarter(
 
 
 def target_vs_actual(targets: DataFrame, entries: DataFrame, units: DataFrame) -> DataFrame:
-    """Each unit's monthly target beside its actual total, and both for the fiscal year so far."""
+    """Each unit's monthly target beside its actual total, and both for the fiscal year so far.
+
+    A month has a row if it has a target or entries. ``attainment`` is actual ÷ target.
+    """
     month = ["calendar_id", "fiscal_month", "month_start"]
     month_ends = current_targets(targets).withColumn("Data", F.last_day("month_start"))
     planned = within_unit_span(month_ends, units).select(

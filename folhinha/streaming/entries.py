@@ -78,7 +78,10 @@ def keep_week_totals(feed: DataFrame, calendar: Calendar, table: SavedTable) ->
 
 
 def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> DataStreamWriter:
-    """Keep ``table`` at each account's runs of consecutive business days with an entry."""
+    """Keep ``table`` at each account's runs of consecutive business days with an entry.
+
+    Days off neither end a streak nor count in it, and a late entry can join two streaks.
+    """
     business_days = calendar.numbered_days().where(F.col("E_DiaUtil") == 1)
 
     def save(entries: DataFrame, tag: str) -> None:
