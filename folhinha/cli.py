@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from folhinha.jobs import calendars, entries, upkeep
@@ -61,10 +63,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in sorted(ready_made_queries().items()):
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("folhinha").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError) as problem:
-        print(f"folhinha {args.command}: {problem}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+        print(f"folhinha {args.command}: {str(problem).splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 

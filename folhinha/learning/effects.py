@@ -23,12 +23,14 @@ _EXPECTED_COUNTS_SCHEMA = """
     expected_count DOUBLE"""
 
 
-def seasonal_expected_counts(entries: DataFrame, calendar: Calendar) -> DataFrame:
+def seasonal_expected_counts(
+    entries: DataFrame, calendar: Calendar, units_at_a_time: int = 500
+) -> DataFrame:
     """Each unit's actual and expected entries per year, month and class of day.
 
     The expectation is the cell's days times one factor each for its year, month and class, such
     that the unit's totals by year, by month and by class are all reproduced. Spark reduces each
-    unit to one row of cell counts, and tasks then fit thousands of units at a time.
+    unit to one row of cell counts, and tasks then fit ``units_at_a_time`` of them together.
     """
     first_year = calendar.spec.start.year
     shape = (calendar.spec.last_day.year - first_year + 1, 12, _DAY_CLASSES)
@@ -38,32 +40,37 @@ def seasonal_expected_counts(entries: DataFrame, calendar: Calendar) -> DataFram
     for place, days in cells.groupBy("cell").count().collect():
         day_counts.flat[place] = days
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units in batches:
-            counts = np.zeros((units.num_rows, day_counts.size), dtype=np.int64)
-            places, values = (field.to_numpy() for field in units["cells"].flatten().flatten())
-            counts[units["cells"].value_parent_indices().to_numpy(), places] = values
-            counts = counts.reshape(-1, *shape)
-            expected = kernels.balance_factors(counts, day_counts)
-            unit, year, month, kind = rows = np.broadcast_to(day_counts, counts.shape).nonzero()
-            yield pa.record_batch(
-                {
-                    "calendar_id": units["calendar_id"].take(unit),
-                    "Ano": (year + first_year).astype(np.int32),
-                    "MesNum": (month + 1).astype(np.int32),
-                    "day_class": kind.astype(np.int32),
-                    "day_count": day_counts[year, month, kind],
-                    "entry_count": counts[rows],
-                    "expected_count": expected[rows],
-                }
-            )
+    def fit(units: pa.RecordBatch) -> pa.RecordBatch:
+        counts = np.zeros((units.num_rows, day_counts.size), dtype=np.int64)
+        places, values = (field.to_numpy() for field in units["cells"].flatten().flatten())
+        owners = np.repeat(np.arange(units.num_rows), units["cells"].value_lengths())
+        counts[owners, places] = values
+        counts = counts.reshape(-1, *shape)
+        expected = kernels.balance_factors(counts, day_counts)
+        unit, year, month, kind = rows = np.broadcast_to(day_counts, counts.shape).nonzero()
+        return pa.record_batch(
+            {
+                "calendar_id": units["calendar_id"].take(unit),
+                "Ano": (year + first_year).astype(np.int32),
+                "MesNum": (month + 1).astype(np.int32),
+                "day_class": kind.astype(np.int32),
+                "day_count": day_counts[year, month, kind],
+                "entry_count": counts[rows],
+                "expected_count": expected[rows],
+            }
+        )
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, units_at_a_time):
+                yield fit(batch.slice(start, units_at_a_time))
 
     in_cells = with_booking_day(entries).join(F.broadcast(cells), "Data")
     return (
         spread(in_cells.groupBy("calendar_id", "cell").count(), "calendar_id")
         .groupBy("calendar_id")
         .agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
-        .mapInArrow(fit, _EXPECTED_COUNTS_SCHEMA)
+        .mapInArrow(fit_all, _EXPECTED_COUNTS_SCHEMA)
     )
 
 

@@ -11,6 +11,7 @@ from folhinha.functions.numbers import quotient
 from folhinha.learning.profiles import DAYS_PER_YEAR, shrunk_ratio, weekday_factor, with_profiles
 from folhinha.operators.totals import daily_counts, with_booking_day
 from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
+from folhinha.plans.columns import compute_once
 
 _HISTORY_YEARS = 5
 _PRIOR_HOLIDAY_FACTOR = 0.5
@@ -69,7 +70,7 @@ def _season_factors(history: DataFrame, origin: date) -> DataFrame:
     growth included. A year serves as a base only if it has entries on most of its days.
     """
     age = quotient(F.datediff(F.lit(origin), "Data"), DAYS_PER_YEAR)
-    days = history.groupBy("Data").count().withColumn("age", age)
+    days = compute_once(history.groupBy("Data").count(), age=age)
     # A decimal, so that its sums do not depend on the order of the rows.
     mean = F.avg("count").cast("decimal(18, 4)")
     bases = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -19,6 +20,8 @@ from folhinha.sources import files
 DELETED = "is_deleted"
 MAX_PENDING_CHANGES = 8
 
+_LOG = logging.getLogger(__name__)
+
 
 class _Write(NamedTuple):
     """The parts of a write's folder name. Its kind is ``whole``, ``added`` or ``changes``."""
@@ -164,6 +167,7 @@ class SavedTable:
         if audit:
             audit(written)
         files.create_marker(self.spark, f"{self.path}/_commits/{write.name}")
+        _LOG.info("committed %s", folder)
         return written
 
     def _folder(self, write: _Write) -> str:

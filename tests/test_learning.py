@@ -1,5 +1,6 @@
 """The models, against brute force, their own balance conditions or held-out data."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -8,8 +9,9 @@ from dateutil.easter import easter
 from pyspark.sql import functions as F
 
 from folhinha import Calendar, UnitCalendars
-from folhinha.learning import forecasts, lateness, queries, segments
+from folhinha.learning import effects, forecasts, lateness, queries, segments
 from folhinha.sources.inputs import read_input
+from folhinha.spec import STANDARD_SPEC
 from tests.support import input_frame, rows, run_sql, write_inputs
 
 on_sample_and_odd_rows = pytest.mark.parametrize(
@@ -24,7 +26,10 @@ def squared_error(frame, estimate, actual):
 @on_sample_and_odd_rows
 def test_expected_counts_are_products_of_factors_that_balance(spark, folder):
     key = ["calendar_id", "Ano", "MesNum", "day_class"]
-    cells = queries.seasonal_expected_counts(spark, folder).toPandas().sort_values(key)
+    ledger = read_input(spark, folder, "ledger_entries")
+    five_years = Calendar(spark, replace(STANDARD_SPEC, future_years=0))
+    cells = effects.seasonal_expected_counts(ledger, five_years, units_at_a_time=4)
+    cells = cells.toPandas().sort_values(key)
     exact = run_sql(
         folder,
         "covered_entries",
