@@ -9,8 +9,7 @@ from folhinha.functions.attributes import DayAttributes
 from folhinha.functions.easter import ALL_YEARS
 from folhinha.functions.parsing import date_form, in_calendar_years, parse_date
 from folhinha.model import CURRENT_LABELS, HOLIDAY_COLUMNS
-from folhinha.operators.calendar import Calendar
-from folhinha.operators.holidays import with_holiday_name
+from folhinha.operators.calendar import select_by_spec
 from folhinha.plans.joins import lookup
 from folhinha.spec import DEFAULT_FISCAL_START_MONTH, STANDARD_SPEC, CalendarSpec
 
@@ -34,9 +33,7 @@ def with_day_columns(
     if HOLIDAY_COLUMNS.intersection(columns):
         rows = facts.withColumn("_day", F.when(F.year(day).between(*ALL_YEARS), day))
         day = F.col("_day")
-        rows = with_holiday_name(rows, day, spec)
-    attributes = Calendar(facts.sparkSession, spec).attributes(day)
-    return rows.select(*facts.columns, *attributes.columns(*columns))
+    return select_by_spec(rows, facts.columns, day, columns, spec, ALL_YEARS)
 
 
 def with_unit_fiscal_periods(facts: DataFrame, date_col: str, specs: DataFrame) -> DataFrame:

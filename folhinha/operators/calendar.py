@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
 from folhinha.functions.parsing import in_calendar_years
+from folhinha.functions.rule_book import RuleBook
 from folhinha.model import CALENDAR_COLUMNS, DATE_KEY, HOLIDAY_COLUMNS, MODEL
 from folhinha.operators.expansion import expand_days
-from folhinha.operators.holidays import holiday_table, join_holidays, with_holiday_name
+from folhinha.operators.holidays import holiday_table, join_holidays
 from folhinha.operators.spine import explode_days
 from folhinha.plans.partitioning import spread
 from folhinha.spec import CALENDAR_YEARS, STANDARD_SPEC, CalendarSpec
@@ -36,13 +37,12 @@ class Calendar:
 
     def keyed_days(self, *columns: str) -> DataFrame:
         """``days`` under ``calendar_id`` 0, the shape that operators on many calendars take."""
-        spec, day = self.spec, F.col(DATE_KEY)
+        first, last = self.spec.start, self.spec.last_day
         one_row = self.spark.range(1, numPartitions=1).toDF("calendar_id")
-        days = explode_days(one_row, F.lit(spec.start), F.lit(spec.last_day))
-        if HOLIDAY_COLUMNS.intersection(columns):
-            days = with_holiday_name(days, day, spec, (spec.start.year, spec.last_day.year))
-        names = dict.fromkeys((DATE_KEY, *columns))
-        return days.select("calendar_id", *self.attributes(day).columns(*names))
+        days = explode_days(one_row, F.lit(first), F.lit(last))
+        names = list(dict.fromkeys((DATE_KEY, *columns)))
+        years = (first.year, last.year)
+        return select_by_spec(days, ["calendar_id"], F.col(DATE_KEY), names, self.spec, years)
 
     def numbered_days(self, *columns: str) -> DataFrame:
         """``days`` with ``E_DiaUtil`` and the three columns of ``number_business_days``."""
@@ -66,16 +66,27 @@ class Calendar:
         return self.covered(facts, date_col).join(F.broadcast(self.days(*columns)), DATE_KEY)
 
     def attributes(self, day: Column) -> DayAttributes:
-        """The calendar's formulas over ``day``. The holiday flags need a column ``Feriado``."""
-        spec = self.spec
-        return DayAttributes(
-            day,
-            today=F.lit(spec.as_of),
-            fiscal_start_month=spec.fiscal_start_month,
-            holidays=F.col("Feriado"),
-            names=spec.names,
-            conventions=spec.conventions,
-        )
+        """The calendar's formulas over ``day``, except those of the three holiday columns."""
+        return _formulas(self.spec, day)
+
+
+def select_by_spec(
+    rows: DataFrame,
+    kept: Sequence[str],
+    day: Column,
+    columns: Sequence[str],
+    spec: CalendarSpec,
+    years: tuple[int, int],
+) -> DataFrame:
+    """The ``kept`` columns and the named ones of ``day``, by a spec whose rules span ``years``.
+
+    Where ``Feriado`` is among them, the spec's conventions may ask for a row per holiday name.
+    """
+    holidays = RuleBook.of_spec(spec, years)
+    if "Feriado" in columns and spec.conventions.on_collision == "duplicate":
+        rows = rows.withColumn("_name", F.explode_outer(holidays.on(day).names()))
+        holidays = F.col("_name")
+    return rows.select(*kept, *replace(_formulas(spec, day), holidays=holidays).columns(*columns))
 
 
 def build_calendar(spark: SparkSession, spec: CalendarSpec) -> DataFrame:
@@ -103,18 +114,17 @@ def build_calendars(
     """
 
     def attributes(day: Column) -> DayAttributes:
-        shared = Calendar(units.sparkSession, spec).attributes(day)
-        return replace(shared, today=F.col("today"), fiscal_start_month=F.col("fiscal_month"))
+        own = {"today": F.col("today"), "fiscal_start_month": F.col("fiscal_month")}
+        return replace(_formulas(spec, day), holidays=F.col("Feriado"), **own)
 
-    day = F.col(DATE_KEY)
     plain = [name for name in columns if name not in HOLIDAY_COLUMNS]
     days = expand_days(spread(units, "calendar_id"), attributes, plain)
     if HOLIDAY_COLUMNS.intersection(columns):
         holidays = holiday_table(units.sparkSession, *CALENDAR_YEARS, spec)
         days = join_holidays(days, DATE_KEY, holidays, spec.conventions.on_collision)
-    with_holidays = dict(zip(HOLIDAY_COLUMNS, attributes(day).columns(*HOLIDAY_COLUMNS)))
+    joined = dict(zip(HOLIDAY_COLUMNS, attributes(F.col(DATE_KEY)).columns(*HOLIDAY_COLUMNS)))
     names = dict.fromkeys((DATE_KEY, *columns))
-    return days.select("calendar_id", *(with_holidays.get(name, name) for name in names))
+    return days.select("calendar_id", *(joined.get(name, name) for name in names))
 
 
 def attach_calendar(
@@ -155,6 +165,16 @@ def number_business_days(days: DataFrame) -> DataFrame:
     )
 
 
+def _formulas(spec: CalendarSpec, day: Column) -> DayAttributes:
+    return DayAttributes(
+        day,
+        today=F.lit(spec.as_of),
+        fiscal_start_month=spec.fiscal_start_month,
+        names=spec.names,
+        conventions=spec.conventions,
+    )
+
+
 def _with_prefix(name: str, prefix: str) -> Column | str:
     if not prefix:
         return name

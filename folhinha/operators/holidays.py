@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhinha.functions.constants import constant_array
 from folhinha.functions.easter import ALL_YEARS, easter_date
-from folhinha.functions.rule_book import (
-    NAME_SEPARATOR,
-    SPEC_RULE_TYPE,
-    RuleBook,
-    slot_date,
-    spec_rules,
-)
+from folhinha.functions.rule_book import NAME_SEPARATOR, SPEC_RULE_TYPE, slot_date, spec_rules
 from folhinha.plans.columns import compute_once
 from folhinha.spec import CalendarSpec
 
@@ -84,16 +78,3 @@ def join_holidays(
     names = F.broadcast(holidays.select("Data", "Feriado").toDF("_holiday", "_name"))
     joined = rows.join(names, F.to_date(date_col) == F.col("_holiday"), "left")
     return compute_once(joined, Feriado=F.col("_name")).drop("_holiday", "_name")
-
-
-def with_holiday_name(
-    rows: DataFrame, day: Column, spec: CalendarSpec, years: tuple[int, int] = ALL_YEARS
-) -> DataFrame:
-    """Add ``Feriado`` straight from a spec's rules, as ``join_holidays`` would but without a join.
-
-    The day is expected to lie within ``years``, the years in which the rules apply.
-    """
-    holidays = RuleBook.of_spec(spec, years).on(day)
-    if spec.conventions.on_collision == "duplicate":
-        return rows.withColumn("Feriado", F.explode_outer(holidays.names()))
-    return rows.withColumn("Feriado", holidays.label())

@@ -66,7 +66,7 @@ def as_written_differences(units: DataFrame, spec: CalendarSpec) -> DataFrame:
 def as_written_restatement(entries: DataFrame, calendar: Calendar) -> DataFrame:
     """Monthly totals per unit, split by the legacy and the corrected business-day flag."""
     legacy = Calendar(calendar.spark, calendar.spec.as_written())
-    written = legacy.days("E_DiaUtil").distinct().toDF("Data", "written_business_day")
+    written = legacy.days("E_DiaUtil").toDF("Data", "written_business_day")
     return (
         calendar.dated(entries, "booked_at", "MesAnoNum", "E_DiaUtil")
         .join(F.broadcast(written), "Data")
