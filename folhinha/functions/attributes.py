@@ -66,7 +66,8 @@ class DayAttributes:
 
     def _holiday_flag(self) -> Column:
         if isinstance(self.holidays, Column):
-            return F.when(self.day.isNotNull(), flag(self.holidays.isNotNull()))
+            # The name is tested first: Spark shares only expressions that are always evaluated.
+            return F.when(self.holidays.isNotNull(), 1).when(self.day.isNotNull(), 0)
         return flag(self._found.exist)
 
 
