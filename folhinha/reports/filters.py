@@ -58,23 +58,32 @@ def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalenda
         .join(columns.hint("merge"), "calendar_id")
         .where(in_span(F.col("Data")))
     )
-    attributes = book_attributes(F.col("Data"))
-    # In two steps, since the JVM would not compile one generated method with all 17 formulas.
-    monthly_label, other_label = (
-        choose(F.col("filter_column"), {name: attributes[name] for name in sorted(names)})
-        for names in (MONTHLY_COLUMNS.intersection(TEXT_COLUMNS), {*TEXT_COLUMNS} - MONTHLY_COLUMNS)
-    )
 
     def per_label(days: DataFrame, *measures: Column) -> DataFrame:
-        labelled = compute_once(days, monthly_label=monthly_label)
-        labelled = compute_once(labelled, filter_value=F.coalesce("monthly_label", other_label))
         is_wanted = F.col("wanted").bitwiseAND(signature) != 0
-        return labelled.where(is_wanted).groupBy(*_FILTER_KEY).agg(*measures)
+        return _with_label(days).where(is_wanted).groupBy(*_FILTER_KEY).agg(*measures)
 
     day_counts = per_label(_alike_days(columns), F.sum("days").cast("int").alias("day_count"))
     return day_counts.join(per_label(active_days, *combined_totals()), _FILTER_KEY, "left")
 
 
+def _with_label(days: DataFrame) -> DataFrame:
+    """Add ``filter_value``, what ``Data`` has in the calendar column named by ``filter_column``.
+
+    It takes three steps, since the JVM would not compile one method with all 17 formulas.
+    """
+    families = {
+        "by_month": MONTHLY_COLUMNS.intersection(TEXT_COLUMNS),
+        "by_rule": {"Feriado"},
+        "by_day": {*TEXT_COLUMNS} - MONTHLY_COLUMNS - {"Feriado"},
+    }
+    attributes = book_attributes(F.col("Data"))
+    for family, names in families.items():
+        label = choose(F.col("filter_column"), {name: attributes[name] for name in sorted(names)})
+        days = compute_once(days, **{family: label})
+    return days.withColumn("filter_value", F.coalesce(*families))
+
+
 def _alike_days(columns: DataFrame) -> DataFrame:
     """One day, ``Data``, for each set of ``days`` that must share a value of ``filter_column``.
 
