@@ -1,6 +1,6 @@
 """Business-day counters, period tables, long weekends and shared days of the units' calendars.
 
-Each is generated from one numbered row per unit, so no day is ever sorted or shuffled.
+Each is generated from one row per unit, so no day is ever sorted or shuffled.
 """
 
 from __future__ import annotations

@@ -79,7 +79,8 @@ class UnitCalendars:
         """One row per unit, partitioned by ``calendar_id``: its columns and its ``rule_book``.
 
         Without ``named`` the book tells only which days are holidays, and has at most 1,097
-        slots and 400 Easters. With it, it also holds each of the unit's holiday names once.
+        slots and 400 Easters. With it, it also holds each distinct name once, which is as much
+        text as one year of the unit's ``Feriado`` column.
         """
         filed, contents = self.rules, [F.collect_set("slot").alias("slots")]
         if named:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Literal, NamedTuple, get_args, get_type_hints
 
 DEFAULT_START = date(2020, 1, 1)
@@ -158,6 +158,8 @@ class CalendarSpec:
     conventions: Conventions = CORRECTED
 
     def __post_init__(self) -> None:
+        if any(isinstance(day, datetime) for day in (self.as_of, self.start, self.end)):
+            raise ValueError("as_of, start and end are dates, without a time of day")
         if not all(FIRST_YEAR <= day.year <= LAST_YEAR for day in (self.start, self.as_of)):
             raise ValueError(f"start and as_of must lie in the years {FIRST_YEAR} to {LAST_YEAR}")
         if not 0 <= self.future_years <= MAX_FUTURE_YEARS:

@@ -211,6 +211,7 @@ def test_other_languages(spark):
 @pytest.mark.parametrize(
     "change",
     [
+        {"as_of": datetime(2024, 10, 15, 9)},
         {"start": date(2031, 1, 1)},
         {"start": date(1899, 12, 31)},
         {"end": date(2300, 1, 1)},

@@ -1,6 +1,7 @@
 """The command line, from arguments to saved tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,21 @@ def test_streams_work_off_their_inbox(spark, small_folder, tmp_path, name, sourc
     assert SavedTable(spark, target).read().count() == run_sql(small_folder, name).num_rows
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_refresh_reports_its_changes_and_an_export_its_folder(small_folder, tmp_path, capsys):
+    assert run("refresh-own-calendars", input=small_folder, target=tmp_path / "unpublished") == 0
+    assert f"insert|{run_sql(small_folder, 'own_days').num_rows}|" in capsys.readouterr().out
+    assert run("export-calendar-files", input=small_folder, target=tmp_path / "export") == 0
+    assert any(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+
+
+def test_holidays_are_saved_before_any_edit_has_arrived(spark, small_folder, tmp_path):
+    paths = {"input": small_folder, "inbox": tmp_path / "inbox", "target": tmp_path / "live"}
+    assert run("stream-holiday-edits", **paths) == 0
+    saved = SavedTable(spark, f"{paths['target']}/holidays").read()
+    assert saved.count() == run_sql(small_folder, "own_holiday_table").num_rows
+
+
 def test_a_query_is_shown_or_saved(spark, small_folder, tmp_path, capsys):
     assert run("query orders_by_fiscal_quarter", input=small_folder) == 0
     assert "order_count" in capsys.readouterr().out

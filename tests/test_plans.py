@@ -58,7 +58,7 @@ def test_many_calendars_cost_the_facts_one_salted_shuffle(spark, plan, name):
         found = plan(name)
     (of_facts,) = [columns for columns in shuffled_columns(found) if "entry_id" in columns]
     assert "_salt" in of_facts
-    assert "BroadcastExchange" not in found
+    assert "BroadcastExchange" not in found and "memo" not in found
 
 
 @pytest.mark.parametrize(
