@@ -42,7 +42,10 @@ class RuleBook:
 
     @classmethod
     def of_spec(cls, spec: CalendarSpec, years: tuple[int, int] = ALL_YEARS) -> RuleBook:
-        """The rules of a spec, counting only the Easters of ``years`` for the years next door."""
+        """The rules of a spec, for days within ``years``.
+
+        A far offset reaches into the year before or after, but only from an Easter of ``years``.
+        """
         by_slot: dict[int, list[dict]] = {}
         for rule in spec_rules(spec):
             by_slot.setdefault(rule["slot"], []).append(rule)

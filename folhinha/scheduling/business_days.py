@@ -56,7 +56,7 @@ def add_business_days(
     Zero days give the day itself or, on a day off, the next business day. The result is null if
     either day would lie outside the calendar.
     """
-    day, steps = F.to_date(date_col), F.col(days_col)
+    day, steps = F.to_date(date_col), F.col(days_col).try_cast("int")
     origin = F.when(steps > 0, business_days_through(day) - 1).otherwise(business_days_before(day))
     due_day = F.when(in_span(day), business_day_at(F.try_add(origin, steps)))
     return join_numbered(facts, calendars).select(*facts.columns, due_day.alias("due_day"))

@@ -15,7 +15,7 @@ SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+Use
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "4",

@@ -71,7 +71,8 @@ def test_streams_work_off_their_inbox(spark, small_folder, tmp_path, name, sourc
 @pytest.mark.usefixtures("spark")
 def test_a_refresh_reports_its_changes_and_an_export_its_folder(small_folder, tmp_path, capsys):
     assert run("refresh-own-calendars", input=small_folder, target=tmp_path / "unpublished") == 0
-    assert f"insert|{run_sql(small_folder, 'own_days').num_rows}|" in capsys.readouterr().out
+    days = run_sql(small_folder, "calendar_variants", "FROM result WHERE variant = 'refreshed'")
+    assert f"insert|{days.num_rows}|" in capsys.readouterr().out
     assert run("export-calendar-files", input=small_folder, target=tmp_path / "export") == 0
     assert any(Path(capsys.readouterr().out.strip()).glob("*.csv"))
 

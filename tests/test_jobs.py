@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from folhinha import Calendar, SavedTable, UnitCalendars, build_calendar
 from folhinha.jobs import calendars, entries, upkeep
@@ -15,7 +16,15 @@ from folhinha.operators.validation import InvalidDateTable
 from folhinha.sources.inputs import read_input, read_inputs
 from folhinha.spec import STANDARD_SPEC
 from tests.odd_tables import ODD_NAMES
-from tests.support import input_frame, rows, stopped_before_commit, write_inputs
+from tests.support import (
+    assert_same_table,
+    input_frame,
+    rows,
+    run_sql,
+    settings,
+    stopped_before_commit,
+    write_inputs,
+)
 
 
 def spec(unit, **changes):
@@ -166,3 +175,19 @@ def test_every_imported_line_is_kept_or_set_aside(spark, odd_folder, target, qua
     kept = rows(repaired.read().where("NOT is_filled"), "line_id")
     assert sorted(kept + rows(quarantine.read(), "line_id")) == rows(imported, "line_id")
     assert set(rows(quarantine.read(), "reason")) == {("incomplete",), ("superseded",)}
+
+
+def test_tasks_that_die_and_run_again_lose_and_double_nothing(spark, odd_folder, target):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped on purpose")
+
+    ledger, table = read_input(spark, odd_folder, "ledger_entries"), SavedTable(spark, target)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        own = UnitCalendars.read(spark, odd_folder)
+        dated = own.attach(ledger.repartition(4), "booked_at", "Feriado")
+        table.replace(dated.mapInArrow(die_once, dated.schema))
+    columns = ["entry_id", "Data", "Feriado"]
+    expected = run_sql(odd_folder, "attach_own_calendar").select(columns)
+    assert_same_table(table.read().select(columns).toArrow(), expected)
