@@ -11,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folhinha.functions.easter import easter_date
+from folhinha.functions.rule_book import RuleBook
+from folhinha.operators.calendar import Calendar
 from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates
 from folhinha.plans.joins import fits_broadcast, salted_join
 
+# The days that each weekday rule takes for the weekend, with Monday as 0.
+_WEEKENDS = {"monday_first": (5, 6), "sunday_first": (4, 5)}
 
-def numbered(books: DataFrame) -> DataFrame:
+
+def numbered(books: DataFrame, weekday_rule: str = "monday_first") -> DataFrame:
     """Add to each book the arrays that the functions below read."""
     last = F.datediff("last_day", "first_day")
     all_days = F.sequence(F.lit(0), last)
     # They run past the end, so that even a calendar without a weekend gives ascending bounds.
-    saturdays, sundays = (
-        F.sequence(weekday - F.weekday("first_day"), last + 7, F.lit(7)) for weekday in (5, 6)
+    weekends = (
+        F.sequence(weekday - F.weekday("first_day"), last + 7, F.lit(7))
+        for weekday in _WEEKENDS[weekday_rule]
     )
     holidays = F.transform(holiday_dates(F.col("slots")), lambda day: F.datediff(day, "first_day"))
-    business = F.array_except(all_days, F.concat(saturdays, sundays, holidays))
+    business = F.array_except(all_days, F.concat(*weekends, holidays))
 
     # The count rises by one on each business day, and each day off repeats the count so far.
     rising = F.sequence(F.lit(0), F.size("business_offsets"))
@@ -34,11 +41,15 @@ def numbered(books: DataFrame) -> DataFrame:
     )
 
 
-def join_numbered(facts: DataFrame, calendars: UnitCalendars) -> DataFrame:
+def join_numbered(facts: DataFrame, calendars: UnitCalendars | Calendar) -> DataFrame:
     """Give every fact its unit's numbered book, or nulls.
 
-    A busy unit gets many tasks, unless all facts together are small enough for one.
+    A busy unit gets many tasks, unless all facts together are small enough for one. A single
+    calendar applies to all facts and reaches them as constants, without a shuffle.
     """
+    if isinstance(calendars, Calendar):
+        book = _numbered_book(calendars)
+        return facts.withColumns({name: book.select(name).scalar() for name in book.columns})
     books = calendars.books()
     if fits_broadcast(facts):
         return facts.join(numbered(books).hint("merge"), "calendar_id", "left")
@@ -58,3 +69,15 @@ def business_days_through(day: Column) -> Column:
 def business_day_at(place: Column) -> Column:
     """The business day that has ``place`` others before it; null if the calendar has none such."""
     return F.date_add("first_day", F.get("business_offsets", place))
+
+
+def _numbered_book(calendar: Calendar) -> DataFrame:
+    spec, conventions = calendar.spec, calendar.spec.conventions
+    years = F.sequence(F.lit(spec.start.year), F.lit(spec.last_day.year))
+    book = calendar.spark.range(1, numPartitions=1).select(
+        F.lit(spec.start).alias("first_day"),
+        F.lit(spec.last_day).alias("last_day"),
+        RuleBook.of_spec(spec).slots.alias("slots"),
+        F.transform(years, lambda y: easter_date(y, conventions.easter_rule)).alias("easters"),
+    )
+    return numbered(book, conventions.weekday_rule).drop("slots", "easters")

@@ -26,8 +26,8 @@ from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.joins import lookup
 
 
-def business_days_between(ranges: DataFrame, calendars: UnitCalendars) -> DataFrame:
-    """Split the days from ``start_date`` to ``end_date`` by the calendar of each row's unit.
+def business_days_between(ranges: DataFrame, calendars: UnitCalendars | Calendar) -> DataFrame:
+    """Split the days from ``start_date`` to ``end_date`` by each row's own or a shared calendar.
 
     Adds ``day_count``, ``business_days``, ``weekend_days`` and ``holiday_days`` (on weekdays).
     They are null unless the bounds are in order and both lie in the calendar.
@@ -49,9 +49,9 @@ def business_days_between(ranges: DataFrame, calendars: UnitCalendars) -> DataFr
 
 
 def add_business_days(
-    facts: DataFrame, date_col: str, days_col: str, calendars: UnitCalendars
+    facts: DataFrame, date_col: str, days_col: str, calendars: UnitCalendars | Calendar
 ) -> DataFrame:
-    """Add ``due_day``: ``days_col`` business days of the fact's unit after, or before, its day.
+    """Add ``due_day``: ``days_col`` business days after, or before, the fact's day.
 
     Zero days give the day itself or, on a day off, the next business day. The result is null if
     either day would lie outside the calendar.

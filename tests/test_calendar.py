@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import zip_longest
 
 import pytest
 from dateutil.easter import easter
@@ -25,6 +26,7 @@ from folhinha.functions.periods import iso_date
 from folhinha.model import CALENDAR_COLUMNS, CURRENT_LABELS
 from folhinha.operators.holidays import holiday_table, join_holidays
 from folhinha.operators.spine import date_spine
+from folhinha.scheduling.business_days import add_business_days, business_days_between
 from folhinha.spec import ORDER_HISTORY_SPEC, STANDARD_SPEC
 from tests.support import rows
 
@@ -255,3 +257,15 @@ def test_a_second_role_needs_a_prefix(spark):
     with pytest.raises(ValueError, match="prefix"):
         attach_calendar(days, "Data", days)
     assert attach_calendar(days, "Data", days, prefix="due_").columns[2:] == ["due_Data", "due_Ano"]
+
+
+@pytest.mark.parametrize("spec", [STANDARD_SPEC, STANDARD_SPEC.as_written()])
+def test_business_day_arithmetic_follows_the_calendars_own_flags(spark, spec):
+    calendar = Calendar(spark, replace(spec, end=date(2023, 6, 14)))
+    listed = [day for day, is_business in rows(calendar.days("E_DiaUtil")) if is_business]
+    starts = spark.createDataFrame([(day, 30) for day in listed], "start_date DATE, steps BIGINT")
+    due = add_business_days(starts, "start_date", "steps", calendar)
+    counted = business_days_between(due.withColumnRenamed("due_day", "end_date"), calendar)
+    assert rows(counted, "start_date", "end_date", "business_days") == [
+        (start, end, end and 31) for start, end in zip_longest(listed, listed[30:])
+    ]
