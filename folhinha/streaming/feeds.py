@@ -37,8 +37,13 @@ class Feed:
     def read(self) -> DataFrame:
         """The inbox as a streaming DataFrame."""
         files.create_folder(self.spark, self.inbox)
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.schema(self.schema).parquet(self.inbox, recursiveFileLookup=True)
+        return (
+            self.spark.readStream.schema(self.schema)
+            .option("maxBytesPerTrigger", self.batch_bytes)
+            # By default Spark skips a file that is a week older than the newest one it has seen.
+            .option("maxFileAge", "36500d")
+            .parquet(self.inbox, recursiveFileLookup=True)
+        )
 
     def deliver(self, rows: DataFrame) -> None:
         """Add ``rows`` to the inbox."""

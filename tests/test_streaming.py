@@ -1,8 +1,10 @@
 """The streaming jobs under late rows, copies, crashes and lost checkpoints."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -61,6 +63,18 @@ def test_week_totals_count_each_entry_once_through_a_crash(spark, open_feed, tar
     ]
 
 
+def test_a_file_that_lands_long_after_it_was_written_still_counts(spark, open_feed, target):
+    (feed, deliver), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
+    job = entries.keep_week_totals(feed.read(), Calendar(spark), table)
+    deliver(entry(1, 14))
+    feed.catch_up(job)
+    deliver(entry(2, 14))
+    for path in Path(feed.inbox).rglob("*.parquet"):
+        os.utime(path, (10**9, 10**9))
+    feed.catch_up(job)
+    assert rows(table.read(), "entry_count") == [(2,)]
+
+
 def test_a_lost_checkpoint_doubles_no_entry(spark, open_feed, odd_folder, target):
     (feed, deliver), table = open_feed("ledger_entries"), entries.dated_entries_table(spark, target)
     job = entries.append_dated_entries(feed.read(), UnitCalendars.read(spark, odd_folder), table)
