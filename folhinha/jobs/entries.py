@@ -52,12 +52,14 @@ def load_dated_entries(
 
     A quarantined entry's ``load_status`` is ``no_date`` or, outside the calendar, ``uncovered``.
     """
-    dated = attach_calendar(entries, "booked_at", saved_calendar, LOADED_ATTRIBUTES)
+    # A legacy calendar repeats a day for each of its holidays, which must not repeat its entries.
+    days = saved_calendar.select(*LOADED_ATTRIBUTES).coalesce(1).distinct()
+    dated = attach_calendar(entries, "booked_at", days)
     is_placed = F.col("Data").isNotNull()
     status = F.when(F.col("booked_at").isNull(), "no_date").otherwise("uncovered")
     unplaced = dated.where(~is_placed).select(*entries.columns, status.alias("load_status"))
     quarantine.replace(unplaced.distinct())
-    once = attach_calendar(entries.distinct(), "booked_at", saved_calendar, LOADED_ATTRIBUTES)
+    once = attach_calendar(entries.distinct(), "booked_at", days)
     facts.replace(once.where(is_placed))
 
 

@@ -63,7 +63,8 @@ class Calendar:
 
     def dated(self, facts: DataFrame, date_col: str, *columns: str) -> DataFrame:
         """The facts whose day lies in the calendar, with ``Data`` and the named columns."""
-        return self.covered(facts, date_col).join(F.broadcast(self.days(*columns)), DATE_KEY)
+        covered = self.covered(facts, date_col).drop(*({*columns} - {DATE_KEY}))
+        return covered.join(F.broadcast(self.days(*columns)), DATE_KEY)
 
     def attributes(self, day: Column) -> DayAttributes:
         """The calendar's formulas over ``day``, except those of the three holiday columns."""

@@ -112,7 +112,7 @@ class UnitCalendars:
             joined = facts.join(F.broadcast(books), "calendar_id", "left")
         else:
             joined = salted_join(facts, books, ["calendar_id"])
-        kept = (name for name in facts.columns if name != DATE_KEY)
+        kept = (name for name in facts.columns if name not in (DATE_KEY, *columns))
         return select_attributes(joined, date_col, columns, kept)
 
     def days_of(self, daily: DataFrame, *columns: str) -> DataFrame:

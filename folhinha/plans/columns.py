@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later steps filter or join on.
+    """Add or replace costly columns that later steps filter or join on.
 
     Spark moves a filter below a projection by pasting the projection's formulas into it, once for
     every use. It cannot do that with the output of a generator, here one of exactly one row.
@@ -16,4 +16,5 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     projection out of a join's loop, where the JVM would take many seconds to compile it.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(values)))

@@ -64,7 +64,9 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("a salted join is either 'inner' or 'left'")
-    pieces, salted_keys = _pieces_per_key(facts, keys), [*keys, _SALT]
+    # Equal keys must have equal hashes, which they have only if their types are equal too.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dimension.schema[key].dataType) for key in keys))
+    pieces, salted_keys = _pieces_per_key(facts, key_hash), [*keys, _SALT]
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     copies = spread(copies, *salted_keys)
     return (
@@ -74,14 +76,13 @@ def salted_join(
     )
 
 
-def _pieces_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+def _pieces_per_key(facts: DataFrame, key_hash: Column) -> Column:
     """A power of two for each key, in line with its share of the facts, and 1 for nearly all.
 
     The shares come from a probe of the key columns, which affects the balance of the tasks but
     never the result. Fewer than ``all_pieces`` keys can be larger than one piece.
     """
     all_pieces = _PIECES_PER_TASK * shuffle_width(facts.sparkSession)
-    key_hash = F.xxhash64(*keys)
     probe = facts.select(key_hash.alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.groupBy("key_hash").count()
     size = F.try_divide(F.col("count") * all_pieces, counts.agg(F.sum("count")).scalar())

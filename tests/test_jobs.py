@@ -13,6 +13,8 @@ from folhinha.jobs import calendars, entries, upkeep
 from folhinha.model import CURRENT_LABELS
 from folhinha.operators.rules import apply_edits
 from folhinha.operators.validation import InvalidDateTable
+from folhinha.quality.changes import as_written_restatement
+from folhinha.reports.daily import local_day_totals
 from folhinha.sources.inputs import read_input, read_inputs
 from folhinha.spec import STANDARD_SPEC
 from tests.odd_tables import ODD_NAMES
@@ -131,7 +133,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path,
 
 def test_each_entry_is_loaded_or_set_aside_exactly_once(spark, odd_folder, target, quarantine):
     ledger = read_input(spark, odd_folder, "ledger_entries")
-    calendar, facts = build_calendar(spark, STANDARD_SPEC), entries.fact_table(spark, target)
+    with_repeated_day = replace(STANDARD_SPEC.as_written(), start=date(2000, 1, 1))
+    calendar, facts = build_calendar(spark, with_repeated_day), entries.fact_table(spark, target)
     with stopped_before_commit(facts):
         entries.load_dated_entries(ledger, calendar, facts, quarantine)
     entries.load_dated_entries(ledger, calendar, facts, quarantine)
@@ -191,3 +194,15 @@ def test_tasks_that_die_and_run_again_lose_and_double_nothing(spark, odd_folder,
     columns = ["entry_id", "Data", "Feriado"]
     expected = run_sql(odd_folder, "attach_own_calendar").select(columns)
     assert_same_table(table.read().select(columns).toArrow(), expected)
+
+
+def test_entries_that_are_already_dated_give_the_same_reports(spark, odd_folder):
+    ledger, specs = read_inputs(spark, odd_folder, "ledger_entries", "calendar_specs")
+    calendar, own = Calendar(spark), UnitCalendars.read(spark, odd_folder)
+    loaded = calendar.attach(ledger, "booked_at", *entries.LOADED_ATTRIBUTES)
+    for report in (
+        lambda facts: as_written_restatement(facts, calendar),
+        lambda facts: local_day_totals(facts, specs, own),
+        lambda facts: own.attach(facts, "booked_at", "AnoFiscal").select("entry_id", "AnoFiscal"),
+    ):
+        assert rows(report(loaded)) == rows(report(ledger))

@@ -94,6 +94,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, hot_key)
     assert rows(joined.groupBy("key", "value").count()) == rows(plain)
 
 
+def test_salting_loses_no_match_between_keys_of_different_width(spark):
+    facts = spark.range(8000, numPartitions=8).selectExpr("int(id % 2) AS id")
+    assert salted_join(facts, spark.range(2), ["id"], "inner").count() == 8000
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
