@@ -40,7 +40,7 @@ def join_narrow(
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``(text, label)`` of at most ``max_rows`` labelled ids, chosen by a hash of the id.
+    """``(doc_id, text, label)`` of at most ``max_rows`` labelled ids, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids and labels other than 0 and 1 are ignored,
     and so is an id with both labels. The chosen ids are broadcast, so no text is shuffled.
@@ -53,7 +53,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("highest")), "doc_id")
 
 
 def with_text_columns(

@@ -6,10 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhinha.llm import recipe
+from folhinha.llm.decontamination import Decontaminator
+from folhinha.llm.embedding_dedup import EmbeddingDedup
+from folhinha.llm.language_model import PitmanYorScorer
 from folhinha.llm.line_dedup import LineDedup
 from folhinha.llm.mixing import Curriculum
+from folhinha.llm.quality import QualityClassifier
 from folhinha.llm.simhash_dedup import SimHashDedup
 from folhinha.llm.tables import read_table
+from folhinha.llm.toxicity import ToxicityDetector
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of two thirds of them."""
+    docs, fold = read_table(spark, folder, "documents"), recipe.QUALITY_FOLD
+    labels = fold.training_labels(read_table(spark, folder, "labels"), "quality")
+    scored = QualityClassifier.fit(docs, labels).score(docs)
+    return scored.select("doc_id", fold.held_out(), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and toxic passages, learnt from the labels of four fifths."""
+    docs, fold = read_table(spark, folder, "documents"), recipe.TOXICITY_FOLD
+    labels = fold.training_labels(read_table(spark, folder, "labels"), "toxic")
+    scored = ToxicityDetector.fit(docs, labels).score(docs)
+    return scored.select("doc_id", fold.held_out(), "score", "predicted", "passages")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability and perplexity under a model of six sevenths of them."""
+    held_out = recipe.LANGUAGE_MODEL_FOLD.held_out()
+    scores = PitmanYorScorer().score(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the benchmark items that it holds."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return Decontaminator().report(docs, items)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every crawled page, by its URL."""
+    pages = read_table(spark, folder, "pages")
+    return recipe.url_filter(pages).judge(pages)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +58,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near duplicates within its label, and whether it is the one kept."""
+    return EmbeddingDedup().groups(read_table(spark, folder, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line equals or nearly equals."""
     return LineDedup().deduplicate(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -1,17 +1,78 @@
-"""The standard choices of the ready-made corpus jobs: folds, schedules and rules."""
+"""The standard choices of the ready-made corpus jobs: folds, schedules and URL lists."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folhinha.llm.url_filter import UrlFilter, count_words, host_of
+
+
+class Fold(NamedTuple):
+    """The documents whose id, as text, has this ``remainder`` of its CRC-32 by ``modulus``."""
+
+    modulus: int
+    remainder: int
+
+    def held_out(self) -> Column:
+        """Whether a row's ``doc_id`` is in the fold."""
+        checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+        return (checksum % self.modulus == self.remainder).alias("held_out")
+
+    def training_labels(self, labels: DataFrame, column: str) -> DataFrame:
+        """``(doc_id, label)`` of the documents outside the fold."""
+        return labels.where(~self.held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+QUALITY_FOLD = Fold(3, 1)
+TOXICITY_FOLD = Fold(5, 0)
+LANGUAGE_MODEL_FOLD = Fold(7, 2)
+
 # Weights at the start, middle and end of training. They average 5, 2 and 1: heavy sources lead
 # early, and light ones gain ground towards the end.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.25, 0.75, 2.25))
 
+# Host, start of the path, verdict.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+# Words that mark gambling, adult, drug, spam and advertising sites.
+UNWANTED_WORDS = """
+    bet bets betting casino gambling jackpot poker slots
+    adult escort porn xxx
+    pills viagra
+    clickbait spam warez
+    ads adserver tracker
+""".split()
+
 
 def source_schedules(docs: DataFrame) -> DataFrame:
     """Deal ``SCHEDULES`` out in turn to the sources, in code point order with null last."""
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.array(*(F.lit(list(schedule)) for schedule in SCHEDULES))[rank % len(SCHEDULES)]
     return docs.select("source").distinct().withColumn("weights", weights)
+
+
+def url_filter(pages: DataFrame) -> UrlFilter:
+    """A filter with ``URL_RULES`` that needs no labels but the crawl ``(url, html)`` itself.
+
+    A host that has one of ``UNWANTED_WORDS`` between separators is an example of what to block,
+    and any other host of what to allow. The classifier carries that over to the words that go
+    with them and to names that run words together. The vocabulary is that of the pages' text,
+    plus the listed words and the parts of hyphenated hosts.
+    """
+    spark, host = pages.sparkSession, host_of(F.col("url"))
+    listed = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(UNWANTED_WORDS))
+    hyphenated = F.regexp_extract_all(host, F.lit("(?<![a-z])[a-z]++(?=-)|(?<=-)[a-z]++"), 0)
+    text = F.concat_ws(" ", F.regexp_replace("html", "<[^<>]*>", " "), hyphenated)
+    one_row = spark.range(1, numPartitions=1)
+    texts = pages.select(text.alias("text")).union(one_row.select(F.lit(" ".join(UNWANTED_WORDS))))
+    rules = one_row.select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+    examples = pages.select("url", listed.alias("blocked"))
+    return UrlFilter(rules.toDF("host", "path", "verdict"), examples, count_words(texts))
