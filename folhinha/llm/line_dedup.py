@@ -41,28 +41,22 @@ class LineDedup:
     bucket_rows: int = 2048
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Every row of ``docs``, with repeated lines cut out of its ``text``.
+        """Every row of ``docs`` with all its columns, but with repeated lines cut out of ``text``.
 
-        Adds or replaces ``n_lines``, the count before, and ``removed_lines``, their numbers from
-        0. Lines end at line feeds. The occurrence with the smallest ``doc_id`` (null first) and
-        then line number stays. Lines without a letter or digit always stay, so a null or empty
-        text is unchanged. A text that loses all its lines becomes empty. Rows equal in id and
-        text are one document, and all get its result. No rows give no rows.
+        Lines end at line feeds. The occurrence with the smallest ``doc_id`` (null first) and then
+        line number stays. Lines without a letter or digit always stay, so a null or empty text is
+        unchanged. A text that loses all its lines becomes empty, and one of any length is read
+        whole. Rows equal in id and text are one document, and all get its result. No rows give no
+        rows.
         """
-        removed = self.repeats(docs).groupBy("document").agg(F.collect_set("line").alias("cut"))
-        keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-        cut = F.sort_array(F.coalesce("cut", F.array().cast("array<int>")))
-        rows = compute_once(
-            keyed.join(removed, "document", "left"), cut=cut, lines=F.split("row.text", "\n")
-        )
-        cleaned = F.when(F.size("cut") > 0, F.array_join(_without("lines", "cut"), "\n"))
-        row = (
-            F.col("row")
-            .withField("text", cleaned.otherwise(F.col("row.text")))
-            .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
-            .withField("removed_lines", F.col("cut"))
+        return self._cut(docs).select("row.*")
+
+    def report(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``text`` of ``deduplicate``, the ``n_lines`` before and ``n_removed``."""
+        lines, removed = F.zeroifnull(F.array_size("lines")), F.size("cut")
+        return self._cut(docs.select("doc_id", "text")).select(
+            "row.*", lines.alias("n_lines"), removed.alias("n_removed")
         )
-        return rows.select(F.inline(F.array(row)))
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``(document, line)`` of every occurrence but the first of its group."""
@@ -90,6 +84,17 @@ class LineDedup:
         found = join_narrow(occurrences, keepers, ["print", "variant"], "inner")
         return found.where(F.col("place") != F.col("first")).select("place.*")
 
+    def _cut(self, docs: DataFrame) -> DataFrame:
+        """The cleaned ``row``, its former ``lines``, and the numbers of those that were ``cut``."""
+        numbers = F.sort_array(F.collect_set("line")).alias("cut")
+        keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+        cleaned = F.when(F.size("cut") > 0, F.array_join(_without("lines", "cut"), "\n"))
+        return (
+            keyed.join(self.repeats(docs).groupBy("document").agg(numbers), "document", "left")
+            .withColumns({"cut": F.coalesce("cut", F.array()), "lines": F.split("row.text", "\n")})
+            .withColumn("row", F.col("row").withField("text", cleaned.otherwise(F.col("row.text"))))
+        )
+
     def _components(self, docs: DataFrame, variants: DataFrame) -> DataFrame:
         """Connect the variants, which are the distinct normalised lines, in two passes.
 

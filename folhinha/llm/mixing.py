@@ -53,7 +53,7 @@ class Mix:
         for name in ("epoch", "progress", "position"):
             row = row.withField(name, F.col(name))
         stream = one_row_per(keyed, "document").join(self.draws, "document")
-        return stream.select(F.inline(F.array(row))).orderBy("position", "doc_id", "epoch")
+        return stream.select(row.alias("row")).select("row.*").orderBy("position", "doc_id", "epoch")
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line equals or nearly equals."""
-    return LineDedup().deduplicate(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return LineDedup().report(read_table(spark, folder, "documents"))
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
