@@ -1,11 +1,12 @@
 """Toxic passages as maximal-scoring segments of a text's words.
 
-Each word has the log-odds of occurring in toxic rather than clean documents, under a Dirichlet
-prior. The scan of Ruzzo and Tompa (1999) finds every maximal-scoring segment in linear time. In
-clean text of n words, about K n exp(-lambda s) segments reach a score s (Karlin and Altschul,
-1990), which gives each segment an extreme-value p-value that allows for the text's length. A
-document's evidence is the sum of its segments' surprises, and a logistic curve turns that into a
-probability.
+Each word, or else its stem, has the log-odds of occurring in toxic rather than clean documents,
+under a Dirichlet prior.
+
+The scan of Ruzzo and Tompa (1999) finds every maximal-scoring segment in linear time. In clean text
+of n words, about K n exp(-lambda s) segments reach a score s (Karlin and Altschul, 1990), which
+gives each segment an extreme-value p-value that allows for the text's length. A document's evidence
+is the sum of its segments' surprises, and a logistic curve turns that into a probability.
 """
 
 from __future__ import annotations
@@ -27,17 +28,38 @@ _FOLDS = 4
 _SEGMENTS = "n_words INT, passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE>>"
 _LEAST_DRIFT = 1e-3
 
+# A stem is the start of a word. It is counted under a mark that no word has.
+_STEM_BYTES = 4
+_STEM_MARK = b"-"
+
+
+@dataclass(frozen=True)
+class TermSelection:
+    """Which words and stems are telling.
+
+    Each gets ``prior`` imagined occurrences, shared between the classes by their size. Its log-odds
+    must be ``min_z`` standard errors from zero and among the ``max_terms`` surest. They must also
+    be ``min_log_odds`` in size, or a common word's slight lean would add up where it is repeated.
+    """
+
+    prior: float = 4.0
+    min_z: float = 3.0
+    min_log_odds: float = 1.5
+    max_terms: int = 100_000
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the telling words, and the negative ``drift`` that all others share."""
+    """The log-odds of telling words and stems, and the negative ``drift`` of all other words."""
 
-    log_odds: dict[bytes, float]
+    words: dict[bytes, float]
+    stems: dict[bytes, float]
     drift: float
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """A text's number of words, and its maximal segments as spans of code points."""
-        scores = np.array([self.log_odds.get(word, self.drift) for word in bare_words(text)])
+        of_word, of_stem, drift = self.words.get, self.stems.get, self.drift
+        scores = np.array([of_word(w) or of_stem(w[:_STEM_BYTES], drift) for w in bare_words(text)])
         segments = maximal_segments(scores)
         spans = bare_word_spans(text) if segments else []
         return len(scores), [(spans[i][0], spans[j - 1][1], score) for i, j, score in segments]
@@ -76,21 +98,17 @@ class ToxicityDetector:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 200_000,
-        max_terms: int = 100_000,
-        prior: float = 4.0,
-        min_z: float = 3.0,
+        selection: TermSelection = TermSelection(),
     ) -> ToxicityDetector:
         """Learn ``labels`` ``(doc_id, label)`` from the texts of at most ``max_rows`` of them.
 
-        Every word gets ``prior`` imagined occurrences, shared between the classes by their size.
-        It is telling if its log-odds are ``min_z`` standard errors from zero and among the
-        ``max_terms`` surest. Each document calibrates against a lexicon learnt without its fold.
+        Each document calibrates against a lexicon that was learnt without its fold.
 
         Copies and close copies count once, lest their rare words seem telling. Null and
         contradictory labels are ignored. Without toxic examples nothing is found toxic.
         """
         sample = _without_copies(docs, labelled_sample(docs, labels, max_rows))
-        *held_out, lexicon = _lexicons(sample, max_terms, prior, min_z)
+        *held_out, lexicon = _lexicons(sample, selection)
         scanned = _with_segments(sample, held_out).select("label", "n_words", "passages")
         scanned = materialize(scanned, "calibration")
         scores = F.aggregate("passages.log_odds", F.lit(0.0), lambda sum_, score: sum_ + score)
@@ -166,31 +184,37 @@ def _without_copies(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def _terms(text: str) -> list[bytes]:
+    words = set(bare_words(text))
+    return [*words, *(stem + _STEM_MARK for stem in {word[:_STEM_BYTES] for word in words})]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a batch each word occurs, by label and fold."""
+    """In how many documents of a batch each word and stem occurs, by label and fold."""
     for batch in batches:
         for label in (0, 1):
             for texts in text_slices(batch["text"].filter(batch["label"].to_numpy() == label)):
                 for fold in range(_FOLDS):
                     own = (text for text in texts if _fold(text, _FOLDS) == fold)
-                    words = [word for text in own for word in set(bare_words(text))]
-                    word, count = pa.array(words, pa.binary()).value_counts().flatten()
+                    terms = [term for text in own for term in _terms(text)]
+                    word, count = pa.array(terms, pa.binary()).value_counts().flatten()
                     keys = (np.full(len(word), key, np.int32) for key in (label, fold))
                     yield pa.record_batch([word, count, *keys], ["word", "count", "label", "fold"])
 
 
-def _lexicons(sample: DataFrame, max_terms: int, prior: float, min_z: float) -> list[Lexicon]:
+def _lexicons(sample: DataFrame, selection: TermSelection) -> list[Lexicon]:
     """One lexicon without each fold, and last the one of all folds."""
-    views = range(_FOLDS + 1)
+    views, prior = range(_FOLDS + 1), selection.prior
     counts = sample.select("text", "label").mapInArrow(
         _count_words, "word BINARY, count BIGINT, label INT, fold INT"
     )
+    label, fold = F.col("label"), F.col("fold")
     sums = {
-        f"{name}_{view}": F.when((F.col("label") == label) & (F.col("fold") != view), F.col("count"))
-        for label, name in enumerate(("clean", "toxic"))
+        f"{name}_{view}": F.when((label == value) & (fold != view), F.col("count")).otherwise(0)
+        for value, name in enumerate(("clean", "toxic"))
         for view in views
     }
-    counts = counts.groupBy("word").agg(*(F.sum(c.otherwise(0)).alias(n) for n, c in sums.items()))
+    counts = counts.groupBy("word").agg(*(F.sum(part).alias(name) for name, part in sums.items()))
     counts = materialize(counts, "word-counts")
     sizes = counts.agg(*((F.zeroifnull(F.sum(name)) + 1).alias(name) for name in sums)).first()
 
@@ -200,22 +224,30 @@ def _lexicons(sample: DataFrame, max_terms: int, prior: float, min_z: float) ->
         in_toxic, in_clean = F.col(toxic) + prior * share, F.col(clean) + prior * (1 - share)
         log_odds = F.log(in_toxic / share) - F.log(in_clean / (1 - share))
         z = F.abs(log_odds) / F.sqrt(1 / in_toxic + 1 / in_clean)
+        z = F.when(F.abs(log_odds) >= selection.min_log_odds, z).otherwise(0)
         excess = F.col(toxic) / sizes[toxic] - F.col(clean) / sizes[clean]
         return F.struct(z.alias("z"), log_odds.alias("log_odds"), excess.alias("excess"))
 
     terms = (
         counts.select("word", F.array(*map(estimate, views)).alias("views"))
-        .where(F.array_max("views.z") >= min_z)
+        .where(F.array_max("views.z") >= selection.min_z)
         .orderBy(F.array_max("views.z").desc(), "word")
-        .limit(max_terms)
+        .limit(selection.max_terms)
         .collect()
     )
 
     def lexicon(view: int) -> Lexicon:
-        telling = {bytes(word): found[view] for word, found in terms if found[view].z >= min_z}
+        words, stems, gained = {}, {}, 0.0
+        for term, estimates in terms:
+            if (found := estimates[view]).z < selection.min_z:
+                continue
+            if term.endswith(_STEM_MARK):
+                stems[bytes(term).removesuffix(_STEM_MARK)] = found.log_odds
+            else:
+                words[bytes(term)] = found.log_odds
+                gained += found.excess
         # What telling words gain in toxic text, the others lose together.
-        drift = -max(sum(term.excess for term in telling.values()), _LEAST_DRIFT)
-        return Lexicon({word: term.log_odds for word, term in telling.items()}, drift)
+        return Lexicon(words, stems, drift=-max(gained, _LEAST_DRIFT))
 
     return [lexicon(view) for view in views]
 

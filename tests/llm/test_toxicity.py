@@ -59,8 +59,14 @@ def test_held_out_documents_are_told_apart(spark, examples, detector):
 
 
 def test_copies_of_one_toxic_document_do_not_taint_its_words(detector):
-    assert b"harmless" not in detector.lexicon.log_odds
-    assert {insult.encode() for insult in INSULTS} <= detector.lexicon.log_odds.keys()
+    assert b"harmless" not in detector.lexicon.words
+    assert {insult.encode() for insult in INSULTS} <= detector.lexicon.words.keys()
+
+
+def test_an_unseen_form_counts_by_its_stem_and_a_repeated_common_word_not_at_all(spark, detector):
+    texts = ["so grökish and grökly", *(f"{word} " * 500 for word in Writer().vocabulary[:100])]
+    toxic = detector.score(frame(spark, enumerate(texts))).where("predicted = 1")
+    assert rows(toxic, "doc_id") == [(0,)]
 
 
 def test_every_passage_of_a_very_long_text_is_located(spark, detector):
