@@ -19,7 +19,7 @@ _PAIR_COARSENESS = 8
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """Log-odds as an intercept plus one table entry per term. ``edges`` bound each feature's bins."""
+    """Log-odds as an intercept plus one table entry per term, in the bins between ``edges``."""
 
     intercept: float
     edges: list[np.ndarray]

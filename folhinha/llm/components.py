@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")), "links")
     steps = []
     while count := links.count():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("to"))
+        ends = links.select(F.explode(F.array("a", "b")), F.least("a", "b")).toDF("node", "to")
         merges = materialize(ends.groupBy("node").agg(F.min("to").alias("component")), "merges")
         steps.append((merges, 2 * count))
         merged = _rename(_rename(links, "a", *steps[-1]), "b", *steps[-1])

@@ -86,7 +86,8 @@ class Decontaminator:
         for batch in self._batches(items):
             found = with_text_columns(docs.select("doc_id", "text"), batch.match, _MATCHES)
             found = found.where(F.lit(clean_too) | (F.size("matches") > 0))
-            parts.append(materialize(found.select(document_key().alias("document"), "matches"), "leaks"))
+            found = found.select(document_key().alias("document"), "matches")
+            parts.append(materialize(found, "leaks"))
         merged = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
         return reduce(lambda rows, more: rows.union(more), parts).groupBy("document").agg(merged)
 
@@ -105,8 +106,9 @@ class Decontaminator:
         shared = spread.where(F.col("count") > 1).select(
             "shingle", F.log1p(count / F.col("count")) / math.log1p(max(count, 1))
         )
+        batch = F.pmod(F.xxhash64("item_id", "shingles"), F.lit(batches))
         for number in range(batches):
-            own = shingled.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(batches)) == number)
+            own = shingled.where(batch == number)
             weights = shared.join(own.select(each_shingle), "shingle", "left_semi")
             yield _ItemBatch(self, own.collect(), dict(weights.collect()))
 

@@ -102,7 +102,9 @@ class Franchise:
 class Shard:
     """The restaurants of one shard, rebuilt from its tokens and the latest tally's answers."""
 
-    def __init__(self, model: Franchise, number: int, tokens: list[dict], inbox: list[dict]) -> None:
+    def __init__(
+        self, model: Franchise, number: int, tokens: list[dict], inbox: list[dict]
+    ) -> None:
         self.model, self.number = model, number
         tokens.sort(key=lambda block: "docs" not in block)
         contexts, words = (_joined(tokens, name, release=True) for name in ("contexts", "words"))
@@ -137,9 +139,8 @@ class Shard:
             else:
                 parent = np.bincount(self.word, tables) / max(tables.sum(), 1)
                 elsewhere = np.zeros(self.restaurants)
-            tables = model.contexts.reseat(
-                rng, self.customers, tables, self.restaurant, parent[self.word], elsewhere, model.sweeps
-            )
+            dishes = self.customers, tables, self.restaurant, parent[self.word]
+            tables = model.contexts.reseat(rng, *dishes, elsewhere, model.sweeps)
             tallies.append(self._own_share(tables))
             seating.append(narrowed(tables[self.customers > 1]))
         yield self.number, {"seating": seating}
@@ -155,8 +156,9 @@ class Shard:
         guests, probability = guests[self.restaurant], np.zeros(len(customers))
         for chain in range(model.chains):
             tables, all_tables = self._totals(self._tables(chain), 1 + chain)
-            restaurant, parent = (guests, all_tables[self.restaurant]), self._parent(chain)
-            probability += model.contexts.predict((customers, tables), restaurant, parent[self.word])
+            restaurant = guests, all_tables[self.restaurant]
+            parent = self._parent(chain)[self.word]
+            probability += model.contexts.predict((customers, tables), restaurant, parent)
         counts, total = self.sums[self.word, 0], self._overall("totals")[0]
         unigram = (counts + 1) / (total + self._overall("vocabulary") + 1)
         scores = (counts >= 0, counts > 0, np.log10(unigram), np.log10(probability / model.chains))

@@ -150,7 +150,7 @@ def _token_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tupl
     def arrays(docs: list[tuple]) -> tuple:
         hashes, ids, training = zip(*docs)
         docs.clear()
-        return np.concatenate(hashes), np.array([*map(len, hashes)]), np.array(ids), np.array(training)
+        return np.concatenate(hashes), *map(np.array, ([*map(len, hashes)], ids, training))
 
     docs, count = [], 0
     for batch in batches:

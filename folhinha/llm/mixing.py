@@ -53,7 +53,8 @@ class Mix:
         for name in ("epoch", "progress", "position"):
             row = row.withField(name, F.col(name))
         stream = one_row_per(keyed, "document").join(self.draws, "document")
-        return stream.select(row.alias("row")).select("row.*").orderBy("position", "doc_id", "epoch")
+        stream = stream.select(row.alias("row")).select("row.*")
+        return stream.orderBy("position", "doc_id", "epoch")
 
 
 @dataclass(frozen=True)
@@ -106,8 +107,9 @@ class Curriculum:
         by_supply = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "origin")
         before = by_supply.rowsBetween(Window.unboundedPreceding, -1)
         every = by_supply.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        wanted = F.sum("source_size").over(every) * self.scale
         proposal = F.try_divide(
-            F.sum("source_size").over(every) * self.scale - F.zeroifnull(F.sum(supply).over(before)),
+            wanted - F.zeroifnull(F.sum(supply).over(before)),
             F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before)),
         )
         level = F.zeroifnull(F.max("proposal").over(every))
@@ -132,10 +134,11 @@ class Curriculum:
             .withColumn("stretch", F.floor((F.col("lot") / 2.0**64 + 0.5) * stretches))
         )
         across = Window.partitionBy("origin").orderBy("stretch")
+        start = F.sum("words").over(across) - F.col("words")
         starts = (
             queue.groupBy("origin", "stretch")
             .agg(F.sum("size").alias("words"))
-            .select("origin", "stretch", (F.sum("words").over(across) - F.col("words")).alias("start"))
+            .select("origin", "stretch", start.alias("start"))
         )
         within = Window.partitionBy("origin", "stretch").orderBy("lot", "document", "size")
         middle = F.col("start") + F.sum("size").over(within) - F.col("size") / 2

@@ -131,15 +131,17 @@ class SimHashDedup:
         return point
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
-        """Every row's ``document`` key and ``fingerprint``, and the key of its group's ``keeper``."""
+        """Every row's ``document`` key and ``fingerprint``, and that of its group's ``keeper``."""
         printed = with_text_columns(
             docs.select("doc_id", "text"),
             lambda texts: {"fingerprint": [self.fingerprint(text) for text in texts]},
             "fingerprint BIGINT",
         )
-        rows = materialize(printed.select(document_key().alias("document"), "fingerprint"), "prints")
+        keyed = printed.select(document_key().alias("document"), "fingerprint")
+        rows = materialize(keyed, "fingerprints")
         rank = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
-        distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "prints")
+        firsts = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+        distinct = materialize(firsts, "distinct-fingerprints")
         components = connected_components(self.links(distinct)).toDF("fingerprint", "component")
 
         def with_component(table: DataFrame) -> DataFrame:

@@ -55,15 +55,16 @@ def segment(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         .withColumn("word", F.substring("name", start + 1, stop - start))
     )
     edge = F.struct(start, stop, F.log(F.col("count") / total).alias("log_p"))
-    known = lookup(parts, counts, ["word"], "inner").groupBy("name")
+    known = lookup(parts, counts, ["word"], "inner")
+    lattices = known.groupBy("name").agg(F.collect_list(edge).alias("edges"))
 
     @F.arrow_udf("ARRAY<STRING>")
     def split(texts: pa.Array, edges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), (found.as_py() or [] for found in edges))
-        return pa.array([viterbi(text, found, total) for text, found in rows], pa.list_(pa.string()))
+        return pa.array([viterbi(*row, total) for row in rows], pa.list_(pa.string()))
 
-    lattices = names.select("name").join(known.agg(F.collect_list(edge).alias("edges")), "name", "left")
-    return lattices.select("name", split("name", "edges").alias("words"))
+    every_name = names.select("name").join(lattices, "name", "left")
+    return every_name.select("name", split("name", "edges").alias("words"))
 
 
 def viterbi(name: str, edges: Sequence[dict], total: int) -> list[str]:
