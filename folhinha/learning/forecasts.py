@@ -13,14 +13,13 @@ from folhinha.operators.totals import daily_counts, with_booking_day
 from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 from folhinha.plans.columns import compute_once
 
-_HISTORY_YEARS = 5
 _PRIOR_HOLIDAY_FACTOR = 0.5
 
 
 def forecast_daily_entries(
     entries: DataFrame, calendars: UnitCalendars, origin: date, last_day: date
 ) -> DataFrame:
-    """Forecast each unit's entries on the days after ``origin`` from those booked until then.
+    """Forecast each unit's entries on the days after ``origin`` from all booked until then.
 
     The forecast is the unit's mean of the last 365 days, ``baseline_count``, times its own
     weekday and holiday factors and a factor for the time of year that all units share.
@@ -28,9 +27,7 @@ def forecast_daily_entries(
     """
     day, count = F.col("Data"), F.col("entry_count")
     year_ago = origin - timedelta(DAYS_PER_YEAR)
-    history = with_booking_day(entries).where(
-        day.between(origin - timedelta(_HISTORY_YEARS * DAYS_PER_YEAR - 1), origin)
-    )
+    history = with_booking_day(entries).where(day <= origin)
     level = (F.count_if(day > year_ago) / DAYS_PER_YEAR).alias("level")
     days = (
         with_profiles(calendars, history, level)

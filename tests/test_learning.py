@@ -96,6 +96,17 @@ def test_forecasts_cover_the_right_days_and_never_see_the_future(spark, odd_fold
     assert [row[-1] for row in rows(blind)] == [row[-1] for row in found]
 
 
+def test_an_entry_of_long_ago_moves_the_forecast(spark, tmp_path):
+    def forecast(*bookings):
+        ledger = input_frame(spark, "ledger_entries", (unit | {"booked_at": at} for at in bookings))
+        days = forecasts.forecast_daily_entries(ledger, own, date(2024, 10, 15), date(2024, 10, 22))
+        return rows(days, "Data", "forecast_count")
+
+    unit, recent = {"calendar_id": 1, "as_of": datetime(2024, 10, 15)}, datetime(2024, 10, 1)
+    own = UnitCalendars.read(spark, write_inputs(tmp_path, calendar_specs=[unit]))
+    assert forecast(recent) != forecast(recent, datetime(2010, 1, 1))
+
+
 def test_planted_closures_are_proposed_but_no_listed_holiday_or_outage(spark, tmp_path):
     generator, bookings = np.random.default_rng(1), []
     for day in (datetime(2020, 1, 1) + timedelta(n) for n in range(1827)):
@@ -176,6 +187,23 @@ def test_accounts_lie_nearest_to_the_mean_of_their_own_segment(spark, folder):
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
 
 
+def test_segments_are_nearly_as_tight_as_the_best_of_many_tries(spark, medium_folder):
+    shares = ", ".join(f"avg((DiaSemanaNum = {day})::INT)" for day in range(1, 8))
+    select = f"SELECT {shares} FROM result WHERE account_id IS NOT NULL GROUP BY account_id"
+    profiles = run_sql(medium_folder, "covered_entries", select).to_pandas().to_numpy()
+
+    def lloyd(seed):
+        means = np.random.default_rng(seed).choice(np.unique(profiles, axis=0), 4, replace=False)
+        for _ in range(25):
+            distances = ((profiles[:, np.newaxis] - means) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            means = np.array([profiles[nearest == n].mean(axis=0) for n in np.unique(nearest)])
+        return distances.min(axis=1).sum()
+
+    ((found,),) = rows(queries.cluster_weekday_profiles(spark, medium_folder), F.sum("distance"))
+    assert len(profiles) >= 500 and found <= 1.25 * min(map(lloyd, range(60)))
+
+
 @pytest.mark.parametrize("distinct_profiles", [1, 3, 4])
 def test_nearly_equal_profiles_still_get_segments_of_their_own(spark, distinct_profiles):
     bookings = [
