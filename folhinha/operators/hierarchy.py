@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.plans.joins import lookup
+from folhinha.plans.joins import fits_broadcast, lookup, salted_join
 from folhinha.plans.lineage import materialize
 from folhinha.plans.partitioning import spread
 from folhinha.plans.reducing import last_per_key
@@ -99,11 +99,16 @@ def _path_levels(links: DataFrame) -> list[DataFrame]:
 def _paths(links: DataFrame) -> DataFrame:
     """Each unit's ``path`` of up to 16 distinct units along ``next_id``, and the one after it."""
     walk = links.select("calendar_id", F.array("calendar_id").alias("path"), "next_id")
+    is_small = fits_broadcast(links)
     for _ in range(_DOUBLINGS):
+        walk = walk if is_small else materialize(walk, "unit-walk")
         ahead = walk.toDF("ahead_id", "onward", "beyond_id")
         # A finished unit joins itself, which changes nothing and keeps null from being a hot key.
-        target = F.coalesce("next_id", "calendar_id")
-        walk = walk.join(ahead, target == F.col("ahead_id"), "left").select(
+        aimed = walk.withColumn("ahead_id", F.coalesce("next_id", "calendar_id"))
+        # All units under one ancestor meet on its key, so a large tree is salted.
+        key = ["ahead_id"]
+        joined = aimed.join(ahead, key, "left") if is_small else salted_join(aimed, ahead, key)
+        walk = joined.select(
             "calendar_id",
             F.array_union("path", F.coalesce("onward", "path")).alias("path"),
             F.col("beyond_id").alias("next_id"),
@@ -124,8 +129,8 @@ def _loop_heads(links: DataFrame) -> DataFrame:
     """
     walk, walked = links.withColumn("lowest_id", F.col("calendar_id")), 1
     while walked <= walk.count():
-        ahead = walk.toDF("ahead_id", "beyond_id", "lowest_ahead")
-        longer = walk.join(ahead, F.col("next_id") == F.col("ahead_id")).select(
+        ahead = walk.toDF("next_id", "beyond_id", "lowest_ahead")
+        longer = lookup(walk, ahead, ["next_id"], "inner").select(
             "calendar_id",
             F.col("beyond_id").alias("next_id"),
             F.least("lowest_id", "lowest_ahead").alias("lowest_id"),

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 from folhinha.operators.hierarchy import UnitHierarchy
-from tests.support import input_frame, rows
+from tests.support import input_frame, rows, settings
 
 SHAPES = {
     "chain of exactly one level": {unit: unit - 1 for unit in range(1, 17)},
+    "one parent of all": dict.fromkeys(range(2000), 0),
     "deep chain": {unit: unit - 1 for unit in range(1, 301)},
     "long loop with a tail": {unit: unit - 1 or 40 for unit in range(1, 71)},
     "loops of two long steps": {unit: unit // 32 * 32 + (unit + 1) % 32 for unit in range(64)},
@@ -25,7 +26,14 @@ def chain(parents, unit):
     return found
 
 
-@pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
+@pytest.fixture(params=SHAPES)
+def parents(request, spark):
+    """Each shape; that with a hot ancestor takes the salted joins meant for large trees."""
+    threshold = "-1" if request.param == "one parent of all" else "10m"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        yield SHAPES[request.param]
+
+
 def test_values_pass_down_and_totals_up(spark, parents):
     links = ({"calendar_id": unit, "parent_id": parent} for unit, parent in parents.items())
     specs = input_frame(spark, "calendar_specs", links)
