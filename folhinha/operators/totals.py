@@ -47,6 +47,13 @@ def daily_counts(entries: DataFrame) -> DataFrame:
     return daily_totals(entries, "calendar_id").drop("total_cents")
 
 
-def within_unit_span(dated: DataFrame, units: DataFrame) -> DataFrame:
-    """The rows whose ``Data`` lies in their unit's calendar, with that unit's columns."""
-    return lookup(dated, units, ["calendar_id"], "inner").where(in_span(F.col(DATE_KEY)))
+def within_unit_span(
+    dated: DataFrame, units: DataFrame, *, one_row_per_day: bool = False
+) -> DataFrame:
+    """The rows whose ``Data`` lies in their unit's calendar, with that unit's columns.
+
+    With ``one_row_per_day`` no unit can dominate the rows, so none needs to be salted.
+    """
+    key = ["calendar_id"]
+    joined = dated.join(units, key) if one_row_per_day else lookup(dated, units, key, "inner")
+    return joined.where(in_span(F.col(DATE_KEY)))

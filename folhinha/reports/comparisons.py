@@ -134,9 +134,8 @@ def business_day_pace(entries: DataFrame, calendars: UnitCalendars) -> DataFrame
     day, today, elapsed = F.col("Data"), F.col("today"), F.col("elapsed_days")
     this_month = MONTH.start(today)
     last_month = MONTH.shift(this_month, -1)
-    recent = within_unit_span(with_booking_day(entries), calendars.units).where(
-        day.between(last_month, today)
-    )
+    daily = daily_totals(entries, "calendar_id").withColumnRenamed("calendar_id", "booked_by")
+    is_own = F.col("booked_by") == F.col("calendar_id")
 
     # Numbering starts with last month, so there a day's number is also its rank in the month.
     two_months = calendars.between(last_month, F.last_day(today)).books()
@@ -150,7 +149,7 @@ def business_day_pace(entries: DataFrame, calendars: UnitCalendars) -> DataFrame
     return (
         numbered(two_months.where(today >= F.col("first_day")))
         .withColumns(progress)
-        .join(daily_totals(recent, "calendar_id").hint("merge"), "calendar_id", "left")
+        .join(daily.hint("merge"), is_own & day.between(F.col("first_day"), today), "left")
         .groupBy("calendar_id", "today", *progress)
         .agg(
             total("total_cents", where=day >= this_month).alias("current_cents"),
@@ -164,8 +163,8 @@ def current_period_scorecard(entries: DataFrame, units: DataFrame) -> DataFrame:
     """Each unit's current day, week, month, quarter and year: whole, so far, and the one before."""
     day, today, start = F.col("Data"), F.col("today"), F.col("period_start")
     two_years = F.year(day).between(F.year(today) - 1, F.year(F.date_add(today, 6)))
-    recent = within_unit_span(with_booking_day(entries), units).where(two_years)
-    days = daily_totals(recent, "calendar_id", "today")
+    daily = within_unit_span(daily_totals(entries, "calendar_id"), units, one_row_per_day=True)
+    days = daily.where(two_years).select("calendar_id", "today", "Data", "total_cents")
     # A row without a day gives every unit its periods, also if it has no entries.
     with_every_unit = days.unionByName(units.select("calendar_id", "today"), True)
     stretches = {

@@ -111,13 +111,13 @@ def target_vs_actual(targets: DataFrame, entries: DataFrame, units: DataFrame) -
     """
     month = ["calendar_id", "fiscal_month", "month_start"]
     month_ends = current_targets(targets).withColumn("Data", F.last_day("month_start"))
-    planned = within_unit_span(month_ends, units).select(
+    planned = within_unit_span(month_ends, units, one_row_per_day=True).select(
         *month, F.col("amount_cents").alias("target_cents")
     )
     booked = (
-        within_unit_span(with_booking_day(entries), units)
+        within_unit_span(daily_totals(entries, "calendar_id"), units, one_row_per_day=True)
         .withColumn("month_start", F.trunc("Data", "month"))
-        .select(*month, "amount_cents")
+        .select(*month, "total_cents")
     )
     year = fiscal_year("month_start", F.col("fiscal_month"))
     year_so_far = Window.partitionBy("calendar_id", year).orderBy("month_start")
@@ -125,7 +125,7 @@ def target_vs_actual(targets: DataFrame, entries: DataFrame, units: DataFrame) -
         booked.unionByName(planned, allowMissingColumns=True)
         .groupBy(*month)
         .agg(
-            F.max("target_cents").alias("target_cents"), total("amount_cents").alias("actual_cents")
+            F.max("target_cents").alias("target_cents"), total("total_cents").alias("actual_cents")
         )
         .select(
             "calendar_id",
