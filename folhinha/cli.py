@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import logging
+import re
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from folhinha.jobs import calendars, entries, upkeep
+from folhinha.jobs import calendars, entries, restatement, units, upkeep
 from folhinha.operators.calendar import Calendar
+from folhinha.operators.rules import apply_edits
+from folhinha.operators.semantic import data_dictionary
 from folhinha.operators.specs import accepted_units
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.registry import ready_made_queries
 from folhinha.session import build_session
-from folhinha.sources.catalog import register_date_table
 from folhinha.sources.inputs import SCHEMAS, read_input, read_inputs
 from folhinha.sources.saved_table import SavedTable
 from folhinha.spec import (
     DEFAULT_FISCAL_START_MONTH,
     DEFAULT_FUTURE_YEARS,
     DEFAULT_START,
+    PORTUGUESE,
     CalendarSpec,
+    DayNames,
+    FixedHoliday,
+    MovableHoliday,
 )
 from folhinha.streaming import calendars as calendar_streams
 from folhinha.streaming import entries as entry_streams
@@ -32,6 +39,17 @@ from folhinha.streaming.feeds import Feed
 
 Command = Callable[[SparkSession, Namespace], None]
 
+
+def _holiday(text: str) -> FixedHoliday | MovableHoliday:
+    if fixed := re.fullmatch(r"(.+)=(\d\d)-(\d\d)", text):
+        return FixedHoliday(fixed[1], int(fixed[2]), int(fixed[3]))
+    if movable := re.fullmatch(r"(.+)=easter([+-]\d+)", text):
+        return MovableHoliday(movable[1], int(movable[2]))
+    raise ArgumentTypeError("write NAME=MM-DD, NAME=easter+DAYS or NAME=easter-DAYS")
+
+
+_NAMES = {"type": lambda text: tuple(text.split(",")), "metavar": "A,B,..."}
+_MANY = {"action": "append", "default": []}
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _PATH = {"required": True, "metavar": "PATH"}
 _OPTIONS = {
@@ -41,18 +59,26 @@ _OPTIONS = {
     "--quarantine": {"metavar": "PATH", "help": "for rows set aside (default: TARGET-quarantine)"},
     "--calendar": {**_PATH, "help": "the table of a published calendar"},
     "--inbox": {**_PATH, "help": "the folder in which Parquet files arrive"},
-    "--view": {"metavar": "NAME", "help": "also register the table under this catalog name"},
+    "--table": {"metavar": "NAME", "help": "also keep the target under this catalog name"},
+    "--entries": {"metavar": "PATH", "help": "an input folder; count its uncovered entries"},
     "--as-of": {**_DATE, "help": "the calendar's today (default: this machine's)"},
     "--start": {**_DATE, "default": DEFAULT_START, "help": "the first day (default: %(default)s)"},
     "--future-years": {"type": int, "default": DEFAULT_FUTURE_YEARS, "metavar": "N"},
     "--fiscal-start-month": {"type": int, "default": DEFAULT_FISCAL_START_MONTH, "metavar": "N"},
     "--as-written": {"action": "store_true", "help": "use the five legacy conventions, unchecked"},
+    "--drop-holiday": {**_MANY, "metavar": "NAME", "help": "leave a standard holiday out"},
+    "--add-holiday": {**_MANY, "type": _holiday, "help": "NAME=MM-DD or NAME=easter+DAYS"},
+    "--month-names": {**_NAMES, "default": PORTUGUESE.months, "help": "from January"},
+    "--weekday-names": {**_NAMES, "default": PORTUGUESE.weekdays, "help": "from Monday"},
     "--load": {"type": int, "required": True, "metavar": "N", "help": "the number of this load"},
     "--received-from": {**_DATE, "help": "the load's first day of arrival"},
     "--received-before": {**_DATE, "help": "the next load's first day of arrival"},
     "--save": {"metavar": "PATH", "help": "save the result as a table instead of showing it"},
 }
-_SPEC_OPTIONS = ("--as-of", "--start", "--future-years", "--fiscal-start-month")
+_SPEC_OPTIONS = (
+    *("--as-of", "--start", "--future-years", "--fiscal-start-month"),
+    *("--drop-holiday", "--add-holiday", "--month-names", "--weekday-names"),
+)
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
@@ -81,54 +107,95 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("--target", *_SPEC_OPTIONS, "--as-written", "--view")
+@_command("--target", *_SPEC_OPTIONS, "--as-written", "--table", "--entries")
 def publish_calendar(spark: SparkSession, args: Namespace) -> None:
     """Build one calendar, validate it and replace the target with it."""
     table = calendars.calendar_table(spark, args.target)
     spec = _spec(args).as_written() if args.as_written else _spec(args)
-    calendars.publish_calendar(spec, table, validate=not args.as_written)
+    calendars.publish_calendar(spec, table)
     _register(table, args)
+    if args.entries:
+        calendars.report_uncovered(read_input(spark, args.entries, "ledger_entries"), spec)
 
 
-@_command("--input", "--target", *_SPEC_OPTIONS, "--view")
+@_command("--input", "--target")
 def refresh_calendar(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one saved calendar for its latest scheduled run."""
-    table = calendars.calendar_table(spark, args.target)
-    calendars.refresh_calendar(_spec(args), read_input(spark, args.input, "refresh_runs"), table)
-    _register(table, args)
+    """Rebuild one saved calendar for its latest scheduled run, with its saved parameters."""
+    calendars.refresh_calendar(_runs(spark, args), calendars.calendar_table(spark, args.target))
 
 
-@_command("--input", "--target", "--quarantine", "--view")
+@_command("--input", "--target", "--quarantine", "--table")
 def publish_own_calendars(spark: SparkSession, args: Namespace) -> None:
     """Build, validate and save every unit's calendar from its own parameters and rules."""
-    table = calendars.unit_calendars_table(spark, args.target)
-    calendars.publish_own_calendars(args.input, table, _quarantine(spark, args))
+    table = units.unit_calendars_table(spark, args.target)
+    units.publish_own_calendars(args.input, table, _quarantine(spark, args))
     _register(table, args)
 
 
-@_command("--input", "--target", "--view")
+@_command("--input", "--target")
 def refresh_own_calendars(spark: SparkSession, args: Namespace) -> None:
     """Bring every unit's saved calendar up to its latest scheduled run."""
-    table = calendars.unit_calendars_table(spark, args.target)
-    runs = read_input(spark, args.input, "refresh_runs")
-    changes = calendars.refresh_own_calendars(UnitCalendars.read(spark, args.input), runs, table)
-    changes.groupBy("change_kind").count().show()
+    table = units.unit_calendars_table(spark, args.target)
+    own, runs = UnitCalendars.read(spark, args.input), _runs(spark, args)
+    units.refresh_own_calendars(own, runs, table).groupBy("change_kind").count().show()
+
+
+@_command("--input", "--target", "--drop-holiday", "--table")
+def publish_custom_calendars(spark: SparkSession, args: Namespace) -> None:
+    """Save the standard calendar with each unit's own holidays and names added."""
+    table = units.unit_calendars_table(spark, args.target)
+    inputs = ("calendar_specs", "fixed_rules", "movable_rules", "locale_names")
+    specs, fixed, movable, names = read_inputs(spark, args.input, *inputs)
+    units.publish_custom_calendars(specs, args.drop_holiday, (fixed, movable), names, table)
     _register(table, args)
 
 
-@_command("--input", "--target", "--view")
+@_command("--input", "--target", "--table")
 def publish_calendars_as_written(spark: SparkSession, args: Namespace) -> None:
     """Save every unit's calendar with the five legacy conventions."""
-    table = calendars.unit_calendars_table(spark, args.target)
-    calendars.publish_calendars_as_written(read_input(spark, args.input, "calendar_specs"), table)
+    table = units.unit_calendars_table(spark, args.target)
+    units.publish_calendars_as_written(read_input(spark, args.input, "calendar_specs"), table)
     _register(table, args)
 
 
+@_command("--input", "--target")
+def rerun_from_saved_parameters(spark: SparkSession, args: Namespace) -> None:
+    """Bring saved legacy calendars up to their latest runs, with their saved parameters."""
+    table = units.unit_calendars_table(spark, args.target)
+    units.rerun_from_saved_parameters(_runs(spark, args), table)
+
+
+@_command("--target", "--table")
+def annotate_calendar_model(spark: SparkSession, args: Namespace) -> None:
+    """Show the data dictionary of saved unit calendars, and register them as a date table."""
+    table = replace(units.unit_calendars_table(spark, args.target), schema=None)
+    days = table.read()
+    _register(table, args)
+    data_dictionary(days).orderBy("position").show(len(days.columns), truncate=False)
+
+
 @_command("--input", "--target")
 def export_calendar_files(spark: SparkSession, args: Namespace) -> None:
-    """Export every unit's calendar as CSV files, and print the folder that holds them."""
+    """Replace the CSV files in the target folder with every unit's calendar."""
     days = UnitCalendars.read(spark, args.input).table()
-    print(calendars.export_calendars(days, calendars.export_table(spark, args.target)))
+    units.export_calendars(days, units.export_table(spark, args.target))
+
+
+@_command("--input", "--target")
+def restate_dated_entries(spark: SparkSession, args: Namespace) -> None:
+    """Correct saved entries' holidays for the rule edits. The first run saves the entries."""
+    table = restatement.holiday_entries_table(spark, args.target)
+    if not table.exists():
+        restatement.save_entries(_ledger(spark, args), UnitCalendars.read(spark, args.input), table)
+    rules = read_inputs(spark, args.input, "fixed_rules", "rule_edits", "movable_rules")
+    restatement.restate_entries(apply_edits(*rules[:2]), rules[2], table)
+
+
+@_command("--input", "--target")
+def holiday_rule_history(spark: SparkSession, args: Namespace) -> None:
+    """Save every version of every fixed holiday rule."""
+    fixed, edits = read_inputs(spark, args.input, "fixed_rules", "rule_edits")
+    upkeep.save_rule_history(fixed, edits, SavedTable(spark, args.target))
 
 
 @_command("--input", "--calendar", "--target", "--quarantine")
@@ -232,14 +299,26 @@ def _parser() -> ArgumentParser:
 
 
 def _spec(args: Namespace) -> CalendarSpec:
-    return CalendarSpec(
+    spec = CalendarSpec(
         as_of=args.as_of or date.today(),
         start=args.start,
         future_years=args.future_years,
         fiscal_start_month=args.fiscal_start_month,
+        names=DayNames(args.month_names, args.weekday_names),
+    ).without_holidays(args.drop_holiday)
+    listed = (*spec.fixed_holidays, *spec.movable_holidays, *args.add_holiday)
+    rules = {rule.name: rule for rule in listed}.values()
+    return replace(
+        spec,
+        fixed_holidays=tuple(rule for rule in rules if isinstance(rule, FixedHoliday)),
+        movable_holidays=tuple(rule for rule in rules if isinstance(rule, MovableHoliday)),
     )
 
 
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_input(spark, args.input, "refresh_runs")
+
+
 def _ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.input, "ledger_entries")
 
@@ -249,7 +328,7 @@ def _units(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Namespace, table: str) -> Feed:
-    return Feed(spark, args.inbox, SCHEMAS[table], checkpoint=f"{args.target}/checkpoint")
+    return Feed(spark, args.inbox, SCHEMAS[table], checkpoint=f"{args.target}/_checkpoint")
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> SavedTable:
@@ -257,5 +336,5 @@ def _quarantine(spark: SparkSession, args: Namespace) -> SavedTable:
 
 
 def _register(table: SavedTable, args: Namespace) -> None:
-    if args.view:
-        register_date_table(table, args.view)
+    if args.table:
+        calendars.update_catalog(table, args.table)

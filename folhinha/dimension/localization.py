@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhinha.functions.constants import name_at
-from folhinha.functions.grains import MONTH
-from folhinha.functions.periods import abbreviation, month_label, weekday_number
-from folhinha.operators.expansion import split_span
-from folhinha.operators.spine import explode_days
+from folhinha.functions.attributes import DayAttributes, NameColumns
+from folhinha.operators.expansion import expand_days
 from folhinha.plans.joins import lookup
 from folhinha.plans.partitioning import spread
 from folhinha.plans.reducing import last_per_key
 from folhinha.spec import PORTUGUESE, DayNames
 
+_NAMED_COLUMNS = ("MesNome", "MesNomeAbrev", "MesAnoNome", "DiaSemanaNome", "DiaSemanaNomeAbrev")
+
+
+def with_locale_names(
+    units: DataFrame, locale_names: DataFrame, fallback: DayNames = PORTUGUESE
+) -> tuple[DataFrame, NameColumns]:
+    """The units with the name lists of their ``locale_code``, and the columns that hold those.
+
+    A name that the language lacks is taken from ``fallback``.
+    """
+
+    def completed(found: str, others: tuple[str, ...]) -> Column:
+        names = enumerate(others, 1)
+        return F.array(*(F.coalesce(F.col(found)[number], F.lit(name)) for number, name in names))
+
+    lists = {"month_names": fallback.months, "weekday_names": fallback.weekdays}
+    named = lookup(units, _names_by_locale(locale_names), ["locale_code"])
+    named = named.withColumns({name: completed(name, others) for name, others in lists.items()})
+    return named, NameColumns(*map(F.col, lists))
+
 
 def localized_day_names(
     units: DataFrame, locale_names: DataFrame, fallback: DayNames = PORTUGUESE
 ) -> DataFrame:
     """Every day of every unit, named in the language of the unit's ``locale_code``.
 
-    A name that the language lacks is taken from ``fallback``. Names are joined to the units,
-    before these are expanded into days.
+    Names are joined to the units, before these are expanded into days.
     """
-    named_units = lookup(units, _names_by_locale(locale_names), ["locale_code"])
-    month, weekday = F.month("month_first"), weekday_number("Data")
-    month_name = F.coalesce(F.col("month_names")[month], name_at(fallback.months, month))
-    weekday_name = F.coalesce(F.col("weekday_names")[weekday], name_at(fallback.weekdays, weekday))
-    months = split_span(spread(named_units, "calendar_id"), "first_day", "last_day", MONTH).select(
-        "*",
-        month_name.alias("MesNome"),
-        abbreviation(month_name).alias("MesNomeAbrev"),
-        month_label(abbreviation(month_name), F.year("month_first")).alias("MesAnoNome"),
-    )
-    return explode_days(months, "month_first", "month_last").select(
-        "calendar_id",
-        "Data",
-        "MesNome",
-        "MesNomeAbrev",
-        "MesAnoNome",
-        weekday_name.alias("DiaSemanaNome"),
-        abbreviation(weekday_name).alias("DiaSemanaNomeAbrev"),
-    )
+    named_units, names = with_locale_names(units, locale_names, fallback)
+    attributes = partial(DayAttributes, names=names)
+    days = expand_days(spread(named_units, "calendar_id"), attributes, _NAMED_COLUMNS)
+    return days.select("calendar_id", "Data", *_NAMED_COLUMNS)
 
 
 def _names_by_locale(locale_names: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from folhinha.enrichment.labels import with_day_columns
 from folhinha.functions import easter
 from folhinha.model import CALENDAR_COLUMNS
 from folhinha.operators import holidays, semantic
-from folhinha.operators.calendar import Calendar
 from folhinha.operators.spine import years_spanned
 from folhinha.sources.inputs import read_input
 from folhinha.spec import ORDER_HISTORY_SPEC, CalendarSpec
@@ -119,9 +118,7 @@ def easter_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_columns(spark: SparkSession, folder: str) -> DataFrame:
     """All 32 columns as text in the model's display formats, ready for a flat file."""
-    calendar = Calendar(spark, ORDER_HISTORY_SPEC)
-    dated = calendar.attach(_orders(spark, folder), "o_orderdate", *CALENDAR_COLUMNS)
-    return semantic.format_columns(dated.drop("o_orderdate"))
+    return semantic.format_columns(_order_columns(spark, folder, *CALENDAR_COLUMNS))
 
 
 def join_holidays_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,9 +164,8 @@ def _order_columns(
 
 
 def _with_holidays(orders: DataFrame, spec: CalendarSpec) -> DataFrame:
-    dated = holidays.all_holidays(years_spanned(orders, "o_orderdate"), spec)
-    joined = holidays.join_holidays(orders, "o_orderdate", dated, spec.conventions.on_collision)
-    return joined.drop("o_orderdate")
+    years = years_spanned(orders, "o_orderdate")
+    return holidays.join_spec_holidays(orders, "o_orderdate", years, spec).drop("o_orderdate")
 
 
 def _with_easter(orders: DataFrame, spec: CalendarSpec) -> DataFrame:

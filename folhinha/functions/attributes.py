@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from folhinha.model import CURRENT_LABELS, MODEL
 from folhinha.spec import CORRECTED, DEFAULT_FISCAL_START_MONTH, PORTUGUESE, Conventions, DayNames
 
 
+class NameColumns(NamedTuple):
+    """Arrays of the 12 month and the 7 weekday names, where those differ from row to row."""
+
+    months: Column
+    weekdays: Column
+
+
 @dataclass(frozen=True, eq=False)
 class DayAttributes:
     """The calendar columns of ``day``, looked up by name: ``DayAttributes(day)["AnoFiscal"]``.
@@ -38,7 +46,7 @@ class DayAttributes:
     today: Column | None = None
     fiscal_start_month: Column | int = DEFAULT_FISCAL_START_MONTH
     holidays: RuleBook | Column | None = None
-    names: DayNames = PORTUGUESE
+    names: DayNames | NameColumns = PORTUGUESE
     conventions: Conventions = CORRECTED
     _built: dict[str, Column] = field(default_factory=dict, init=False, repr=False)
 
@@ -100,7 +108,13 @@ def day_class() -> Column:
     return F.when(F.col("E_Feriado") == 1, 0).otherwise(F.col("DiaSemanaNum")).alias("day_class")
 
 
-def _abbreviated(names: tuple[str, ...], number: Column) -> Column:
+def _named(names: tuple[str, ...] | Column, number: Column) -> Column:
+    return F.get(names, number - 1) if isinstance(names, Column) else name_at(names, number)
+
+
+def _abbreviated(names: tuple[str, ...] | Column, number: Column) -> Column:
+    if isinstance(names, Column):
+        return periods.abbreviation(_named(names, number))
     return name_at((name[: periods.ABBREVIATION_LENGTH] for name in names), number)
 
 
@@ -129,7 +143,7 @@ _FORMULAS: dict[str, Callable[[DayAttributes], Column]] = {
     "Ano": lambda at: F.year(at.day),
     "Dia": lambda at: F.day(at.day),
     "MesNum": lambda at: F.month(at.day),
-    "MesNome": lambda at: name_at(at.names.months, at["MesNum"]),
+    "MesNome": lambda at: _named(at.names.months, at["MesNum"]),
     "MesNomeAbrev": lambda at: _abbreviated(at.names.months, at["MesNum"]),
     "MesAnoNome": lambda at: periods.month_label(at["MesNomeAbrev"], at["Ano"]),
     "MesAnoNum": lambda at: periods.month_key(at.day),
@@ -137,7 +151,7 @@ _FORMULAS: dict[str, Callable[[DayAttributes], Column]] = {
     "TrimestreAnoNum": lambda at: periods.quarter_key(at.day),
     "TrimestreAnoNome": lambda at: periods.quarter_label(at["TrimestreNum"], at["Ano"]),
     "DiaSemanaNum": lambda at: periods.weekday_number(at.day, at.conventions.weekday_rule),
-    "DiaSemanaNome": lambda at: name_at(at.names.weekdays, at["DiaSemanaNum"]),
+    "DiaSemanaNome": lambda at: _named(at.names.weekdays, at["DiaSemanaNum"]),
     "DiaSemanaNomeAbrev": lambda at: _abbreviated(at.names.weekdays, at["DiaSemanaNum"]),
     "SemanaIsoNum": lambda at: F.weekofyear(at.day),
     "AnoIso": lambda at: periods.iso_year(at.day),

@@ -32,12 +32,12 @@ class RuleBook:
     Attributes:
         slots: An array of the slots that have a rule.
         rules_by_slot: A map from slot to its rules: structs that sort in rule order and have a
-            field ``holiday_name``.
+            field ``holiday_name``. Without it, the book tells only which days are holidays.
         easters: For a year, the Easter Sundays from which a rule can reach into it.
     """
 
     slots: Column
-    rules_by_slot: Column
+    rules_by_slot: Column | None
     easters: Callable[[Column], Sequence[Column]]
 
     @classmethod
@@ -78,6 +78,8 @@ class DayHolidays:
     def names(self) -> Column:
         """An array of the day's holiday names in rule order; null on an ordinary day."""
         rules = self._book.rules_by_slot
+        if rules is None:
+            raise ValueError("this rule book holds no holiday names")
         found = (F.coalesce(F.try_element_at(rules, slot), F.array()) for slot in self._slots)
         return F.when(self.exist, F.sort_array(F.concat(*found))["holiday_name"])
 

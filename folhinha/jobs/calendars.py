@@ -1,152 +1,110 @@
-"""Publishing, refreshing and exporting calendars."""
+"""Publishing and refreshing one calendar. Its spec is saved with it."""
 
 from __future__ import annotations
 
-import operator
+import logging
 from dataclasses import replace
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from folhinha.functions.grains import CURRENT_GRAINS
-from folhinha.model import CALENDAR_COLUMNS, CALENDAR_SCHEMA, CURRENT_LABELS, DATE_KEY, MODEL
-from folhinha.operators.calendar import build_calendar, build_calendars
-from folhinha.operators.rules import invalid_rules
-from folhinha.operators.semantic import format_columns
-from folhinha.operators.specs import accepted_units, advance_today, rejected_specs, run_days
-from folhinha.operators.unit_calendars import UnitCalendars
+
+from folhinha.model import CALENDAR_SCHEMA
+from folhinha.operators.calendar import Calendar, build_calendar
+from folhinha.operators.specs import run_days
 from folhinha.operators.validation import require_date_table
-from folhinha.plans.lineage import materialize
-from folhinha.sources.inputs import read_inputs
-from folhinha.sources.saved_table import SavedTable
-from folhinha.spec import STANDARD_SPEC, CalendarSpec
-
-# RFC 4180 quoting. Spaces and line breaks inside a name are data, so nothing may tidy them.
-_CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from folhinha.sources.catalog import refresh_date_table, register_date_table
+from folhinha.sources.saved_table import Change, SavedTable
+from folhinha.spec import CORRECTED, CalendarSpec
 
+_SPEC_NOTE, _NAME_NOTE = "spec.json", "catalog-name.txt"
 
-def calendar_table(spark: SparkSession, path: str) -> SavedTable:
-    """The table at ``path`` that holds one calendar."""
-    return SavedTable(spark, path, key=(DATE_KEY,), schema=CALENDAR_SCHEMA)
+# Month labels have two digits for the year.
+_LABEL_CYCLE_YEARS = 100
 
+_LOG = logging.getLogger(__name__)
 
-def unit_calendars_table(spark: SparkSession, path: str) -> SavedTable:
-    """The table at ``path`` that holds the calendars of all units."""
-    schema = StructType([StructField("calendar_id", LongType()), *CALENDAR_SCHEMA])
-    return SavedTable(spark, path, key=("calendar_id", DATE_KEY), schema=schema)
+
+def calendar_table(spark: SparkSession, path: str) -> SavedTable:
+    """The table at ``path`` that holds one calendar."""
+    return SavedTable(spark, path, CALENDAR_SCHEMA)
 
 
-def export_table(spark: SparkSession, path: str) -> SavedTable:
-    """The CSV files at ``path`` that hold the calendars of all units as text."""
-    schema = ", ".join(("calendar_id bigint", *(f"{name} string" for name in MODEL)))
-    return SavedTable(spark, path, schema=schema, file_format="csv", options=_CSV_OPTIONS)
+def refused_runs(table: SavedTable) -> SavedTable:
+    """The runs that the latest refresh of a calendar refused, each with its ``reason``."""
+    return table.side_table("refused_runs", "run_id BIGINT, run_day DATE, reason STRING")
 
 
-def publish_calendar(spec: CalendarSpec, table: SavedTable, validate: bool = True) -> None:
+def publish_calendar(spec: CalendarSpec, table: SavedTable) -> None:
     """Replace ``table`` with the calendar of ``spec``.
 
     If the new rows fail a date-table check, ``InvalidDateTable`` is raised and the old table
-    stays. The legacy conventions fail those checks by design and need ``validate=False``.
+    stays. Legacy conventions fail those checks by design, so such a calendar is not checked.
     """
+    with table.change() as change:
+        _stage_calendar(change, spec, table)
+    update_catalog(table)
 
-    def audit(days: DataFrame) -> None:
-        # A spec bounds the calendar's size, so one task checks it without any shuffle.
-        require_date_table(days.coalesce(1))
-
-    table.replace(build_calendar(table.spark, spec), audit if validate else None)
 
+def refresh_calendar(runs: DataFrame, table: SavedTable) -> CalendarSpec:
+    """Rebuild a saved calendar from its saved spec for its latest run; return the new spec.
 
-def refresh_calendar(spec: CalendarSpec, runs: DataFrame, table: SavedTable) -> CalendarSpec:
-    """Republish a saved calendar for its latest scheduled run, and return the spec that was used.
-
-    Today never moves back, neither behind the spec's nor behind the saved table's.
+    Only today moves, and never back. A run that would stretch a checked calendar beyond a century
+    is put in ``refused_runs`` and does not hold up the others.
     """
-    requested = run_days(runs).where(F.col("calendar_id").isNull()).select("run_day")
-    saved = table.read().where(F.col("DataAtual") == CURRENT_LABELS["DataAtual"]).select(DATE_KEY)
-    (today,) = requested.union(saved).agg(F.greatest(F.max("run_day"), F.lit(spec.as_of))).first()
-    refreshed = replace(spec, as_of=today)
-    publish_calendar(refreshed, table)
+    spec = saved_spec(table)
+    own = run_days(runs).where(F.col("calendar_id").isNull())
+    years = F.year("run_day") + spec.future_years - spec.start.year + 1
+    grows_checked = spec.conventions == CORRECTED and spec.end is None
+    refused = F.lit(grows_checked) & (years > _LABEL_CYCLE_YEARS)
+    accepted_day = F.when(~refused, F.col("run_day"))
+    latest, refusals = own.agg(F.max(accepted_day), F.count_if(refused)).first()
+    refreshed = replace(spec, as_of=max(spec.as_of, latest or spec.as_of))
+    reason = F.format_string("a calendar of %d years would repeat its MesAnoNome labels", years)
+    report = own.where(refused).select("run_id", "run_day", reason.alias("reason")).distinct()
+    with table.change() as change:
+        _stage_calendar(change, refreshed, table)
+        if refusals or refused_runs(table).exists():
+            for run in change.replace(refused_runs(table), report).toLocalIterator():
+                _LOG.warning("refused run %d of %s: %s", *run)
+    update_catalog(table)
     return refreshed
 
 
-def publish_own_calendars(folder: str, table: SavedTable, quarantine: SavedTable) -> None:
-    """Build every unit's calendar from the specs and rules in ``folder``, and replace ``table``.
+def report_uncovered(entries: DataFrame, spec: CalendarSpec) -> int:
+    """Log and return how many entries are booked on a day outside the calendar."""
+    covered = Calendar(entries.sparkSession, spec).covers(F.to_date("booked_at"))
+    count = entries.where(~covered).count()
+    level = logging.WARNING if count else logging.INFO
+    _LOG.log(level, "%d entries are booked outside %s to %s", count, spec.start, spec.last_day)
+    return count
 
-    Rejected specs and invalid rules go to ``quarantine``, each with its ``problem``. The written
-    rows are published only if every calendar has each of its days exactly once.
-    """
-    inputs = read_inputs(table.spark, folder, "calendar_specs", "fixed_rules", "movable_rules")
-    specs, fixed, movable = inputs
-    set_aside = rejected_specs(specs).withColumn("record_kind", F.lit("spec"))
-    bad_rules = invalid_rules(fixed, movable).withColumn("record_kind", F.lit("rule"))
-    quarantine.replace(set_aside.unionByName(bad_rules, allowMissingColumns=True))
-    check_keys = partial(require_date_table, by=["calendar_id"], sort_keys={})
-    table.replace(UnitCalendars.of(*inputs).table(), audit=check_keys)
-
-
-def refresh_own_calendars(
-    calendars: UnitCalendars, runs: DataFrame, table: SavedTable
-) -> DataFrame:
-    """Bring the saved calendars up to each unit's latest run, and return the days that changed.
-
-    ``change_kind`` is ``insert`` for a day that extends the horizon and ``update`` for a saved day
-    with a new value. The saved days are reduced to one row per unit instead of being joined, and
-    only the days that differ are written. Changed specs or rules are not picked up here; they
-    call for publishing again.
-    """
-    latest = run_days(runs).groupBy("calendar_id").agg(F.max("run_day").alias("run_day"))
-    units = calendars.units.join(latest, "calendar_id", "left").join(
-        _saved_periods(table.read()), "calendar_id", "left"
-    )
-    units = materialize(advance_today(units, F.greatest("run_day", "DataAtual_from")), "new-todays")
-    return table.upsert(_changed_days(replace(calendars, units=units)), tag="refresh")
-
-
-def publish_calendars_as_written(specs: DataFrame, table: SavedTable) -> None:
-    """Replace ``table`` with every unit's calendar under the five legacy conventions, unchecked."""
-    table.replace(build_calendars(accepted_units(specs), STANDARD_SPEC.as_written()))
-
-
-def export_calendars(days: DataFrame, export: SavedTable) -> str:
-    """Replace an ``export_table`` with ``days`` in display formats; return the files' folder."""
-    export.replace(format_columns(days))
-    return export.folders()[0]
-
-
-def _changed_days(advanced: UnitCalendars) -> DataFrame:
-    """The days that differ from the saved ones, for units that carry their ``_saved_periods``."""
-    day, today, saved_last_day = F.col(DATE_KEY), F.col("today"), F.col("saved_last_day")
-    is_new = ~(day <= saved_last_day).eqNullSafe(True)
-    relabelled = (
-        day.between(F.col(f"{column}_from"), F.col(f"{column}_to")).eqNullSafe(True)
-        != (grain.start(day) == grain.start(today))
-        for column, grain in CURRENT_GRAINS.items()
-    )
-    # A holiday long before the Easter of the first added year falls in the last saved year.
-    added_easter = F.get("easters", F.year(saved_last_day) + 1 - F.year("first_day"))
-    gains_holiday = F.array_contains("slots", F.datediff(day, added_easter))
-    return (
-        advanced.days(*CALENDAR_COLUMNS)
-        .where(reduce(operator.or_, relabelled, is_new | gains_holiday))
-        .withColumn("change_kind", F.when(is_new, "insert").otherwise("update"))
-        .select("calendar_id", *CALENDAR_COLUMNS, "change_kind")
-    )
-
-
-def _saved_periods(saved: DataFrame) -> DataFrame:
-    """Per unit, its last saved day and the bounds of the days that carry each current label."""
-    bounds = []
-    for column, label in CURRENT_LABELS.items():
-        marked = F.when(F.col(column) == label, F.col(DATE_KEY))
-        bounds += [F.min(marked).alias(f"{column}_from"), F.max(marked).alias(f"{column}_to")]
-    return saved.groupBy("calendar_id").agg(F.max(DATE_KEY).alias("saved_last_day"), *bounds)
+
+def save_spec(change: Change, spec: CalendarSpec, table: SavedTable) -> None:
+    """Keep ``spec`` with the table, so that a rerun needs no parameters."""
+    change.note(table, _SPEC_NOTE, spec.to_json())
+
+
+def saved_spec(table: SavedTable) -> CalendarSpec:
+    """The spec that a table was published with. There is no default to fall back on."""
+    text = table.note(_SPEC_NOTE)
+    if text is None:
+        raise FileNotFoundError(f"no calendar parameters are saved at {table.path}; publish first")
+    return CalendarSpec.from_json(text)
+
+
+def update_catalog(table: SavedTable, name: str | None = None) -> None:
+    """Show a table's current rows under ``name``, or under the name that it was last given."""
+    if name:
+        register_date_table(table, name)
+        with table.change() as change:
+            change.note(table, _NAME_NOTE, name)
+    elif name := table.note(_NAME_NOTE):
+        refresh_date_table(table, name)
+
+
+def _stage_calendar(change: Change, spec: CalendarSpec, table: SavedTable) -> None:
+    days = change.replace(table, build_calendar(table.spark, spec))
+    if spec.conventions == CORRECTED:
+        # A spec bounds the calendar's size, so one task checks it without any shuffle.
+        require_date_table(days.coalesce(1))
+    save_spec(change, spec, table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from folhinha.operators.calendar import Calendar, attach_calendar
 from folhinha.operators.totals import entry_totals, total
-from folhinha.plans.reducing import accumulate
+from folhinha.plans.reducing import accumulate, drop_copies
 from folhinha.sources.inputs import SCHEMAS
 from folhinha.sources.saved_table import SavedTable
 
@@ -34,7 +34,7 @@ def fact_table(spark: SparkSession, path: str) -> SavedTable:
     """The table at ``path`` that holds the loaded entries, in one folder per fiscal year."""
     attributes = "Data DATE, MesAnoNum INT, E_DiaUtil INT, AnoFiscal STRING"
     schema = f"{SCHEMAS['ledger_entries']}, {attributes}"
-    return SavedTable(spark, path, partition_by=("AnoFiscal",), schema=schema)
+    return SavedTable(spark, path, schema, partition_by="AnoFiscal")
 
 
 def month_summary_table(spark: SparkSession, path: str) -> SavedTable:
@@ -42,7 +42,7 @@ def month_summary_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         calendar_id BIGINT, MesAnoNum INT, entry_count BIGINT, total_cents BIGINT,
         business_day_cents BIGINT, first_load INT, last_load INT"""
-    return SavedTable(spark, path, key=_SUMMARY_KEY, schema=schema)
+    return SavedTable(spark, path, schema, bucket_by="MesAnoNum")
 
 
 def load_dated_entries(
@@ -59,7 +59,7 @@ def load_dated_entries(
     status = F.when(F.col("booked_at").isNull(), "no_date").otherwise("uncovered")
     unplaced = dated.where(~is_placed).select(*entries.columns, status.alias("load_status"))
     quarantine.replace(unplaced.distinct())
-    once = attach_calendar(entries.distinct(), "booked_at", days)
+    once = attach_calendar(drop_copies(entries, "entry_id"), "booked_at", days)
     facts.replace(once.where(is_placed))
 
 
@@ -73,25 +73,27 @@ def received_between(entries: DataFrame, first: date | None, before: date | None
 def apply_load(entries: DataFrame, load: int, calendar: Calendar, summary: SavedTable) -> None:
     """Add the entries of load number ``load`` to the month summary, unless it already has them.
 
-    Only the months that the load touches are written. The load's number is committed with them,
-    so repeating it after a stop never counts it twice. Copies of an entry must share a load.
+    Only the folders of the load's months are rewritten, in one switch with a note of its number.
+    Repeating it after a stop thus never counts it twice. Copies of an entry must share a load.
     """
-    tag = f"load-{load}"
-    if summary.has_applied(tag):
+    receipt = f"loads/{load}"
+    if summary.note(receipt):
         return
-    once = (
-        calendar.dated(entries, "booked_at", "MesAnoNum", "E_DiaUtil")
-        .select("entry_id", *_SUMMARY_KEY, "E_DiaUtil", "amount_cents")
-        .distinct()
-    )
+    dated = calendar.dated(entries, "booked_at", "MesAnoNum", "E_DiaUtil")
+    once = dated.select("entry_id", *_SUMMARY_KEY, "E_DiaUtil", "amount_cents").distinct()
     months = once.groupBy(*_SUMMARY_KEY).agg(
         *entry_totals(),
         total("amount_cents", where=F.col("E_DiaUtil") == 1).alias("business_day_cents"),
         F.lit(load).alias("first_load"),
         F.lit(load).alias("last_load"),
     )
-    extremes = {"least": ["first_load"], "greatest": ["last_load"]}
-    summary.upsert(accumulate(summary.read(), months, _SUMMARY_KEY, **extremes), tag)
+
+    def revise(saved: DataFrame) -> DataFrame:
+        return accumulate(saved, months, _SUMMARY_KEY, least=["first_load"], greatest=["last_load"])
+
+    with summary.change() as change:
+        change.update(summary, dated, revise)
+        change.note(summary, receipt, "applied")
 
 
 def save_account_sketches(entries: DataFrame, calendar: Calendar, sketches: SavedTable) -> None:

@@ -6,7 +6,6 @@ call the job itself or use the command line.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from datetime import date
 from itertools import pairwise
@@ -14,42 +13,45 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhinha.jobs import calendars, entries, upkeep
+from folhinha.jobs import calendars, entries, restatement, units, upkeep
 from folhinha.model import CURRENT_LABELS, DATE_KEY
-from folhinha.operators.calendar import Calendar, build_calendar, spec_covering
+from folhinha.operators.calendar import Calendar, build_calendars
+from folhinha.operators.rules import apply_edits
+from folhinha.operators.semantic import data_dictionary
+from folhinha.operators.specs import accepted_units
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.operators.validation import InvalidDateTable
 from folhinha.plans.lineage import scratch_folder
 from folhinha.sources import catalog
 from folhinha.sources.inputs import read_input, read_inputs
 from folhinha.sources.saved_table import SavedTable
-from folhinha.spec import ORDER_HISTORY_SPEC, STANDARD_SPEC, CalendarSpec
-
-_LOG = logging.getLogger(__name__)
+from folhinha.spec import SAO_PAULO_HOLIDAYS, STANDARD_SPEC
 
 # The days of arrival on which the ledger's second and third load begin.
 _LOAD_STARTS = (date(2024, 10, 1), date(2024, 11, 1))
 
 
 def write_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a calendar that covers the order history under a catalog name."""
-    spec = spec_covering(read_input(spark, folder, "orders"), "o_orderdate", ORDER_HISTORY_SPEC)
-    return spark.table(_catalogued(spark, spec))
+    """Save every unit's standard calendar as one table of the catalog."""
+    return spark.table(_catalogued_calendars(spark, folder))
 
 
 def read_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a calendar that covers the shipments, and read it from the catalog in date order."""
-    spec = spec_covering(read_input(spark, folder, "lineitem"), "l_shipdate", ORDER_HISTORY_SPEC)
-    return catalog.read_calendar(spark, _catalogued(spark, spec))
+    """Save every unit's standard calendar in the catalog, and read the table in date order."""
+    return catalog.read_calendar(spark, _catalogued_calendars(spark, folder))
+
+
+def publish_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, validate and save the standard calendar, and report the entries that it misses."""
+    name = _new_name()
+    calendars.update_catalog(_published_standard_calendar(spark), name)
+    calendars.report_uncovered(read_input(spark, folder, "ledger_entries"), STANDARD_SPEC)
+    return catalog.read_calendar(spark, name)
 
 
 def refresh_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the standard calendar, then rebuild it for its latest scheduled run."""
     table = _published_standard_calendar(spark)
-    try:
-        calendars.refresh_calendar(STANDARD_SPEC, read_input(spark, folder, "refresh_runs"), table)
-    except InvalidDateTable as refusal:
-        _LOG.warning("the calendar was left as it was: %s", refusal)
+    calendars.refresh_calendar(read_input(spark, folder, "refresh_runs"), table)
     return table.read().orderBy(DATE_KEY)
 
 
@@ -60,7 +62,7 @@ def publish_own_calendars(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_own_calendars(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every unit's calendar, refresh it, and report the added and relabelled days."""
-    changes = calendars.refresh_own_calendars(
+    changes = units.refresh_own_calendars(
         UnitCalendars.read(spark, folder),
         read_input(spark, folder, "refresh_runs"),
         _published_own_calendars(spark, folder),
@@ -72,15 +74,36 @@ def refresh_own_calendars(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_calendars_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Save every unit's calendar with the five legacy conventions, for reports that need them."""
-    table = calendars.unit_calendars_table(spark, scratch_folder(spark, "legacy-calendars"))
-    calendars.publish_calendars_as_written(read_input(spark, folder, "calendar_specs"), table)
+    return _published_legacy_calendars(spark, folder).read()
+
+
+def rerun_from_saved_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every unit's legacy calendar, then refresh it from the parameters saved with it."""
+    table = _published_legacy_calendars(spark, folder)
+    units.rerun_from_saved_parameters(read_input(spark, folder, "refresh_runs"), table)
     return table.read()
 
 
+def publish_custom_calendars(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the standard calendar with each unit's names, and its holidays for São Paulo's."""
+    tables = ("calendar_specs", "fixed_rules", "movable_rules", "locale_names")
+    specs, fixed, movable, names = read_inputs(spark, folder, *tables)
+    table = units.unit_calendars_table(spark, scratch_folder(spark, "custom-calendars"))
+    units.publish_custom_calendars(specs, SAO_PAULO_HOLIDAYS, (fixed, movable), names, table)
+    return table.read()
+
+
+def annotate_calendar_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the units' saved calendars as a date table, and list its columns' properties."""
+    name = _new_name()
+    calendars.update_catalog(_published_own_calendars(spark, folder), name)
+    return data_dictionary(spark.table(name))
+
+
 def export_calendar_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export every unit's calendar as CSV in display formats, and read the files back."""
-    export = calendars.export_table(spark, scratch_folder(spark, "calendar-export"))
-    calendars.export_calendars(UnitCalendars.read(spark, folder).table(), export)
+    export = units.export_table(spark, scratch_folder(spark, "calendar-export"))
+    units.export_calendars(UnitCalendars.read(spark, folder).table(), export)
     return export.read()
 
 
@@ -97,6 +120,16 @@ def load_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def restate_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the entries with their holidays, then correct those in place for the rule edits."""
+    tables = ("calendar_specs", "fixed_rules", "movable_rules", "rule_edits", "ledger_entries")
+    specs, fixed, movable, edits, ledger = read_inputs(spark, folder, *tables)
+    table = restatement.holiday_entries_table(spark, scratch_folder(spark, "holiday-entries"))
+    restatement.save_entries(ledger, UnitCalendars.of(specs, fixed, movable), table)
+    restatement.restate_entries(apply_edits(fixed, edits), movable, table)
+    return table.read().drop("first_holiday")
+
+
 def upsert_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the ledger to a saved monthly summary in three loads, by day of arrival."""
     summary = entries.month_summary_table(spark, scratch_folder(spark, "month-summary"))
@@ -121,6 +154,13 @@ def merge_rule_edits(spark: SparkSession, folder: str) -> DataFrame:
     return merged.read()
 
 
+def holiday_rule_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every version of every fixed holiday rule, with the time for which it was in force."""
+    history = _scratch_table(spark, "rule-history")
+    upkeep.save_rule_history(*read_inputs(spark, folder, "fixed_rules", "rule_edits"), history)
+    return history.read()
+
+
 def repair_date_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the repeats and fill the gaps of every hand-kept date table, and save them."""
     imported = read_input(spark, folder, "imported_days")
@@ -133,9 +173,13 @@ def _scratch_table(spark: SparkSession, purpose: str) -> SavedTable:
     return SavedTable(spark, scratch_folder(spark, purpose))
 
 
-def _catalogued(spark: SparkSession, spec: CalendarSpec) -> str:
-    name = f"calendar_{uuid.uuid4().hex}"
-    catalog.write_calendar(build_calendar(spark, spec), name, scratch_folder(spark, "calendar"))
+def _new_name() -> str:
+    return f"calendar_{uuid.uuid4().hex}"
+
+
+def _catalogued_calendars(spark: SparkSession, folder: str) -> str:
+    accepted, name = accepted_units(read_input(spark, folder, "calendar_specs")), _new_name()
+    catalog.write_calendar(build_calendars(accepted, STANDARD_SPEC), name)
     return name
 
 
@@ -146,6 +190,12 @@ def _published_standard_calendar(spark: SparkSession) -> SavedTable:
 
 
 def _published_own_calendars(spark: SparkSession, folder: str) -> SavedTable:
-    table = calendars.unit_calendars_table(spark, scratch_folder(spark, "own-calendars"))
-    calendars.publish_own_calendars(folder, table, _scratch_table(spark, "calendar-quarantine"))
+    table = units.unit_calendars_table(spark, scratch_folder(spark, "own-calendars"))
+    units.publish_own_calendars(folder, table, _scratch_table(spark, "calendar-quarantine"))
+    return table
+
+
+def _published_legacy_calendars(spark: SparkSession, folder: str) -> SavedTable:
+    table = units.unit_calendars_table(spark, scratch_folder(spark, "legacy-calendars"))
+    units.publish_calendars_as_written(read_input(spark, folder, "calendar_specs"), table)
     return table

@@ -1,4 +1,4 @@
--- A run so late that month labels would repeat is refused, which leaves the published today.
+-- A run so late that month labels would repeat is refused.
 -- uses: standard_days
 SELECT * EXCLUDE (today) REPLACE (
     if(Data = today, 'Data atual', Data::VARCHAR) AS DataAtual,
@@ -10,8 +10,7 @@ SELECT * EXCLUDE (today) REPLACE (
 )
 FROM standard_days
 JOIN (
-    SELECT greatest(if(year(max(run_at)) + 5 < 2120, max(run_at)::DATE, NULL), DATE '2024-10-15')
-        AS today
+    SELECT greatest(max(run_at)::DATE, DATE '2024-10-15') AS today
     FROM refresh_runs
-    WHERE calendar_id IS NULL AND year(run_at) <= 2199
+    WHERE calendar_id IS NULL AND year(run_at) < 2115
 ) ON Ano BETWEEN 2020 AND year(today) + 5

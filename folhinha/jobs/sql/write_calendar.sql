@@ -1,8 +1,2 @@
--- uses: order_days
-SELECT order_days.*
-FROM order_days
-JOIN (
-    SELECT min(year(o_orderdate)) AS first_year, max(year(o_orderdate)) AS last_year
-    FROM orders
-    WHERE year(o_orderdate) BETWEEN 1900 AND 2199
-) ON Ano BETWEEN coalesce(first_year, 1995) AND coalesce(last_year, 2001)
+-- uses: build_calendar
+FROM build_calendar

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folhinha.operators.rules import apply_edits, unknown_edits
+from folhinha.operators.rules import apply_edits, rule_history, unknown_edits
 from folhinha.operators.spine import explode_days
 from folhinha.plans.reducing import last_per_key
 from folhinha.sources.saved_table import SavedTable
@@ -19,6 +19,11 @@ def merge_rule_edits(
     merged.replace(apply_edits(fixed, edits))
 
 
+def save_rule_history(fixed: DataFrame, edits: DataFrame, history: SavedTable) -> None:
+    """Save every version of every fixed rule with the time for which it was in force."""
+    history.replace(rule_history(fixed, edits))
+
+
 def repair_date_tables(imported: DataFrame, repaired: SavedTable, quarantine: SavedTable) -> None:
     """Save each hand-kept date table with exactly one row per day.
 

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhinha.functions.attributes import DayAttributes
-from folhinha.functions.parsing import in_calendar_years
 from folhinha.functions.rule_book import RuleBook
 from folhinha.model import CALENDAR_COLUMNS, DATE_KEY, HOLIDAY_COLUMNS, MODEL
 from folhinha.operators.expansion import expand_days
-from folhinha.operators.holidays import holiday_table, join_holidays
+from folhinha.operators.holidays import join_spec_holidays, year_range
 from folhinha.operators.spine import explode_days
 from folhinha.plans.partitioning import spread
 from folhinha.spec import CALENDAR_YEARS, STANDARD_SPEC, CalendarSpec
@@ -95,16 +93,6 @@ def build_calendar(spark: SparkSession, spec: CalendarSpec) -> DataFrame:
     return Calendar(spark, spec).days(*CALENDAR_COLUMNS)
 
 
-def spec_covering(facts: DataFrame, date_col: str, spec: CalendarSpec) -> CalendarSpec:
-    """``spec`` with its span moved to the whole years of the facts; unchanged if they have none.
-
-    Dates outside the years that a calendar may start in are ignored. This runs one aggregate.
-    """
-    year = F.year(date_col)
-    first, last = facts.where(in_calendar_years(date_col)).agg(F.min(year), F.max(year)).first()
-    return spec if first is None else replace(spec, start=date(first, 1, 1), end=date(last, 12, 31))
-
-
 def build_calendars(
     units: DataFrame, spec: CalendarSpec, columns: Sequence[str] = CALENDAR_COLUMNS
 ) -> DataFrame:
@@ -121,8 +109,8 @@ def build_calendars(
     plain = [name for name in columns if name not in HOLIDAY_COLUMNS]
     days = expand_days(spread(units, "calendar_id"), attributes, plain)
     if HOLIDAY_COLUMNS.intersection(columns):
-        holidays = holiday_table(units.sparkSession, *CALENDAR_YEARS, spec)
-        days = join_holidays(days, DATE_KEY, holidays, spec.conventions.on_collision)
+        years = year_range(units.sparkSession, *CALENDAR_YEARS)
+        days = join_spec_holidays(days, DATE_KEY, years, spec)
     joined = dict(zip(HOLIDAY_COLUMNS, attributes(F.col(DATE_KEY)).columns(*HOLIDAY_COLUMNS)))
     names = dict.fromkeys((DATE_KEY, *columns))
     return days.select("calendar_id", *(joined.get(name, name) for name in names))

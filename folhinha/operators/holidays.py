@@ -48,11 +48,16 @@ def holiday_table(
     spark: SparkSession, first_year: int, last_year: int, spec: CalendarSpec
 ) -> DataFrame:
     """The spec's holidays in every year from ``first_year`` to ``last_year``."""
+    return all_holidays(year_range(spark, first_year, last_year), spec)
+
+
+def year_range(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """One row for each year, ``Ano``, within those that have a Gregorian Easter."""
     earliest, latest = ALL_YEARS
     if first_year < earliest or last_year > latest:
         raise ValueError(f"holidays are defined from {earliest} to {latest}")
     years = spark.range(first_year, last_year + 1, numPartitions=1)
-    return all_holidays(years.select(F.col("id").cast("int").alias("Ano")), spec)
+    return years.select(F.col("id").cast("int").alias("Ano"))
 
 
 def merge_collisions(holidays: DataFrame) -> DataFrame:
@@ -69,12 +74,30 @@ def join_holidays(
     """Add ``Feriado`` from a ``holiday_table``, to which one-off closures may have been added.
 
     ``merge`` keeps the row count, and ``duplicate`` gives a row for each holiday of the day.
-    The holidays are broadcast: a spec's list of rules over at most 2,517 years bounds their size.
+    Spark picks the kind of join by the table's size.
     """
+    return _joined(rows, date_col, _names(holidays, on_collision))
+
+
+def join_spec_holidays(
+    rows: DataFrame, date_col: str, years: DataFrame, spec: CalendarSpec
+) -> DataFrame:
+    """``join_holidays`` with the holidays and the conventions of a spec, in distinct ``years``.
+
+    These are broadcast: the spec's list of rules over at most 2,517 years bounds their size.
+    """
+    holidays = all_holidays(years.where(F.col("Ano").between(*ALL_YEARS)), spec)
+    return _joined(rows, date_col, F.broadcast(_names(holidays, spec.conventions.on_collision)))
+
+
+def _names(holidays: DataFrame, on_collision: str) -> DataFrame:
     if on_collision not in ("merge", "duplicate"):
         raise ValueError("on_collision must be 'merge' or 'duplicate'")
     if on_collision == "merge":
         holidays = merge_collisions(holidays)
-    names = F.broadcast(holidays.select("Data", "Feriado").toDF("_holiday", "_name"))
+    return holidays.select("Data", "Feriado").toDF("_holiday", "_name")
+
+
+def _joined(rows: DataFrame, date_col: str, names: DataFrame) -> DataFrame:
     joined = rows.join(names, F.to_date(date_col) == F.col("_holiday"), "left")
     return compute_once(joined, Feriado=F.col("_name")).drop("_holiday", "_name")

@@ -15,7 +15,8 @@ from folhinha.functions.easter import easter_date
 from folhinha.functions.rule_book import RuleBook
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates
-from folhinha.plans.joins import fits_broadcast, salted_join
+
+_BYTES_PER_DAY = 7
 
 # The days that each weekday rule takes for the weekend, with Monday as 0.
 _WEEKENDS = {"monday_first": (5, 6), "sunday_first": (4, 5)}
@@ -44,16 +45,13 @@ def numbered(books: DataFrame, weekday_rule: str = "monday_first") -> DataFrame:
 def join_numbered(facts: DataFrame, calendars: UnitCalendars | Calendar) -> DataFrame:
     """Give every fact its unit's numbered book, or nulls.
 
-    A busy unit gets many tasks, unless all facts together are small enough for one. A single
+    The books are broadcast while their real size allows; else a busy unit gets many tasks. A single
     calendar applies to all facts and reaches them as constants, without a shuffle.
     """
     if isinstance(calendars, Calendar):
         book = _numbered_book(calendars)
         return facts.withColumns({name: book.select(name).scalar() for name in book.columns})
-    books = calendars.books()
-    if fits_broadcast(facts):
-        return facts.join(numbered(books).hint("merge"), "calendar_id", "left")
-    return salted_join(facts, books, ["calendar_id"], unpack=numbered)
+    return calendars.join_books(facts, numbered, _BYTES_PER_DAY)
 
 
 def business_days_before(day: Column) -> Column:

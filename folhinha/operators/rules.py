@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folhinha.functions.rule_book import fixed_slot
+from folhinha.functions.constants import constant_array
+from folhinha.functions.rule_book import SPEC_RULE_TYPE, fixed_slot, spec_rules
 from folhinha.plans.reducing import last_per_key
-from folhinha.spec import LEAP_YEAR, MAX_EASTER_OFFSET
+from folhinha.spec import LEAP_YEAR, MAX_EASTER_OFFSET, CalendarSpec
 
 # Fixed rules come before movable ones, as their kinds do in the alphabet.
 RULE_ORDER = ("rule_kind", "rule_order", "rule_id")
@@ -18,6 +19,9 @@ FIXED_RULE_FIELDS = ("calendar_id", "holiday_name", "month_num", "day_num", "rul
 EDIT_ORDER = ("edited_at", "edit_id")
 EDIT_KINDS = ("put", "drop")
 
+# Lower than any rule_order of a unit, which is a 32-bit number.
+_STANDARD_ORDER = -(2**32)
+
 
 def all_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
     """Both kinds of rule in one table, with ``rule_kind`` and, if invalid, a ``problem``."""
@@ -42,6 +46,18 @@ def effective_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
     return last_per_key(valid.select(*name, *RULE_ORDER, slot.alias("slot")), name, RULE_ORDER)
 
 
+def with_standard_rules(own: DataFrame, units: DataFrame, spec: CalendarSpec) -> DataFrame:
+    """Effective rules, plus for every unit those of ``spec`` whose names it does not use.
+
+    Within each kind, the standard rules come before the unit's own.
+    """
+    name = ["calendar_id", "holiday_name"]
+    listed = constant_array(spec_rules(spec), SPEC_RULE_TYPE)
+    standard = units.select("calendar_id", F.inline(listed))
+    places = {"rule_id": F.col("rule_order"), "rule_order": F.lit(_STANDARD_ORDER)}
+    return last_per_key(own.unionByName(standard.withColumns(places)), name, ["rule_order"])
+
+
 def invalid_rules(fixed: DataFrame, movable: DataFrame) -> DataFrame:
     """The rules that can give no holiday, each with its ``problem``."""
     return all_rules(fixed, movable).where(F.col("problem").isNotNull())
@@ -94,6 +110,29 @@ def apply_edits(fixed: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def rule_history(fixed: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every ``version`` that each fixed rule has had, from ``valid_from`` until ``valid_to``.
+
+    A stored rule is the first version and has no start, and the version in force has no end. Of
+    the edits of one instant the highest id counts. An edit that changes nothing ends nothing.
+    """
+    stored = fixed.select("rule_id", *FIXED_RULE_FIELDS, F.lit("put").alias("edit_kind"))
+    events = stored.unionByName(counting_edits(edits), allowMissingColumns=True)
+    values = F.when(F.col("edit_kind") == "put", F.struct(*FIXED_RULE_FIELDS)).alias("values")
+    instant = ["rule_id", "edited_at"]
+    in_order = Window.partitionBy("rule_id").orderBy(F.asc_nulls_first("edited_at"))
+    return (
+        last_per_key(events.select(*instant, "edit_id", values), instant, ["edit_id"])
+        .withColumn("before", F.lag("values").over(in_order))
+        .where(~F.col("values").eqNullSafe(F.col("before")))
+        .withColumn("version", F.count("values").over(in_order).cast("int"))
+        .withColumn("valid_to", F.lead("edited_at").over(in_order))
+        .where(F.col("values").isNotNull())
+        .withColumnRenamed("edited_at", "valid_from")
+        .select("rule_id", "version", "values.*", "valid_from", "valid_to")
+    )
+
+
 def _checked(rules: DataFrame, kind: str, is_dated: Column, complaint: str) -> DataFrame:
     is_named = F.trim("holiday_name") != ""
     problem = F.when(~is_named.eqNullSafe(True), "holiday_name is missing or blank").when(

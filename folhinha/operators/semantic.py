@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from folhinha.functions.constants import constant_array
 from folhinha.functions.periods import short_date
-from folhinha.model import DATE_KEY, FOLDERS, MODEL, SORT_KEYS
+from folhinha.model import DATE_KEY, FOLDERS, MODEL, MONTHLY_COLUMNS, SORT_KEYS
+
+_DICTIONARY_ENTRY = """STRUCT<
+    column_name: STRING, position: INT, folder: STRING, sort_by: STRING, summarize_by: STRING,
+    format: STRING, is_key: BOOLEAN>"""
 
 
 def annotate_model(rows: DataFrame) -> DataFrame:
@@ -26,6 +31,32 @@ def annotate_model(rows: DataFrame) -> DataFrame:
     )
 
 
+def data_dictionary(days: DataFrame) -> DataFrame:
+    """One row per calendar column: the properties that it carries, and its ``distinct_values``.
+
+    Columns that vary together are made distinct together first, so few rows are left to unpivot.
+    """
+    fields = [field for field in days.schema if field.name in MODEL]
+    places = {field.name: place for place, field in enumerate(fields)}
+    monthly, named = MONTHLY_COLUMNS & places.keys(), {"Feriado"} & places.keys()
+    # A null value gives every column its row, also in an empty table.
+    values = days.sparkSession.range(len(fields)).select("id", F.lit(None).cast("string"))
+    for family in filter(None, (monthly, named, places.keys() - monthly - named)):
+        pairs = (F.struct(F.lit(places[n]), F.col(n).cast("string").alias("value")) for n in family)
+        values = values.union(days.select(*family).distinct().select(F.inline(F.array(*pairs))))
+    entries = (
+        {**field.metadata, "column_name": field.name, "position": place}
+        for place, field in enumerate(fields, 1)
+    )
+    return (
+        values.toDF("place", "value")
+        .groupBy("place")
+        .agg(F.count_distinct("value").alias("distinct_values"))
+        .withColumn("entry", constant_array(entries, _DICTIONARY_ENTRY)[F.col("place")])
+        .select("entry.*", "distinct_values")
+    )
+
+
 def conform_to_model(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys``, then exactly the 32 declared columns with the model's types and properties."""
     present = set(rows.columns)

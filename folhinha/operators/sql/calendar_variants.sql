@@ -9,11 +9,12 @@ SELECT
     (Feriado IS NOT NULL)::INT AS E_Feriado,
     Ano, Dia, MesNum, MesNome, MesNomeAbrev, MesAnoNome, MesAnoNum,
     TrimestreNum, TrimestreAnoNum, TrimestreAnoNome,
-    if(variant = 'as_written', next_weekday, iso_weekday) AS DiaSemanaNum,
-    if(variant = 'as_written', next_weekday_name, iso_weekday_name) AS DiaSemanaNome,
+    if(variant IN ('as_written', 'rerun'), next_weekday, iso_weekday) AS DiaSemanaNum,
+    if(variant IN ('as_written', 'rerun'), next_weekday_name, iso_weekday_name) AS DiaSemanaNome,
     left(DiaSemanaNome, 3) AS DiaSemanaNomeAbrev,
     SemanaIsoNum, AnoIso, SemanaAnoIsoNum,
-    printf('S%02d-%d', SemanaIsoNum, if(variant = 'as_written', Ano, AnoIso)) AS SemanaAnoIsoNome,
+    printf('S%02d-%d', SemanaIsoNum, if(variant IN ('as_written', 'rerun'), Ano, AnoIso))
+        AS SemanaAnoIsoNome,
     (DiaSemanaNum > 5)::INT AS E_FinalSemana,
     (Feriado IS NULL AND DiaSemanaNum <= 5)::INT AS E_DiaUtil,
     if(Data = today, 'Data atual', Data::VARCHAR) AS DataAtual,
@@ -26,9 +27,9 @@ SELECT
     ) AS TrimestreAtual,
     if(Ano = year(today), 'Ano atual', Ano::VARCHAR) AS AnoAtual,
     CASE
-        WHEN fiscal_month = 1 AND variant <> 'as_written' THEN Ano::VARCHAR
+        WHEN fiscal_month = 1 AND variant NOT IN ('as_written', 'rerun') THEN Ano::VARCHAR
         WHEN MesNum >= fiscal_month THEN Ano || '-' || (Ano + 1)
-        ELSE (Ano - 1) || if(variant = 'as_written', '/', '-') || Ano
+        ELSE (Ano - 1) || if(variant IN ('as_written', 'rerun'), '/', '-') || Ano
     END AS AnoFiscal,
     (MesNum - fiscal_month + 12) % 12 + 1 AS MesFiscalNum,
     MesNome AS MesFiscalNome,
@@ -54,6 +55,14 @@ FROM (
     SELECT 'as_written', calendar_id, today, fiscal_month, unit_days.Data, Feriado
     FROM unit_days LEFT JOIN standard_holidays ON unit_days.Data = written_day
     UNION ALL
+    SELECT 'rerun', calendar_id, today, fiscal_month, rerun_day, Feriado
+    FROM (
+        SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS rerun_day
+        FROM unit_versions
+        WHERE variant = 'refreshed'
+    )
+    LEFT JOIN standard_holidays ON rerun_day = written_day
+    UNION ALL
     SELECT 'corrected', calendar_id, today, fiscal_month, Data, standard_holiday
     FROM unit_days JOIN day_labels USING (Data)
     UNION ALL

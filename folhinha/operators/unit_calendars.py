@@ -8,30 +8,40 @@ A book has the columns of ``accepted_units`` and these, whose names facts must l
 
 * ``easters``: Easter Sunday of each year of the calendar.
 * ``slots``: where in the year the unit has holidays, as in ``RuleBook``.
-* ``rules_by_slot``: the holidays' names. It is built only where ``Feriado`` is asked for.
+
+A unit may have any number of holiday names, so a book holds none. Where ``Feriado`` is asked for,
+a calendar travels as *pages* instead: its book cut to one month, with that month's names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhinha.functions.attributes import DayAttributes
+from folhinha.functions.attributes import DayAttributes, NameColumns
 from folhinha.functions.easter import easter_date
-from folhinha.functions.rule_book import RuleBook, slot_date
+from folhinha.functions.grains import MONTH
+from folhinha.functions.periods import day_count
+from folhinha.functions.rule_book import NAME_SEPARATOR, RuleBook, slot_date
 from folhinha.model import CALENDAR_COLUMNS, DATE_KEY
 from folhinha.operators.expansion import expand_days
 from folhinha.operators.holidays import date_rules
 from folhinha.operators.rules import RULE_ORDER, effective_rules
 from folhinha.operators.specs import accepted_units, in_span
 from folhinha.plans.columns import compute_once
-from folhinha.plans.joins import fits_broadcast, lookup, salted_join
+from folhinha.plans.joins import lookup, measured_lookup
+from folhinha.plans.lineage import materialize
 from folhinha.plans.partitioning import spread
 from folhinha.sources.inputs import read_inputs
-from folhinha.spec import CALENDAR_YEARS
+from folhinha.spec import CALENDAR_YEARS, PORTUGUESE, DayNames
+
+# In memory: a row with a unit's columns and two empty arrays, and one entry of a page's names.
+_ROW_BYTES = 112
+_ENTRY_BYTES = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,11 +52,13 @@ class UnitCalendars:
         units: A result of ``accepted_units``. Any further columns are carried into the books.
         rules: A result of ``effective_rules``.
         bounds: The cut that ``between`` asked for.
+        names: The month and weekday names, or the columns of ``units`` that hold them.
     """
 
     units: DataFrame
     rules: DataFrame
     bounds: tuple[Column, Column] | None = None
+    names: DayNames | NameColumns = PORTUGUESE
 
     @classmethod
     def of(cls, specs: DataFrame, fixed: DataFrame, movable: DataFrame) -> UnitCalendars:
@@ -75,31 +87,62 @@ class UnitCalendars:
         rules = lookup(self.rules, spans, ["calendar_id"], "inner")
         return date_rules(rules.withColumn("Ano", F.explode(_years())))
 
-    def books(self, *, named: bool = False) -> DataFrame:
-        """One row per unit, partitioned by ``calendar_id``: its columns and its ``rule_book``.
-
-        Without ``named`` the book tells only which days are holidays, and has at most 1,097
-        slots and 400 Easters. With it, it also holds each distinct name once, which is as much
-        text as one year of the unit's ``Feriado`` column.
-        """
-        filed, contents = self.rules, [F.collect_set("slot").alias("slots")]
-        if named:
-            rules = F.collect_list(F.struct(*RULE_ORDER, "holiday_name")).alias("rules")
-            filed = filed.groupBy("calendar_id", "slot").agg(rules)
-            by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "rules")))
-            contents.append(by_slot.alias("rules_by_slot"))
-        rule_books = filed.groupBy("calendar_id").agg(*contents)
+    def books(self) -> DataFrame:
+        """One row per unit, partitioned by ``calendar_id``: at most 1,097 slots and 400 Easters."""
+        slots = self.rules.groupBy("calendar_id").agg(F.collect_set("slot").alias("slots"))
         easters = F.transform(_years(), lambda year: easter_date(year))
         books = (
             spread(self.units, "calendar_id")
-            .join(rule_books.hint("merge"), "calendar_id", "left")
+            .join(slots.hint("merge"), "calendar_id", "left")
             .withColumns({"slots": F.coalesce("slots", F.array()), "easters": easters})
         )
         return _cut(books, *self.bounds) if self.bounds else books
 
+    def pages(self) -> DataFrame:
+        """One row per unit and ``page_month``, partitioned by ``calendar_id``.
+
+        ``holiday_names`` maps each of the month's at most 31 holidays to its ``Feriado``.
+        """
+        rules = F.collect_list(F.struct(*RULE_ORDER, "holiday_name")).alias("rules")
+        filed, books = self.rules.groupBy("calendar_id", "slot").agg(rules), self.books()
+        slot, day, opening = F.col("slot"), F.col("_day"), MONTH.start(F.col("first_day"))
+
+        def mark(date: Column, is_holiday: bool) -> Column:
+            return F.struct(date.alias("_day"), F.lit(is_holiday).alias("_is_holiday"))
+
+        holidays = F.transform("easters", lambda e: mark(slot_date(slot, F.year(e), e), True))
+        months = F.transform(
+            F.sequence(F.lit(0), MONTH.steps_between(opening, F.col("last_day"))),
+            lambda step: mark(F.greatest(MONTH.shift(opening, step), "first_day"), False),
+        )
+        # One row of each unit also marks every month, so that those without a holiday get a page.
+        marks = F.when(slot.eqNullSafe(F.array_min("slots")), F.concat(holidays, months))
+        of_the_day = F.collect_list(F.when(F.col("_is_holiday"), F.col("rules")))
+        in_order = F.sort_array(F.flatten(of_the_day))
+        label = F.array_join(in_order["holiday_name"], NAME_SEPARATOR).alias("_label")
+        entries = F.collect_list(F.when(F.col("_label") != "", F.struct(day, "_label")))
+        book = [F.first(name).alias(name) for name in books.columns if name != "calendar_id"]
+        pages = (
+            books.join(filed.hint("merge"), "calendar_id", "left")
+            .select("*", F.inline_outer(marks.otherwise(holidays)))
+            .where(in_span(day))
+            .groupBy("calendar_id", day)
+            .agg(label, *book)
+            .groupBy("calendar_id", MONTH.start(day).alias("page_month"))
+            .agg(F.map_from_entries(entries).alias("holiday_names"), *book)
+        )
+        return _cut(pages, F.col("page_month"), F.last_day("page_month"))
+
+    def named_days(self) -> DataFrame:
+        """``calendar_id``, ``Data`` and ``Feriado`` of the calendars' days that are holidays."""
+        each_holiday = F.explode("holiday_names").alias(DATE_KEY, "Feriado")
+        return self.pages().select("calendar_id", each_holiday)
+
     def days(self, *columns: str) -> DataFrame:
         """One row per unit and day: the unit's columns, ``Data`` and the named calendar columns."""
-        return expand_days(self.books(named="Feriado" in columns), book_attributes, columns)
+        named = "Feriado" in columns
+        attributes = partial(self._attributes, named=named)
+        return expand_days(self.pages() if named else self.books(), attributes, columns)
 
     def table(self) -> DataFrame:
         """The calendars as they are published: ``calendar_id`` and the 32 columns."""
@@ -107,23 +150,37 @@ class UnitCalendars:
 
     def attach(self, facts: DataFrame, date_col: str, *columns: str) -> DataFrame:
         """Give every fact ``Data`` and the named columns from the calendar of its own unit."""
-        books = self.books(named="Feriado" in columns)
-        if fits_broadcast(self.units, self.rules):
-            joined = facts.join(F.broadcast(books), "calendar_id", "left")
+        day, named = F.to_date(date_col), "Feriado" in columns
+        if named:
+            text = F.array_join(F.map_values("holiday_names"), "")
+            size = _ROW_BYTES + _ENTRY_BYTES * F.size("holiday_names") + F.octet_length(text)
+            paged = facts.withColumn("page_month", MONTH.start(day))
+            joined = measured_lookup(paged, self._saved_pages, ["calendar_id", "page_month"], size)
         else:
-            joined = salted_join(facts, books, ["calendar_id"])
+            joined = self.join_books(facts)
         kept = (name for name in facts.columns if name not in (DATE_KEY, *columns))
-        return select_attributes(joined, date_col, columns, kept)
+        added = self._attributes(F.col("_day"), named).columns(*dict.fromkeys((DATE_KEY, *columns)))
+        return compute_once(joined, _day=F.when(in_span(day), day)).select(*kept, *added)
+
+    def join_books(
+        self,
+        facts: DataFrame,
+        unpack: Callable[[DataFrame], DataFrame] | None = None,
+        bytes_per_day: int = 0,
+    ) -> DataFrame:
+        """Give every fact its unit's book, or nulls. ``unpack`` adds ``bytes_per_day`` to it."""
+        arrays = 4 * (F.size("slots") + F.size("easters"))
+        size = _ROW_BYTES + arrays + bytes_per_day * day_count("first_day", "last_day")
+        return measured_lookup(facts, self._saved_books, ["calendar_id"], size, unpack)
 
     def days_of(self, daily: DataFrame, *columns: str) -> DataFrame:
         """The rows of ``daily`` in their unit's calendar, with its book and the named columns.
 
         ``daily`` must be unique in ``calendar_id`` and ``Data``, so that no unit can dominate it.
         """
-        strategy = "broadcast" if fits_broadcast(self.units, self.rules) else "merge"
-        books, day = self.books(named="Feriado" in columns).hint(strategy), F.col(DATE_KEY)
-        covered = daily.join(books, "calendar_id").where(in_span(day))
-        return covered.select("*", *book_attributes(day).columns(*columns))
+        day = F.col(DATE_KEY)
+        covered = daily.join(self.books().hint("merge"), "calendar_id").where(in_span(day))
+        return covered.select("*", *self._attributes(day).columns(*columns))
 
     def carry_forward(self, daily: DataFrame, *columns: str) -> DataFrame:
         """``days``, each with the struct ``latest``: the unit's last row of ``daily`` by that day.
@@ -142,11 +199,22 @@ class UnitCalendars:
             .withColumns(stretch)
             .select("calendar_id", F.struct(*daily.columns).alias("_mark"), *stretch)
         )
-        books = self.books(named="Feriado" in columns)
-        marked = books.join(marks.hint("merge"), "calendar_id", "left")
-        days = expand_days(_cut(marked, F.col("_from"), F.col("_until")), book_attributes, columns)
+        marked = self.books().join(marks.hint("merge"), "calendar_id", "left")
+        days = expand_days(_cut(marked, F.col("_from"), F.col("_until")), self._attributes, columns)
         return days.withColumn("latest", F.when(F.col("_mark.Data") <= day, F.col("_mark")))
 
+    @cached_property
+    def _saved_books(self) -> DataFrame:
+        return materialize(self.books(), "unit-books")
+
+    @cached_property
+    def _saved_pages(self) -> DataFrame:
+        return materialize(self.pages().drop("slots", "easters"), "unit-pages")
+
+    def _attributes(self, day: Column, named: bool = False) -> DayAttributes:
+        holidays = F.try_element_at("holiday_names", day) if named else rule_book()
+        return replace(book_attributes(day), holidays=holidays, names=self.names)
+
 
 def on_the_day(name: str) -> Column:
     """A measure of ``carry_forward``'s row for this very day; 0 if the day has none."""
@@ -161,13 +229,13 @@ def with_prefix(books: DataFrame, prefix: str) -> DataFrame:
 
 def rule_book(prefix: str = "") -> RuleBook:
     """The rules of the book that a row holds, or of the one that has ``prefix``."""
-    slots, rules, all_easters = (F.col(prefix + c) for c in ("slots", "rules_by_slot", "easters"))
+    slots, all_easters = F.col(f"{prefix}slots"), F.col(f"{prefix}easters")
 
     def easters(year: Column) -> list[Column]:
         place = year - F.year(F.get(all_easters, 0))
         return [F.get(all_easters, nearby) for nearby in (place, place - 1, place + 1)]
 
-    return RuleBook(slots, rules, easters)
+    return RuleBook(slots, None, easters)
 
 
 def holiday_dates(slots: Column) -> Column:
@@ -186,15 +254,6 @@ def book_attributes(day: Column) -> DayAttributes:
     )
 
 
-def select_attributes(
-    with_books: DataFrame, date_col: str, columns: Sequence[str], kept: Iterable[str]
-) -> DataFrame:
-    """The ``kept`` columns, ``Data`` and the named ones, which are null outside the book's span."""
-    day = F.to_date(date_col)
-    added = book_attributes(F.col("_day")).columns(*dict.fromkeys((DATE_KEY, *columns)))
-    return compute_once(with_books, _day=F.when(in_span(day), day)).select(*kept, *added)
-
-
 def _years() -> Column:
     return F.sequence(F.year("first_day"), F.year("last_day"))
 

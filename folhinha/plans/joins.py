@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from folhinha.plans.partitioning import shuffle_width, spread
 
 _SALT = "_salt"
+_COMPRESSION = 4
 _PROBE_FRACTION = 0.01
 _PIECES_PER_TASK = 4
 
@@ -34,16 +35,24 @@ def lookup(
     return salted_join(facts, dimension, keys, how)
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``table`` whose keys occur in ``batch``.
+def measured_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column,
+    unpack: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A left ``lookup`` in a saved table whose rows take ``row_bytes`` in memory after ``unpack``.
 
-    A small batch thins a large table out as it is read, which spares the table a shuffle. In any
-    other case nothing would be gained, and the table comes back whole.
+    Such rows can be far larger than their files, so a job adds their sizes up. The session's
+    threshold is meant for compressed files, and the real size gets a fixed multiple of it.
     """
-    wanted = batch.select(*keys).distinct()
-    if fits_broadcast(table) or not fits_broadcast(wanted):
-        return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    limit = _COMPRESSION * facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = dimension.agg(F.zeroifnull(F.sum(row_bytes)))
+    if fits_broadcast(dimension) and size.first()[0] <= limit:
+        unpacked = unpack(dimension) if unpack else dimension
+        return facts.join(F.broadcast(unpacked), list(keys), "left")
+    return salted_join(facts, dimension, keys, unpack=unpack)
 
 
 def salted_join(

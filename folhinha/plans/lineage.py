@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# On one machine, any folder is shared.
+_LOCAL_FOLDER = f"file:{Path(tempfile.gettempdir()).as_posix()}/folhinha-{uuid.uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -21,6 +27,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` at hand for the length of a block. Their lineage stays, for lost executors."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -28,5 +43,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="folhinha-"))
-    return context.getCheckpointDir()
+    return _LOCAL_FOLDER

@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folhinha.plans.joins import fits_broadcast
+from folhinha.plans.lineage import materialize
+
+# About 100 MB as a hash table.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the row of each key that comes last in ``order``.
@@ -19,6 +25,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
+def drop_copies(rows: DataFrame, id_col: str) -> DataFrame:
+    """One row per id, where rows with one id are exact copies.
+
+    The ids are shuffled alone first. While the repeated ones are few enough to broadcast, only
+    their rows are shuffled whole. Small inputs are not worth that extra pass.
+    """
+    if fits_broadcast(rows):
+        return rows.distinct()
+    counts = rows.groupBy(id_col).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(id_col), "repeated-ids")
+    if repeated.count() > _MOST_BROADCAST_IDS:
+        return rows.distinct()
+    single, copied = (rows.join(F.broadcast(repeated), id_col, how) for how in ("anti", "semi"))
+    return single.unionByName(copied.distinct()).select(*rows.columns)
+
+
 def accumulate(
     saved: DataFrame,
     increments: DataFrame,
@@ -26,16 +48,13 @@ def accumulate(
     least: Sequence[str] = (),
     greatest: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``increments``, each combined with the saved row of its key if there is one.
+    """One row per key of ``saved`` and ``increments`` together.
 
     Columns are added up, except those that keep their ``least`` or their ``greatest`` value.
     """
 
     def combined(name: str) -> Column:
-        if name in (*least, *greatest):
-            return (F.least if name in least else F.greatest)(name, f"_saved.{name}")
-        return F.col(name) + F.zeroifnull(f"_saved.{name}")
+        return (F.min if name in least else F.max if name in greatest else F.sum)(name).alias(name)
 
-    earlier = saved.select(*keys, F.struct("*").alias("_saved"))
-    measures = (combined(name).alias(name) for name in increments.columns if name not in keys)
-    return increments.join(earlier, list(keys), "left").select(*keys, *measures)
+    measures = (combined(name) for name in saved.columns if name not in keys)
+    return saved.unionByName(increments).groupBy(*keys).agg(*measures)

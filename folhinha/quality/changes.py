@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from folhinha.functions.grains import YEAR
 from folhinha.functions.rule_book import RuleBook
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.expansion import split_span
-from folhinha.operators.specs import in_span
 from folhinha.operators.spine import explode_days
 from folhinha.operators.totals import daily_totals, entry_totals
-from folhinha.operators.unit_calendars import UnitCalendars, holiday_dates, rule_book, with_prefix
-from folhinha.plans.columns import compute_once
+from folhinha.operators.unit_calendars import UnitCalendars
+from folhinha.plans.joins import lookup
+from folhinha.plans.lineage import materialize
 from folhinha.plans.partitioning import spread
 from folhinha.spec import CalendarSpec
 
@@ -57,8 +59,7 @@ def as_written_differences(units: DataFrame, spec: CalendarSpec) -> DataFrame:
         "extra_rows": F.sum(written_rows - 1),
     }
     compared = days.groupBy(*pair).agg(*(n.cast("int").alias(name) for name, n in counts.items()))
-    # Twelve narrow rows at most for each day that a calendar can start on, however many units.
-    return years.join(F.broadcast(compared), pair).select(
+    return lookup(years, materialize(compared, "year-differences"), pair, "inner").select(
         "calendar_id", F.year("year_first").alias("Ano"), *counts
     )
 
@@ -83,30 +84,17 @@ def rule_change_impact(
 
     Only days that are a holiday under either set of rules can differ, so only those are compared.
     """
-    new_books = with_prefix(UnitCalendars(calendars.units, new_rules).books(named=True), "new_")
     key, day = ["calendar_id", "Data"], F.col("Data")
-    candidates = F.array_distinct(holiday_dates(F.array_union("slots", "new_slots")))
-    names = {
-        "old_holiday": rule_book().on(day).label(),
-        "new_holiday": rule_book("new_").on(day).label(),
-    }
-    changed = (
-        calendars.books(named=True)
-        .join(new_books.hint("merge"), "calendar_id")
-        .withColumn("candidates", candidates)
-        # A plain explode would make Spark build the array again, to filter out empty ones.
-        .withColumn("Data", F.explode_outer("candidates"))
-        .where(in_span(day))
-        .transform(compute_once, **names)
-        .where(~F.col("old_holiday").eqNullSafe(F.col("new_holiday")))
-    )
+    old = calendars.named_days().toDF(*key, "old_holiday")
+    new = replace(calendars, rules=new_rules).named_days().toDF(*key, "new_holiday")
+    differs = ~F.col("old_holiday").eqNullSafe(F.col("new_holiday"))
+    changed = old.join(new, key, "full").where(differs)
     business_flags = {
         f"{side}_business_day": DayAttributes(day, holidays=F.col(f"{side}_holiday"))["E_DiaUtil"]
         for side in ("old", "new")
     }
     return (
-        changed.select(*key, *names)
-        .withColumns(business_flags)
+        changed.withColumns(business_flags)
         .join(daily_totals(entries, "calendar_id"), key, "left")
         .fillna(0, ["entry_count", "total_cents"])
     )

@@ -12,34 +12,24 @@ from folhinha.model import DATE_KEY
 from folhinha.operators.calendar import build_calendars
 from folhinha.operators.specs import run_days
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.operators.validation import check_key, check_labels
-from folhinha.plans.joins import lookup
-from folhinha.plans.lineage import materialize
+from folhinha.operators.validation import validate_date_table
 from folhinha.spec import CalendarSpec
 
-_PARAMETERS = ["first_day", "today", "last_day", "fiscal_month"]
-
 
 def validate_unit_calendars(calendars: UnitCalendars, spec: CalendarSpec) -> DataFrame:
-    """All 17 checks for each unit's ``own`` calendar and for its legacy one, ``as_written``.
+    """All 17 checks on the rows of each unit's ``own`` calendar and of its ``as_written`` one."""
+    legacy = build_calendars(calendars.units, spec.as_written())
+    return _checked_variants({"own": calendars.table(), "as_written": legacy})
 
-    Labels do not depend on holidays, so units with equal parameters have equal labels, and those
-    are built and checked once. The date key is checked on every unit's own rows.
-    """
-    units, by = calendars.units, ["calendar_id"]
-    specs = {"own": spec, "as_written": spec.as_written()}
-    legacy_days = build_calendars(units, specs["as_written"], ["Feriado"])
-    key_checks = as_variants(
-        {"own": check_key(calendars.days(), by=by), "as_written": check_key(legacy_days, by=by)}
-    )
 
-    alike = units.groupBy(*_PARAMETERS).agg(F.min("calendar_id").alias("calendar_id"))
-    findings = as_variants(
-        {name: check_labels(build_calendars(alike, rules), by) for name, rules in specs.items()}
-    ).withColumnRenamed("calendar_id", "checked_id")
-    stand_ins = lookup(units, alike.withColumnRenamed("calendar_id", "checked_id"), _PARAMETERS)
-    label_checks = lookup(stand_ins, materialize(findings, "label-checks"), ["checked_id"])
-    return label_checks.select("variant", *by, "check_name", "violations").unionByName(key_checks)
+def summarize_checks(units: DataFrame, spec: CalendarSpec) -> DataFrame:
+    """Per check, how the units' calendars by ``spec`` fare, ``corrected`` and ``as_written``."""
+    specs = {"corrected": spec, "as_written": spec.as_written()}
+    checks = _checked_variants({name: build_calendars(units, own) for name, own in specs.items()})
+    return checks.groupBy("variant", "check_name").agg(
+        F.sum("violations").alias("violations"),
+        F.count_if(F.col("violations") > 0).alias("failing_calendars"),
+    )
 
 
 def staleness(runs: DataFrame, calendars: UnitCalendars) -> DataFrame:
@@ -66,7 +56,9 @@ def staleness(runs: DataFrame, calendars: UnitCalendars) -> DataFrame:
     )
 
 
-def as_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Several tables as one, told apart by ``variant``."""
-    labelled = (rows.select(F.lit(name).alias("variant"), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
+def _checked_variants(calendars: Mapping[str, DataFrame]) -> DataFrame:
+    checks = (
+        validate_date_table(days, by=["calendar_id"]).select(F.lit(name).alias("variant"), "*")
+        for name, days in calendars.items()
+    )
+    return reduce(DataFrame.unionByName, checks)

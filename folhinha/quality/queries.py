@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folhinha.operators import validation
-from folhinha.operators.calendar import Calendar, build_calendar, spec_covering
+from folhinha.operators.calendar import Calendar
 from folhinha.operators.rules import apply_edits, effective_rules
 from folhinha.operators.specs import accepted_units
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.quality import changes, feeds, published
 from folhinha.sources.inputs import read_input, read_inputs
-from folhinha.spec import ORDER_HISTORY_SPEC, STANDARD_SPEC
+from folhinha.spec import STANDARD_SPEC
 
 
 def validate_date_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +29,9 @@ def validate_published_calendars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_date_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all 17 checks on the calendar that covers the order history, corrected and legacy."""
-    spec = spec_covering(read_input(spark, folder, "orders"), "o_orderdate", ORDER_HISTORY_SPEC)
-    checks = {
-        name: validation.validate_date_table(build_calendar(spark, variant))
-        for name, variant in (("corrected", spec), ("as_written", spec.as_written()))
-    }
-    return published.as_variants(checks)
+    """Sum up all 17 checks over the units' standard calendars, corrected and legacy."""
+    units = accepted_units(read_input(spark, folder, "calendar_specs"))
+    return published.summarize_checks(units, STANDARD_SPEC)
 
 
 def as_written_differences(spark: SparkSession, folder: str) -> DataFrame:

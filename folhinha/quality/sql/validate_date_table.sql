@@ -1,36 +1,9 @@
--- A generated calendar can only repeat a day, or give one week or month label two keys.
--- uses: write_calendar, standard_holidays
-WITH found AS (
-    SELECT 'as_written' AS variant, 'duplicate_key' AS check_name
-    FROM write_calendar JOIN standard_holidays ON written_day = write_calendar.Data
-    QUALIFY row_number() OVER (PARTITION BY written_day) > 1
-    UNION ALL
-    SELECT variant, check_name
-    FROM (SELECT *, unnest(['corrected', 'as_written']) AS variant FROM write_calendar),
-    LATERAL (
-        SELECT SemanaIsoNum || '-' || if(variant = 'corrected', AnoIso, Ano) AS week_label
-    ),
-    LATERAL (
-        VALUES
-            ('MesAnoNome', MesAnoNome, MesAnoNum),
-            ('MesAtual', MesAtual, MesAnoNum),
-            ('SemanaAnoIsoNome', week_label, SemanaAnoIsoNum),
-            ('SemanaAtual', if(SemanaAtual = 'Semana atual', '', week_label), SemanaAnoIsoNum)
-    ) AS pairs(check_name, label, sort_value)
-    GROUP BY variant, check_name, label
-    HAVING count(DISTINCT sort_value) > 1
-)
-SELECT variant, check_name, count(found.variant) AS violations
-FROM (
-    SELECT
-        variant,
-        unnest([
-            'null_key', 'duplicate_key', 'missing_day', 'MesNome', 'MesNomeAbrev', 'MesAnoNome',
-            'TrimestreAnoNome', 'DiaSemanaNome', 'DiaSemanaNomeAbrev', 'SemanaAnoIsoNome',
-            'DataAtual', 'SemanaAtual', 'MesAtual', 'TrimestreAtual', 'AnoAtual', 'MesFiscalNome',
-            'MesFiscalNomeAbrev'
-        ]) AS check_name
-    FROM unnest(['corrected', 'as_written']) AS variants(variant)
-)
-LEFT JOIN found USING (variant, check_name)
-GROUP BY ALL
+-- uses: calendar_checks
+SELECT
+    variant,
+    check_name,
+    sum(violations)::BIGINT AS violations,
+    count(*) FILTER (calendar_checks.violations > 0) AS failing_calendars
+FROM calendar_checks
+WHERE variant <> 'own'
+GROUP BY variant, check_name

@@ -14,7 +14,7 @@ from folhinha.operators.specs import in_span
 from folhinha.operators.totals import combined_totals, daily_totals
 from folhinha.operators.unit_calendars import UnitCalendars, book_attributes
 from folhinha.plans.columns import compute_once
-from folhinha.plans.joins import lookup
+from folhinha.plans.joins import lookup, salted_join
 
 _FILTER_KEY = ["calendar_id", "filter_column", "filter_value"]
 _WEEKDAY_COLUMNS = [label for label, key in SORT_KEYS.items() if key == "DiaSemanaNum"]
@@ -35,15 +35,28 @@ def saved_filter_totals(
         .otherwise("ok")
     )
     measures = ["day_count", "entry_count", "total_cents"]
+    daily = daily_totals(entries, "calendar_id")
+    by_formula = filters.where(known_column & (F.col("filter_column") != "Feriado"))
+    totals = _label_totals(by_formula, daily, calendars).union(_holiday_totals(daily, calendars))
     return (
-        lookup(filters, calendars.units, ["calendar_id"])
-        .join(_label_totals(filters.where(known_column), entries, calendars), _FILTER_KEY, "left")
+        salted_join(lookup(filters, calendars.units, ["calendar_id"]), totals, _FILTER_KEY)
         .select("filter_id", status.alias("filter_status"), *measures)
         .fillna(0, measures)
     )
 
 
-def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalendars) -> DataFrame:
+def _holiday_totals(daily: DataFrame, calendars: UnitCalendars) -> DataFrame:
+    """Totals per unit and value of ``Feriado``."""
+    label = F.lit("Feriado").alias("filter_column"), F.col("Feriado").alias("filter_value")
+    return (
+        calendars.named_days()
+        .join(daily.hint("merge"), ["calendar_id", "Data"], "left")
+        .groupBy("calendar_id", *label)
+        .agg(F.count("*").cast("int").alias("day_count"), *combined_totals())
+    )
+
+
+def _label_totals(filters: DataFrame, daily: DataFrame, calendars: UnitCalendars) -> DataFrame:
     """Totals per unit, column and label, for all labels that the filters name and a few more.
 
     A unit may have any number of filters, so it carries only their columns, each with a 64-bit
@@ -52,12 +65,8 @@ def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalenda
     signature = bit(F.hash("filter_value"))
     by_column = filters.groupBy("calendar_id", "filter_column")
     wanted = by_column.agg(F.bit_or(signature).alias("wanted"))
-    columns = calendars.books(named=True).join(wanted.hint("merge"), "calendar_id")
-    active_days = (
-        daily_totals(entries, "calendar_id")
-        .join(columns.hint("merge"), "calendar_id")
-        .where(in_span(F.col("Data")))
-    )
+    columns = calendars.books().join(wanted.hint("merge"), "calendar_id")
+    active_days = daily.join(columns.hint("merge"), "calendar_id").where(in_span(F.col("Data")))
 
     def per_label(days: DataFrame, *measures: Column) -> DataFrame:
         is_wanted = F.col("wanted").bitwiseAND(signature) != 0
@@ -70,11 +79,10 @@ def _label_totals(filters: DataFrame, entries: DataFrame, calendars: UnitCalenda
 def _with_label(days: DataFrame) -> DataFrame:
     """Add ``filter_value``, what ``Data`` has in the calendar column named by ``filter_column``.
 
-    It takes three steps, since the JVM would not compile one method with all 17 formulas.
+    It takes two steps, since the JVM would not compile one method with all 16 formulas.
     """
     families = {
         "by_month": MONTHLY_COLUMNS.intersection(TEXT_COLUMNS),
-        "by_rule": {"Feriado"},
         "by_day": {*TEXT_COLUMNS} - MONTHLY_COLUMNS - {"Feriado"},
     }
     attributes = book_attributes(F.col("Data"))

@@ -3,42 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folhinha.model import DATE_KEY
+from folhinha.sources.files import Files
 from folhinha.sources.saved_table import SavedTable
 
-_DATE_TABLE_MARK = "TBLPROPERTIES ('data_category' = 'Time')"
 
-
-def write_calendar(calendar: DataFrame, name: str, path: str) -> None:
-    """Replace the rows and schema behind ``name``, keeping them as Parquet under ``path``."""
-    table = SavedTable(calendar.sparkSession, path)
-    table.replace(calendar)
-    register_date_table(table, name)
-
-
-def write_delta_calendar(calendar: DataFrame, name: str) -> None:
-    """Replace the rows and schema of a Delta table, on a cluster that has Delta Lake."""
-    calendar.write.saveAsTable(name, format="delta", mode="overwrite", overwriteSchema=True)
-    calendar.sparkSession.sql(f"ALTER TABLE {_quoted_name(name)} SET {_DATE_TABLE_MARK}")
+def write_calendar(calendar: DataFrame, name: str, format: str = "parquet") -> None:
+    """Replace the rows and schema of the catalog table ``name``, and mark it as a date table."""
+    options = {"overwriteSchema": "true"} if format == "delta" else {}
+    calendar.write.saveAsTable(_quoted(name), format, mode="overwrite", **options)
+    _mark_as_date_table(calendar.sparkSession, name)
 
 
 def register_date_table(table: SavedTable, name: str) -> None:
-    """Point ``name`` at a saved table's current rows, in one step, and mark it as a date table."""
-    rows = f"{table.file_format}.{_quoted(table.compact())}"
-    table.spark.sql(
-        f"CREATE OR REPLACE VIEW {_quoted_name(name)} {_DATE_TABLE_MARK} AS SELECT * FROM {rows}"
-    )
+    """Make ``name`` an external table on a saved table's folder, and mark it as a date table.
+
+    It takes the place of any table or view of that name, and has the columns' model properties.
+    """
+    spark, quoted = table.spark, _quoted(name)
+    if spark.catalog.tableExists(quoted):
+        kind = spark.catalog.getTable(quoted).tableType
+        if kind == "MANAGED" and _lies_in_table(spark, table.path, quoted):
+            raise ValueError(f"{table.path} belongs to the managed table {name}; choose another")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {quoted}")
+    # The files tell the schema and the partitions, if there are any files.
+    schema = table.schema if table.is_empty() else None
+    spark.catalog.createTable(quoted, table.path, table.file_format, schema, **table.options)
+    if not schema and (table.partition_by or table.bucket_by):
+        spark.catalog.recoverPartitions(quoted)
+    _mark_as_date_table(spark, name)
+
+
+def refresh_date_table(table: SavedTable, name: str) -> None:
+    """Show a saved table's new files under ``name``, unless that now stands for something else."""
+    spark, quoted = table.spark, _quoted(name)
+    if not spark.catalog.tableExists(quoted):
+        register_date_table(table, name)
+    elif _lies_in_table(spark, table.path, quoted):
+        if any(column.isPartition for column in spark.catalog.listColumns(quoted)):
+            spark.sql(f"MSCK REPAIR TABLE {quoted} SYNC PARTITIONS")
+        elif table.partition_by or table.bucket_by:
+            register_date_table(table, name)
+        spark.catalog.refreshTable(quoted)
 
 
 def read_calendar(spark: SparkSession, name: str) -> DataFrame:
     """The calendar behind a catalog name, in date order."""
-    return spark.table(name).orderBy(DATE_KEY)
+    return spark.table(_quoted(name)).orderBy(DATE_KEY)
+
+
+def _mark_as_date_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET TBLPROPERTIES ('data_category' = 'Time')")
 
 
-def _quoted_name(name: str) -> str:
-    return ".".join(_quoted(part) for part in name.split("."))
+def _lies_in_table(spark: SparkSession, path: str, quoted: str) -> bool:
+    details = spark.sql(f"DESCRIBE EXTENDED {quoted}").where(F.col("col_name") == "Location")
+    folder = Files(spark, path).qualified(path)
+    return any(f"{folder}/".startswith(f"{row.data_type}/") for row in details.collect())
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _quoted(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -6,34 +6,51 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless it exists."""
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-
-
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
-    file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder."""
-    file_system, source_path = _resolve(spark, source)
-    _, destination_path = _resolve(spark, destination)
-    if not file_system.rename(source_path, destination_path):
-        raise OSError(f"could not move {source} to {destination}")
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+class Files:
+    """The file system that holds ``location``. Nothing here deletes."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, location: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(location))
+
+    def qualified(self, location: str) -> str:
+        """The full form of a location, with its scheme."""
+        return self._system.makeQualified(self._path(location)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder does not exist."""
+        statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def create_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless it exists."""
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file or folder to a name that is still free."""
+        target: JavaObject = self._path(destination)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(source), target):
+            raise OSError(f"could not move {source} to {destination}")
+
+    def read_text(self, location: str) -> str | None:
+        """The contents of a small UTF-8 file, or None if there is none."""
+        if not self.exists(location):
+            return None
+        stream = self._system.open(self._path(location))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, location: str, text: str) -> None:
+        """Create a small UTF-8 file. It is an error if the file exists."""
+        stream = self._system.create(self._path(location), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

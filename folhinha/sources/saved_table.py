@@ -1,189 +1,209 @@
-"""Parquet tables that a job can replace or update without ever exposing half a write."""
+"""Plain folders of Parquet or CSV that a job changes by staging, auditing and switching.
+
+Overwriting a folder removes the old rows before the new ones exist. Here a job writes beside the
+table and checks what it wrote. Only then do the old files move out and the new ones in. The table
+stays an ordinary folder, which any tool can read.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folhinha.plans.reducing import last_per_key
-from folhinha.sources import files
+from folhinha.plans.partitioning import shuffle_width
+from folhinha.sources.files import Files
 
-DELETED = "is_deleted"
-MAX_PENDING_CHANGES = 8
+BUCKET = "bucket"
 
+_OUTGOING = "outgoing.json"
 _LOG = logging.getLogger(__name__)
 
 
-class _Write(NamedTuple):
-    """The parts of a write's folder name. Its kind is ``whole``, ``added`` or ``changes``."""
-
-    number: str
-    kind: str
-    attempt: str
-    tag: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
-
 @dataclass(frozen=True)
 class SavedTable:
-    """A table kept as numbered folders of plain Parquet under ``path``.
+    """A table in the folder ``path``, for one job at a time. Others read the folder itself.
 
-    Overwriting a Parquet folder removes the old rows before the new ones exist. Here every write
-    goes to a folder of its own and counts only once an empty marker for it is in ``_commits``. A
-    job that stops halfway therefore leaves the table as it was, readers are never disturbed, and
-    nothing is deleted. A table has one writer at a time.
+    A job that stops before the switch leaves the table as it was. One that stops during the switch
+    is completed by the next use of the table. Nothing is deleted: replaced files go to
+    ``PATH.work/replaced``, which a retention rule may empty at any time.
 
     Attributes:
-        key: The never-null columns that identify a row. Only ``upsert`` needs them.
-        partition_by: The columns by which whole copies of the table are split into folders.
         schema: A declared schema, which spares each read from inferring one.
+        partition_by: A column with a folder for each value.
+        bucket_by: Or else a column whose hash picks the folder, ``bucket``. There are as many as
+            the session had shuffle partitions when the table was first written.
         file_format: Any of Spark's file formats, with the ``options`` to write and read it by.
+        subfolder: Set by ``side_table``.
     """
 
     spark: SparkSession
     path: str
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
     schema: StructType | str | None = None
+    partition_by: str | None = None
+    bucket_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    subfolder: str = "."
 
-    def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return bool(self._commits())
-
-    def version(self) -> int:
-        """How many writes have been committed."""
-        return len(self._commits())
+    def side_table(self, name: str, schema: str | None = None, **layout: str) -> SavedTable:
+        """A table that is kept, and switched, with this one. Readers of the folder skip it."""
+        return SavedTable(self.spark, self.path, schema, subfolder=f"_kept/{name}", **layout)
 
-    def has_applied(self, tag: str) -> bool:
-        """Whether a write with this tag has been committed."""
-        return any(write.tag == tag for write in self._commits())
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return not self.is_empty() or self._files.exists(f"{self._folder}/_SUCCESS")
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table: its last whole copy, then the writes since."""
-        return [self._folder(write) for write in self._current()]
+    def is_empty(self) -> bool:
+        """Whether the folder has no data files."""
+        self._switch()
+        return not self._entries()
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions, which can be removed once no reader is using them."""
-        committed = [self._folder(write) for write in self._commits()]
-        return committed[: -len(self.folders())] if committed else []
+    def note(self, name: str) -> str | None:
+        """A short text that was saved with the table, if there is one."""
+        self._switch()
+        return self._files.read_text(f"{self.path}/_kept/{name}")
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now. Later writes do not affect the returned DataFrame.
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows until the next change; with ``near``, only the folders that those rows fall in.
 
         A table with a declared schema is empty until it is first written.
         """
-        if self.schema and not self.exists():
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        current = self._current()
-        pending = [self._folder(write) for write in current if write.kind == "changes"]
-        plain = [self._folder(write) for write in current if write.kind != "changes"]
-        rows = self._load(plain, self.schema)
-        return self._with_changes(rows, pending) if pending else rows
+        self._switch()
+        if near is None:
+            return self._load(self._folder, self._entries(), self.schema)
+        present = self._entries()
+        touched = self._folders_of(near) if present else ()
+        return self._load(self._folder, [name for name in present if name in touched], self.schema)
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace the table's rows and schema.
+        """Replace the table's rows and schema, unless ``audit`` raises on the rows as written."""
+        with self.change() as change:
+            written = change.replace(self, rows)
+            if audit:
+                audit(written)
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Stage writes to this table and its side tables. All take effect, or none does."""
+        self._switch()
+        change = Change(f"{self._work}/staged/{uuid.uuid4().hex}")
+        yield change
+        self._files.write_text(f"{change.folder}/{_OUTGOING}", json.dumps(change.outgoing))
+        self._files.move(change.folder, f"{self._work}/ready")
+        self._switch()
+        _LOG.info("changed %s", self.path)
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    @cached_property
+    def _buckets(self) -> int:
+        return int(self.note("buckets.txt") or shuffle_width(self.spark))
 
-        ``audit`` sees the rows as they were written, before anyone else can. If it raises, the
-        old table stays.
-        """
-        self._write(rows, "whole", "replace", audit)
+    @property
+    def _folder(self) -> str:
+        return self.path if self.subfolder == "." else f"{self.path}/{self.subfolder}"
 
-    def append(self, rows: DataFrame, tag: str = "append") -> None:
-        """Add rows to a table that has neither a key nor partition folders."""
-        if self.key or self.partition_by:
-            raise ValueError("only a table without a key and partitions can be appended to")
-        self._write(rows, "added" if self.exists() else "whole", tag)
+    @property
+    def _work(self) -> str:
+        return f"{self.path.rstrip('/')}.work"
 
-    def upsert(self, changes: DataFrame, tag: str = "upsert") -> DataFrame:
-        """Insert or update one row per key, or delete it where a column ``is_deleted`` is true.
+    @property
+    def _split(self) -> dict[str, Column]:
+        """The name and value of the column that picks a row's folder, if there is one."""
+        if self.bucket_by:
+            key = F.col(self.bucket_by).cast("long")
+            return {BUCKET: F.pmod(F.hash(key), F.lit(self._buckets))}
+        return {self.partition_by: F.col(self.partition_by)} if self.partition_by else {}
+
+    def _entries(self, folder: str | None = None) -> list[str]:
+        """The data files and partition folders, but nothing else that may lie among them."""
+        names = self._files.names(folder or self._folder)
+        return [name for name in names if name.startswith("part-") or "=" in name]
+
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        ((name, value),) = self._split.items()
+        return {f"{name}={found}" for (found,) in rows.select(value).distinct().collect()}
+
+    def _load(
+        self, folder: str, entries: Sequence[str], schema: StructType | str | None
+    ) -> DataFrame:
+        if not entries and schema is None:
+            raise FileNotFoundError(f"no table has been saved at {folder}")
+        if not entries:
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{folder}/{name}" for name in entries if "=" in name] or folder
+        reader = self.spark.read.options(basePath=folder, pathGlobFilter="part-*", **self.options)
+        rows = reader.load(paths, self.file_format, schema)
+        return rows.drop(BUCKET) if self.bucket_by else rows
+
+    def _switch(self) -> None:
+        """Carry out the change that is ready, if any. Every step can be repeated after a stop."""
+        files, ready = self._files, f"{self._work}/ready"
+        if not files.exists(ready):
+            return
+        replaced = f"{self._work}/replaced/{uuid.uuid4().hex}"
+        if outgoing := files.read_text(f"{ready}/{_OUTGOING}"):
+            for name in json.loads(outgoing):
+                if files.exists(f"{self.path}/{name}"):
+                    files.move(f"{self.path}/{name}", f"{replaced}/{name}")
+            files.move(f"{ready}/{_OUTGOING}", f"{replaced}/_{_OUTGOING}")
+        self._move_in(f"{ready}/incoming", self.path)
+        files.move(ready, f"{replaced}/_staged")
+
+    def _move_in(self, source: str, destination: str) -> None:
+        """Move a file or folder, or merge it into the folder that is already there."""
+        if not self._files.exists(destination):
+            self._files.move(source, destination)
+        elif not source.endswith("/_SUCCESS"):
+            for name in self._files.names(source):
+                self._move_in(f"{source}/{name}", f"{destination}/{name}")
 
-        Only the changes are written, until enough have piled up to be worth folding into a new
-        whole copy. The tag is committed with them, for ``has_applied`` to find.
 
-        Returns the rows as they were written, with any columns that the declared schema lacks.
-        """
-        if not self.key:
-            raise ValueError("an upsert needs a table with a key")
-        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        marked = changes.withColumn(DELETED, is_deleted)
-        if not self.exists():
-            return self._write(_surviving(marked), "whole", tag)
-        written = self._write(marked, "changes", tag)
-        if len(self.folders()) > MAX_PENDING_CHANGES:
-            self.compact()
-        return written.select(*changes.columns)
-
-    def compact(self) -> str:
-        """Fold in any later writes, and return the one folder that then holds the table."""
-        if len(self.folders()) > 1:
-            self._write(self.read(), "whole", "compact")
-        return self.folders()[0]
-
-    def _with_changes(self, rows: DataFrame, pending: list[str]) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"the table at {self.path} has upserts; open it with its key")
-        change_schema = rows.withColumn(DELETED, F.lit(False)).schema
-        numbered = (
-            self._load(folder, change_schema).withColumn("_write", F.lit(place))
-            for place, folder in enumerate(pending)
-        )
-        changes = reduce(DataFrame.unionByName, numbered)
-        latest = last_per_key(changes, self.key, ["_write"]) if len(pending) > 1 else changes
-        untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)
-        return untouched.unionByName(_surviving(latest.drop("_write")))
-
-    def _load(self, folder: str | list[str], schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(folder, self.file_format, schema, **self.options)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        tag: str,
-        audit: Callable[[DataFrame], None] | None = None,
+@dataclass(frozen=True)
+class Change:
+    """Writes that wait in ``folder``. Each returns its rows as written, to use until the switch."""
+
+    folder: str
+    outgoing: list[str] = field(default_factory=list)
+
+    def append(self, table: SavedTable, rows: DataFrame) -> DataFrame:
+        """Add rows."""
+        folder = f"{self.folder}/incoming/{table.subfolder}".removesuffix("/.")
+        writer = rows.withColumns(table._split).write.partitionBy(*table._split)
+        writer.save(folder, table.file_format, mode="append", **table.options)
+        if table.bucket_by and not table.note("buckets.txt"):
+            self.note(table, "buckets.txt", str(table._buckets))
+        return table._load(folder, table._entries(folder), rows.schema)
+
+    def replace(self, table: SavedTable, rows: DataFrame) -> DataFrame:
+        """Replace all rows, and the schema."""
+        self.outgoing.extend(f"{table.subfolder}/{name}" for name in table._entries())
+        return self.append(table, rows)
+
+    def update(
+        self, table: SavedTable, near: DataFrame, revise: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
-            raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
-        write = _Write(f"{self.version() + 1:09d}", kind, uuid.uuid4().hex[:8], tag)
-        folder = self._folder(write)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*(self.partition_by if kind == "whole" else ())).save(folder)
-        written = self._load(folder, rows.schema)
-        if audit:
-            audit(written)
-        files.create_marker(self.spark, f"{self.path}/_commits/{write.name}")
-        _LOG.info("committed %s", folder)
-        return written
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.name}"
-
-    def _current(self) -> list[_Write]:
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"no table has been saved at {self.path}")
-        start = max(place for place, write in enumerate(commits) if write.kind == "whole")
-        return commits[start:]
-
-    def _commits(self) -> list[_Write]:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return [_Write(*name.split("-", 3)) for name in names]
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+        """Rewrite only the folders that ``near`` falls in, as ``revise`` of their rows."""
+        touched = table._folders_of(near)
+        present = [name for name in table._entries() if name in touched]
+        self.outgoing.extend(f"{table.subfolder}/{name}" for name in present)
+        saved = table._load(table._folder, present, table.schema)
+        return self.append(table, revise(saved).select(*saved.columns)) if touched else saved
+
+    def note(self, table: SavedTable, name: str, text: str) -> None:
+        """Save a short text with the table. Within one change, the first text of a name counts."""
+        if f"_kept/{name}" not in self.outgoing:
+            self.outgoing.append(f"_kept/{name}")
+            table._files.write_text(f"{self.folder}/incoming/_kept/{name}", text)

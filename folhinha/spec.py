@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from typing import Literal, NamedTuple, get_args, get_type_hints
 
@@ -54,6 +56,9 @@ STANDARD_FIXED_HOLIDAYS = (
     FixedHoliday("Véspera de Ano Novo", 12, 31),
 )
 
+# The standard holidays that only São Paulo keeps.
+SAO_PAULO_HOLIDAYS = ("Aniversário de São Paulo", "Revolução Constitucionalista")
+
 # The days off from Carnival to Corpus Christi, in date order.
 STANDARD_MOVABLE_HOLIDAYS = (
     MovableHoliday("Segunda-feira de Carnaval", -48),
@@ -191,6 +196,36 @@ class CalendarSpec:
         """The same calendar with all five legacy conventions."""
         return replace(self, conventions=AS_WRITTEN)
 
+    def without_holidays(self, names: Collection[str]) -> CalendarSpec:
+        """The same calendar without some of its holidays. A name that it lacks is an error."""
+        lists = {kind: getattr(self, kind) for kind in ("fixed_holidays", "movable_holidays")}
+        if unknown := set(names) - {rule.name for rules in lists.values() for rule in rules}:
+            raise ValueError(f"there is no holiday named {min(unknown)!r}")
+        for kind, rules in lists.items():
+            lists[kind] = tuple(rule for rule in rules if rule.name not in names)
+        return replace(self, **lists)
+
+    def to_json(self) -> str:
+        """All parameters as text, defaults included."""
+        return json.dumps(asdict(self), default=date.isoformat, ensure_ascii=False, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> CalendarSpec:
+        """The spec that ``to_json`` wrote."""
+        saved = json.loads(text)
+        readers = {
+            "as_of": date.fromisoformat,
+            "start": date.fromisoformat,
+            "end": lambda day: day and date.fromisoformat(day),
+            "future_years": int,
+            "fiscal_start_month": int,
+            "fixed_holidays": lambda rules: tuple(map(FixedHoliday._make, rules)),
+            "movable_holidays": lambda rules: tuple(map(MovableHoliday._make, rules)),
+            "names": lambda names: DayNames(tuple(names["months"]), tuple(names["weekdays"])),
+            "conventions": lambda switches: Conventions(**switches),
+        }
+        return cls(**{name: read(saved[name]) for name, read in readers.items()})
+
 
 # The company-wide calendar that the ready-made queries use: 2020 to 2029.
 STANDARD_SPEC = CalendarSpec(as_of=date(2024, 10, 15))

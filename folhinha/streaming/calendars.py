@@ -12,14 +12,13 @@ from folhinha.functions.attributes import DayAttributes
 from folhinha.operators.rules import EDIT_ORDER, counting_edits, effective_rules
 from folhinha.operators.specs import advance_today, run_days
 from folhinha.operators.unit_calendars import UnitCalendars
-from folhinha.plans.joins import fits_broadcast, narrow_to
+from folhinha.plans.lineage import cached
 from folhinha.plans.reducing import accumulate, last_per_key
 from folhinha.sources.inputs import SCHEMAS
-from folhinha.sources.saved_table import DELETED, SavedTable
+from folhinha.sources.saved_table import Change, SavedTable
 from folhinha.streaming.once import apply_each_once
 
-_HOLIDAY_KEY = ("calendar_id", "Ano", "Feriado")
-_HOLIDAY_COLUMNS = (*_HOLIDAY_KEY, "rule_kind", "Data")
+_HOLIDAY_COLUMNS = ("calendar_id", "Ano", "Feriado", "rule_kind", "Data")
 
 
 def current_periods_table(spark: SparkSession, path: str) -> SavedTable:
@@ -27,32 +26,34 @@ def current_periods_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         calendar_id BIGINT, run_count BIGINT, today DATE, last_day DATE, SemanaAnoIsoNum INT,
         MesAnoNum INT, TrimestreAnoNum INT"""
-    return SavedTable(spark, path, ("calendar_id",), schema=schema)
+    return SavedTable(spark, path, schema, bucket_by="calendar_id")
 
 
 def keep_current_periods(feed: DataFrame, units: DataFrame, table: SavedTable) -> DataStreamWriter:
     """Keep ``table`` at each unit's latest run; a late or repeated run never moves today back."""
     keys = ("SemanaAnoIsoNum", "MesAnoNum", "TrimestreAnoNum")
     state = ["run_count", "today", "last_day", *DayAttributes(F.col("today")).columns(*keys)]
+    rising = ("today", "last_day", *keys)
 
-    def save(runs: DataFrame, tag: str) -> None:
+    def save(runs: DataFrame, change: Change) -> None:
         per_unit = runs.groupBy("calendar_id").agg(
             F.count("*").alias("run_count"), F.max("run_day").alias("run_day")
         )
-        own, saved = (narrow_to(rows, runs, table.key) for rows in (units, table.read()))
-        advanced = advance_today(own.join(per_unit, "calendar_id"), F.col("run_day"))
-        moved, rising = advanced.select("calendar_id", *state), ("today", "last_day", *keys)
-        table.upsert(accumulate(saved, moved, table.key, greatest=rising), tag)
+        advanced = advance_today(units.join(per_unit, "calendar_id"), F.col("run_day"))
+        moved = advanced.select("calendar_id", *state)
+        change.update(
+            table, runs, lambda saved: accumulate(saved, moved, ["calendar_id"], greatest=rising)
+        )
 
     return apply_each_once(run_days(feed), "run_id", table, save)
 
 
 @dataclass(frozen=True, eq=False)
 class LiveHolidays:
-    """The dated holidays of all units, saved under ``path`` and kept current by a feed of edits.
+    """The dated holidays of all units, saved at ``path`` and kept current by a feed of edits.
 
-    Beside the holidays lies the latest version of every fixed rule, dropped ones included, which
-    is how a late, older edit is recognised and ignored.
+    With the holidays is kept the latest version of every fixed rule, dropped ones included, which
+    is how a late, older or repeated edit is recognised and ignored.
     """
 
     units: DataFrame
@@ -63,62 +64,50 @@ class LiveHolidays:
     def holidays(self) -> SavedTable:
         """One row per unit, year and holiday name."""
         schema = "calendar_id BIGINT, Ano INT, Feriado STRING, rule_kind STRING, Data DATE"
-        return SavedTable(self._spark, f"{self.path}/holidays", _HOLIDAY_KEY, schema=schema)
+        return SavedTable(self.units.sparkSession, self.path, schema, bucket_by="calendar_id")
 
     @property
     def versions(self) -> SavedTable:
         """One row per fixed rule: its deciding edit, or a ``put`` without a time if it has none."""
-        schema = SCHEMAS["rule_edits"]
-        return SavedTable(self._spark, f"{self.path}/rules", ("rule_id",), schema=schema)
+        return self.holidays.side_table("rules", SCHEMAS["rule_edits"], bucket_by="calendar_id")
 
     def start_from(self, fixed: DataFrame) -> None:
         """Save the holidays of the unedited rules, unless an earlier run already has."""
         if not self.versions.exists():
-            calendars = UnitCalendars(self.units, effective_rules(fixed, self.movable))
-            self.holidays.replace(calendars.holidays().select(*_HOLIDAY_COLUMNS))
-            self.versions.replace(fixed.withColumn("edit_kind", F.lit("put")))
+            with self.holidays.change() as change:
+                rules = change.replace(self.versions, fixed.withColumn("edit_kind", F.lit("put")))
+                change.replace(self.holidays, self._holidays_of(self.units, rules))
 
     def follow(self, feed: DataFrame) -> DataStreamWriter:
         """Apply each batch of a stream of edits."""
         return feed.writeStream.foreachBatch(lambda edits, _: self.apply(edits))
 
-    def apply(self, edits: DataFrame) -> None:
-        """Insert, update and delete the holidays whose rules ``edits`` change.
-
-        The rules are compared, not the holidays, so the saved holidays are never read. The rule
-        versions are saved last. If the job stops before that, the same edits are still new when
-        they are repeated, and if it stops after, they change nothing.
-        """
-        units, saved, movable = self._concerned_by(edits)
-        known = saved.withColumn("is_saved", F.lit(True))
-        offered = known.unionByName(counting_edits(edits), allowMissingColumns=True)
-        latest = last_per_key(offered, ["rule_id"], [*EDIT_ORDER, "is_saved"])
-
-        # A name that is no longer in force has no slot, and so no date in any year.
-        name = ["calendar_id", "holiday_name"]
-        before = _in_force(saved, movable).select(*name, F.col("slot").alias("former_slot"))
-        moved = before.join(_in_force(latest, movable), name, "full").where(
-            ~F.col("slot").eqNullSafe(F.col("former_slot"))
-        )
-        changes = UnitCalendars(units, moved).rule_years().select(*_HOLIDAY_COLUMNS)
-        self.holidays.upsert(changes.withColumn(DELETED, F.col("Data").isNull()))
-        self.versions.upsert(latest.where(F.col("is_saved").isNull()).drop("is_saved"))
-
-    @property
-    def _spark(self) -> SparkSession:
-        return self.units.sparkSession
-
-    def _concerned_by(self, edits: DataFrame) -> list[DataFrame]:
-        """The units, rule versions and movable rules; for a small batch, only those it touches."""
-        versions = self.versions.read()
-        tables = [self.units, versions, self.movable]
-        if fits_broadcast(versions) or not fits_broadcast(edits):
-            return tables
-        # An edit can move a rule to another unit, so it touches two units at most.
-        edited = versions.join(F.broadcast(edits), "rule_id", "left_semi")
-        owners = F.broadcast(edited.select("calendar_id").union(edits.select("calendar_id")))
-        return [rows.join(owners, "calendar_id", "left_semi") for rows in tables]
-
-
-def _in_force(versions: DataFrame, movable: DataFrame) -> DataFrame:
-    return effective_rules(versions.where(F.col("edit_kind") == "put"), movable)
+    def apply(self, batch: DataFrame) -> None:
+        """Date the holidays of the units that a batch of edits concerns anew, with their rules."""
+        with (
+            cached(counting_edits(batch)) as edits,
+            cached(self._owners(edits)) as owners,
+            self.holidays.change() as change,
+        ):
+
+            def revise_rules(saved: DataFrame) -> DataFrame:
+                latest = last_per_key(saved.unionByName(edits), ["rule_id"], EDIT_ORDER)
+                return latest.hint("rebalance", "calendar_id")
+
+            rules = change.update(self.versions, owners, revise_rules)
+            dated = self._holidays_of(self.units.join(owners, "calendar_id", "left_semi"), rules)
+            change.update(
+                self.holidays,
+                owners,
+                lambda saved: saved.join(owners, "calendar_id", "left_anti").unionByName(dated),
+            )
+
+    def _owners(self, edits: DataFrame) -> DataFrame:
+        """An edit can move a rule, so it concerns the rule's present unit as well as its own."""
+        edited = self.versions.read().join(edits.select("rule_id").distinct(), "rule_id", "semi")
+        return edited.select("calendar_id").union(edits.select("calendar_id")).distinct()
+
+    def _holidays_of(self, units: DataFrame, versions: DataFrame) -> DataFrame:
+        rules = effective_rules(versions.where(F.col("edit_kind") == "put"), self.movable)
+        by_unit = rules.hint("rebalance", "calendar_id")
+        return UnitCalendars(units, by_unit).holidays().select(*_HOLIDAY_COLUMNS)

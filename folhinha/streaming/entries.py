@@ -9,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from folhinha.functions.attributes import day_kind
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, entry_totals, with_booking_day
-from folhinha.operators.unit_calendars import UnitCalendars, select_attributes
+from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.windows import number_islands
-from folhinha.plans.joins import lookup, narrow_to
-from folhinha.plans.lineage import materialize
 from folhinha.plans.reducing import accumulate
-from folhinha.sources.saved_table import DELETED, SavedTable
+from folhinha.sources.saved_table import Change, SavedTable
 from folhinha.streaming.once import apply_each_once
 
+_WEEK_KEY = ("calendar_id", "SemanaAnoIsoNum", "day_kind")
 _DATED_ATTRIBUTES = ("Feriado", "E_DiaUtil", "AnoFiscal", "TrimestreFiscal")
 
 
@@ -25,7 +24,7 @@ def dated_entries_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         entry_id BIGINT, calendar_id BIGINT, amount_cents BIGINT, Data DATE, Feriado STRING,
         E_DiaUtil INT, AnoFiscal STRING, TrimestreFiscal STRING"""
-    return SavedTable(spark, path, schema=schema)
+    return SavedTable(spark, path, schema)
 
 
 def week_totals_table(spark: SparkSession, path: str) -> SavedTable:
@@ -33,7 +32,7 @@ def week_totals_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         calendar_id BIGINT, SemanaAnoIsoNum INT, day_kind STRING, entry_count BIGINT,
         total_cents BIGINT"""
-    return SavedTable(spark, path, ("calendar_id", "SemanaAnoIsoNum", "day_kind"), schema=schema)
+    return SavedTable(spark, path, schema, bucket_by="SemanaAnoIsoNum")
 
 
 def streaks_table(spark: SparkSession, path: str) -> SavedTable:
@@ -41,22 +40,17 @@ def streaks_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         account_id BIGINT, first_day DATE, last_day DATE, business_days INT, entry_count BIGINT,
         total_cents BIGINT, first_number INT"""
-    return SavedTable(spark, path, ("account_id", "first_day"), schema=schema)
+    return SavedTable(spark, path, schema, bucket_by="account_id")
 
 
 def append_dated_entries(
     feed: DataFrame, calendars: UnitCalendars, table: SavedTable
 ) -> DataStreamWriter:
-    """Append each entry to ``table`` once, with the attributes of its own unit's calendar.
+    """Append each entry to ``table`` once, with the attributes of its own unit's calendar."""
 
-    The calendars are saved once, here, so that no batch has to build them again.
-    """
-    books = materialize(calendars.books(named=True), "unit-books")
-    kept = ("entry_id", "calendar_id", "amount_cents")
-
-    def save(entries: DataFrame, tag: str) -> None:
-        with_books = lookup(entries, narrow_to(books, entries, ["calendar_id"]), ["calendar_id"])
-        table.append(select_attributes(with_books, "booked_at", _DATED_ATTRIBUTES, kept), tag)
+    def save(entries: DataFrame, change: Change) -> None:
+        dated = calendars.attach(entries, "booked_at", *_DATED_ATTRIBUTES)
+        change.append(table, dated.drop("booked_at"))
 
     return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
@@ -64,15 +58,14 @@ def append_dated_entries(
 def keep_week_totals(feed: DataFrame, calendar: Calendar, table: SavedTable) -> DataStreamWriter:
     """Keep ``table`` at the totals per unit, ISO week and kind of day.
 
-    A batch writes only the weeks that it touches, however long ago those were.
+    A batch reads and writes only the folders of its weeks, however long ago those were.
     """
     days = calendar.days("SemanaAnoIsoNum", "E_Feriado", "E_FinalSemana").select("*", day_kind())
 
-    def save(entries: DataFrame, tag: str) -> None:
+    def save(entries: DataFrame, change: Change) -> None:
         dated = with_booking_day(entries).join(F.broadcast(days), "Data")
-        weeks = dated.groupBy(*table.key).agg(*entry_totals())
-        saved = narrow_to(table.read(), entries, ["calendar_id"])
-        table.upsert(accumulate(saved, weeks, table.key), tag)
+        weeks = dated.groupBy(*_WEEK_KEY).agg(*entry_totals())
+        change.update(table, dated, lambda saved: accumulate(saved, weeks, _WEEK_KEY))
 
     return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
@@ -84,18 +77,17 @@ def keep_streaks(feed: DataFrame, calendar: Calendar, table: SavedTable) -> Data
     """
     business_days = calendar.numbered_days().where(F.col("E_DiaUtil") == 1)
 
-    def save(entries: DataFrame, tag: str) -> None:
+    def save(entries: DataFrame, change: Change) -> None:
         numbered = with_booking_day(entries).join(F.broadcast(business_days), "Data")
         days = numbered.groupBy("account_id", "Data", "business_number").agg(*entry_totals())
-        saved = narrow_to(table.read(), entries, ["account_id"])
-        table.upsert(streak_changes(saved, days), tag)
+        change.update(table, numbered, lambda saved: grown_streaks(saved, days))
 
     with_account = _entries_of(feed, "account_id").where(F.col("account_id").isNotNull())
     return apply_each_once(with_account, "entry_id", table, save)
 
 
-def streak_changes(saved: DataFrame, days: DataFrame) -> DataFrame:
-    """The streaks that newly active ``days`` start or grow, and deletions for those they absorb.
+def grown_streaks(saved: DataFrame, days: DataFrame) -> DataFrame:
+    """The streaks after some newly active ``days``.
 
     A new day is a streak of length one, and streaks that touch or overlap merge. An account has
     at most two rows per business day here, however many entries it has.
@@ -108,28 +100,18 @@ def streak_changes(saved: DataFrame, days: DataFrame) -> DataFrame:
         "entry_count",
         "total_cents",
         F.col("business_number").alias("first_number"),
-        F.lit(True).alias("is_new"),
     )
     first, last = F.col("first_number"), F.col("first_number") + F.col("business_days") - 1
-    spans, is_new = saved.withColumn("is_new", F.lit(False)).unionByName(new), F.col("is_new")
-
-    # Each span counts towards its island. A saved one that does not open it also leaves its key.
-    moves = ~is_new & (first != F.col("island"))
-    keys = F.when(moves, F.array("island", first)).otherwise(F.array("island"))
     return (
-        number_islands(spans, ["account_id"], first, last)
-        .withColumn("key", F.explode(keys))
-        .groupBy("account_id", "key", (F.col("key") != F.col("island")).alias(DELETED))
+        number_islands(saved.unionByName(new), ["account_id"], first, last)
+        .groupBy("account_id", "island")
         .agg(
-            F.bool_or(is_new).alias("has_grown"),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             (F.max(last) - F.min(first) + 1).alias("business_days"),
             *combined_totals(),
             F.min(first).alias("first_number"),
         )
-        .where(F.col("has_grown") | F.col(DELETED))
-        .select(*saved.columns, DELETED)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folhinha.functions.numbers import quotient
-from folhinha.sources import files
+from folhinha.sources.files import Files
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -36,7 +36,7 @@ class Feed:
 
     def read(self) -> DataFrame:
         """The inbox as a streaming DataFrame."""
-        files.create_folder(self.spark, self.inbox)
+        Files(self.spark, self.inbox).create_folder(self.inbox)
         return (
             self.spark.readStream.schema(self.schema)
             .option("maxBytesPerTrigger", self.batch_bytes)
@@ -67,8 +67,8 @@ class Feed:
         backfill = f"backfill-{uuid.uuid4().hex}"
         waiting = f"{self.inbox}/_{backfill}"
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        writer = job(self.read())
-        for name in files.list_names(self.spark, waiting):
+        writer, files = job(self.read()), Files(self.spark, self.inbox)
+        for name in files.names(waiting):
             if name.startswith("delivery="):
-                files.move(self.spark, f"{waiting}/{name}", f"{self.inbox}/{backfill}-{name}")
+                files.move(f"{waiting}/{name}", f"{self.inbox}/{backfill}-{name}")
                 self.catch_up(writer)

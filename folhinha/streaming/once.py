@@ -3,74 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from folhinha.functions.numbers import bit
-from folhinha.plans.joins import narrow_to
-from folhinha.sources.saved_table import SavedTable
+from folhinha.plans.lineage import cached
+from folhinha.sources.saved_table import Change, SavedTable
 
-_MAX_ID_FOLDERS = 64
+# Ids rise with time, so a batch falls in few ranges. Far-flung ids wrap around the folders.
+_RANGE_BITS = 24
+_RANGE_FOLDERS = 4096
 
 
-@dataclass(frozen=True)
-class SeenIds:
-    """The values of ``id_col`` that have reached ``table``, saved beside it.
-
-    Without a watermark, ``dropDuplicates`` would keep every id in Spark's state store for ever.
-    Here 64 neighbouring ids share one Parquet row, a bit each, and the stream itself has no state.
-    """
-
-    table: SavedTable
-    id_col: str
-
-    @property
-    def blocks(self) -> SavedTable:
-        """The saved bits. A block may have several rows."""
-        path = f"{self.table.path}/seen_ids"
-        return SavedTable(self.table.spark, path, schema="block BIGINT, bits BIGINT")
-
-    def unseen(self, records: DataFrame) -> DataFrame:
-        """One copy of each record whose id is new. Records with one id must be exact copies."""
-        has_bit = F.col("bits").bitwiseAND(self._bit()) != 0
-        is_seen = (self._block() == F.col("block")) & has_bit
-        wanted = records.select(self._block().alias("block"))
-        blocks = narrow_to(self.blocks.read(), wanted, ["block"])
-        return records.distinct().join(blocks, is_seen, "left_anti")
-
-    def add(self, records: DataFrame) -> None:
-        """Remember the ids of ``records``."""
-        blocks, merged = self.blocks, F.bit_or("bits").alias("bits")
-        bits = records.select(self._block().alias("block"), self._bit().alias("bits"))
-        if blocks.exists() and len(blocks.folders()) >= _MAX_ID_FOLDERS:
-            blocks.replace(bits.union(blocks.read()).groupBy("block").agg(merged))
-        else:
-            blocks.append(bits.groupBy("block").agg(merged))
-
-    def _block(self) -> Column:
-        return F.shiftright(self.id_col, 6)
-
-    def _bit(self) -> Column:
-        return bit(F.col(self.id_col).bitwiseAND(63))
+def seen_ids(table: SavedTable) -> SavedTable:
+    """The ids of the records that have reached ``table``, in folders by range."""
+    return table.side_table("seen_ids", "id BIGINT, id_range BIGINT", partition_by="id_range")
 
 
 def apply_each_once(
-    feed: DataFrame, id_col: str, table: SavedTable, save: Callable[[DataFrame, str], None]
+    feed: DataFrame, id_col: str, table: SavedTable, save: Callable[[DataFrame, Change], object]
 ) -> DataStreamWriter:
-    """Call ``save`` with each batch's new records and a tag, which it must commit to ``table``.
+    """Let ``save`` stage a change of ``table`` for each batch's new records.
 
-    The ids are remembered last, and the tag changes only then. A batch that Spark repeats after a
-    failure therefore either finds its tag in the table or, later, holds no new id.
+    Records with one id must be exact copies. The new ids are saved in the same switch as their
+    effect, so nothing is lost or doubled wherever a job stops, and whichever checkpoint it resumes
+    from. Without a watermark, ``dropDuplicates`` would hold every id in memory for ever instead.
     """
-    seen = SeenIds(table, id_col)
-
-    def process(batch: DataFrame, _: int) -> None:
-        tag = f"batch-{seen.blocks.version()}"
-        if not table.has_applied(tag):
-            save(seen.unseen(batch), tag)
-        seen.add(batch)
+    seen, id_range = seen_ids(table), F.shiftright(id_col, _RANGE_BITS)
+    ids = F.col(id_col).alias("id"), F.pmod(id_range, F.lit(_RANGE_FOLDERS)).alias("id_range")
+
+    def process(arrived: DataFrame, _: int) -> None:
+        with cached(arrived.distinct()) as batch:
+            known = seen.read(near=batch.select(*ids)).select(F.col("id").alias(id_col))
+            with cached(batch.join(known, id_col, "left_anti")) as new, table.change() as change:
+                change.append(seen, new.select(*ids))
+                save(new, change)
 
     return feed.writeStream.foreachBatch(process)

@@ -31,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_folder(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_folder(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Helpers to build input tables and to compare results."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from folhinha import plain_sql
-from folhinha.sources import files
+from folhinha.sources.files import Files
 from folhinha.sources.inputs import SCHEMAS
 
 _ARROW_TYPES = {
@@ -65,18 +66,38 @@ def settings(spark, changes):
 @contextmanager
 def stopped_before_commit(table):
     """Expect the block to die after it has written rows for ``table`` but before they count."""
-    create_marker = files.create_marker
+    move = Files.move
 
-    def stop_at_table(spark, location):
-        if location.startswith(f"{table.path}/_commits/"):
+    def stop_at_table(files, source, destination):
+        if destination == f"{table.path}.work/ready":
             raise InterruptedError("stopped on purpose")
-        create_marker(spark, location)
+        move(files, source, destination)
 
-    with patch.object(files, "create_marker", stop_at_table):
+    with patch.object(Files, "move", stop_at_table):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 
 
+@contextmanager
+def stopped_while_switching(table):
+    """Expect the block to die when the first of its new files has reached ``table``."""
+    move = Files.move
+
+    def stop_in_table(files, source, destination):
+        move(files, source, destination)
+        if destination.startswith(f"{table.path}/"):
+            raise InterruptedError("stopped on purpose")
+
+    with patch.object(Files, "move", stop_in_table):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def data_files(table):
+    """The files that hold a saved table's own rows."""
+    return {path for path in Path(table.path).rglob("part-*") if "_kept" not in path.parts}
+
+
 def run_sql(folder, name, select="FROM result"):
     """Run a plain SQL statement, known to ``select`` as ``result``, on an input folder."""
     with duckdb.connect() as connection:

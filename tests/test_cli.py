@@ -1,13 +1,11 @@
 """The command line, from arguments to saved tables."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from folhinha import SavedTable
 from folhinha.cli import main
-from tests.support import rows, run_sql
+from tests.support import assert_same_table, rows, run_sql
 
 
 def run(command, **options):
@@ -22,24 +20,52 @@ def test_list_describes_every_query(capsys):
 
 def test_publish_refresh_and_load(spark, small_folder, tmp_path):
     calendar, facts = str(tmp_path / "calendar"), str(tmp_path / "facts")
-    standard = {"target": calendar, "as_of": "2024-10-15", "view": "calendario"}
-    assert run("publish-calendar", **standard) == 0
+    standard = {"target": calendar, "as_of": "2024-10-15", "table": "calendario"}
+    spark.range(1).write.saveAsTable("calendario")
+    assert run("publish-calendar", entries=small_folder, **standard) == 0
     today = spark.table("calendario").where("DataAtual = 'Data atual'")
     assert rows(today, "Data") == [(date(2024, 10, 15),)]
 
     assert run("load-dated-entries", input=small_folder, calendar=calendar, target=facts) == 0
-    saved = sum(SavedTable(spark, path).read().count() for path in (facts, f"{facts}-quarantine"))
+    saved = sum(spark.read.parquet(path).count() for path in (facts, f"{facts}-quarantine"))
     assert saved == run_sql(small_folder, "load_dated_entries").num_rows
 
-    assert run("refresh-calendar", input=small_folder, **standard) == 0
+    assert run("refresh-calendar", input=small_folder, target=calendar) == 0
     assert spark.table("calendario").count() == run_sql(small_folder, "refresh_calendar").num_rows
 
 
+def test_holidays_and_names_are_chosen_once_and_kept_by_a_refresh(spark, small_folder, tmp_path):
+    lists = "--drop-holiday=Tiradentes --add-holiday=Natal=04-20 --add-holiday=Pascoela=easter+22"
+    options = {"as_of": "2024-10-15", "weekday_names": "Mo,Tu,We,Th,Fr,Sa,Su"}
+    assert run(f"publish-calendar {lists}", target=tmp_path, **options) == 0
+    assert run("refresh-calendar", input=small_folder, target=tmp_path) == 0
+    days = spark.read.parquet(str(tmp_path)).where("Data BETWEEN '2024-04-20' AND '2024-04-22'")
+    assert rows(days, "Dia", "DiaSemanaNome", "Feriado") == [
+        (20, "Sa", "Natal"),
+        (21, "Su", None),
+        (22, "Mo", "Pascoela"),
+    ]
+
+
+def test_a_rerun_shows_at_once_under_the_annotated_name(spark, small_folder, tmp_path, capsys):
+    paths = {"input": small_folder, "target": tmp_path}
+    assert run("rerun-from-saved-parameters", **paths) == 1
+    assert run("publish-calendars-as-written", **paths) == 0
+    assert run("annotate-calendar-model", target=tmp_path, table="legados") == 0
+    assert "Short Date" in capsys.readouterr().out and spark.table("legados").count()
+    assert run("rerun-from-saved-parameters", **paths) == 0
+    found = spark.table("legados").drop("bucket").toArrow()
+    assert_same_table(found, run_sql(small_folder, "rerun_from_saved_parameters"))
+
+
 @pytest.mark.parametrize(
     ("name", "options"),
     [
         ("publish_own_calendars", {}),
         ("publish_calendars_as_written", {}),
+        ("publish_custom_calendars", {"drop_holiday": "Natal"}),
+        ("restate_dated_entries", {}),
+        ("holiday_rule_history", {}),
         ("merge_rule_edits", {}),
         ("repair_date_tables", {}),
         ("upsert_month_summary", {"load": 1, "as_of": "2024-10-15"}),
@@ -48,7 +74,7 @@ def test_publish_refresh_and_load(spark, small_folder, tmp_path):
 def test_batch_jobs_fill_their_target(spark, small_folder, tmp_path, name, options):
     target = str(tmp_path / "target")
     assert run(name.replace("_", "-"), input=small_folder, target=target, **options) == 0
-    assert SavedTable(spark, target).read().count() == run_sql(small_folder, name).num_rows
+    assert spark.read.parquet(target).count() == run_sql(small_folder, name).num_rows
 
 
 @pytest.mark.parametrize(
@@ -65,22 +91,22 @@ def test_streams_work_off_their_inbox(spark, small_folder, tmp_path, name, sourc
     spark.read.parquet(f"{small_folder}/{source}.parquet").write.parquet(inbox)
     options = {"input": small_folder} if needs_units else {"as_of": "2024-10-15"}
     assert run(name.replace("_", "-"), inbox=inbox, target=target, **options) == 0
-    assert SavedTable(spark, target).read().count() == run_sql(small_folder, name).num_rows
+    assert spark.read.parquet(target).count() == run_sql(small_folder, name).num_rows
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_refresh_reports_its_changes_and_an_export_its_folder(small_folder, tmp_path, capsys):
+def test_a_refresh_reports_its_changes_and_an_export_is_in_place(small_folder, tmp_path, capsys):
     assert run("refresh-own-calendars", input=small_folder, target=tmp_path / "unpublished") == 0
     days = run_sql(small_folder, "calendar_variants", "FROM result WHERE variant = 'refreshed'")
     assert f"insert|{days.num_rows}|" in capsys.readouterr().out
     assert run("export-calendar-files", input=small_folder, target=tmp_path / "export") == 0
-    assert any(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+    assert any((tmp_path / "export").glob("*.csv"))
 
 
 def test_holidays_are_saved_before_any_edit_has_arrived(spark, small_folder, tmp_path):
     paths = {"input": small_folder, "inbox": tmp_path / "inbox", "target": tmp_path / "live"}
     assert run("stream-holiday-edits", **paths) == 0
-    saved = SavedTable(spark, f"{paths['target']}/holidays").read()
+    saved = spark.read.parquet(str(paths["target"]))
     assert saved.count() == run_sql(small_folder, "own_holiday_table").num_rows
 
 
@@ -88,7 +114,7 @@ def test_a_query_is_shown_or_saved(spark, small_folder, tmp_path, capsys):
     assert run("query orders_by_fiscal_quarter", input=small_folder) == 0
     assert "order_count" in capsys.readouterr().out
     assert run("query orders_by_fiscal_quarter", input=small_folder, save=tmp_path) == 0
-    assert SavedTable(spark, str(tmp_path)).read().count() == 54
+    assert spark.read.parquet(str(tmp_path)).count() == 54
 
 
 @pytest.mark.usefixtures("spark")

@@ -9,25 +9,36 @@ import pytest
 from pyspark import TaskContext
 
 from folhinha import Calendar, SavedTable, UnitCalendars, build_calendar
-from folhinha.jobs import calendars, entries, upkeep
+from folhinha.jobs import calendars, entries, restatement, units, upkeep
 from folhinha.model import CURRENT_LABELS
 from folhinha.operators.rules import apply_edits
 from folhinha.operators.validation import InvalidDateTable
 from folhinha.quality.changes import as_written_restatement
 from folhinha.reports.daily import local_day_totals
 from folhinha.sources.inputs import read_input, read_inputs
-from folhinha.spec import STANDARD_SPEC
+from folhinha.spec import STANDARD_SPEC, DayNames, FixedHoliday
 from tests.odd_tables import ODD_NAMES
 from tests.support import (
     assert_same_table,
+    data_files,
     input_frame,
     rows,
     run_sql,
     settings,
     stopped_before_commit,
+    stopped_while_switching,
     write_inputs,
 )
 
+OWN = replace(
+    STANDARD_SPEC,
+    start=date(2015, 3, 1),
+    future_years=1,
+    fiscal_start_month=7,
+    fixed_holidays=(FixedHoliday("Festa", 6, 24),),
+    names=DayNames(tuple("ABCDEFGHIJKL"), tuple("abcdefg")),
+)
+
 
 def spec(unit, **changes):
     usual = {"start_date": "2024-10-01", "as_of": datetime(2024, 10, 15), "future_years": 0}
@@ -56,20 +67,43 @@ def target(tmp_path):
 @pytest.fixture
 def published(spark, target):
     table = calendars.calendar_table(spark, target)
-    calendars.publish_calendar(STANDARD_SPEC, table, validate=False)
+    calendars.publish_calendar(STANDARD_SPEC, table)
     return table
 
 
 def test_a_refresh_moves_only_the_current_labels_and_the_horizon(spark, published):
     before = rows(published.read().drop(*CURRENT_LABELS))
     runs = runs_at(spark, None, datetime(2025, 1, 1), None, datetime(2200, 1, 1))
-    calendars.refresh_calendar(STANDARD_SPEC, runs, published)
+    calendars.refresh_calendar(runs, published)
     after = rows(published.read().drop(*CURRENT_LABELS))
     assert len(after) == 4018 and after[: len(before)] == before
     assert set(rows(published.read().where("AnoAtual = 'Ano atual'"), "Ano")) == {(2025,)}
 
     older = runs_at(spark, None, datetime(2024, 11, 1))
-    assert calendars.refresh_calendar(STANDARD_SPEC, older, published).as_of == date(2025, 1, 1)
+    assert calendars.refresh_calendar(older, published).as_of == date(2025, 1, 1)
+
+
+def test_a_legacy_calendar_is_refreshed_by_its_own_parameters(spark, target):
+    table, legacy = calendars.calendar_table(spark, target), OWN.as_written()
+    calendars.publish_calendar(legacy, table)
+    before = rows(table.read().drop(*CURRENT_LABELS))
+    refreshed = calendars.refresh_calendar(runs_at(spark, None, datetime(2025, 1, 1)), table)
+    assert refreshed == calendars.saved_spec(table) == replace(legacy, as_of=date(2025, 1, 1))
+    assert rows(table.read().where("Ano < 2026").drop(*CURRENT_LABELS)) == before
+    assert table.read().where("Ano = 2026").count() == 365
+
+
+def test_a_run_beyond_the_century_is_named_and_blocks_no_other(spark, published, caplog):
+    runs = runs_at(spark, None, datetime(2115, 1, 1), datetime(2114, 12, 31))
+    assert calendars.refresh_calendar(runs.union(runs), published).as_of == date(2114, 12, 31)
+    ((run_id, _, reason),) = rows(calendars.refused_runs(published).read())
+    assert run_id == 0 and "101 years" in reason and "refused run 0" in caplog.text
+
+
+def test_entries_outside_the_calendar_are_counted(spark):
+    moments = [None, datetime(2019, 12, 31, 23), datetime(2029, 12, 31, 23), datetime(2030, 1, 1)]
+    ledger = input_frame(spark, "ledger_entries", ({"booked_at": at} for at in moments))
+    assert calendars.report_uncovered(ledger, STANDARD_SPEC) == 2
 
 
 def test_a_calendar_that_fails_its_checks_is_not_published(published):
@@ -87,11 +121,11 @@ def test_publishing_sets_bad_input_aside_and_survives_a_stop(spark, tmp_path, ta
         fixed_rules=[rule(7, "Nunca", month_num=2, day_num=30)],
         movable_rules=[rule(8, " ", offset_days=1)],
     )
-    table = calendars.unit_calendars_table(spark, target)
+    table = units.unit_calendars_table(spark, target)
     with stopped_before_commit(table):
-        calendars.publish_own_calendars(folder, table, quarantine)
+        units.publish_own_calendars(folder, table, quarantine)
     assert not table.exists()
-    calendars.publish_own_calendars(folder, table, quarantine)
+    units.publish_own_calendars(folder, table, quarantine)
     assert rows(table.read().groupBy("calendar_id").count()) == [(1, 92)]
     assert rows(quarantine.read(), "calendar_id", "rule_id", "problem") == [
         (1, 7, "month_num and day_num make no date"),
@@ -106,25 +140,92 @@ def test_refreshed_own_calendars_equal_a_fresh_build(spark, target):
         reaching_back = input_frame(spark, "movable_rules", [rule(1, "Cedo", offset_days=-130)])
         return UnitCalendars.of(specs, input_frame(spark, "fixed_rules", []), reaching_back)
 
-    table, own = calendars.unit_calendars_table(spark, target), built(datetime(2024, 10, 15))
+    table, own = units.unit_calendars_table(spark, target), built(datetime(2024, 10, 15))
     runs = runs_at(spark, 1, datetime(2025, 1, 2), datetime(1970, 1, 1))
-    table.replace(own.table())
+    units.publish_unit_calendars(own, table)
+    before = data_files(table)
     with stopped_before_commit(table):
-        calendars.refresh_own_calendars(own, runs, table)
-    changes = calendars.refresh_own_calendars(own, runs, table)
+        units.refresh_own_calendars(own, runs, table)
+    changes = units.refresh_own_calendars(own, runs, table)
     counts = changes.groupBy("calendar_id", "change_kind").count()
     assert rows(counts) == [(1, "insert", 365), (1, "update", 92)]
-    assert calendars.refresh_own_calendars(own, runs, table).count() == 0
+    assert units.refresh_own_calendars(own, runs, table).count() == 0
     assert rows(table.read()) == rows(built(datetime(2025, 1, 2)).table())
+    assert (len(before), len(before & data_files(table))) == (2, 1)
+
+
+def test_a_rerun_needs_and_keeps_the_saved_parameters(spark, target):
+    table, runs = units.unit_calendars_table(spark, target), runs_at(spark, 1, datetime(2026, 1, 1))
+    with pytest.raises(FileNotFoundError, match="no calendar parameters"):
+        units.rerun_from_saved_parameters(runs, table)
+
+    def publish(today, into):
+        specs = [spec(1, as_of=today, fiscal_start_month=7), spec(2)]
+        units.publish_calendars_as_written(input_frame(spark, "calendar_specs", specs), into, OWN)
+        return into
+
+    publish(datetime(2024, 10, 15), table)
+    with stopped_while_switching(table):
+        units.rerun_from_saved_parameters(runs, table)
+    units.rerun_from_saved_parameters(runs, table)
+    fresh = publish(datetime(2026, 1, 1), units.unit_calendars_table(spark, f"{target}-fresh"))
+    assert rows(table.read()) == rows(fresh.read())
+    assert rows(units.saved_units(table).read()) == rows(units.saved_units(fresh).read())
+
+
+def test_a_custom_calendar_edits_the_lists_and_reports_ambiguous_names(spark, target):
+    own = [rule(1, "Festa", month_num=12, day_num=25), rule(2, "Finados", month_num=10, day_num=2)]
+    added = input_frame(spark, "fixed_rules", own), input_frame(spark, "movable_rules", [])
+    month = {"locale_code": "xx", "name_kind": "month"}
+    names = [month | {"name_id": n, "name_num": n, "name_text": f"Lua {n}"} for n in (11, 12)]
+    specs = input_frame(spark, "calendar_specs", [spec(1, locale_code="xx"), spec(2)])
+    table = units.unit_calendars_table(spark, target)
+    locales = input_frame(spark, "locale_names", names)
+    units.publish_custom_calendars(specs, ["Consciência Negra"], added, locales, table)
+    days = table.read().where("calendar_id = 1 AND Dia IN (2, 20, 25) AND E_Feriado = 1")
+    assert rows(days, "Data", "Feriado", "MesAtual") == [
+        (date(2024, 10, 2), "Finados", "Mês atual"),
+        (date(2024, 12, 25), "Natal / Festa", "Lua/24"),
+    ]
+    ambiguous = ("MesAnoNome", "MesAtual", "MesFiscalNomeAbrev", "MesNomeAbrev")
+    assert rows(units.ambiguous_labels(table).read()) == [(1, name, 1) for name in ambiguous]
+
+
+def test_entries_are_restated_in_place_and_only_where_rules_changed(spark, target):
+    def fixed(day):
+        return input_frame(spark, "fixed_rules", [rule(1, "Festa", month_num=10, day_num=day)])
+
+    specs = input_frame(spark, "calendar_specs", [spec(1), spec(2)])
+    bookings = [(1, 1, 1), (1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 2)]
+    ledger = [
+        {"entry_id": n, "calendar_id": unit, "booked_at": datetime(2024, 10, day)}
+        for n, unit, day in bookings
+    ]
+    movable = input_frame(spark, "movable_rules", [])
+    table = restatement.holiday_entries_table(spark, target)
+    old = UnitCalendars.of(specs, fixed(1), movable)
+    restatement.save_entries(input_frame(spark, "ledger_entries", ledger), old, table)
+    before = data_files(table)
+    with stopped_while_switching(table):
+        restatement.restate_entries(fixed(2), movable, table)
+    restatement.restate_entries(fixed(2), movable, table)
+    assert rows(table.read(), "entry_id", "Feriado", "E_DiaUtil", "restated") == [
+        (1, None, 1, True),
+        (2, "Festa", 0, True),
+        (3, None, 1, False),
+        (4, None, 1, False),
+    ]
+    assert (len(before), len(before & data_files(table))) == (2, 1)
 
 
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path, target):
     holidays = [rule(n, name, month_num=11, day_num=n + 1) for n, name in enumerate(ODD_NAMES)]
     folder = write_inputs(tmp_path, calendar_specs=[spec(1), spec(2)], fixed_rules=holidays)
-    days, export = UnitCalendars.read(spark, folder).table(), calendars.export_table(spark, target)
-    calendars.export_calendars(days, export)
-    files, exported = calendars.export_calendars(days.where("calendar_id = 1"), export), []
-    for path in Path(files).glob("*.csv"):
+    days, export = UnitCalendars.read(spark, folder).table(), units.export_table(spark, target)
+    units.export_calendars(days, export)
+    units.export_calendars(days.where("calendar_id = 1"), export)
+    exported = []
+    for path in Path(target).rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as lines:
             exported += csv.DictReader(lines)
     assert len(exported) == export.read().count() == 92
@@ -141,7 +242,7 @@ def test_each_entry_is_loaded_or_set_aside_exactly_once(spark, odd_folder, targe
     both = facts.read().unionByName(quarantine.read(), allowMissingColumns=True)
     assert rows(both, *ledger.columns) == rows(ledger.distinct())
     assert set(rows(quarantine.read(), "load_status")) == {("no_date",), ("uncovered",)}
-    assert Path(facts.folders()[0], "AnoFiscal=2024-2025").is_dir()
+    assert Path(target, "AnoFiscal=2024-2025").is_dir()
 
 
 def test_a_repeated_load_is_not_counted_twice(spark, target):

@@ -6,8 +6,9 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from folhinha.plans.joins import lookup, narrow_to, salted_join
+from folhinha.plans.joins import lookup, measured_lookup, salted_join
 from folhinha.plans.lineage import materialize, scratch_folder
+from folhinha.plans.reducing import drop_copies
 from folhinha.registry import ready_made_queries
 from tests.support import rows, settings
 
@@ -114,10 +115,39 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch_folder(session, "anything")
 
 
-def test_only_a_small_batch_narrows_only_a_large_table(spark, explain):
-    small, large = spark.range(3), spark.range(10_000_000)
-    assert narrow_to(large, large, ["id"]) is large
-    assert narrow_to(small, small, ["id"]) is small
-    narrowed = narrow_to(large, small, ["id"])
-    assert "BroadcastHashJoin LeftSemi" in explain(narrowed)
-    assert rows(narrowed) == [(0,), (1,), (2,)]
+def test_rows_that_compress_well_are_broadcast_by_their_real_size(spark, explain):
+    def joined(length):
+        saved = materialize(
+            spark.range(1000).withColumn("text", F.repeat(F.lit("a"), length)), "wide"
+        )
+        return explain(measured_lookup(spark.range(10), saved, ["id"], F.octet_length("text")))
+
+    assert "BroadcastHashJoin" in joined(100) and "Broadcast" not in joined(100_000)
+
+
+def test_few_units_spare_the_facts_any_shuffle(plan):
+    for name in ("attach_own_calendar", "add_business_days", "business_days_between"):
+        assert not any({"entry_id", "range_id"} & names for names in shuffled_columns(plan(name)))
+
+
+@pytest.mark.parametrize(
+    "name", ["target_vs_actual", "current_period_scorecard", "business_day_pace"]
+)
+def test_unit_reports_shuffle_no_raw_entries_even_without_broadcasts(spark, plan, name):
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(plan(name))
+    of_entries = (names for names in shuffles if not {"month_start", "month_key"} & names)
+    assert not any({"amount_cents", "booked_at"} & names for names in of_entries)
+
+
+def test_saved_filters_meet_their_totals_salted(plan):
+    (of_filters,) = [s for s in shuffled_columns(plan("saved_filter_totals")) if "filter_id" in s]
+    assert "_salt" in of_filters
+
+
+def test_only_rows_with_copies_are_shuffled_to_drop_those(spark, explain):
+    ledger = spark.range(1010).selectExpr("id % 1000 AS id", "string(id % 1000) AS memo")
+    with settings(spark, NO_BROADCASTS):
+        once = drop_copies(ledger, "id")
+        assert re.search(r"Union \(\d+\)\n +:- BroadcastHashJoin LeftAnti", explain(once))
+    assert rows(once) == rows(ledger.distinct())

@@ -11,6 +11,13 @@ from tests.support import assert_same_table, run_sql, settings, write_inputs
 QUERIES = ready_made_queries()
 STATED = sorted(plain_sql.names() & QUERIES.keys())
 
+ORDERS = {
+    "publish_calendar": ["Data"],
+    "read_calendar": ["Data"],
+    "refresh_calendar": ["Data"],
+    "sort_by_label": ["label_column", "sort_position"],
+}
+
 # Samoa skipped 2011-12-30, and without broadcasts every join takes the path meant for large data.
 HOSTILE_SESSION = {
     "spark.sql.session.timeZone": "Pacific/Apia",
@@ -51,7 +58,12 @@ def empty_results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables_without_ansi_mode(sample_results, name):
-    assert_same_table(*sample_results[name].result())
+    actual, expected = sample_results[name].result()
+    assert_same_table(actual, expected)
+    if order := ORDERS.get(name):
+        assert actual.select(order) == actual.select(order).sort_by(
+            [(n, "ascending") for n in order]
+        )
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -63,11 +75,10 @@ def test_on_odd_rows_in_a_hostile_session(odd_results, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_on_empty_tables(empty_results, name):
-    fall_back_on_a_spec = {
+    independent_of_rows = {
+        "publish_calendar": 3653,
         "refresh_calendar": 3653,
-        "write_calendar": 2557,
-        "read_calendar": 2557,
-        "validate_date_table": 34,
+        "annotate_calendar_model": 32,
     }
     actual, _ = empty_results[name].result()
-    assert actual.num_rows == fall_back_on_a_spec.get(name, 0)
+    assert actual.num_rows == independent_of_rows.get(name, 0)

@@ -1,33 +1,52 @@
-"""Saved tables change only by whole writes."""
+"""Saved tables are plain folders that change only by whole switches."""
 
-from dataclasses import replace
+import itertools
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from folhinha import SavedTable
 from folhinha.sources import catalog
-from folhinha.sources.saved_table import DELETED, MAX_PENDING_CHANGES
-from tests.support import rows
+from folhinha.sources.files import Files
+from tests.support import data_files, rows, settings
+
+SCHEMA = "id BIGINT, value STRING"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return SavedTable(spark, str(tmp_path / "table"), key=("id",))
+    return SavedTable(spark, str(tmp_path / "table"))
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    return SavedTable(spark, str(tmp_path / "table"), SCHEMA, bucket_by="id")
 
 
 def numbered(spark, first, last, value):
     return spark.range(first, last + 1, numPartitions=1).withColumn("value", F.lit(value))
 
 
-def test_replacing_changes_rows_and_schema_but_not_an_open_reader(spark, table):
+def test_any_reader_finds_just_the_new_rows_and_schema(spark, table):
     table.replace(numbered(spark, 1, 2, "old"))
-    reader = table.read()
     table.replace(spark.range(1).toDF("other"))
     assert (table.read().columns, rows(table.read())) == (["other"], [(0,)])
-    assert rows(reader) == [(1, "old"), (2, "old")]
+    assert rows(spark.read.parquet(table.path, recursiveFileLookup=True)) == [(0,)]
+    assert ds.dataset(table.path).to_table().to_pylist() == [{"other": 0}]
+
+
+def test_replaced_files_are_set_aside_and_foreign_ones_left_alone(spark, table):
+    table.replace(numbered(spark, 1, 1, "old"))
+    Path(table.path, "notes.txt").write_text("keep")
+    table.replace(numbered(spark, 1, 1, "new"))
+    assert Path(table.path, "notes.txt").read_text() == "keep"
+    assert rows(table.read()) == [(1, "new")]
+    replaced = spark.read.parquet(f"{table.path}.work/replaced", recursiveFileLookup=True)
+    assert rows(replaced) == [(1, "old")]
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
@@ -40,50 +59,76 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
     assert rows(table.read()) == [(1, "new")]
 
 
-def test_upserts_insert_update_delete_and_revive(spark, table):
-    table.upsert(numbered(spark, 1, 3, "a"), tag="first")
-    table.upsert(numbered(spark, 2, 5, "b").withColumn(DELETED, F.col("id").isin(3, 4)))
-    assert rows(table.read()) == [(1, "a"), (2, "b"), (5, "b")]
-    table.upsert(numbered(spark, 3, 5, "c").withColumn(DELETED, F.col("id") > 3))
-    assert rows(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
-    assert table.has_applied("first") and not table.has_applied("second")
+def test_a_stop_at_any_move_leaves_all_of_a_change_or_none(spark, bucketed):
+    def change_to(value):
+        with bucketed.change() as change:
+            change.replace(bucketed, numbered(spark, 1, 2, value))
+            change.note(bucketed, "value.txt", value)
 
+    change_to("start")
+    move, outcomes = Files.move, set()
+    for last_move in range(11):
+        moves = itertools.count()
 
-def test_many_upserts_are_folded_into_one_copy(spark, table):
-    for number in range(MAX_PENDING_CHANGES + 2):
-        table.upsert(numbered(spark, number, number + 1, number), tag=f"load-{number}")
-    assert len(table.folders()) == 2
-    assert rows(table.read())[:3] == [(0, 0), (1, 1), (2, 2)]
-    assert table.has_applied("load-1")
-    assert not set(table.superseded_folders()) & set(table.folders())
-    assert all(Path(folder).exists() for folder in table.superseded_folders())
+        def move_or_stop(files, source, destination):
+            if next(moves) == last_move:
+                raise InterruptedError
+            move(files, source, destination)
 
+        with patch.object(Files, "move", move_or_stop), pytest.raises(InterruptedError):
+            change_to(str(last_move))
+            raise InterruptedError
+        value = bucketed.note("value.txt")
+        found = ds.dataset(bucketed.path).to_table().sort_by("id").to_pydict()
+        assert found == {"id": [1, 2], "value": [value, value]}
+        outcomes.add((last_move == 0, value == str(last_move)))
+    assert outcomes == {(True, False), (False, True)}
 
-def test_appending(spark, table):
-    with pytest.raises(ValueError):
-        table.append(numbered(spark, 1, 1, "a"))
-    log = replace(table, key=())
-    for value in "ab":
-        log.append(numbered(spark, 1, 1, value))
-    assert rows(log.read()) == rows(spark.read.parquet(log.compact())) == [(1, "a"), (1, "b")]
 
+def test_an_update_reads_and_writes_only_the_folders_that_it_touches(spark, bucketed):
+    bucketed.replace(numbered(spark, 1, 40, "old"))
+    before, read = data_files(bucketed), []
 
-def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(table):
-    assert rows(replace(table, schema="id BIGINT").read()) == []
-    with pytest.raises(FileNotFoundError):
-        table.read()
+    def revise(saved):
+        read.extend(saved.inputFiles())
+        return saved.where("id != 7")
+
+    # A later session of another width must still find the same folders.
+    reopened = SavedTable(spark, bucketed.path, SCHEMA, bucket_by="id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}), reopened.change() as change:
+        change.update(reopened, spark.range(7, 8), revise)
+    assert len(before) == 4 and len(read) == len(before - data_files(bucketed)) == 1
+    assert rows(bucketed.read(), "id") == [(n,) for n in range(1, 41) if n != 7]
 
 
-def test_files_that_were_already_in_the_folder_are_left_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+def test_appending_and_side_tables(spark, table):
     for value in "ab":
-        SavedTable(spark, str(tmp_path)).replace(numbered(spark, 1, 1, value))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+        with table.change() as change:
+            change.append(table, numbered(spark, 1, 1, value))
+            change.replace(table.side_table("last"), numbered(spark, 9, 9, value))
+    assert rows(table.read()) == rows(spark.read.parquet(table.path)) == [(1, "a"), (1, "b")]
+    assert rows(table.side_table("last").read()) == [(9, "b")]
 
 
-def test_a_catalog_name_follows_the_latest_calendar(spark, tmp_path):
+def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(table, bucketed):
+    assert rows(bucketed.read()) == [] and not bucketed.exists()
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_calendar_replaces_an_existing_catalog_table(spark, file_format):
     days = spark.range(3).select(F.date_from_unix_date(-F.col("id").cast("int")).alias("Data"))
-    catalog.write_calendar(days.withColumn("old", F.lit(1)), "default.dias", str(tmp_path))
-    catalog.write_calendar(days, "default.dias", str(tmp_path))
+    spark.range(9).write.saveAsTable("dias", mode="overwrite")
+    catalog.write_calendar(days, "default.dias", file_format)
     assert [tuple(row) for row in catalog.read_calendar(spark, "dias").collect()] == rows(days)
+    assert spark.catalog.getTable("dias").tableType == "MANAGED"
     assert ("data_category", "Time") in rows(spark.sql("SHOW TBLPROPERTIES dias"))
+
+
+def test_a_managed_table_is_not_dropped_from_under_its_own_folder(spark):
+    spark.range(2).write.saveAsTable("dono")
+    inside = SavedTable(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/dono")
+    with pytest.raises(ValueError, match="managed table"):
+        catalog.register_date_table(inside, "dono")
+    assert spark.table("dono").count() == 2

@@ -5,7 +5,6 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 
@@ -16,11 +15,13 @@ from folhinha.streaming import calendars, entries, once
 from folhinha.streaming.feeds import Feed
 from tests.support import (
     assert_same_table,
+    data_files,
     input_frame,
     rows,
     run_sql,
     settings,
     stopped_before_commit,
+    stopped_while_switching,
 )
 
 SPEC = {"calendar_id": 1, "start_date": "2023-01-01", "as_of": datetime(2024, 6, 1)}
@@ -40,20 +41,23 @@ def open_feed(spark, tmp_path):
     return open_feed
 
 
+def batches_of(feed):
+    return len(list(Path(feed.checkpoint, "commits").glob("[0-9]*")))
+
+
 def entry(entry_id, day_of_november):
     owners = {"calendar_id": 1, "account_id": 1, "amount_cents": 10}
     return owners | {"entry_id": entry_id, "booked_at": datetime(2024, 11, day_of_november, 12)}
 
 
-@pytest.mark.parametrize("crashes_in", ["totals", "seen ids"])
-def test_week_totals_count_each_entry_once_through_a_crash(spark, open_feed, target, crashes_in):
+@pytest.mark.parametrize("stopped", [stopped_before_commit, stopped_while_switching])
+def test_week_totals_count_each_entry_once_through_a_crash(spark, open_feed, target, stopped):
     (feed, deliver), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
     job = entries.keep_week_totals(feed.read(), Calendar(spark), table)
     deliver(entry(1, 14), entry(1, 14), entry(2, 15))
     feed.catch_up(job)
     deliver(entry(1, 14), entry(3, 13), entry(4, 16))
-    victim = table if crashes_in == "totals" else once.SeenIds(table, "entry_id").blocks
-    with stopped_before_commit(victim):
+    with stopped(table):
         feed.catch_up(job)
     feed.catch_up(job)
     assert rows(table.read(), "SemanaAnoIsoNum", "day_kind", "entry_count", "total_cents") == [
@@ -63,6 +67,52 @@ def test_week_totals_count_each_entry_once_through_a_crash(spark, open_feed, tar
     ]
 
 
+@pytest.mark.parametrize("stream", ["dated entries", "week totals", "streaks", "current periods"])
+def test_nothing_is_lost_by_a_crash_new_files_and_a_new_checkpoint(
+    spark, open_feed, target, stream
+):
+    specs = input_frame(spark, "calendar_specs", [SPEC])
+    no_rules = (input_frame(spark, name, []) for name in ("fixed_rules", "movable_rules"))
+    own = UnitCalendars.of(specs, *no_rules)
+    open_table, keep, calendar = {
+        "dated entries": (entries.dated_entries_table, entries.append_dated_entries, own),
+        "week totals": (entries.week_totals_table, entries.keep_week_totals, Calendar(spark)),
+        "streaks": (entries.streaks_table, entries.keep_streaks, Calendar(spark)),
+        "current periods": (
+            calendars.current_periods_table, calendars.keep_current_periods, own.units
+        ),
+    }[stream]
+    feed, deliver = open_feed("refresh_runs" if stream == "current periods" else "ledger_entries")
+    table = open_table(spark, target)
+    job = keep(feed.read(), calendar, table)
+
+    def record(number):
+        return entry(number, 14) | {"run_id": number, "run_at": datetime(2024, 11, 14)}
+
+    deliver(record(1))
+    feed.catch_up(job)
+    deliver(record(2))
+    with stopped_while_switching(table):
+        feed.catch_up(job)
+    deliver(record(3))
+    replace(feed, checkpoint=f"{feed.checkpoint}-anew").catch_up(job)
+    saved = (row.asDict() for row in table.read().collect())
+    assert sum(row.get("entry_count", row.get("run_count", 1)) for row in saved) == 3
+
+
+def test_a_small_batch_is_read_once_and_rewrites_one_folder(spark, open_feed, target):
+    (feed, deliver), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
+    job = entries.keep_week_totals(feed.read(), Calendar(spark), table)
+    deliver(*(entry(month, 1) | {"booked_at": datetime(2024, month, 1)} for month in range(1, 13)))
+    feed.catch_up(job)
+    before = data_files(table)
+    deliver(entry(20, 1), entry(21, 2))
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 2
+    assert (len(before), len(before - data_files(table))) == (4, 1)
+
+
 def test_a_file_that_lands_long_after_it_was_written_still_counts(spark, open_feed, target):
     (feed, deliver), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
     job = entries.keep_week_totals(feed.read(), Calendar(spark), table)
@@ -110,7 +160,7 @@ def test_an_older_run_is_counted_but_does_not_move_today_back(spark, open_feed,
     deliver(newer, {"run_id": 2, "calendar_id": 1, "run_at": datetime(1970, 1, 1)})
     file_by_file = replace(feed, batch_bytes=1)
     feed.catch_up(calendars.keep_current_periods(file_by_file.read(), units, table))
-    assert table.version() == 2
+    assert batches_of(feed) == 2
     assert rows(table.read()) == [
         (1, 2, date(2024, 12, 30), date(2029, 12, 31), 202501, 202412, 202404)
     ]
@@ -138,15 +188,15 @@ def test_edits_decide_by_their_time_not_by_their_arrival(spark, open_feed, targe
     assert rows(live.holidays.read(), "Data") == [(date(2024, 2, 29),)]
 
 
-def test_seen_ids_are_exact_for_any_id_and_after_folding(spark, target):
-    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
-    frame = spark.createDataFrame([(n,) for n in ids], "id BIGINT").coalesce(1)
-    seen = once.SeenIds(SavedTable(spark, target), "id")
-    with patch.object(once, "_MAX_ID_FOLDERS", 2):
-        for known in (ids[:2], [-1], [1, 64]):
-            seen.add(frame.where(frame.id.isin(known)))
-    assert len(seen.blocks.folders()) == 1
-    assert rows(seen.unseen(frame.union(frame))) == [(-64,), (0,), (63,), (2**63 - 1,)]
+def test_any_id_is_applied_once_and_only_its_range_is_consulted(spark, open_feed, target):
+    ids = [-(2**63), -65, -1, 0, 2**24, 2**36, 2**63 - 1]
+    (feed, deliver), table = open_feed("refresh_runs"), SavedTable(spark, target)
+    job = once.apply_each_once(feed.read(), "run_id", table, lambda new, to: to.append(table, new))
+    for arriving in (ids[::2], ids * 2):
+        deliver(*({"run_id": run_id} for run_id in arriving))
+        feed.catch_up(job)
+    assert rows(table.read(), "run_id") == [(run_id,) for run_id in ids]
+    assert rows(once.seen_ids(table).read(near=spark.range(1, 2).toDF("id_range"))) == [(2**24, 1)]
 
 
 def test_a_long_backfill_without_broadcasts_gives_the_batch_result(
@@ -156,7 +206,7 @@ def test_a_long_backfill_without_broadcasts_gives_the_batch_result(
     job = partial(entries.keep_week_totals, calendar=Calendar(spark), table=table)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         feed.backfill(read_input(spark, odd_folder, "ledger_entries"), job, deliveries=5)
-    assert table.version() == 5
+    assert batches_of(feed) == 5
     assert_same_table(table.read().toArrow(), run_sql(odd_folder, "stream_week_totals"))
 
 

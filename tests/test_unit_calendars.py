@@ -1,13 +1,17 @@
 """The calendars of many units at their extremes, against lists of days made in Python."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from folhinha import UnitCalendars
 from folhinha.dimension.derived import business_day_index, long_breaks_and_bridge_days
+from folhinha.operators.rules import effective_rules
+from folhinha.quality.published import validate_unit_calendars
 from folhinha.scheduling.business_days import add_business_days
+from folhinha.spec import STANDARD_SPEC
 from tests.support import input_frame, rows
 
 YEAR = [date(2023, 1, 1) + timedelta(n) for n in range(365)]
@@ -70,6 +74,32 @@ def test_a_break_can_fill_months_or_a_whole_calendar(calendars):
     ]
 
 
+def test_a_unit_with_very_many_rules_has_a_small_book_and_its_names_by_month(spark, calendars):
+    many = spark.range(24_000).selectExpr(
+        "id AS rule_id",
+        "1L AS calendar_id",
+        "format_string('%05d', id) AS holiday_name",
+        "int(id % 12 + 1) AS month_num",
+        "int(id DIV 12 % 20 + 1) AS day_num",
+        "1 AS rule_order",
+    )
+    none = input_frame(spark, "movable_rules", [])
+    busy = UnitCalendars(calendars.units.where("calendar_id = 1"), effective_rules(many, none))
+    assert rows(busy.books(), F.length(F.to_json(F.struct("*"))) < 2000) == [(True,)]
+    assert rows(busy.pages(), F.size("holiday_names")) == [(20,)] * 12
+    ((names,),) = rows(busy.table().where("Data = '2023-01-01'"), "Feriado")
+    assert names == " / ".join(f"{number:05}" for number in range(0, 24_000, 240))
+
+
+def test_a_label_defect_in_one_own_calendar_is_reported(calendars):
+    spoilt = F.expr("if(calendar_id = 3 AND SemanaIsoNum = 9, 'S08-2023', SemanaAnoIsoNome)")
+    days = calendars.table().withColumn("SemanaAnoIsoNome", spoilt)
+    with patch.object(UnitCalendars, "table", lambda _: days):
+        checks = validate_unit_calendars(calendars, STANDARD_SPEC)
+    failed = checks.where("variant = 'own' AND violations > 0")
+    assert rows(failed) == [("own", 3, "SemanaAnoIsoNome", 1)]
+
+
 def test_a_value_is_carried_forward_from_before_the_first_day(spark, calendars):
     readings = [(1, date(2023, 12, 30), 5), (4, date(1999, 1, 1), 7), (4, date(2024, 1, 1), 9)]
     daily = spark.createDataFrame(readings, "calendar_id BIGINT, Data DATE, stock INT")
