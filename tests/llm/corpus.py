@@ -12,7 +12,9 @@ class Writer:
 
     def __init__(self, seed=0, vocabulary=3000):
         self.random = random.Random(seed)
-        letters = (self.random.choices(string.ascii_lowercase, k=3 + n % 6) for n in range(vocabulary))
+        letters = (
+            self.random.choices(string.ascii_lowercase, k=3 + n % 6) for n in range(vocabulary)
+        )
         self.vocabulary = list(dict.fromkeys(map("".join, letters)))
         self._weights = list(itertools.accumulate(1 / (n + 8) for n in range(len(self.vocabulary))))
 
@@ -23,7 +25,9 @@ class Writer:
         return " ".join(self.words(count))
 
     def prose(self, lines):
-        return "\n".join(f"{self.line(self.random.randint(12, 30)).capitalize()}." for _ in range(lines))
+        return "\n".join(
+            f"{self.line(self.random.randint(12, 30)).capitalize()}." for _ in range(lines)
+        )
 
     def edited(self, text, changes=1):
         words = text.split(" ")

@@ -2,14 +2,19 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from folhinha.llm import queries
 from folhinha.llm.blocking import pigeonhole_masks, with_tiles
+from folhinha.llm.chat_windows import ChatFormatter
 from folhinha.llm.components import connected_components, merge_roots
 from folhinha.llm.frames import labelled_sample
 from folhinha.llm.words import bare_word_spans, bare_words
@@ -20,9 +25,13 @@ from tests.support import rows
 def test_a_long_path_a_star_and_a_loop_are_three_components(spark):
     nodes = random.Random(0).sample(range(-(10**9), 10**9), 400)
     path, star, loop = nodes[:100], nodes[100:397], nodes[397:]
-    links = [*itertools.pairwise(path), *((star[0], leaf) for leaf in star), *zip(loop, loop[1:] + loop)]
+    links = [
+        *itertools.pairwise(path), *((star[0], leaf) for leaf in star), *zip(loop, loop[1:] + loop)
+    ]
     found = defaultdict(set)
-    for node, component in rows(connected_components(frame(spark, links * 2, "a BIGINT, b BIGINT"))):
+    for node, component in rows(
+        connected_components(frame(spark, links * 2, "a BIGINT, b BIGINT"))
+    ):
         found[component].add(node)
     assert found == {min(group): set(group) for group in (path, star, loop)}
 
@@ -69,6 +78,13 @@ def test_a_labelled_sample_is_bounded_and_skips_unusable_labels(spark):
     assert labelled_sample(docs, labels, 5).count() == 5
 
 
+def test_operators_reach_executors_that_lack_the_library(tmp_path):
+    operators = ChatFormatter, queries.Decontaminator, queries.PitmanYorScorer, queries.SimHashDedup
+    shipped = cloudpickle.dumps([*operators, queries.EmbeddingDedup, queries.QualityClassifier])
+    load = "import pickle, sys; sys.modules['folhinha'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 @given(st.text())
 def test_word_spans_point_at_the_words(text):
     spelt = [text[start:end].casefold().encode() for start, end in bare_word_spans(text)]

@@ -11,7 +11,9 @@ from folhinha.llm.chat_windows import ChatFormatter
 from tests.llm.corpus import Writer, frame, with_clashing_columns
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<\\/s>", "\\", "[", "<", "s>", "\n", "😀"]
+FRAGMENTS = [
+    "</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<\\/s>", "\\", "[", "<", "s>", "\n", "😀"
+]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -30,7 +32,13 @@ def conversations():
         1: [(0, "system", "Be brief."), *long],
         2: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] 😀 \\ [/INST]")],
         3: [(0, "user", "a"), (1, "assistant", writer.line(20_000)), (2, "user", "b")],
-        4: [(0, None, None), (1, "assistant", "x"), (1, "assistant", "x"), (1, "tool", ""), (None, "user", "z")],
+        4: [
+            (0, None, None),
+            (1, "assistant", "x"),
+            (1, "assistant", "x"),
+            (1, "tool", ""),
+            (None, "user", "z"),
+        ],
         5: [(7, "assistant", "the same turn")] * 150,
         6: [(0, "system", "alone")],
         None: [(-(2**63), "user", "first"), (2**63 - 1, "assistant", "last")],
@@ -68,7 +76,9 @@ def test_later_windows_repeat_the_system_turn_and_the_turns_just_before(conversa
 
 
 def test_a_turn_beyond_the_budget_stands_alone_and_whole(windows):
-    assert [(w.over_budget, w.repeated_turns) for w in windows[3]] == [(False, 0), (True, 0), (False, 0)]
+    assert [
+        (w.over_budget, w.repeated_turns) for w in windows[3]
+    ] == [(False, 0), (True, 0), (False, 0)]
     assert len(windows[2]) == len(windows[6]) == 1
 
 

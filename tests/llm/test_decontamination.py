@@ -60,13 +60,17 @@ def test_matches_are_those_of_all_windows_whatever_the_batches(spark, items):
     expected = {}
     for doc_id, text in records:
         for item_id, item in shingles.items():
-            for window in np.lib.stride_tricks.sliding_window_view(finder.shingles(text), len(item)):
+            for window in np.lib.stride_tricks.sliding_window_view(
+                finder.shingles(text), len(item)
+            ):
                 if (majority(window) ^ majority(item)).bit_count() <= finder.max_bits:
                     similarity = weight({*window} & {*item}) / weight({*window} | {*item})
                     if similarity >= expected.get((doc_id, item_id), finder.min_similarity):
                         expected[doc_id, item_id] = similarity
     report = finder.report(frame(spark, records), frame(spark, items, ITEMS)).collect()
-    found = {(row.doc_id, match.item_id): match.similarity for row in report for match in row.matches}
+    found = {
+        (row.doc_id, match.item_id): match.similarity for row in report for match in row.matches
+    }
     assert found == pytest.approx(expected) and 20 < len(found) < 48
 
 
@@ -80,8 +84,17 @@ def test_leaks_are_found_anywhere_and_odd_rows_are_clean(spark, items):
         (3, f"{writer.line(30)}\n{writer.edited(item, 2)}"),
     ]
     halves = [(4, " ".join(words[:20])), (5, " ".join(words[20:40]))]
-    clean = [*halves, (6, None), (7, ""), (8, "one"), (9, "Which of these is right?"), (10, writer.line(900))]
-    docs = with_clashing_columns(frame(spark, [*leaks, leaks[3], *clean, clean[-1]]), "matches", "leaks")
+    clean = [
+        *halves,
+        (6, None),
+        (7, ""),
+        (8, "one"),
+        (9, "Which of these is right?"),
+        (10, writer.line(900)),
+    ]
+    docs = with_clashing_columns(
+        frame(spark, [*leaks, leaks[3], *clean, clean[-1]]), "matches", "leaks"
+    )
     benchmark = frame(spark, [*items, items[5], (7, None), (8, ""), (None, "one")], ITEMS)
     report = Decontaminator().report(docs, benchmark)
     assert rows(report, "doc_id", "contaminated") == [
@@ -94,5 +107,7 @@ def test_leaks_are_found_anywhere_and_odd_rows_are_clean(spark, items):
 
 
 def test_without_items_all_documents_are_clean(spark):
-    report = Decontaminator().report(frame(spark, [(1, "some words here")]), frame(spark, [], ITEMS))
+    report = Decontaminator().report(
+        frame(spark, [(1, "some words here")]), frame(spark, [], ITEMS)
+    )
     assert rows(report) == [(1, False, 0.0, [])]

@@ -46,7 +46,9 @@ def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     loners = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2
     loners += [([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
-    linked = [(7, [1e300, 0.0], 1), (7, [1e300, 0.0], 1), (5, [1e-300, 0.0], 1), (None, [2.0, 0.1], 1)]
+    linked = [
+        (7, [1e300, 0.0], 1), (7, [1e300, 0.0], 1), (5, [1e-300, 0.0], 1), (None, [2.0, 0.1], 1)
+    ]
     records = linked + [(100 + n, *loner) for n, loner in enumerate(loners)]
     vectors = with_clashing_columns(frame(spark, records, SCHEMA), "node", "kept", "component")
     assert rows(EmbeddingDedup().groups(vectors)) == [

@@ -27,7 +27,9 @@ def seatings(process, dishes, parent):
             own = state[dish]
             opening = (process.strength + process.discount * sum(map(len, state))) * parent[dish]
             options = [((*own, 1), opening)]
-            options += [((*own[:k], n + 1, *own[k + 1 :]), n - process.discount) for k, n in enumerate(own)]
+            options += [
+                ((*own[:k], n + 1, *own[k + 1 :]), n - process.discount) for k, n in enumerate(own)
+            ]
             for sizes, weight in options:
                 after = (*state[:dish], tuple(sorted(sizes)), *state[dish + 1 :])
                 ways[after] += chance * weight / (process.strength + seated)
@@ -75,7 +77,9 @@ def plain_model(scorer, training):
     tables, ones, samples = np.ones(len(pairs), int), np.ones(size, int), []
     for _ in range(30):
         guests = np.bincount(word, tables).astype(int)
-        served = scorer.parent.reseat(rng, guests, ones, 0 * ones, ones / (size + 1), np.zeros(1), 4)
+        served = scorer.parent.reseat(
+            rng, guests, ones, 0 * ones, ones / (size + 1), np.zeros(1), 4
+        )
         dishes = np.append(guests, 0), np.append(served, 0)
         parent = scorer.parent.predict(dishes, (guests.sum(), served.sum()), 1 / (size + 1))
         tables = scorer.contexts.reseat(rng, customers, tables, context, parent[word], 0 * ones, 1)
@@ -110,7 +114,9 @@ def scorer():
 @pytest.fixture(scope="module")
 def scores(spark, records, scorer):
     twice = [(None, "of the", None)] * 2
-    docs = with_clashing_columns(frame(spark, records + twice, SCHEMA), "training", "score", "shard")
+    docs = with_clashing_columns(
+        frame(spark, records + twice, SCHEMA), "training", "score", "shard"
+    )
     return {row.doc_id: row for row in scorer.score(docs, F.col("learn")).collect()}
 
 

@@ -83,7 +83,9 @@ def test_partitioning_and_stretches_do_not_change_the_mix(mix, docs):
 
 
 def test_a_source_can_start_late_or_be_left_out(spark):
-    docs = frame(spark, ((n, "abc"[n % 3], "word " * (1 + n // 89 * 50_000)) for n in range(90)), SCHEMA)
+    docs = frame(
+        spark, ((n, "abc"[n % 3], "word " * (1 + n // 89 * 50_000)) for n in range(90)), SCHEMA
+    )
     schedules = frame(spark, [("a", [1.0, 1.0, 1.0]), ("b", [0.0, 0.0, 4.0])], SCHEDULES)
     stream = Curriculum(max_epochs=1).plan(docs, schedules).arrange(docs)
     spans = rows(stream.groupBy("source").agg({"progress": "min"}))

@@ -66,7 +66,9 @@ def test_odd_rows_are_all_scored(spark, classifier):
     docs = with_clashing_columns(frame(spark, records), "score", "predicted")
     null, empty, long, same, again = rows(classifier.score(docs), "doc_id", "score", "predicted")
     assert null[1:] == empty[1:] and same == again
-    assert all(0 <= score <= 1 and label == (score >= 0.5) for _, score, label in (null, long, same))
+    assert all(
+        0 <= score <= 1 and label == (score >= 0.5) for _, score, label in (null, long, same)
+    )
 
 
 def test_without_labels_every_text_scores_one_half(spark):

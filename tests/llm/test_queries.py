@@ -1,6 +1,7 @@
 """The ready-made corpus jobs and the pipeline, on sample tables and on empty ones."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
@@ -34,7 +35,9 @@ def empty_folder(spark, tmp_path_factory):
 
 def test_empty_tables_give_empty_results(spark, empty_folder):
     with ThreadPoolExecutor(5) as pool:
-        counts = pool.map(lambda job: job(spark, empty_folder).count(), [corpus_pipeline.run, *JOBS])
+        counts = pool.map(
+            lambda job: job(spark, empty_folder).count(), [corpus_pipeline.run, *JOBS]
+        )
     assert set(counts) == {0}
 
 
@@ -44,7 +47,9 @@ def test_empty_tables_give_empty_results(spark, empty_folder):
 )
 def test_classifiers_are_accurate_on_held_out_samples(spark, medium_folder, job, label, accuracy):
     held_out = job(spark, medium_folder).where("held_out")
-    pairs = rows(held_out.join(read_table(spark, medium_folder, "labels"), "doc_id"), "predicted", label)
+    pairs = rows(
+        held_out.join(read_table(spark, medium_folder, "labels"), "doc_id"), "predicted", label
+    )
     assert sum(predicted == truth for predicted, truth in pairs) >= accuracy * len(pairs) > 50
 
 
@@ -67,7 +72,7 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, small_folder, c
         job(spark, small_folder).explain()
     plans = capsys.readouterr().out
     assert plans.count("== Physical Plan ==") > 3
-    assert not any(word in plans for word in ("Python", "Pandas", "Arrow", "RDD", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -82,16 +87,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts[202] = "\n".join(" ".join(words[n : n + 37]) for n in range(0, len(words), 37))
     texts |= {203: f"{writer.prose(3)} {item}.\n{writer.prose(2)}", 204: texts[0], 205: texts[1]}
     records = [(n, text, "xx", "ab"[n % 2], len(text)) for n, text in texts.items()]
-    records += [records[5], (None, writer.prose(5), None, None, None), (206, None, None, None, None)]
+    records += [
+        records[5], (None, writer.prose(5), None, None, None), (206, None, None, None, None)
+    ]
     labels = [(n, int(n < 100), 0) for n in range(140)]
     folder = write_tables(spark, tmp_path, labels=labels, benchmark=[(0, item)])
 
-    docs = with_clashing_columns(frame(spark, records, SCHEMAS["documents"]), "score", "n_lines", "row")
+    docs = with_clashing_columns(
+        frame(spark, records, SCHEMAS["documents"]), "score", "n_lines", "row"
+    )
     columns, seen = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder), name)
-        seen.append({row.doc_id: row for row in docs.where("doc_id IS DISTINCT FROM 206").collect()})
+        seen.append(
+            {row.doc_id: row for row in docs.where("doc_id IS DISTINCT FROM 206").collect()}
+        )
     good, cut, distinct, clean, mixed = seen
     assert good.keys() == cut.keys() == {None, *range(100), *range(200, 206)}
     assert footer in cut[200].text and footer not in cut[201].text

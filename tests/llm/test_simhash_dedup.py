@@ -33,7 +33,9 @@ def near(a, b):
 def records():
     writer = Writer()
     original, other = writer.line(400), writer.line(50)
-    texts = [writer.edited(original, n % 4) for n in range(40)] + [writer.line(9) for _ in range(20)]
+    texts = [
+        writer.edited(original, n % 4) for n in range(40)
+    ] + [writer.line(9) for _ in range(20)]
     odd = [None, "", " \t\n", "One", "oNE", "two words", "É", "é", writer.line(60_000), other]
     numbered = list(enumerate(texts + odd, -5))
     return numbered + [numbered[0], (None, other), (None, "no id at all"), (0, "an id twice")]
@@ -79,7 +81,9 @@ def test_the_grid_join_loses_no_link_and_adds_none(spark, segment_bits, max_bits
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    records = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (None, "a b c"), (3, None), (4, ""), (5, "x")]
+    records = [
+        (2, "a b c"), (1, "A b c"), (1, "A b c"), (None, "a b c"), (3, None), (4, ""), (5, "x")
+    ]
     docs = with_clashing_columns(frame(spark, records), "row", "a.b")
     kept = SimHashDedup().deduplicate(docs)
     assert kept.columns == docs.columns

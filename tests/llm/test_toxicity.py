@@ -23,7 +23,8 @@ def plain_segments(scores, offset=0):
     best, _, start, stop = max(((sum(scores[i:j]), i - j, i, j) for i, j in spans), default=[0] * 4)
     if best <= 0:
         return []
-    before, after = plain_segments(scores[:start], offset), plain_segments(scores[stop:], offset + stop)
+    before = plain_segments(scores[:start], offset)
+    after = plain_segments(scores[stop:], offset + stop)
     return [*before, (offset + start, offset + stop, best), *after]
 
 
@@ -54,7 +55,9 @@ def detector(spark, examples):
 
 
 def test_held_out_documents_are_told_apart(spark, examples, detector):
-    found = rows(detector.score(frame(spark, (row[:2] for row in examples[1::2]))), "doc_id", "predicted")
+    found = rows(
+        detector.score(frame(spark, (row[:2] for row in examples[1::2]))), "doc_id", "predicted"
+    )
     assert sum(predicted != examples[n][2] for n, predicted in found) <= 3
 
 
@@ -72,7 +75,9 @@ def test_an_unseen_form_counts_by_its_stem_and_a_repeated_common_word_not_at_all
 def test_every_passage_of_a_very_long_text_is_located(spark, detector):
     first, last = "GRÖK1, grök2 and grök3", "grök4 grök5 grök4"
     text = f"{'né ' * 30_000}“{first}” {'né ' * 30_000}{last}"
-    ((predicted, passages),) = rows(detector.score(frame(spark, [(1, text)])), "predicted", "passages")
+    ((predicted, passages),) = rows(
+        detector.score(frame(spark, [(1, text)])), "predicted", "passages"
+    )
     assert predicted == 1 and [text[p.start : p.end] for p in passages] == [first, last]
 
 
@@ -91,4 +96,6 @@ def test_odd_rows_get_the_lowest_score(spark, detector):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [(1, " ".join(INSULTS))])
-    assert rows(ToxicityDetector.fit(docs, frame(spark, [], LABELS)).score(docs), "predicted") == [(0,)]
+    assert rows(
+        ToxicityDetector.fit(docs, frame(spark, [], LABELS)).score(docs), "predicted"
+    ) == [(0,)]

@@ -50,7 +50,9 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name):
         return sum(known.get(word, -math.log(100) - len(word) * math.log(10)) for word in words)
 
     spans = itertools.combinations(range(len(name) + 1), 2)
-    edges = [{"start": i, "stop": j, "log_p": known[name[i:j]]} for i, j in spans if name[i:j] in known]
+    edges = [
+        {"start": i, "stop": j, "log_p": known[name[i:j]]} for i, j in spans if name[i:j] in known
+    ]
     splits = (
         [name[i:j] for i, j in itertools.pairwise((0, *cuts, len(name)))]
         for count in range(len(name))
@@ -70,7 +72,9 @@ def verdicts(spark):
         frame(spark, examples, "url STRING, blocked BOOLEAN"),
         count_words(frame(spark, [(TEXT,), (None,)], "text STRING")),
     )
-    pages = [*enumerate(UNSEEN), *enumerate((row[0] for row in RULED), 100), *[(None, "x://net/")] * 2]
+    pages = [
+        *enumerate(UNSEEN), *enumerate((row[0] for row in RULED), 100), *[(None, "x://net/")] * 2
+    ]
     pages = frame(spark, pages, "page_id BIGINT, url STRING")
     return url_filter.judge(with_clashing_columns(pages, "host", "verdict", "blocked"))
 
@@ -90,10 +94,14 @@ def test_other_urls_are_scored_by_naive_bayes_over_their_words(verdicts):
 
     def log_p(counts, words):
         known = (word for word in words.split() if word in vocabulary)
-        return sum(math.log((counts[word] + 1) / (counts.total() + len(vocabulary))) for word in known)
+        return sum(
+            math.log((counts[word] + 1) / (counts.total() + len(vocabulary))) for word in known
+        )
 
     found = rows(verdicts.where("page_id < 100"), "page_id", "log_odds", "verdict", "host_words")
-    expected = [math.log(3 / 4) + log_p(bad, words) - log_p(good, words) for words in UNSEEN.values()]
+    expected = [
+        math.log(3 / 4) + log_p(bad, words) - log_p(good, words) for words in UNSEEN.values()
+    ]
     assert [row[1] for row in found] == pytest.approx(expected)
     assert [row[2:] for row in found] == [
         ("block", ["best", "casino", "test"]),
