@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folhinha.functions.numbers import quotient
+from folhinha.plans.lineage import scratch_folder
 from folhinha.sources.files import Files
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -37,13 +38,7 @@ class Feed:
     def read(self) -> DataFrame:
         """The inbox as a streaming DataFrame."""
         Files(self.spark, self.inbox).create_folder(self.inbox)
-        return (
-            self.spark.readStream.schema(self.schema)
-            .option("maxBytesPerTrigger", self.batch_bytes)
-            # By default Spark skips a file that is a week older than the newest one it has seen.
-            .option("maxFileAge", "36500d")
-            .parquet(self.inbox, recursiveFileLookup=True)
-        )
+        return _file_stream(self.spark, self.inbox, self.schema, self.batch_bytes)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add ``rows`` to the inbox."""
@@ -51,24 +46,36 @@ class Feed:
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Start a job from the checkpoint, process what has arrived since, and stop."""
-        writer = writer.trigger(availableNow=True).option("checkpointLocation", self.checkpoint)
-        writer.start().awaitTermination()
-
-    def backfill(self, table: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
-        """Pass all rows of a Parquet table through a job, unchanged and in their stored order.
-
-        The job stops after each delivery and resumes from its checkpoint, as a scheduled run
-        does, so live files can follow at any point.
-        """
-        position = F.col("_metadata.row_index")
-        (longest_file,) = table.agg(F.max(position) + 1).first()
-        delivery = quotient(position * deliveries, longest_file or 1)
-        # The underscore hides the deliveries from the stream until each is moved into place.
-        backfill = f"backfill-{uuid.uuid4().hex}"
-        waiting = f"{self.inbox}/_{backfill}"
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        writer, files = job(self.read()), Files(self.spark, self.inbox)
-        for name in files.names(waiting):
-            if name.startswith("delivery="):
-                files.move(f"{waiting}/{name}", f"{self.inbox}/{backfill}-{name}")
-                self.catch_up(writer)
+        _run_once(writer, self.checkpoint)
+
+
+def backfill(spark: SparkSession, table: str, schema: str, job: StreamJob, runs: int = 3) -> None:
+    """Pass the history in a Parquet file or folder through a job, reading it where it lies.
+
+    Spark never splits a file between batches, so each of several ``runs`` takes the next part of
+    every file. The job stops after each and starts again on what it has saved. A backfill that
+    fails can simply be repeated, and a ``Feed`` can take over from it.
+    """
+    position = F.col("_metadata.row_index")
+    (last_row,) = spark.read.schema(schema).parquet(table).agg(F.max(position)).first()
+    # A stream reads folders and patterns, so the name becomes a pattern that matches only itself.
+    folder, _, name = table.rstrip("/").rpartition("/")
+    history = _file_stream(spark, f"{folder}/{{{name}}}", schema, DEFAULT_BATCH_BYTES)
+    for run in range(runs):
+        part = history.where(quotient(position * runs, (last_row or 0) + 1) == run)
+        _run_once(job(part), scratch_folder(spark, "backfill"))
+
+
+def _file_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int) -> DataFrame:
+    return (
+        spark.readStream.schema(schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(path, recursiveFileLookup=True)
+    )
+
+
+def _run_once(writer: DataStreamWriter, checkpoint: str) -> None:
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+    writer.start().awaitTermination()

@@ -12,9 +12,7 @@ from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.plans.lineage import scratch_folder
 from folhinha.sources.inputs import SCHEMAS, read_input, read_inputs
 from folhinha.streaming import calendars, entries
-from folhinha.streaming.feeds import Feed, StreamJob
-
-_ENTRY_COLUMNS = ("entry_id", "calendar_id", "account_id", "booked_at", "amount_cents")
+from folhinha.streaming.feeds import StreamJob, backfill
 
 
 def stream_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +20,7 @@ def stream_dated_entries(spark: SparkSession, folder: str) -> DataFrame:
     table = entries.dated_entries_table(spark, scratch_folder(spark, "dated-entries"))
     own = UnitCalendars.read(spark, folder)
     job = partial(entries.append_dated_entries, calendars=own, table=table)
-    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
+    _backfill(spark, folder, "ledger_entries", job)
     return table.read()
 
 
@@ -30,7 +28,7 @@ def stream_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep totals per unit, ISO week and kind of day while entries arrive late and twice."""
     table = entries.week_totals_table(spark, scratch_folder(spark, "week-totals"))
     job = partial(entries.keep_week_totals, calendar=Calendar(spark), table=table)
-    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
+    _backfill(spark, folder, "ledger_entries", job)
     return table.read()
 
 
@@ -38,7 +36,7 @@ def stream_business_day_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each account's streaks of active business days; a late entry can join two."""
     table = entries.streaks_table(spark, scratch_folder(spark, "streaks"))
     job = partial(entries.keep_streaks, calendar=Calendar(spark), table=table)
-    _backfill(spark, folder, "ledger_entries", job, *_ENTRY_COLUMNS)
+    _backfill(spark, folder, "ledger_entries", job)
     return table.read().drop("first_number")
 
 
@@ -61,7 +59,5 @@ def stream_holiday_edits(spark: SparkSession, folder: str) -> DataFrame:
     return live.holidays.read()
 
 
-def _backfill(spark: SparkSession, folder: str, table: str, job: StreamJob, *columns: str) -> None:
-    work = scratch_folder(spark, "feed")
-    feed = Feed(spark, f"{work}/inbox", SCHEMAS[table], f"{work}/checkpoint")
-    feed.backfill(read_input(spark, folder, table).select(*columns or "*"), job)
+def _backfill(spark: SparkSession, folder: str, table: str, job: StreamJob) -> None:
+    backfill(spark, f"{folder}/{table}.parquet", SCHEMAS[table], job)

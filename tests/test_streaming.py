@@ -10,9 +10,9 @@ import pytest
 
 from folhinha import Calendar, SavedTable, UnitCalendars
 from folhinha.operators.specs import accepted_units
-from folhinha.sources.inputs import SCHEMAS, read_input
+from folhinha.sources.inputs import SCHEMAS
 from folhinha.streaming import calendars, entries, once
-from folhinha.streaming.feeds import Feed
+from folhinha.streaming.feeds import Feed, backfill
 from tests.support import (
     assert_same_table,
     data_files,
@@ -199,14 +199,12 @@ def test_any_id_is_applied_once_and_only_its_range_is_consulted(spark, open_feed
     assert rows(once.seen_ids(table).read(near=spark.range(1, 2).toDF("id_range"))) == [(2**24, 1)]
 
 
-def test_a_long_backfill_without_broadcasts_gives_the_batch_result(
-    spark, open_feed, odd_folder, target
-):
-    (feed, _), table = open_feed("ledger_entries"), entries.week_totals_table(spark, target)
+def test_a_long_backfill_without_broadcasts_gives_the_batch_result(spark, odd_folder, target):
+    table = entries.week_totals_table(spark, target)
     job = partial(entries.keep_week_totals, calendar=Calendar(spark), table=table)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        feed.backfill(read_input(spark, odd_folder, "ledger_entries"), job, deliveries=5)
-    assert batches_of(feed) == 5
+        backfill(spark, f"{odd_folder}/ledger_entries.parquet", SCHEMAS["ledger_entries"], job, 5)
+    assert len(list(Path(f"{target}.work/replaced").iterdir())) == 5
     assert_same_table(table.read().toArrow(), run_sql(odd_folder, "stream_week_totals"))
 
 
