@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from folhinha.functions.easter import easter_date
 from folhinha.functions.rule_book import fixed_slot, slot_fields
 from folhinha.learning.profiles import weekday_factor, with_profiles
-from folhinha.operators.totals import daily_counts, with_booking_day
+from folhinha.operators.totals import daily_counts
 from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
+from folhinha.plans.lineage import materialize
 
 # A unit has 366 month-days and about 400 Easter offsets that could be a rule.
 _CANDIDATE_RULES = 766
@@ -64,10 +65,11 @@ def _expected_per_business_day(entries: DataFrame, calendars: UnitCalendars) ->
     activity = (F.min("Data").alias("first_active"), F.max("Data").alias("last_active"))
     in_month = Window.partitionBy("calendar_id", F.trunc("Data", "month"))
     share = F.col("weight") / F.sum("weight").over(in_month)
+    daily = materialize(daily_counts(entries), "daily-counts")
     return (
-        with_profiles(calendars, with_booking_day(entries), *activity)
+        with_profiles(calendars, daily, *activity)
         .between(F.col("first_active"), F.col("last_active"))
-        .carry_forward(daily_counts(entries), "E_DiaUtil")
+        .carry_forward(daily, "E_DiaUtil")
         .where(F.col("E_DiaUtil") == 1)
         .withColumns({"entry_count": on_the_day("entry_count"), "weight": weekday_factor()})
         .withColumn("expected_count", F.sum("entry_count").over(in_month) * share)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from folhinha.functions.numbers import quotient
 from folhinha.learning.profiles import DAYS_PER_YEAR, shrunk_ratio, weekday_factor, with_profiles
-from folhinha.operators.totals import daily_counts, with_booking_day
+from folhinha.operators.totals import daily_counts, total
 from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 from folhinha.plans.columns import compute_once
+from folhinha.plans.lineage import materialize
 
 _PRIOR_HOLIDAY_FACTOR = 0.5
 
@@ -27,12 +28,13 @@ def forecast_daily_entries(
     """
     day, count = F.col("Data"), F.col("entry_count")
     year_ago = origin - timedelta(DAYS_PER_YEAR)
-    history = with_booking_day(entries).where(day <= origin)
-    level = (F.count_if(day > year_ago) / DAYS_PER_YEAR).alias("level")
+    daily = materialize(daily_counts(entries), "daily-counts")
+    history = daily.where(day <= origin)
+    level = (total(count, day > year_ago) / DAYS_PER_YEAR).alias("level")
     days = (
         with_profiles(calendars, history, level)
         .between(F.lit(year_ago + timedelta(1)), F.lit(last_day))
-        .carry_forward(daily_counts(entries).where(day > year_ago), "E_Feriado", "E_DiaUtil")
+        .carry_forward(daily.where(day > year_ago), "E_Feriado", "E_DiaUtil")
         .withColumn("entry_count", on_the_day("entry_count"))
         .withColumn("ordinary", F.zeroifnull(F.col("level") * weekday_factor()))
     )
@@ -67,7 +69,7 @@ def _season_factors(history: DataFrame, origin: date) -> DataFrame:
     growth included. A year serves as a base only if it has entries on most of its days.
     """
     age = quotient(F.datediff(F.lit(origin), "Data"), DAYS_PER_YEAR)
-    days = compute_once(history.groupBy("Data").count(), age=age)
+    days = compute_once(history.groupBy("Data").agg(total("entry_count").alias("count")), age=age)
     # A decimal, so that its sums do not depend on the order of the rows.
     mean = F.avg("count").cast("decimal(18, 4)")
     bases = (

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folhinha.operators.totals import total
 from folhinha.operators.unit_calendars import UnitCalendars
 
 DAYS_PER_YEAR = 365
@@ -16,11 +17,12 @@ DAYS_PER_YEAR = 365
 _PRIOR_ENTRIES = 10
 
 
-def with_profiles(calendars: UnitCalendars, dated: DataFrame, *measures: Column) -> UnitCalendars:
-    """The calendars, whose units also carry the weekday counts and ``measures`` of ``dated``."""
-    counts = F.array(*(F.count_if(F.weekday("Data") == weekday) for weekday in range(7)))
-    profiles = dated.groupBy("calendar_id").agg(
-        counts.alias("weekday_counts"), (F.count("Data") / 7).alias("weekday_mean"), *measures
+def with_profiles(calendars: UnitCalendars, daily: DataFrame, *measures: Column) -> UnitCalendars:
+    """The calendars, whose units also carry the weekday counts and ``measures`` of ``daily``."""
+    counts = F.array(*(total("entry_count", F.weekday("Data") == weekday) for weekday in range(7)))
+    mean = total("entry_count", F.col("Data").isNotNull()) / 7
+    profiles = daily.groupBy("calendar_id").agg(
+        counts.alias("weekday_counts"), mean.alias("weekday_mean"), *measures
     )
     return replace(calendars, units=calendars.units.join(profiles, "calendar_id", "left"))
 
