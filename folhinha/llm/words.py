@@ -11,8 +11,8 @@ import xxhash
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# Latin-1 signs, general punctuation, and CJK and full-width punctuation.
-_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f]")
+# Latin-1 signs but the letter µ, general punctuation, and CJK and full-width punctuation.
+_WIDE_PUNCTUATION = re.compile(r"[\x80-\xb4\xb6-\xbf\u2000-\u206f\u3000-\u303f\uff01-\uff0f]")
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 

@@ -85,7 +85,8 @@ def test_operators_reach_executors_that_lack_the_library(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
 
-@given(st.text())
-def test_word_spans_point_at_the_words(text):
+def test_word_spans_point_at_the_words_whatever_their_characters():
+    characters = (chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    text = " ".join(f"{character} a{character}b" for character in characters)
     spelt = [text[start:end].casefold().encode() for start, end in bare_word_spans(text)]
     assert spelt == bare_words(text)
