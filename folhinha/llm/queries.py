@@ -49,7 +49,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every crawled page, by its URL."""
     pages = read_table(spark, folder, "pages")
-    return recipe.url_filter(pages).judge(pages)
+    return recipe.url_filter(pages).verdicts(pages)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

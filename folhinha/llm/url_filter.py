@@ -101,7 +101,7 @@ class UrlFilter:
     word_counts: DataFrame
     smoothing: float = 1.0
 
-    def judge(self, pages: DataFrame) -> DataFrame:
+    def verdicts(self, pages: DataFrame) -> DataFrame:
         """``(page_id, host, path, rule, verdict, log_odds, host_words)`` for every row.
 
         ``log_odds`` are the classifier's for block, which it chooses above 0. A null URL or one

@@ -76,7 +76,7 @@ def verdicts(spark):
         *enumerate(UNSEEN), *enumerate((row[0] for row in RULED), 100), *[(None, "x://net/")] * 2
     ]
     pages = frame(spark, pages, "page_id BIGINT, url STRING")
-    return url_filter.judge(with_clashing_columns(pages, "host", "verdict", "blocked"))
+    return url_filter.verdicts(with_clashing_columns(pages, "host", "verdict", "blocked"))
 
 
 def test_the_longest_fitting_rule_decides(verdicts):
