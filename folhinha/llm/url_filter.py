@@ -112,16 +112,19 @@ class UrlFilter:
         address = host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
         located = pages.select("page_id", *address)
         examples = self.examples.select("url", "blocked").dropna().select(*address, "blocked")
+        # An address can be very long and has a row per word, so those rows carry only its hash.
+        key = F.xxhash64(*_ADDRESS)
         addresses = materialize(
             examples.unionByName(located.drop("page_id"), allowMissingColumns=True)
             .groupBy(*_ADDRESS)
-            .agg(F.bool_or("blocked").alias("blocked")),
+            .agg(F.bool_or("blocked").alias("blocked"))
+            .withColumn("key", key),
             "addresses",
         )
-        judged = self._classified(addresses).join(self._ruled(addresses), _ADDRESS, "left")
+        judged = self._classified(addresses).join(self._ruled(addresses), "key", "left")
         learnt = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
         judged = judged.withColumn("verdict", F.coalesce("verdict", learnt))
-        return lookup(located, materialize(judged, "verdicts"), _ADDRESS).select(
+        return lookup(located.withColumn("key", key), materialize(judged, "urls"), ["key"]).select(
             "page_id", *_ADDRESS, "rule", "verdict", "log_odds", "host_words"
         )
 
@@ -137,22 +140,19 @@ class UrlFilter:
         return (
             lookup(domains, rules, ["domain"], "inner")
             .where(F.startswith("path", "prefix"))
-            .groupBy(*_ADDRESS)
+            .groupBy("key")
             .agg(F.max(ranked).alias("winner"))
-            .select(*_ADDRESS, "winner.rule", "winner.verdict")
+            .select("key", "winner.rule", "winner.verdict")
         )
 
     def _classified(self, addresses: DataFrame) -> DataFrame:
         """Every address's ``log_odds`` by multinomial naive Bayes, and its ``host_words``."""
         both_parts = F.posexplode(F.array(*_ADDRESS)).alias("part", "text")
-        names = addresses.select("*", both_parts).select(
-            *addresses.columns,
-            "part",
-            F.posexplode_outer(_names(F.col("text"))).alias("place", "name"),
-        )
+        each_name = F.posexplode_outer(_names(F.col("text"))).alias("place", "name")
+        names = addresses.select("*", both_parts).select("key", "blocked", "part", each_name)
         splits = segment(names.select("name").dropna().distinct(), self.word_counts)
         tokens = lookup(names, materialize(splits, "splits"), ["name"]).select(
-            *addresses.columns, "part", "place", F.posexplode_outer("words").alias("at", "word")
+            "key", "blocked", "part", "place", F.posexplode_outer("words").alias("at", "word")
         )
         tokens = materialize(tokens, "url-words")
         prior = F.log((F.count_if("blocked") + 1) / (F.count_if(~F.col("blocked")) + 1))
@@ -161,7 +161,7 @@ class UrlFilter:
         evidence = F.zeroifnull(F.sum(F.col("weight").cast("decimal(18, 9)"))).cast("double")
         return (
             lookup(tokens, self._weights(tokens), ["word"])
-            .groupBy(*_ADDRESS)
+            .groupBy("key")
             .agg(
                 (addresses.agg(prior).first()[0] + evidence).alias("log_odds"),
                 F.array_compact(F.sort_array(F.collect_list(in_host))["word"]).alias("host_words"),
