@@ -73,16 +73,15 @@ class SavedTable:
         return self._files.read_text(f"{self.path}/_kept/{name}")
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows until the next change; with ``near``, only the folders that those rows fall in.
+        """The rows until the next change. Folders without a row of ``near`` may be left out.
 
         A table with a declared schema is empty until it is first written.
         """
         self._switch()
-        if near is None:
-            return self._load(self._folder, self._entries(), self.schema)
-        present = self._entries()
-        touched = self._folders_of(near) if present else ()
-        return self._load(self._folder, [name for name in present if name in touched], self.schema)
+        entries = self._entries()
+        if near is not None and len(entries) > 1:
+            entries = sorted(self._folders_of(near).intersection(entries))
+        return self._load(self._folder, entries, self.schema)
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the table's rows and schema, unless ``audit`` raises on the rows as written."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folhinha.functions.attributes import day_kind
+from folhinha.functions.periods import week_key
 from folhinha.operators.calendar import Calendar
 from folhinha.operators.totals import combined_totals, entry_totals, with_booking_day
 from folhinha.operators.unit_calendars import UnitCalendars
@@ -15,7 +16,8 @@ from folhinha.plans.reducing import accumulate
 from folhinha.sources.saved_table import Change, SavedTable
 from folhinha.streaming.once import apply_each_once
 
-_WEEK_KEY = ("calendar_id", "SemanaAnoIsoNum", "day_kind")
+_WEEK = "SemanaAnoIsoNum"
+_WEEK_KEY = ("calendar_id", _WEEK, "day_kind")
 _DATED_ATTRIBUTES = ("Feriado", "E_DiaUtil", "AnoFiscal", "TrimestreFiscal")
 
 
@@ -32,7 +34,7 @@ def week_totals_table(spark: SparkSession, path: str) -> SavedTable:
     schema = """
         calendar_id BIGINT, SemanaAnoIsoNum INT, day_kind STRING, entry_count BIGINT,
         total_cents BIGINT"""
-    return SavedTable(spark, path, schema, bucket_by="SemanaAnoIsoNum")
+    return SavedTable(spark, path, schema, bucket_by=_WEEK)
 
 
 def streaks_table(spark: SparkSession, path: str) -> SavedTable:
@@ -60,12 +62,13 @@ def keep_week_totals(feed: DataFrame, calendar: Calendar, table: SavedTable) ->
 
     A batch reads and writes only the folders of its weeks, however long ago those were.
     """
-    days = calendar.days("SemanaAnoIsoNum", "E_Feriado", "E_FinalSemana").select("*", day_kind())
+    days = calendar.days(_WEEK, "E_Feriado", "E_FinalSemana").select("*", day_kind())
 
     def save(entries: DataFrame, change: Change) -> None:
         dated = with_booking_day(entries).join(F.broadcast(days), "Data")
         weeks = dated.groupBy(*_WEEK_KEY).agg(*entry_totals())
-        change.update(table, dated, lambda saved: accumulate(saved, weeks, _WEEK_KEY))
+        touched = calendar.covered(entries, "booked_at").select(week_key("Data").alias(_WEEK))
+        change.update(table, touched, lambda saved: accumulate(saved, weeks, _WEEK_KEY))
 
     return apply_each_once(_entries_of(feed, "calendar_id"), "entry_id", table, save)
 
