@@ -7,7 +7,7 @@ sending task and shard costs about as much as the text itself.
 from __future__ import annotations
 
 import itertools
-import pickle
+import marshal
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,21 +16,39 @@ import zstandard
 
 BLOCK_SCHEMA = "shard INT, block BINARY"
 
+_SMALL_ARRAY = 512
+
 
 def to_rows(blocks: Iterable[tuple[int, dict]]) -> pa.Table:
-    """Rows of ``BLOCK_SCHEMA`` for pairs of a shard and a dictionary of arrays."""
-    compressor = zstandard.ZstdCompressor(level=3)
-    rows = [
-        {"shard": shard, "block": compressor.compress(pickle.dumps(arrays))}
-        for shard, arrays in blocks
-    ]
+    """Rows of ``BLOCK_SCHEMA`` for pairs of a shard and a dictionary of arrays or numbers.
+
+    An array is compressed as the first byte of every value, then every second byte, and so on.
+    Small or sorted numbers differ in few of those planes, so the others shrink to nothing.
+    """
+    compressor = zstandard.ZstdCompressor(level=1)
+
+    def packed(values: np.ndarray) -> tuple:
+        planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+        parts = planes if values.size > _SMALL_ARRAY else [planes]
+        return values.dtype.str, values.shape, [compressor.compress(p.tobytes()) for p in parts]
+
+    rows = []
+    for shard, arrays in blocks:
+        block = {name: packed(np.asarray(values)) for name, values in arrays.items()}
+        rows.append({"shard": shard, "block": marshal.dumps(block)})
     return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int32(), "block": pa.binary()}))
 
 
 def from_rows(rows: pa.Table) -> list[dict]:
     """The dictionaries that ``to_rows`` packed earlier in the same job."""
     decompressor = zstandard.ZstdDecompressor()
-    return [pickle.loads(decompressor.decompress(block.as_buffer())) for block in rows["block"]]
+
+    def unpacked(dtype: str, shape: tuple, parts: list[bytes]) -> np.ndarray:
+        planes = np.frombuffer(b"".join(map(decompressor.decompress, parts)), np.uint8)
+        return planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).reshape(shape)[()]
+
+    blocks = (marshal.loads(block.as_buffer()) for block in rows["block"])
+    return [{name: unpacked(*array) for name, array in block.items()} for block in blocks]
 
 
 def deal(owners: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:

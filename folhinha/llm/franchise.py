@@ -51,31 +51,30 @@ class Franchise:
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
         for shard, own in deal(owner[counted[first]], self.shards):
             at = counted[first[own]]
-            yield shard, {"contexts": contexts[at], "words": words[at], "counts": counts[own]}
+            yield shard, {**_coded(contexts[at], words[at]), "counts": counts[own]}
         learns[busy] = False
         owner[busy] = self.owner_of(ids[doc[busy]])
 
-        # Equal contexts and words next to each other compress well.
-        order = np.argsort(contexts >> 32 << 32 | words >> 32)
-        for shard, own in deal(owner[order], self.shards):
-            at = order[own]
-            present = np.bincount(doc[at], minlength=len(ids)) > 0
-            docs = {"ids": ids[present], "docs": narrowed((present.cumsum() - 1)[doc[at]])}
-            yield shard, {"contexts": contexts[at], "words": words[at], "counts": learns[at], **docs}
+        for shard, at in deal(owner, self.shards):
+            sent = np.bincount(doc[at], minlength=len(ids))
+            docs = {"ids": ids[sent > 0], "lengths": narrowed(sent[sent > 0])}
+            yield shard, {**_coded(contexts[at], words[at]), "counts": learns[at], **docs}
 
     def owner_of(self, ids: np.ndarray) -> np.ndarray:
         """The shard that adds up each document's score."""
         return hash_pairs(ids.view(np.uint64), np.uint64(0)) % self.shards
 
-    def tally(self, owner: int, step: int, blocks: list[dict]) -> Blocks:
+    def tally(self, owner: int, step: int, blocks: list[dict], first_step: list[dict]) -> Blocks:
         """Sum the reports on one owner's keys, seat its dishes of the parent, and answer.
 
         The parent's customers are the tables of the contexts. An owner's dishes are a random part
         of all, so their tables stand in for those of the other owners while it seats them. The
-        totals that it sends are exact. A shard's own seating passes through unchanged.
+        totals that it sends are exact. A shard's own seating passes through unchanged. The keys
+        stay the same, so only the reports of ``first_step`` name them.
         """
         yield from ((owner, block) for block in blocks if "seating" in block)
-        reports = [block for block in blocks if "keys" in block]
+        named = {block["sender"]: block for block in first_step if "sender" in block}
+        reports = [named[block["sender"]] | block for block in blocks if "sender" in block]
         if not reports:
             return
         keys, key = np.unique(_joined(reports, "keys"), return_inverse=True)
@@ -106,8 +105,8 @@ class Shard:
         self, model: Franchise, number: int, tokens: list[dict], inbox: list[dict]
     ) -> None:
         self.model, self.number = model, number
-        tokens.sort(key=lambda block: "docs" not in block)
-        contexts, words = (_joined(tokens, name, release=True) for name in ("contexts", "words"))
+        tokens.sort(key=lambda block: "ids" not in block)
+        contexts, words = _decoded(tokens, "contexts"), _decoded(tokens, "words")
         pairs, self.dish_of_token = _numbered(hash_pairs(contexts, words))
         example = np.empty(len(pairs), np.int32)
         example[self.dish_of_token] = np.arange(len(words), dtype=np.int32)
@@ -146,8 +145,8 @@ class Shard:
         yield self.number, {"seating": seating}
         tallies = np.column_stack(tallies)
         for owner, own in deal(self.keys % model.shards, model.shards):
-            report = {"keys": self.keys[own], "tallies": narrowed(tallies[own])}
-            yield owner, {**report, "is_word": own < self.words, "sender": self.number}
+            keys = {} if step else {"keys": self.keys[own], "is_word": own < self.words}
+            yield owner, {**keys, "tallies": narrowed(tallies[own]), "sender": self.number}
 
     def score(self) -> Blocks:
         """Each document's part here of its tokens, known tokens, base score and score."""
@@ -163,11 +162,11 @@ class Shard:
         unigram = (counts + 1) / (total + self._overall("vocabulary") + 1)
         scores = (counts >= 0, counts > 0, np.log10(unigram), np.log10(probability / model.chains))
 
-        scored = [block for block in self.tokens if "docs" in block]
+        scored = [block for block in self.tokens if "ids" in block]
         if not scored:
             return
-        ids = np.unique(_joined(scored, "ids"))
-        doc = np.concatenate([ids.searchsorted(block["ids"])[block["docs"]] for block in scored])
+        ids, doc = _numbered(_joined(scored, "ids"))
+        doc = np.repeat(doc, _joined(scored, "lengths"))
         parts = [np.bincount(doc, score[self.dish_of_token[: len(doc)]]) for score in scores]
         for owner, own in deal(model.owner_of(ids), model.shards):
             yield owner, {
@@ -175,7 +174,7 @@ class Shard:
                 "n_tokens": narrowed(parts[0][own]),
                 "n_known": narrowed(parts[1][own]),
                 "base_score": parts[2][own],
-                "score": parts[3][own],
+                "score": parts[3][own].astype(np.float32),
                 "train_tokens": int(total),
                 "sender": self.number,
             }
@@ -212,8 +211,21 @@ class Shard:
         return per_dish, per_restaurant
 
 
-def _joined(blocks: list[dict], name: str, release: bool = False) -> np.ndarray:
-    return np.concatenate([block.pop(name) if release else block[name] for block in blocks])
+def _coded(contexts: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """Both columns of hashes as their distinct values and a short code per token."""
+    block = {}
+    for name, hashes in (("contexts", contexts), ("words", words)):
+        block[name], codes = _numbered(hashes)
+        block[f"{name}_codes"] = narrowed(codes)
+    return block
+
+
+def _decoded(blocks: list[dict], name: str) -> np.ndarray:
+    return np.concatenate([block.pop(name)[block.pop(f"{name}_codes")] for block in blocks])
+
+
+def _joined(blocks: list[dict], name: str) -> np.ndarray:
+    return np.concatenate([block[name] for block in blocks])
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

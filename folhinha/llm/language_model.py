@@ -93,16 +93,21 @@ class PitmanYorScorer:
 
             return by_shard(tokens.cogroup(by_shard(inbox)).applyInArrow(run, BLOCK_SCHEMA))
 
-        def advance(inbox: DataFrame, step: int) -> DataFrame:
-            def tally(reports: pa.Table) -> pa.Table:
-                return to_rows(model.tally(reports["shard"][0].as_py(), step, from_rows(reports)))
+        def reports_of(step: int, inbox: DataFrame) -> GroupedData:
+            return in_shards(inbox, lambda shard: shard.reseat(step))
 
-            reports = in_shards(inbox, lambda shard: shard.reseat(step))
-            return reports.applyInArrow(tally, BLOCK_SCHEMA)
+        first = reports_of(0, docs.sparkSession.createDataFrame(to_rows([]), BLOCK_SCHEMA))
 
-        inbox = docs.sparkSession.createDataFrame(to_rows([]), BLOCK_SCHEMA)
-        for step in range(max(self.steps, 1)):
-            inbox = advance(inbox, step)
+        def tallied(step: int, reports: GroupedData) -> DataFrame:
+            def tally(now: pa.Table, at_first: pa.Table) -> pa.Table:
+                owner = now["shard"][0].as_py()
+                return to_rows(model.tally(owner, step, from_rows(now), from_rows(at_first)))
+
+            return reports.cogroup(first).applyInArrow(tally, BLOCK_SCHEMA)
+
+        inbox = tallied(0, first)
+        for step in range(1, self.steps):
+            inbox = tallied(step, reports_of(step, inbox))
         scores = in_shards(inbox, Shard.score).applyInArrow(_add_up, _RESULT)
         return scores.withColumns(
             {
