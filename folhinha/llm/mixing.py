@@ -19,6 +19,7 @@ from folhinha.llm.words import WORD_PATTERN
 from folhinha.plans.columns import compute_once
 from folhinha.plans.joins import lookup
 from folhinha.plans.lineage import materialize
+from folhinha.plans.reducing import last_per_key
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,9 @@ class Curriculum:
         """Mix ``(doc_id, source, text)`` by ``schedules``, one ``(source, weights)`` per source.
 
         ``weights`` are arrays of one length, at least 2, without negative or null values. A
-        document's size is its number of words. It is drawn if its middle lies within its source's
-        target, so a source misses its target by half a document at most.
+        document's size is its number of words. Documents are drawn while they fit their source's
+        target, and last the one that best fills the rest. A source thus misses its target by half
+        a document at most, and usually by a few words.
 
         A null source is a source like any other. Nothing is drawn from a source without a
         schedule, nor are null and empty texts. Rows equal in id, source and text are one document,
@@ -88,7 +90,7 @@ class Curriculum:
         sources = materialize(self._targets(sized, _checked(schedules)), "mix-sources")
         totals = sources.select("origin", "source_rows", "source_size", "target")
         documents = lookup(sized, totals, ["origin"], "inner")
-        draws = _timed(self._queued(documents), sources)
+        draws = _timed(_drawn(materialize(self._queued(documents), "mix-queue")), sources)
         return Mix(documents, materialize(draws.orderBy("position", "document", "epoch"), "draws"))
 
     def _targets(self, sized: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ class Curriculum:
         )
 
     def _queued(self, documents: DataFrame) -> DataFrame:
-        """A row per draw, with the words of its source that come before its middle: ``demand``.
+        """A row per document and pass, with the words of its source that come ``before`` it.
 
         The running sum has two levels, within and across stretches of the queue. Neither holds
         much more than the square root of a source's rows, or ``stretch_rows``.
@@ -141,18 +143,29 @@ class Curriculum:
             .select("origin", "stretch", start.alias("start"))
         )
         within = Window.partitionBy("origin", "stretch").orderBy("lot", "document", "size")
-        middle = F.col("start") + F.sum("size").over(within) - F.col("size") / 2
+        before = F.col("start") + F.sum("size").over(within) - F.col("size")
         last_epoch = F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1
         return (
             queue.join(starts, ["origin", "stretch"])
-            .withColumn("middle", middle)
+            .withColumn("before", before)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-            .withColumn("demand", F.col("epoch") * F.col("source_size") + F.col("middle"))
-            .where(F.col("demand") <= F.col("target"))
-            .select("document", "origin", "size", "epoch", "demand")
+            .withColumn("before", F.col("epoch") * F.col("source_size") + F.col("before"))
+            .select("document", "origin", "size", "epoch", "before", "target")
         )
 
 
+def _drawn(queue: DataFrame) -> DataFrame:
+    """The rows of the queue that are taken, each with the ``demand`` that reaches its middle."""
+    size, before, room = F.col("size"), F.col("before"), F.col("target") - F.col("before")
+    waiting = queue.where(size > room).withColumnRenamed("before", "place")
+    heads = waiting.groupBy("origin").agg(F.min("place").alias("before"))
+    candidates = lookup(waiting, materialize(heads, "queue-heads"), ["origin"], "inner")
+    fit = [-F.abs(size - room), -F.col("place")]
+    fillers = last_per_key(candidates.where(size < 2 * room), ["origin"], fit).drop("place")
+    taken = queue.where(size <= room).unionByName(fillers)
+    return taken.withColumn("demand", before + F.least(size, room) / 2)
+
+
 def _document() -> Column:
     return F.struct(document_key().alias("key"), F.struct("source").alias("origin"))
 

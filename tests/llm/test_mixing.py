@@ -63,6 +63,13 @@ def test_sources_come_within_half_a_document_of_their_capped_targets(mix, record
     assert all(abs(taken[source] - target) <= 7.5 for source, target in targets.items())
 
 
+def test_a_fitting_document_is_taken_rather_than_a_far_too_long_one(spark):
+    sizes = [1000] * 9 + [100]
+    docs = frame(spark, ((n, "a", "word " * size) for n, size in enumerate(sizes)), SCHEMA)
+    usage = Curriculum(scale=110 / sum(sizes)).plan(docs, recipe.source_schedules(docs)).usage()
+    assert rows(usage.where("taken > 0"), "doc_id", "taken") == [(9, 100)]
+
+
 def test_the_stream_follows_each_schedule(mix, docs):
     stream = mix.arrange(docs).toPandas()
     stream["words"] = stream["text"].str.count(r"[^ \t]+")
