@@ -16,7 +16,8 @@ from folhinha.sources.catalog import refresh_date_table, register_date_table
 from folhinha.sources.saved_table import Change, SavedTable
 from folhinha.spec import CORRECTED, CalendarSpec
 
-_SPEC_NOTE, _NAME_NOTE = "spec.json", "catalog-name.txt"
+_SPEC_NOTE, _KIND_NOTE, _NAME_NOTE = "spec.json", "kind.txt", "catalog-name.txt"
+_SINGLE = "a single calendar"
 
 # Month labels have two digits for the year.
 _LABEL_CYCLE_YEARS = 100
@@ -51,6 +52,7 @@ def refresh_calendar(runs: DataFrame, table: SavedTable) -> CalendarSpec:
     Only today moves, and never back. A run that would stretch a checked calendar beyond a century
     is put in ``refused_runs`` and does not hold up the others.
     """
+    require_kind(table, _SINGLE)
     spec = saved_spec(table)
     own = run_days(runs).where(F.col("calendar_id").isNull())
     years = F.year("run_day") + spec.future_years - spec.start.year + 1
@@ -92,6 +94,17 @@ def saved_spec(table: SavedTable) -> CalendarSpec:
     return CalendarSpec.from_json(text)
 
 
+def save_kind(change: Change, kind: str, table: SavedTable) -> None:
+    """Note what kind of calendars a table holds."""
+    change.note(table, _KIND_NOTE, kind)
+
+
+def require_kind(table: SavedTable, kind: str) -> None:
+    """Refuse a table of another kind, whose history a refresh by these rules would rewrite."""
+    if (found := table.note(_KIND_NOTE)) not in (None, kind):
+        raise ValueError(f"{table.path} holds {found}, not {kind}")
+
+
 def update_catalog(table: SavedTable, name: str | None = None) -> None:
     """Show a table's current rows under ``name``, or under the name that it was last given."""
     if name:
@@ -108,3 +121,4 @@ def _stage_calendar(change: Change, spec: CalendarSpec, table: SavedTable) -> No
         # A spec bounds the calendar's size, so one task checks it without any shuffle.
         require_date_table(days.coalesce(1))
     save_spec(change, spec, table)
+    save_kind(change, _SINGLE, table)

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from folhinha.dimension.localization import with_locale_names
 from folhinha.functions.grains import CURRENT_GRAINS
-from folhinha.jobs.calendars import save_spec, saved_spec, update_catalog
+from folhinha.jobs.calendars import require_kind, save_kind, save_spec, saved_spec, update_catalog
 from folhinha.model import CALENDAR_COLUMNS, CALENDAR_SCHEMA, DATE_KEY, MODEL, SORT_KEYS
 from folhinha.operators.calendar import build_calendars
 from folhinha.operators.rules import effective_rules, invalid_rules, with_standard_rules
@@ -48,6 +48,8 @@ _NAMED_LABELS = {
     label: key for label, key in SORT_KEYS.items() if label.startswith(("Mes", "DiaSemana"))
 }
 
+_OWN, _CUSTOM, _LEGACY = "own calendars", "custom calendars", "legacy calendars"
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -92,6 +94,7 @@ def publish_unit_calendars(calendars: UnitCalendars, table: SavedTable) -> None:
     """Replace ``table`` with ``calendars``, if each of them has each of its days exactly once."""
     with table.change() as change:
         _stage_checked(change, calendars, table)
+        save_kind(change, _OWN, table)
     update_catalog(table)
 
 
@@ -114,6 +117,7 @@ def publish_custom_calendars(
     named_units, names = with_locale_names(units, locale_names)
     with table.change() as change:
         days = _stage_checked(change, UnitCalendars(named_units, rules, names=names), table)
+        save_kind(change, _CUSTOM, table)
         labels = days.select("calendar_id", *_NAMED_LABELS, *{*_NAMED_LABELS.values()}).distinct()
         found = check_labels(labels, ["calendar_id"], _NAMED_LABELS).where(F.col("violations") > 0)
         if count := change.replace(ambiguous_labels(table), found).count():
@@ -133,11 +137,13 @@ def publish_calendars_as_written(
         change.replace(table, build_calendars(units, legacy))
         change.replace(saved_units(table), units)
         save_spec(change, legacy, table)
+        save_kind(change, _LEGACY, table)
     update_catalog(table)
 
 
 def rerun_from_saved_parameters(runs: DataFrame, table: SavedTable) -> None:
     """Bring calendars of one saved spec up to each unit's latest run, from the table alone."""
+    require_kind(table, _LEGACY)
     spec = saved_spec(table)
     moved = _moved_units(saved_units(table).read(), runs, table)
     first, last = _year_bounds()
@@ -153,6 +159,7 @@ def refresh_own_calendars(
     ``change_kind`` is ``insert`` for a day that extends the horizon and ``update`` for a saved day
     with a new value. Changed specs or rules call for publishing again.
     """
+    require_kind(table, _OWN)
     moved = _moved_units(calendars.units, runs, table)
     years = replace(calendars, units=_moving_years(moved)).between(*_year_bounds())
     _replace_years(table, moved, years.table())

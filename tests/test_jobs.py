@@ -165,6 +165,8 @@ def test_a_rerun_needs_and_keeps_the_saved_parameters(spark, target):
         return into
 
     publish(datetime(2024, 10, 15), table)
+    with pytest.raises(ValueError, match="holds legacy calendars, not a single calendar"):
+        calendars.refresh_calendar(runs, table)
     with stopped_while_switching(table):
         units.rerun_from_saved_parameters(runs, table)
     units.rerun_from_saved_parameters(runs, table)
