@@ -10,8 +10,8 @@ any join, and text is read again only for the few lines that have a candidate.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from folhinha.llm.frames import document_key, join_narrow
 from folhinha.plans.columns import compute_once
 from folhinha.plans.lineage import materialize
 from folhinha.plans.partitioning import spread
+from folhinha.plans.reducing import drop_copies
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _SIGN_BIT = 1 << 63
@@ -60,12 +61,7 @@ class LineDedup:
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """``(document, line)`` of every occurrence but the first of its group."""
-        words = compute_once(_lines(docs), words=_words(F.col("content"))).where(F.size("words") > 0)
-        hashed = compute_once(
-            words, hashes=F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-        )
-        identity = F.xxhash64("words").alias("variant"), simhash(F.col("hashes")).alias("print")
-        occurrences = materialize(hashed.select("place", *identity), "lines")
+        occurrences = materialize(_occurrences(docs), "lines")
         variants = materialize(
             occurrences.groupBy("print", "variant").agg(
                 F.min("place").alias("place"), F.count("*").alias("copies")
@@ -151,34 +147,55 @@ class LineDedup:
         return judged.where(F.col("similar")).select("a", "b")
 
 
-def simhash(hashes: Column) -> Column:
-    """The 64 bits that are set in over half of an array of hashes."""
-    count = F.size(hashes)
+def with_simhash(rows: DataFrame) -> DataFrame:
+    """Replace the array ``hashes`` by ``print``, the bits that are set in over half of them.
+
+    The other columns must identify the row. Hashes are summed by a generated aggregate, in eight
+    numbers that count eight bit positions each. The few rows with too many hashes for that are
+    summed in place with wider counters, which is several times slower.
+    """
+    count, hashes = F.col("hash_count"), F.col("hashes")
+
+    def in_place(lane_bits: int) -> Column:
+        def total(offset: int) -> Column:
+            zero = F.lit(0).cast("long")
+            return F.aggregate(hashes, zero, lambda sums, h: sums + _votes(h, offset, lane_bits))
+
+        return _majority(map(total, range(lane_bits)), count, lane_bits)
+
+    is_short = count <= 250
+    of_long = F.when(count > 65_000, in_place(32)).when(~is_short, in_place(16))
+    keys = rows.drop("hashes").columns
+    sums = {f"votes_{offset}": F.sum(_votes(F.col("hash"), offset, 8)) for offset in range(8)}
     return (
-        F.when(count < 1 << 8, _majority(hashes, 8))
-        .when(count < 1 << 16, _majority(hashes, 16))
-        .otherwise(_majority(hashes, 32))
+        compute_once(rows.withColumn("hash_count", F.size(hashes)), of_long=of_long)
+        .select(*keys, count, "of_long", F.explode_outer(F.when(is_short, hashes)).alias("hash"))
+        .groupBy(*keys, count, "of_long")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .select(*keys, F.coalesce("of_long", _majority(map(F.col, sums), count, 8)).alias("print"))
     )
 
 
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """Count several bit positions per pass, each in its own lane of one 64-bit sum.
+def _lane_ones(lane_bits: int) -> int:
+    return sum(1 << bit for bit in range(0, 64, lane_bits))
 
-    A lane starts so high that its top bit turns on with a majority. The sum's own top bit is
-    held inverted, which keeps the signed addition from overflowing.
-    """
-    ones = long_literal(sum(1 << bit for bit in range(0, 64, lane_bits)))
-    sign = long_literal(_SIGN_BIT)
-    start = (ones * (2 ** (lane_bits - 1) - 1 - F.shiftright(F.size(hashes), 1))).bitwiseXOR(sign)
 
-    def winners(offset: int) -> Column:
-        votes = F.aggregate(
-            hashes, start, lambda sums, h: sums + F.shiftrightunsigned(h, offset).bitwiseAND(ones)
-        )
-        won = F.shiftrightunsigned(votes.bitwiseXOR(sign), lane_bits - 1).bitwiseAND(ones)
-        return F.shiftleft(won, offset)
+def _votes(hash_: Column, offset: int, lane_bits: int) -> Column:
+    """One bit of a hash in every lane. The top lane is less a half, so that sums keep in range."""
+    bits = F.shiftrightunsigned(hash_, offset).bitwiseAND(_lane_ones(lane_bits))
+    return bits - (_SIGN_BIT >> lane_bits)
+
 
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(winners, range(lane_bits)))
+def _majority(totals: Iterable[Column], count: Column, lane_bits: int) -> Column:
+    """Raise each lane of the summed ``_votes`` so far that a majority turns its top bit on."""
+    ones, sign = _lane_ones(lane_bits), long_literal(_SIGN_BIT)
+    head_start = (ones * (2 ** (lane_bits - 1) - 1 - F.shiftright(count, 1))).bitwiseXOR(sign)
+    head_start += count * long_literal(_SIGN_BIT >> lane_bits)
+    bits = F.lit(0)
+    for offset, total in enumerate(totals):
+        won = F.shiftrightunsigned((total + head_start).bitwiseXOR(sign), lane_bits - 1)
+        bits = bits.bitwiseOR(F.shiftleft(won.bitwiseAND(ones), offset))
+    return bits
 
 
 def _adjacent_blocks(count: int) -> list[int]:
@@ -191,6 +208,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "line").alias("place"), "content")
 
 
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """``(place, variant, print)`` of every line that has a word."""
+    # A repeated row would vote twice. In a struct, a null id equals another.
+    once = drop_copies(docs.select(F.struct("doc_id").alias("id"), "text"), "id")
+    hashes = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
+    hashed = compute_once(_lines(once.select("id.doc_id", "text")), hashes=hashes)
+    # Flat keys keep the aggregate on its fast path.
+    flat = hashed.where(F.size("hashes") > 0).select(
+        "place.document.*",
+        "place.line",
+        F.xxhash64("hashes").alias("variant"),
+        F.array_distinct("hashes").alias("hashes"),
+    )
+    place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line")
+    return with_simhash(flat).select(place.alias("place"), "variant", "print")
+
+
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")
 
