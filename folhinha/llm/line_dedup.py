@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,13 +139,33 @@ class LineDedup:
         worded = pairs.join(wording.toDF("a", "left"), "a").join(wording.toDF("b", "right"), "b")
         longer = F.greatest(F.length("left"), F.length("right"))
         allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
-        # The cost of a bounded edit distance follows its bound, and most pairs need few edits.
-        few, some, all_allowed = (
-            F.call_function("levenshtein", F.col("left"), F.col("right"), bound) >= 0
-            for bound in (F.least(allowed, F.lit(24)), F.least(allowed, F.lit(192)), allowed)
+        words = compute_once(
+            spread(worded, "a", "b"), lefts=F.split("left", " "), rights=F.split("right", " ")
         )
-        judged = compute_once(spread(worded, "a", "b"), similar=few | some | all_allowed)
-        return judged.where(F.col("similar")).select("a", "b")
+        equal = F.zip_with("lefts", "rights", lambda left, right: left.eqNullSafe(right))
+        first_change = F.greatest(F.array_position(equal, False), F.lit(1))
+        words = compute_once(words, first_change=first_change)
+        # A bounded edit distance costs in line with its bound, so the bound rises in steps.
+        similar = _rewriting_cost() <= allowed
+        for tried, bound in pairwise((-1, 32, 512, 8192, 2**31 - 1)):
+            arguments = F.col("left"), F.col("right"), F.least(allowed, F.lit(bound))
+            similar |= (allowed > tried) & (F.call_function("levenshtein", *arguments) >= 0)
+        return compute_once(words, similar=similar).where(F.col("similar")).select("a", "b")
+
+
+def _rewriting_cost() -> Column:
+    """An upper bound of the edit distance: that of retyping every word that differs.
+
+    Words are matched from the front until ``first_change``, and the others from the back.
+    """
+
+    def retyped(left: Column, right: Column) -> Column:
+        longer = F.greatest(F.length(left), F.length(right))
+        return F.when(left.eqNullSafe(right), 0).otherwise(longer + 1)
+
+    start = F.col("first_change").cast("int")
+    tails = (F.reverse(F.slice(side, start, F.size(side))) for side in ("lefts", "rights"))
+    return F.aggregate(F.zip_with(*tails, retyped), F.lit(0), lambda cost, more: cost + more)
 
 
 def with_simhash(rows: DataFrame) -> DataFrame:
