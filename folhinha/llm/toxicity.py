@@ -6,7 +6,7 @@ under a Dirichlet prior.
 The scan of Ruzzo and Tompa (1999) finds every maximal-scoring segment in linear time. In clean text
 of n words, about K n exp(-lambda s) segments reach a score s (Karlin and Altschul, 1990), which
 gives each segment an extreme-value p-value that allows for the text's length. A document's evidence
-is the sum of its segments' surprises, and a logistic curve turns that into a probability.
+is the summed surprise of its significant segments, and a logistic curve makes that a probability.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from folhinha.llm.frames import labelled_sample, text_slices, with_text_columns
 from folhinha.llm.words import bare_word_spans, bare_words, hash_shingles, hash_words
 from folhinha.plans.lineage import materialize
 
+SIGNIFICANCE = 0.01
+
 _FOLDS = 4
 _SEGMENTS = "n_words INT, passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE>>"
 _LEAST_DRIFT = 1e-3
@@ -79,8 +81,14 @@ class ExtremeValueLaw:
         return F.when(log_expected < -30, -log_expected).otherwise(gumbel)
 
     def evidence(self) -> Column:
-        """The summed surprise of a row's ``passages``, on a logarithmic scale."""
-        return F.log1p(F.aggregate("passages", F.lit(0.0), lambda sum_, p: sum_ + self.surprise(p)))
+        """The summed surprise of a row's significant ``passages``, or else that of its best.
+
+        Weak passages do not add up, since a long clean text has many. The scale is logarithmic.
+        """
+        surprises = F.transform("passages", lambda passage: self.surprise(passage))
+        significant = F.filter(surprises, lambda surprise: surprise >= -math.log(SIGNIFICANCE))
+        summed = F.aggregate(significant, F.lit(0.0), lambda sum_, surprise: sum_ + surprise)
+        return F.log1p(F.greatest(summed, F.array_max(surprises)))
 
 
 @dataclass(frozen=True)
@@ -121,7 +129,7 @@ class ToxicityDetector:
         curve = _logistic_curve(judged["evidence"].to_numpy(), judged["label"].to_numpy())
         return cls(lexicon, law, *curve)
 
-    def score(self, docs: DataFrame, significance: float = 0.01) -> DataFrame:
+    def score(self, docs: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
         """Add or replace ``n_words``, ``passages``, ``score`` and ``predicted`` (1 from 0.5 up).
 
         ``passages`` lists every segment whose ``p_value`` is at most ``significance``, with its
