@@ -18,7 +18,9 @@ _SLICE_CHARS = 1 << 20
 
 def document_key() -> Column:
     """A join key for documents that also holds where ``doc_id`` is null or names several texts."""
-    return F.struct(F.col("doc_id"), F.hash("text").alias("text_hash"))
+    # Nullable like a saved copy of the key, or a join of the two would cast and shuffle anew.
+    text_hash = F.when(F.col("text").isNotNull(), F.hash("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def one_row_per(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -35,7 +35,7 @@ class Mix:
             F.sum("size").alias("taken"), F.min("position").alias("first_position")
         )
         return self.documents.join(drawn, "document", "left").select(
-            "document.key.doc_id",
+            "document.doc_id",
             "size",
             "source_size",
             "target",
@@ -86,7 +86,7 @@ class Curriculum:
         """
         size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
         sized = docs.select(_document().alias("document"), size.alias("size")).distinct()
-        sized = materialize(sized.withColumn("origin", F.col("document.origin")), "sizes")
+        sized = materialize(sized.withColumn("origin", F.struct("document.source")), "sizes")
         sources = materialize(self._targets(sized, _checked(schedules)), "mix-sources")
         totals = sources.select("origin", "source_rows", "source_size", "target")
         documents = lookup(sized, totals, ["origin"], "inner")
@@ -167,7 +167,7 @@ def _drawn(queue: DataFrame) -> DataFrame:
 
 
 def _document() -> Column:
-    return F.struct(document_key().alias("key"), F.struct("source").alias("origin"))
+    return document_key().withField("source", F.col("source"))
 
 
 def _checked(schedules: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Made-up texts for the tests, and brute-force helpers."""
 
+import contextlib
+import io
 import itertools
 import random
+import re
 import string
 
 DOCUMENT_SCHEMA = "doc_id BIGINT, text STRING"
@@ -46,6 +49,13 @@ def with_clashing_columns(rows, *names):
     return rows.selectExpr("*", *(f"'clash' AS `{name}`" for name in names))
 
 
+def text_shuffles(rows):
+    """How many shuffles of a plan carry whole documents."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*(text|\brow)#", plan.getvalue()))
+
+
 def brute_groups(items, linked):
     """For each item, the first index of its connected group under the predicate ``linked``."""
     group = list(range(len(items)))

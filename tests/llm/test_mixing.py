@@ -7,8 +7,8 @@ import pytest
 
 from folhinha.llm import recipe
 from folhinha.llm.mixing import Curriculum
-from tests.llm.corpus import frame, with_clashing_columns
-from tests.support import rows
+from tests.llm.corpus import frame, text_shuffles, with_clashing_columns
+from tests.support import rows, settings
 
 SCHEMA = "doc_id BIGINT, source STRING, text STRING"
 SCHEDULES = "source STRING, weights ARRAY<DOUBLE>"
@@ -84,6 +84,11 @@ def test_the_stream_follows_each_schedule(mix, docs):
         assert own["epoch"].is_monotonic_increasing
 
 
+def test_texts_are_shuffled_once_to_meet_their_draws_and_once_to_be_sorted(spark, mix, docs):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert text_shuffles(mix.arrange(docs)) == 2
+
+
 def test_partitioning_and_stretches_do_not_change_the_mix(mix, docs):
     again = Curriculum().plan(docs.repartition(3), recipe.source_schedules(docs))
     assert rows(again.usage()) == rows(mix.usage())

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from folhinha.llm import frames
 from folhinha.llm.blocking import signed
 from folhinha.llm.simhash_dedup import SimHashDedup
-from tests.llm.corpus import Writer, brute_groups, frame, with_clashing_columns
-from tests.support import rows
+from tests.llm.corpus import Writer, brute_groups, frame, text_shuffles, with_clashing_columns
+from tests.support import rows, settings
 
 
 def plain_fingerprint(text):
@@ -86,5 +86,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     ]
     docs = with_clashing_columns(frame(spark, records), "row", "a.b")
     kept = SimHashDedup().deduplicate(docs)
-    assert kept.columns == docs.columns
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert kept.columns == docs.columns and text_shuffles(kept) == 1
     assert rows(kept, "doc_id", "text") == [(1, "A b c"), (3, None), (5, "x")]
