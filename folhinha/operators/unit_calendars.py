@@ -117,19 +117,16 @@ class UnitCalendars:
         )
         # One row of each unit also marks every month, so that those without a holiday get a page.
         marks = F.when(slot.eqNullSafe(F.array_min("slots")), F.concat(holidays, months))
-        of_the_day = F.collect_list(F.when(F.col("_is_holiday"), F.col("rules")))
-        in_order = F.sort_array(F.flatten(of_the_day))
-        label = F.array_join(in_order["holiday_name"], NAME_SEPARATOR).alias("_label")
-        entries = F.collect_list(F.when(F.col("_label") != "", F.struct(day, "_label")))
+        dated = F.transform("rules", lambda rule: F.struct(day, rule.alias("rule")))
+        in_order = F.sort_array(F.flatten(F.collect_list(F.when(F.col("_is_holiday"), dated))))
         book = [F.first(name).alias(name) for name in books.columns if name != "calendar_id"]
         pages = (
             books.join(filed.hint("merge"), "calendar_id", "left")
             .select("*", F.inline_outer(marks.otherwise(holidays)))
             .where(in_span(day))
-            .groupBy("calendar_id", day)
-            .agg(label, *book)
             .groupBy("calendar_id", MONTH.start(day).alias("page_month"))
-            .agg(F.map_from_entries(entries).alias("holiday_names"), *book)
+            .agg(in_order.alias("holiday_names"), *book)
+            .withColumn("holiday_names", _names_by_day(F.col("holiday_names")))
         )
         return _cut(pages, F.col("page_month"), F.last_day("page_month"))
 
@@ -254,6 +251,17 @@ def book_attributes(day: Column) -> DayAttributes:
     )
 
 
+def _names_by_day(dated_rules: Column) -> Column:
+    """A map from each ``_day`` of a sorted array to the joined names of that day's rules."""
+
+    def label(day: Column) -> Column:
+        own = F.filter(dated_rules, lambda dated: dated["_day"] == day)
+        return F.array_join(own["rule"]["holiday_name"], NAME_SEPARATOR)
+
+    days = F.array_distinct(dated_rules["_day"])
+    return F.map_from_arrays(days, F.transform(days, label))
+
+
 def _years() -> Column:
     return F.sequence(F.year("first_day"), F.year("last_day"))
 

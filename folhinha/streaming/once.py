@@ -34,7 +34,8 @@ def apply_each_once(
     ids = F.col(id_col).alias("id"), F.pmod(id_range, F.lit(_RANGE_FOLDERS)).alias("id_range")
 
     def process(arrived: DataFrame, _: int) -> None:
-        with cached(arrived.distinct()) as batch:
+        # Copies are dropped by id, so the join with the known ids needs no second shuffle.
+        with cached(arrived.dropDuplicates([id_col])) as batch:
             known = seen.read(near=batch.select(*ids)).select(F.col("id").alias(id_col))
             with cached(batch.join(known, id_col, "left_anti")) as new, table.change() as change:
                 change.append(seen, new.select(*ids))

@@ -10,6 +10,9 @@ from folhinha.plans.joins import lookup, measured_lookup, salted_join
 from folhinha.plans.lineage import materialize, scratch_folder
 from folhinha.plans.reducing import drop_copies
 from folhinha.registry import ready_made_queries
+from folhinha.sources.saved_table import SavedTable
+from folhinha.streaming.feeds import backfill
+from folhinha.streaming.once import apply_each_once
 from tests.support import rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -151,3 +154,15 @@ def test_only_rows_with_copies_are_shuffled_to_drop_those(spark, explain):
         once = drop_copies(ledger, "id")
         assert re.search(r"Union \(\d+\)\n +:- BroadcastHashJoin LeftAnti", explain(once))
     assert rows(once) == rows(ledger.distinct())
+
+
+def test_a_batch_is_shuffled_by_nothing_but_its_id(spark, tmp_path, explain):
+    history, table, plans = f"{tmp_path}/history", SavedTable(spark, f"{tmp_path}/table"), []
+    spark.range(100, numPartitions=1).selectExpr("id", "-id AS cents").write.parquet(history)
+
+    def job(feed):
+        return apply_each_once(feed, "id", table, lambda new, _: plans.append(explain(new)))
+
+    backfill(spark, history, "id BIGINT, cents BIGINT", job, runs=2)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plans[-1])
+    assert keys and not any("cents" in key for key in keys)
