@@ -96,7 +96,8 @@ class PitmanYorScorer:
         def reports_of(step: int, inbox: DataFrame) -> GroupedData:
             return in_shards(inbox, lambda shard: shard.reseat(step))
 
-        first = reports_of(0, docs.sparkSession.createDataFrame(to_rows([]), BLOCK_SCHEMA))
+        # Not an Arrow table: Spark would see that it is empty and drop its partitioning by shard.
+        first = reports_of(0, docs.sparkSession.createDataFrame([], BLOCK_SCHEMA))
 
         def tallied(step: int, reports: GroupedData) -> DataFrame:
             def tally(now: pa.Table, at_first: pa.Table) -> pa.Table:
