@@ -1,11 +1,12 @@
 """Fuzzy deduplication of lines across a corpus, in DataFrame functions only.
 
 Lines are normalised and fingerprinted with SimHash. Fingerprints within a few bits meet in a join
-on pigeonhole blocks, their lines are compared by edit distance, and of each connected group only
-the first occurrence stays.
+on pigeonhole blocks, and lines that differ more meet in MinHash bands of their character n-grams.
+All candidates are compared by edit distance, and of each connected group only the first occurrence
+stays.
 
-All steps between the first and the last work on fixed-width rows. Equal lines are folded before
-any join, and text is read again only for the few lines that have a candidate.
+Equal lines are folded before any join. Candidates are sought among fixed-width rows, and only the
+lines that have one are compared as text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from folhinha.llm.blocking import long_literal, pigeonhole_masks, with_pieces
 from folhinha.llm.components import connected_components
 from folhinha.llm.frames import document_key, join_narrow
+from folhinha.llm.gram_bands import plausible, shared_bands, sketch
 from folhinha.plans.columns import compute_once
 from folhinha.plans.lineage import materialize
 from folhinha.plans.partitioning import spread
@@ -31,11 +33,15 @@ _SIGN_BIT = 1 << 63
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Links lines within ``max_bits`` of SimHash distance and ``min_similarity`` by edits.
+    """Links lines that have ``min_similarity`` by edits.
 
     A normalised line is its runs of letters and digits in lower case, joined by single spaces.
-    Its fingerprint is taken over its distinct words. Edit similarity is one minus the Levenshtein
-    distance over the longer length. A bucket of over ``bucket_rows`` fingerprints is split.
+    Edit similarity is one minus the Levenshtein distance over the longer length.
+
+    Lines are compared if the SimHashes of their distinct words are within ``max_bits``, and also
+    if they share a MinHash band. The latter is a matter of chance: 98.6% where the Jaccard index
+    of their n-grams is 0.5, and over 99.9% from 0.6. A bucket of over ``bucket_rows`` SimHashes
+    is split.
     """
 
     max_bits: int = 3
@@ -95,21 +101,32 @@ class LineDedup:
     def _components(self, docs: DataFrame, variants: DataFrame) -> DataFrame:
         """Connect the variants, which are the distinct normalised lines, in two passes.
 
-        The first compares each line with one leader of its fingerprint, and the leaders of near
-        fingerprints with each other. That joins a family of near copies at linear cost. The second
-        compares whichever candidates are still apart, so the groups are those of all pairs.
+        The first compares each line with one leader of its fingerprint and of each of its bands,
+        and the leaders of near fingerprints with each other. That joins a family of near copies at
+        linear cost. The second compares whichever candidates are still apart, so the groups are
+        those of all candidate pairs.
         """
         prints = materialize(variants.groupBy("print").count(), "line-prints")
         shared = prints.where(F.col("count") > 1).select("print", F.col("print").alias("other"))
         near = materialize(self._near_prints(prints.select("print")).union(shared), "near-prints")
-        suspects = materialize(_with_wording(docs, variants, near), "suspect-lines")
-
-        links = materialize(self._verified(_leader_pairs(suspects, near), suspects), "line-links")
+        suspects = materialize(_suspects(variants, near), "suspect-lines")
+        sketches = materialize(sketch(_wordings(docs), self.min_similarity), "line-sketches")
+        banded = materialize(shared_bands(sketches), "line-bands")
+
+        def links_among(by_print: DataFrame, by_band: DataFrame) -> DataFrame:
+            pairs = by_print.union(plausible(by_band.distinct(), sketches, self.min_similarity))
+            pairs = materialize(pairs.distinct(), "line-pairs")
+            if pairs.isEmpty():
+                return pairs
+            worded = materialize(_with_wording(docs, variants, pairs), "paired-lines")
+            return materialize(self._verified(pairs, worded), "line-links")
+
+        led = banded.select("leader", "variant").toDF("a", "b").where(F.col("a") != F.col("b"))
+        links = links_among(_leader_pairs(suspects, near), led)
         components = connected_components(links)
-        open_pairs = materialize(_pairs_still_apart(suspects, near, components), "open-pairs")
-        if open_pairs.isEmpty():
-            return components
-        more = materialize(self._verified(open_pairs, suspects), "line-links")
+        more = links_among(
+            _pairs_still_apart(suspects, near, components), _followers_apart(banded, components)
+        )
         return components if more.isEmpty() else connected_components(links.union(more))
 
     def _near_prints(self, prints: DataFrame) -> DataFrame:
@@ -233,7 +250,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """``(place, variant, print)`` of every line that has a word."""
     # A repeated row would vote twice. In a struct, a null id equals another.
     once = drop_copies(docs.select(F.struct("doc_id").alias("id"), "text"), "id")
-    hashes = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
+    hashes = _hashes(_words(F.col("content")))
     hashed = compute_once(_lines(once.select("id.doc_id", "text")), hashes=hashes)
     # Flat keys keep the aggregate on its fast path.
     flat = hashed.where(F.size("hashes") > 0).select(
@@ -250,13 +267,31 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")
 
 
-def _with_wording(docs: DataFrame, variants: DataFrame, near: DataFrame) -> DataFrame:
-    """``(print, variant, wording)`` of the variants that have a candidate."""
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _wordings(docs: DataFrame) -> DataFrame:
+    """``(variant, wording)`` of every variant, partitioned by it."""
+    lines, words = compute_once(_lines(docs), words=_words(F.col("content"))), F.col("words")
+    variant, wording = F.xxhash64(_hashes(words)), F.array_join(words, " ")
+    worded = lines.where(F.size(words) > 0).select(variant, wording).toDF("variant", "wording")
+    return worded.dropDuplicates(["variant"])
+
+
+def _suspects(variants: DataFrame, near: DataFrame) -> DataFrame:
+    """``(print, variant)`` of the variants that have a candidate by SimHash."""
     prints = near.select(F.explode(F.array("print", "other")).alias("print")).distinct()
-    wanted = join_narrow(variants, materialize(prints, "suspect-prints"), ["print"], "inner")
-    wanted = materialize(wanted.select("place", "print", "variant"), "suspect-places")
+    found = join_narrow(variants, materialize(prints, "suspect-prints"), ["print"], "inner")
+    return found.select("print", "variant")
+
+
+def _with_wording(docs: DataFrame, variants: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(variant, wording)`` of the variants that are in a pair."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("variant")).distinct()
+    wanted = materialize(variants.join(paired, "variant").select("place", "variant"), "line-places")
     wording = F.array_join(_words(F.col("content")), " ").alias("wording")
-    return join_narrow(_lines(docs), wanted, ["place"], "inner").select("print", "variant", wording)
+    return join_narrow(_lines(docs), wanted, ["place"], "inner").select("variant", wording)
 
 
 def _leader_pairs(suspects: DataFrame, near: DataFrame) -> DataFrame:
@@ -282,6 +317,17 @@ def _pairs_still_apart(suspects: DataFrame, near: DataFrame, components: DataFra
     return lefts.join(members.toDF("other", "rival", "b"), ["other", "rival"]).select("a", "b")
 
 
+def _followers_apart(banded: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of one band in different components, without its leader, which all have met."""
+    followers = banded.where(F.col("variant") != F.col("leader"))
+    members = join_narrow(followers, components.toDF("variant", "component"), ["variant"]).select(
+        "band", F.coalesce("component", "variant").alias("component"), F.col("variant").alias("a")
+    )
+    rivals = members.select("band", F.col("component").alias("rival")).distinct()
+    lefts = members.join(rivals, "band").where(F.col("component") < F.col("rival"))
+    return lefts.join(members.toDF("band", "rival", "b"), ["band", "rival"]).select("a", "b")
+
+
 def _without(lines: str, numbers: str) -> Column:
     """The lines outside a sorted array of line numbers, as the stretches between those."""
     after = F.concat(F.array(F.lit(-1)), numbers)

@@ -2,10 +2,11 @@
 
 import random
 import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
-import xxhash
 
 from folhinha.llm.blocking import signed
 from folhinha.llm.line_dedup import LineDedup, with_simhash
@@ -27,19 +28,26 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(records, max_bits):
-    """The numbers of the lines to cut from each distinct record."""
+@cache
+def trigrams(text):
+    return Counter(zip(text, text[1:], text[2:]))
+
+
+def brute_force(records):
+    """The numbers of the lines to cut from each distinct record, by edit similarity alone."""
     lines = []
     for record in sorted(set(records), key=lambda row: (row[0] is not None, row[0] or 0)):
         for number, line in enumerate((record[1] or "").split("\n")):
             if words := re.findall(r"[^\W_]+", line.lower()):
-                hashes = {xxhash.xxh64_intdigest(word.encode(), 42) for word in words}
-                lines.append((record, number, " ".join(words), majority(hashes)))
+                lines.append((record, number, " ".join(words)))
 
     def linked(one, other):
-        (*_, a, p), (*_, b, q) = one, other
-        close = (p ^ q).bit_count() <= max_bits
-        return a == b or close and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        (*_, a), (*_, b) = one, other
+        allowed = max(len(a), len(b)) // 5
+        if a == b or abs(len(a) - len(b)) > allowed:
+            return a == b
+        # An edit spoils three trigrams at most.
+        return (trigrams(a) - trigrams(b)).total() <= 3 * allowed and edit_distance(a, b) <= allowed
 
     cut = {record: [] for record in records}
     for place, first in enumerate(brute_groups(lines, linked)):
@@ -80,7 +88,7 @@ def cleaned(spark, records):
 
 
 def test_the_cut_lines_are_those_that_all_pairs_give(cleaned, records):
-    expected, found = brute_force(records, 5), rows(cleaned, "doc_id", "text", "n_removed")
+    expected, found = brute_force(records), rows(cleaned, "doc_id", "text", "n_removed")
     originals = dict(records)
     assert len(found) == len(records)
     for doc_id, text, n_removed in found:
@@ -92,6 +100,19 @@ def test_the_cut_lines_are_those_that_all_pairs_give(cleaned, records):
     assert sum(bool(cut) for (doc_id, _), cut in expected.items() if doc_id in range(60, 66)) == 3
 
 
+def test_the_default_settings_cut_what_edit_similarity_alone_gives(spark):
+    # Made-up lines, with words replaced and letters dropped on purpose.
+    writer, texts = Writer(3), []
+    for length in (1, 2, 3, 5, 8, 12, 16, 20, 57, 120) * 3:
+        line, other = writer.line(length), writer.line(length)
+        mistyped = "".join(letter for n, letter in enumerate(other) if n % 40 != 2)
+        texts += [line, writer.edited(line, max(length // 8, 1)), other, mistyped]
+    records = list(enumerate(texts))
+    expected = [(doc_id, len(cut)) for (doc_id, _), cut in brute_force(records).items()]
+    assert rows(LineDedup().report(frame(spark, records)), "doc_id", "n_removed") == expected
+    assert 40 < sum(removed for _, removed in expected) < 60
+
+
 def test_odd_rows_have_their_stated_results(cleaned):
     assert rows(cleaned.where("doc_id >= 200"), "doc_id", "text", "n_lines") == [
         (200, None, 0),
