@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, also where they are recased or lightly edited.
 
-Windows of the items' sizes slide over every document word by word. A multi-index returns each
-item whose SimHash is within a radius of a window's, and an exact weighted similarity of shingles
-decides. The benchmark is taken in batches of bounded size. Each batch scans the corpus once, and
-no text is shuffled.
+Windows of the items' sizes, and of the size of an excerpt, slide over every document word by word.
+A multi-index returns each item or excerpt whose SimHash is within a radius of a window's, and an
+exact weighted similarity of shingles decides. The benchmark is taken in batches of bounded size.
+Each batch scans the corpus once, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from folhinha.plans.lineage import materialize
 
 _MATCHES = "matches ARRAY<STRUCT<item_id: BIGINT, similarity: DOUBLE, first_word: INT>>"
 _WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_PER_INDEX = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class Decontaminator:
 
     Items whose sizes are within ``size_tolerance`` of each other share a window size, and are
     indexed by their first and last window of that size. With 0, every size has its own windows.
+
+    Every run of ``excerpt_words`` words of a longer item, within or across its lines, is matched
+    in the same way against its own length. A run that weighs less than ``min_similarity`` per
+    shingle is mostly template or repetition, and does not point to its item.
+
     A batch holds about ``batch_items`` items and ``batch_shingles`` shingles at most.
     """
 
@@ -46,15 +53,17 @@ class Decontaminator:
     size_tolerance: float = 0.1
     batch_items: int = 1000
     batch_shingles: int = 500_000
+    excerpt_words: int = 13
 
     def report(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """``(doc_id, contaminated, similarity, matches)`` for every document.
 
         ``items`` has ``item_id`` and ``text``. ``matches`` holds each matching item's best window,
-        the earliest among equals, and ``similarity`` is the highest of them or 0. Null texts and
-        texts shorter than a shingle match nothing, on either side. A document shorter than an
-        item is compared whole. Rows equal in id and text count once, and a null id is an id.
-        Other columns are ignored. Without items, all documents are clean.
+        the earliest among equals: that of the whole item if one matches, or else of an excerpt.
+        ``similarity`` is the highest of them or 0. Null texts and texts shorter than a shingle
+        match nothing, on either side. A document shorter than an item or excerpt is compared
+        whole. Rows equal in id and text count once, and a null id is an id. Other columns are
+        ignored. Without items, all documents are clean.
         """
         return self._matches(docs, items).select(
             "document.doc_id",
@@ -128,19 +137,30 @@ class _ItemBatch:
         for size, places in windows.items():
             codes = np.array([fingerprint(self._shingles[i][at : at + size]) for i, at in places])
             self._indexes[size] = (HammingIndex(codes, settings.max_bits), places)
+        self._excerpts = _Excerpts(settings, self._shingles, weights)
 
     def match(self, texts: list[str]) -> dict[str, list]:
         """For each text, ``(item_id, similarity, first_word)`` of the items that it holds."""
         shingles = [self._settings.shingles(text).view(np.int64) for text in texts]
-        best: list[dict[int, tuple]] = [{} for _ in texts]
-        for doc, item, start in sorted({*self._inner_windows(shingles), *self._short(shingles)}):
-            wanted = self._shingles[item]
+        candidates = {*self._inner_windows(shingles), *self._short(shingles)}
+        whole = self._best(shingles, ((*found, 0, None) for found in sorted(candidates)))
+        excerpts = (found for found in self._excerpts.search(shingles) if found[:2] not in whole)
+        matches: list[list[tuple]] = [[] for _ in texts]
+        for (doc, _), match in (whole | self._best(shingles, excerpts)).items():
+            matches[doc].append(match)
+        return {"matches": matches}
+
+    def _best(self, shingles: list[np.ndarray], candidates: Iterator[tuple]) -> dict[tuple, tuple]:
+        """Each document's best match of an item, among ``(document, item, start, offset, end)``."""
+        best: dict[tuple, tuple] = {}
+        for doc, item, start, offset, end in candidates:
+            wanted = self._shingles[item][offset:end]
             start = max(min(start, len(shingles[doc]) - len(wanted)), 0)
             similarity = self._similarity(wanted, shingles[doc][start : start + len(wanted)])
-            improves = item not in best[doc] or similarity > best[doc][item][1]
+            improves = (doc, item) not in best or similarity > best[doc, item][1]
             if improves and similarity >= self._settings.min_similarity:
-                best[doc][item] = (self._ids[item], similarity, start)
-        return {"matches": [list(found.values()) for found in best]}
+                best[doc, item] = (self._ids[item], similarity, start)
+        return best
 
     def _inner_windows(self, shingles: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
         """Candidates ``(document, item, start)``, from one slide over all documents end to end."""
@@ -175,3 +195,53 @@ class _ItemBatch:
             for shingles in (ours & theirs, ours | theirs)
         )
         return shared / either
+
+
+class _Excerpts:
+    """The SimHash of every excerpt of a batch of items.
+
+    There is one per word, which is too many to index. So the documents' windows are indexed
+    instead, but only those that hold enough weight of the items' shingles to be able to match.
+    """
+
+    def __init__(
+        self, settings: Decontaminator, items: list[np.ndarray], weights: dict[int, float]
+    ) -> None:
+        self._size = size = max(settings.excerpt_words - settings.shingle_words + 1, 1)
+        self._radius = settings.max_bits
+        # Weights in 255ths, rounded up. Shingles that share a slot take the greatest, so a sum of
+        # slots is never too low.
+        self._slots = np.zeros(32 << sum(map(len, items)).bit_length(), np.uint8)
+        codes, places, lightest = [], [], float(size)
+        for item, shingles in enumerate(items):
+            if len(shingles) <= size:
+                continue
+            weighted = [(shingle, weights.get(shingle, 1.0)) for shingle in shingles.tolist()]
+            levels = np.array([math.ceil(255 * weight) for _, weight in weighted], np.uint8)
+            np.maximum.at(self._slots, shingles & (len(self._slots) - 1), levels)
+            for offset, code in enumerate(WindowPrints(shingles, size).sliding(size)):
+                weight = math.fsum(dict(weighted[offset : offset + size]).values())
+                if weight >= settings.min_similarity * size:
+                    codes.append(code)
+                    places.append((item, offset))
+                    lightest = min(lightest, weight)
+        self._codes, self._places = np.array(codes, np.uint64), np.array(places, np.int32)
+        self._needed = math.floor(255 * lightest * settings.min_similarity)
+
+    def search(self, shingles: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Candidates ``(document, item, start, offset, end)``, by document and start."""
+        windows = self._windows(shingles)
+        while len(self._codes) and (part := list(islice(windows, _WINDOWS_PER_INDEX))):
+            prints = [fingerprint(shingles[doc][start : start + self._size]) for doc, start in part]
+            near = HammingIndex(np.array(prints), self._radius).search(self._codes)
+            for window, entry in sorted((window, entry) for entry, window in near):
+                (doc, start), (item, offset) = part[window], self._places[entry].tolist()
+                yield doc, item, start, offset, offset + self._size
+
+    def _windows(self, shingles: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        for doc, hashes in enumerate(shingles):
+            if size := min(self._size, len(hashes)):
+                levels = self._slots.take(hashes & (len(self._slots) - 1))
+                totals = np.cumulative_sum(levels, dtype=np.int64, include_initial=True)
+                starts = np.flatnonzero(totals[size:] - totals[:-size] >= self._needed)
+                yield from ((doc, start) for start in starts.tolist())

@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from folhinha.llm.decontamination import Decontaminator
 from folhinha.llm.hamming_index import HammingIndex, WindowPrints
+from folhinha.llm.line_dedup import LineDedup
 from tests.llm.corpus import Writer, frame, with_clashing_columns
 from tests.support import rows
 
@@ -57,21 +59,28 @@ def test_matches_are_those_of_all_windows_whatever_the_batches(spark, items):
     def weight(hashes):
         return sum(math.log1p(len(items) / spread.get(shingle, 1)) for shingle in hashes)
 
-    expected = {}
-    for doc_id, text in records:
-        for item_id, item in shingles.items():
-            for window in np.lib.stride_tricks.sliding_window_view(
-                finder.shingles(text), len(item)
-            ):
-                if (majority(window) ^ majority(item)).bit_count() <= finder.max_bits:
-                    similarity = weight({*window} & {*item}) / weight({*window} | {*item})
-                    if similarity >= expected.get((doc_id, item_id), finder.min_similarity):
-                        expected[doc_id, item_id] = similarity
+    def windows(hashes, size):
+        views = np.lib.stride_tricks.sliding_window_view(hashes, size)
+        return [({*window}, majority(window)) for window in views]
+
+    def best_matches(size=None):
+        best = {}
+        for (doc_id, text), (item_id, item) in product(records, shingles.items()):
+            sides = (windows(hashes, size or len(item)) for hashes in (finder.shingles(text), item))
+            for (window, p), (wanted, q) in product(*sides):
+                if (p ^ q).bit_count() <= finder.max_bits:
+                    similarity = weight(window & wanted) / weight(window | wanted)
+                    if similarity >= best.get((doc_id, item_id), finder.min_similarity - 1e-12):
+                        best[doc_id, item_id] = similarity
+        return best
+
+    whole = best_matches()
+    expected = best_matches(12) | whole
     report = finder.report(frame(spark, records), frame(spark, items, ITEMS)).collect()
     found = {
         (row.doc_id, match.item_id): match.similarity for row in report for match in row.matches
     }
-    assert found == pytest.approx(expected) and 20 < len(found) < 48
+    assert found == pytest.approx(expected) and 20 < len(whole) < len(found) < 48
 
 
 def test_leaks_are_found_anywhere_and_odd_rows_are_clean(spark, items):
@@ -82,15 +91,19 @@ def test_leaks_are_found_anywhere_and_odd_rows_are_clean(spark, items):
         (1, f"{writer.line(16_370)} {item} {writer.line(50_000)} {items[0][1]}"),
         (2, " ".join(words[:-6])),
         (3, f"{writer.line(30)}\n{writer.edited(item, 2)}"),
+        (4, " ".join(words[:20])),
+        (5, " ".join(words[20:40])),
     ]
-    halves = [(4, " ".join(words[:20])), (5, " ".join(words[20:40]))]
+    short = items[0][1].split()
     clean = [
-        *halves,
         (6, None),
         (7, ""),
         (8, "one"),
         (9, "Which of these is right?"),
         (10, writer.line(900)),
+        # No window runs from one document into the next.
+        (11, " ".join([*writer.words(20), *short[:8]])),
+        (12, " ".join([*short[8:], *writer.words(20)])),
     ]
     docs = with_clashing_columns(
         frame(spark, [*leaks, leaks[3], *clean, clean[-1]]), "matches", "leaks"
@@ -106,6 +119,34 @@ def test_leaks_are_found_anywhere_and_odd_rows_are_clean(spark, items):
     assert kept == [(*record, "clash", "clash") for record in [*clean, clean[-1]]]
 
 
+def test_every_excerpt_of_thirteen_words_is_found_inside_other_text(spark, items):
+    writer, words = Writer(3), items[5][1].split()
+    records = [
+        (n, " ".join([*writer.words(40), *words[n : n + 13], *writer.words(n % 3 * 20)]))
+        for n in range(len(words) - 12)
+    ]
+    report = Decontaminator().report(frame(spark, records), frame(spark, items, ITEMS))
+    assert rows(report, "doc_id", "matches") == [(n, [(5, 1.0, 40)]) for n, _ in records]
+
+
+def test_an_item_is_found_after_its_repeated_lines_were_cut(spark):
+    writer = Writer(4)
+    lines = [writer.line(length) for length in (25, 15, 19)]
+    records = [(n, "\n".join([writer.prose(3), *lines[:n], writer.prose(3)])) for n in range(4)]
+    docs = frame(spark, rows(LineDedup().deduplicate(frame(spark, records))))
+    assert [sum(line in text for line in lines) for _, text in rows(docs)] == [0, 1, 1, 1]
+    kept = Decontaminator().remove(docs, frame(spark, [(0, "\n".join(lines))], ITEMS))
+    assert rows(kept, "doc_id") == [(0,)]
+
+
+def test_a_long_template_of_all_items_is_no_excerpt(spark):
+    writer = Writer(5)
+    template = writer.line(18)
+    benchmark = frame(spark, [(n, f"{template} {writer.line(30)}") for n in range(20)], ITEMS)
+    docs = frame(spark, [(1, f"{writer.line(40)} {template} {writer.line(40)}")])
+    assert rows(Decontaminator().report(docs, benchmark), "contaminated") == [(False,)]
+
+
 def test_without_items_all_documents_are_clean(spark):
     report = Decontaminator().report(
         frame(spark, [(1, "some words here")]), frame(spark, [], ITEMS)
