@@ -2,12 +2,15 @@
 
 import random
 import re
+import time
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from folhinha.llm import gram_bands, line_dedup
 from folhinha.llm.blocking import signed
 from folhinha.llm.line_dedup import LineDedup, with_simhash
 from tests.llm.corpus import Writer, brute_groups, frame, with_clashing_columns
@@ -132,3 +135,22 @@ def test_simhash_is_the_majority_at_every_counter_width(spark):
     records = ((n, [signed(h) for h in hashes]) for n, hashes in enumerate(lists))
     found = with_simhash(frame(spark, records, "id INT, hashes ARRAY<BIGINT>"))
     assert rows(found) == [(n, signed(majority(hashes))) for n, hashes in enumerate(lists)]
+
+
+def test_work_in_parts_cuts_the_same_lines_and_leaves_no_shuffle_files(spark, records, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    monkeypatch.setattr(gram_bands, "_FEW_SKETCHES", 0, raising=False)
+    monkeypatch.setattr(line_dedup, "_FEW_PAIRS", 1, raising=False)
+    before = shuffle_files()
+    repeats = LineDedup().repeats(frame(spark, records))
+    # Spark removes the files in another thread.
+    for _ in range(50):
+        if shuffle_files() - before:
+            time.sleep(0.1)
+    assert not shuffle_files() - before
+    expected = {(doc_id, n) for (doc_id, _), cut in brute_force(records).items() for n in cut}
+    assert set(rows(repeats, "document.doc_id", "line")) == expected
