@@ -12,7 +12,7 @@ import pytest
 
 from folhinha.llm import gram_bands, line_dedup
 from folhinha.llm.blocking import signed
-from folhinha.llm.line_dedup import LineDedup, with_simhash
+from folhinha.llm.line_dedup import LineDedup, piecewise_distance, with_simhash
 from tests.llm.corpus import Writer, brute_groups, frame, with_clashing_columns
 from tests.support import rows
 
@@ -154,3 +154,29 @@ def test_work_in_parts_cuts_the_same_lines_and_leaves_no_shuffle_files(spark, re
     assert not shuffle_files() - before
     expected = {(doc_id, n) for (doc_id, _), cut in brute_force(records).items() for n in cut}
     assert set(rows(repeats, "document.doc_id", "line")) == expected
+
+
+def test_scattered_insertions_and_deletions_need_no_full_edit_distance(spark):
+    # Made-up lines, with words dropped on purpose.
+    writer, pairs = Writer(5), []
+    for length in (60, 200, 600):
+        words = list(enumerate(writer.line(length).split()))
+        pairs.append(tuple(" ".join(w for n, w in words if n % 30 != k) for k in (3, 18)))
+    others = [("a", "b"), ("é😀 " * 40, "é😀 " * 35), (writer.line(300), writer.line(280))]
+    lines = frame(spark, pairs + others, "left STRING, right STRING")
+    for left, right, bound in rows(lines.withColumn("bound", piecewise_distance())):
+        assert bound >= edit_distance(left, right)
+        assert (left, right) in others or bound <= len(left) // 5
+
+
+def test_lines_with_half_their_grams_in_common_share_a_band_as_often_as_stated(spark):
+    # Made-up lines of random letters, in pairs that agree in their first two thirds.
+    dice, lines = random.Random(0), []
+    for number, length in enumerate((12, 21, 36, 72, 120, 600) * 100):
+        letters = "".join(chr(0x4E00 + dice.randrange(20_000)) for _ in range(2 * length))
+        shared = 2 * length // 3 + 2 + length // 60
+        other = letters[:shared] + letters[length + shared :]
+        lines += [(2 * number, letters[:length]), (2 * number + 1, other)]
+    sketches = gram_bands.sketch(frame(spark, lines, "variant BIGINT, wording STRING"), 0.8)
+    (banded,) = gram_bands.shared_bands(sketches)
+    assert banded.select("variant").distinct().count() >= 0.98 * len(lines)
