@@ -101,8 +101,8 @@ def annotate_calendar_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_calendar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every unit's calendar as CSV in display formats, and read the files back."""
-    export = units.export_table(spark, scratch_folder(spark, "calendar-export"))
+    """Export every unit's calendar as gzipped CSV in display formats, and read the files back."""
+    export = units.export_table(spark, scratch_folder(spark, "calendar-export"), compressed=True)
     units.export_calendars(UnitCalendars.read(spark, folder).table(), export)
     return export.read()
 

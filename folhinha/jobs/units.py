@@ -42,6 +42,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# One task must read a whole gzip file, so the size of a file is bounded.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 
 # The labels that are made of month or weekday names.
 _NAMED_LABELS = {
@@ -71,10 +73,14 @@ def ambiguous_labels(table: SavedTable) -> SavedTable:
     return table.side_table("ambiguous_labels", schema)
 
 
-def export_table(spark: SparkSession, path: str) -> SavedTable:
-    """The CSV files at ``path`` that hold the calendars of all units as text."""
+def export_table(spark: SparkSession, path: str, compressed: bool = False) -> SavedTable:
+    """The CSV files at ``path`` that hold the calendars of all units as text.
+
+    If ``compressed``, they are written as ``.csv.gz``. Both kinds are read alike.
+    """
     schema = ", ".join(("calendar_id bigint", *(f"{name} string" for name in MODEL)))
-    return SavedTable(spark, path, schema, file_format="csv", options=_CSV_OPTIONS)
+    options = _CSV_OPTIONS | _GZIP_OPTIONS if compressed else _CSV_OPTIONS
+    return SavedTable(spark, path, schema, file_format="csv", options=options)
 
 
 def publish_own_calendars(folder: str, table: SavedTable, quarantine: SavedTable) -> None:

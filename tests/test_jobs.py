@@ -1,6 +1,7 @@
 """The batch jobs: what they set aside, and that stopping and repeating them is harmless."""
 
 import csv
+import gzip
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from folhinha import Calendar, SavedTable, UnitCalendars, build_calendar
-from folhinha.jobs import calendars, entries, restatement, units, upkeep
+from folhinha.jobs import calendars, entries, queries, restatement, units, upkeep
 from folhinha.model import CURRENT_LABELS
 from folhinha.operators.rules import apply_edits
 from folhinha.operators.validation import InvalidDateTable
@@ -234,6 +235,20 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path,
     assert sorted(line["Feriado"] for line in exported if line["Feriado"]) == sorted(ODD_NAMES)
 
 
+def test_the_ready_made_export_is_standard_csv_in_small_gzip_files(spark, tmp_path):
+    holidays = [rule(n, name, month_num=11, day_num=n + 1) for n, name in enumerate(ODD_NAMES)]
+    folder = write_inputs(tmp_path, calendar_specs=[spec(1)], fixed_rules=holidays)
+    days, exported = queries.export_calendar_files(spark, folder), []
+    files = [Path(name.removeprefix("file:")) for name in days.inputFiles()]
+    for path in files:
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as lines:
+            exported += csv.DictReader(lines)
+    assert len(exported) == days.count() == 92
+    assert sum(path.stat().st_size for path in files) < 40 * 92
+    assert sorted(line["Feriado"] for line in exported if line["Feriado"]) == sorted(ODD_NAMES)
+    assert rows(days.dropna(), "Feriado") == [(name,) for name in sorted(ODD_NAMES)]
+
+
 def test_each_entry_is_loaded_or_set_aside_exactly_once(spark, odd_folder, target, quarantine):
     ledger = read_input(spark, odd_folder, "ledger_entries")
     with_repeated_day = replace(STANDARD_SPEC.as_written(), start=date(2000, 1, 1))
