@@ -28,6 +28,7 @@ from folhinha.operators.specs import accepted_units, advance_today, rejected_spe
 from folhinha.operators.unit_calendars import UnitCalendars
 from folhinha.operators.validation import check_labels, require_date_table
 from folhinha.plans.lineage import materialize
+from folhinha.plans.settings import unsorted_writes
 from folhinha.sources.inputs import read_inputs
 from folhinha.sources.saved_table import Change, SavedTable
 from folhinha.spec import STANDARD_SPEC, CalendarSpec
@@ -52,6 +53,9 @@ _NAMED_LABELS = {
 
 _OWN, _CUSTOM, _LEGACY = "own calendars", "custom calendars", "legacy calendars"
 
+# About 130 MB as a hash table.
+_MOST_BROADCAST_YEARS = 2_000_000
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -139,7 +143,7 @@ def publish_calendars_as_written(
     All have the holidays and names of ``spec``, which is saved with them.
     """
     units, legacy = accepted_units(specs), spec.as_written()
-    with table.change() as change:
+    with table.change() as change, unsorted_writes(table.spark):
         change.replace(table, build_calendars(units, legacy))
         change.replace(saved_units(table), units)
         save_spec(change, legacy, table)
@@ -228,13 +232,16 @@ def _year_bounds() -> tuple[Column, Column]:
 def _replace_years(table: SavedTable, moved: DataFrame, days: DataFrame) -> None:
     """Put ``days`` in place of the moved units' moving years, and save the units' new todays."""
     years = _moving_years(moved).select("calendar_id", F.col("year").alias("Ano"))
+    # Each of these narrow rows spares thousands of saved days a shuffle.
+    if years.count() <= _MOST_BROADCAST_YEARS:
+        years = F.broadcast(years)
     before = saved_units(table).read()
     after = before.join(moved, "calendar_id", "left_anti").union(moved.select(*before.columns))
 
     def revise(saved: DataFrame) -> DataFrame:
         return saved.join(years, ["calendar_id", "Ano"], "left_anti").unionByName(days)
 
-    with table.change() as change:
+    with table.change() as change, unsorted_writes(table.spark):
         change.update(table, moved, revise)
         change.replace(saved_units(table), after)
     update_catalog(table)

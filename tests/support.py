@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from folhinha import plain_sql
 from folhinha.sources.files import Files
@@ -63,6 +64,21 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+def writes_of_days(spark, job):
+    """The physical plans by which ``job`` writes calendar days into bucket folders."""
+    store, plans, save = spark._jsparkSession.sharedState().statusStore(), [], DataFrameWriter.save
+
+    def save_and_note(writer, *arguments, **options):
+        save(writer, *arguments, **options)
+        if {"Data", "bucket"} <= set(writer._df.columns):
+            spark._jsc.sc().listenerBus().waitUntilEmpty()
+            plans.append(store.executionsList().last().physicalPlanDescription())
+
+    with patch.object(DataFrameWriter, "save", save_and_note):
+        job()
+    return plans
+
+
 @contextmanager
 def stopped_before_commit(table):
     """Expect the block to die after it has written rows for ``table`` but before they count."""

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -29,6 +30,7 @@ from tests.support import (
     stopped_before_commit,
     stopped_while_switching,
     write_inputs,
+    writes_of_days,
 )
 
 OWN = replace(
@@ -176,6 +178,29 @@ def test_a_rerun_needs_and_keeps_the_saved_parameters(spark, target):
     assert rows(units.saved_units(table).read()) == rows(units.saved_units(fresh).read())
 
 
+def assert_days_only_stream(spark, job):
+    plain = {
+        "spark.sql.maxConcurrentOutputFileWriters": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, plain):
+        published, updated = writes_of_days(spark, job)
+        assert {key: spark.conf.get(key) for key in plain} == plain
+    for plan in published, updated:
+        assert "WriteFiles" in plan
+        assert not re.search(r"\) (Sort|Exchange).*\nInput.*DataAtual", plan)
+
+
+def test_a_rerun_neither_sorts_nor_shuffles_the_days(spark, target):
+    table, runs = units.unit_calendars_table(spark, target), runs_at(spark, 1, datetime(2026, 1, 1))
+
+    def job():
+        units.publish_calendars_as_written(input_frame(spark, "calendar_specs", [spec(1)]), table)
+        units.rerun_from_saved_parameters(runs, table)
+
+    assert_days_only_stream(spark, job)
+
+
 def test_a_custom_calendar_edits_the_lists_and_reports_ambiguous_names(spark, target):
     own = [rule(1, "Festa", month_num=12, day_num=25), rule(2, "Finados", month_num=10, day_num=2)]
     added = input_frame(spark, "fixed_rules", own), input_frame(spark, "movable_rules", [])
