@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folhinha.functions.easter import easter_date
+from folhinha.functions.periods import day_count
 from folhinha.functions.rule_book import fixed_slot, slot_fields
 from folhinha.learning.profiles import weekday_factor, with_profiles
-from folhinha.operators.totals import daily_counts
+from folhinha.operators.totals import daily_counts, total
 from folhinha.operators.unit_calendars import UnitCalendars, on_the_day
 from folhinha.plans.lineage import materialize
+from folhinha.plans.partitioning import shuffle_width
 
 # A unit has 366 month-days and about 400 Easter offsets that could be a rule.
 _CANDIDATE_RULES = 766
+# A task sorts its days and keeps up to two sums for each, so more days take more tasks.
+_DAYS_PER_TASK = 200_000
 
 
 def detect_unlisted_holidays(
@@ -66,10 +70,13 @@ def _expected_per_business_day(entries: DataFrame, calendars: UnitCalendars) ->
     in_month = Window.partitionBy("calendar_id", F.trunc("Data", "month"))
     share = F.col("weight") / F.sum("weight").over(in_month)
     daily = materialize(daily_counts(entries), "daily-counts")
+    profiled = with_profiles(calendars, daily, *activity)
+    span = day_count(F.greatest("first_day", "first_active"), F.least("last_day", "last_active"))
+    (days,) = profiled.units.agg(total(span, span > 0)).first()
+    tasks = max(shuffle_width(daily.sparkSession), days // _DAYS_PER_TASK + 1)
     return (
-        with_profiles(calendars, daily, *activity)
-        .between(F.col("first_active"), F.col("last_active"))
-        .carry_forward(daily, "E_DiaUtil")
+        profiled.between(F.col("first_active"), F.col("last_active"))
+        .carry_forward(daily.repartition(tasks, "calendar_id"), "E_DiaUtil")
         .where(F.col("E_DiaUtil") == 1)
         .withColumns({"entry_count": on_the_day("entry_count"), "weight": weekday_factor()})
         .withColumn("expected_count", F.sum("entry_count").over(in_month) * share)

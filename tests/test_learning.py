@@ -134,6 +134,19 @@ def test_planted_closures_are_proposed_but_no_listed_holiday_or_outage(spark, tm
     ]
 
 
+def test_closures_are_sought_in_more_tasks_as_the_days_grow(spark, tmp_path, capsys):
+    span = {"start_date": "1950-01-01", "as_of": datetime(2024, 1, 1)}
+    bookings = [(unit, datetime(year, 1, 4)) for unit in range(50) for year in (1950, 2024)]
+    folder = write_inputs(
+        tmp_path,
+        calendar_specs=[{"calendar_id": unit, **span} for unit in range(50)],
+        ledger_entries=[{"calendar_id": unit, "booked_at": at} for unit, at in bookings],
+    )
+    queries.detect_unlisted_holidays(spark, folder).explain()
+    # 1.35 million days take seven tasks, on both sides of the join that generates them.
+    assert capsys.readouterr().out.count("L, 7), ") == 2
+
+
 @on_sample_and_odd_rows
 def test_lateness_is_scored_once_per_entry_beside_its_channels_rate(spark, folder):
     exact = run_sql(
