@@ -198,7 +198,8 @@ def export_calendars(days: DataFrame, export: SavedTable) -> None:
 
 
 def _stage_checked(change: Change, calendars: UnitCalendars, table: SavedTable) -> DataFrame:
-    days, state = change.replace(table, calendars.table()), saved_units(table)
+    with unsorted_writes(table.spark):
+        days, state = change.replace(table, calendars.table()), saved_units(table)
     require_date_table(days, by=["calendar_id"], sort_keys={})
     change.replace(state, calendars.units.select(*StructType.fromDDL(state.schema).names))
     return days

@@ -201,6 +201,17 @@ def test_a_rerun_neither_sorts_nor_shuffles_the_days(spark, target):
     assert_days_only_stream(spark, job)
 
 
+def test_a_refresh_neither_sorts_nor_shuffles_the_days(spark, tmp_path, target):
+    table, runs = units.unit_calendars_table(spark, target), runs_at(spark, 1, datetime(2026, 1, 1))
+    own = UnitCalendars.read(spark, write_inputs(tmp_path, calendar_specs=[spec(1)]))
+
+    def job():
+        units.publish_unit_calendars(own, table)
+        units.refresh_own_calendars(own, runs, table)
+
+    assert_days_only_stream(spark, job)
+
+
 def test_a_custom_calendar_edits_the_lists_and_reports_ambiguous_names(spark, target):
     own = [rule(1, "Festa", month_num=12, day_num=25), rule(2, "Finados", month_num=10, day_num=2)]
     added = input_frame(spark, "fixed_rules", own), input_frame(spark, "movable_rules", [])
