@@ -46,10 +46,11 @@ _CSV_OPTIONS = {
 # One task must read a whole gzip file, so the size of a file is bounded.
 _GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 
-# The labels that are made of month or weekday names.
-_NAMED_LABELS = {
-    label: key for label, key in SORT_KEYS.items() if label.startswith(("Mes", "DiaSemana"))
-}
+# The labels that are made of month names, and those made of weekday names.
+_NAMED_LABELS = [
+    {label: key for label, key in SORT_KEYS.items() if label.startswith(prefix)}
+    for prefix in ("Mes", "DiaSemana")
+]
 
 _OWN, _CUSTOM, _LEGACY = "own calendars", "custom calendars", "legacy calendars"
 
@@ -128,13 +129,28 @@ def publish_custom_calendars(
     with table.change() as change:
         days = _stage_checked(change, UnitCalendars(named_units, rules, names=names), table)
         save_kind(change, _CUSTOM, table)
-        labels = days.select("calendar_id", *_NAMED_LABELS, *{*_NAMED_LABELS.values()}).distinct()
-        found = check_labels(labels, ["calendar_id"], _NAMED_LABELS).where(F.col("violations") > 0)
+        found = check_named_labels(days).where(F.col("violations") > 0)
         if count := change.replace(ambiguous_labels(table), found).count():
             _LOG.warning("%d label columns of calendars at %s sort ambiguously", count, table.path)
     update_catalog(table)
 
 
+def check_named_labels(days: DataFrame) -> DataFrame:
+    """``check_labels`` of each unit, for the labels that are made of month or weekday names.
+
+    The two kinds are made distinct apart. Together they would leave seven rows for every month.
+    """
+    months, weekdays = (
+        check_labels(
+            days.select("calendar_id", *labels, *{*labels.values()}).distinct(),
+            ["calendar_id"],
+            labels,
+        )
+        for labels in _NAMED_LABELS
+    )
+    return months.union(weekdays)
+
+
 def publish_calendars_as_written(
     specs: DataFrame, table: SavedTable, spec: CalendarSpec = STANDARD_SPEC
 ) -> None:

@@ -230,6 +230,15 @@ def test_a_custom_calendar_edits_the_lists_and_reports_ambiguous_names(spark, ta
     assert rows(units.ambiguous_labels(table).read()) == [(1, name, 1) for name in ambiguous]
 
 
+def test_month_and_weekday_labels_are_all_checked_but_never_combined(spark, capsys):
+    days = build_calendar(spark, STANDARD_SPEC).selectExpr("Ano % 2 AS calendar_id", "*")
+    checks = units.check_named_labels(days.repartition(2))
+    checks.explain()
+    shuffles = re.findall("Exchange .*", capsys.readouterr().out)
+    assert shuffles and not any("Mes" in keys and "DiaSemana" in keys for keys in shuffles)
+    assert rows(checks.groupBy("calendar_id", "violations").count()) == [(0, 0, 8), (1, 0, 8)]
+
+
 def test_entries_are_restated_in_place_and_only_where_rules_changed(spark, target):
     def fixed(day):
         return input_frame(spark, "fixed_rules", [rule(1, "Festa", month_num=10, day_num=day)])
