@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from folhinha.llm.decontamination import Decontaminator
-from folhinha.llm.hamming_index import HammingIndex, WindowPrints
+from folhinha.llm.hamming_index import HammingIndex, WindowPrints, fingerprints
 from folhinha.llm.line_dedup import LineDedup
 from tests.llm.corpus import Writer, frame, with_clashing_columns
 from tests.support import rows
@@ -41,6 +41,22 @@ def test_the_index_returns_all_codes_within_the_radius_and_no_others(radius):
     assert HammingIndex(codes, radius).search(queries) == set(map(tuple, expected.tolist()))
 
 
+@pytest.mark.parametrize("radius", [0, 2, 14])
+def test_a_compact_index_finds_the_same_codes(radius):
+    dice, codes = np.random.default_rng(radius), random_codes(3000)
+    flips = [sum(1 << int(b) for b in dice.permutation(64)[: radius + n % 2]) for n in range(300)]
+    queries = codes[:300] ^ np.array(flips, np.uint64)
+    expected = np.argwhere(np.bitwise_count(queries[:, None] ^ codes) <= radius)
+    found = HammingIndex(codes, radius, compact=True).search(queries)
+    assert found == set(map(tuple, expected.tolist()))
+
+
+def test_runs_of_any_lengths_are_fingerprinted_together():
+    runs = [random_codes(size, seed) for seed, size in enumerate([1, 2, 12, 5] * 60)]
+    for batch in runs, [*runs, random_codes(700)]:
+        assert fingerprints(batch).tolist() == [majority(hashes) for hashes in batch]
+
+
 @pytest.fixture(scope="module")
 def items():
     writer = Writer()
