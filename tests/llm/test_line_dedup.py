@@ -13,6 +13,7 @@ import pytest
 from folhinha.llm import gram_bands, line_dedup
 from folhinha.llm.blocking import signed
 from folhinha.llm.line_dedup import LineDedup, piecewise_distance, with_simhash
+from folhinha.plans.lineage import materialize
 from tests.llm.corpus import Writer, brute_groups, frame, with_clashing_columns
 from tests.support import rows
 
@@ -180,3 +181,26 @@ def test_lines_with_half_their_grams_in_common_share_a_band_as_often_as_stated(s
     sketches = gram_bands.sketch(frame(spark, lines, "variant BIGINT, wording STRING"), 0.8)
     (banded,) = gram_bands.shared_bands(sketches)
     assert banded.select("variant").distinct().count() >= 0.98 * len(lines)
+
+
+def test_lines_that_quote_one_passage_are_compared_without_listing_their_pairs(spark, monkeypatch):
+    # Made-up lines of random letters: a passage, and an ending that is just too long for a link.
+    # A twin has every other letter of an ending, so it shares no more n-grams than any line does.
+    dice, saved = random.Random(1), Counter()
+
+    def letters(count):
+        return "".join(chr(0x4E00 + dice.randrange(20_000)) for _ in range(count))
+
+    def counted(table, purpose):
+        table = materialize(table, purpose)
+        saved[purpose] += table.count()
+        return table
+
+    passage, endings = letters(120), [letters(34) for _ in range(300)]
+    twins = ["".join(letters(1) + kept for kept in ending[1::2]) for ending in endings[:20]]
+    near_copies = [letters(2) for _ in range(30)]
+    texts = [passage + ending for ending in endings + twins + near_copies]
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    repeats = LineDedup().repeats(frame(spark, enumerate(texts)))
+    assert rows(repeats, "document.doc_id") == [(n,) for n in range(300, 350) if n != 320]
+    assert max(saved.values()) < 32 * len(texts)
