@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from folhinha.llm import gram_bands, line_dedup
 from folhinha.llm.blocking import signed
@@ -204,3 +205,21 @@ def test_lines_that_quote_one_passage_are_compared_without_listing_their_pairs(s
     repeats = LineDedup().repeats(frame(spark, enumerate(texts)))
     assert rows(repeats, "document.doc_id") == [(n,) for n in range(300, 350) if n != 320]
     assert max(saved.values()) < 32 * len(texts)
+
+
+def test_sketches_have_all_96_minima_although_a_gram_meets_only_12_masks(spark, capsys):
+    # Made-up lines. The repetitive ones leave most bins empty.
+    texts = ["a", "a" * 200, "ab " * 30, "é😀 " * 9, *map(Writer(7).line, (4, 15, 300))]
+    lines = frame(spark, enumerate(texts), "variant BIGINT, wording STRING")
+    sketches = gram_bands.sketch(lines, 0.8)
+    sketches.explain()
+    # A plan names each aggregate twice, as partial and as final.
+    assert 0 < len(re.findall(r"gram\w*#\d+ \^", capsys.readouterr().out)) <= 2 * 12
+
+    def band(number):
+        minima = (f"min(gram ^ {gram_bands._mask(number, row)})" for row in range(3))
+        return F.hash(*map(F.expr, minima))
+
+    grams = gram_bands._grams(lines, 0.8).groupBy("variant", "size")
+    expected = grams.agg(F.array(*map(band, range(32))).alias("bands"))
+    assert rows(sketches, "variant", "size", "bands") == rows(expected)
